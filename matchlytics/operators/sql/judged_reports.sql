@@ -1,0 +1,7 @@
+-- The valid match reports, with what is usable in each.
+SELECT id, ts, event_type, user_id, opponent_id, report.map_id, outcome,
+       listed.map_id IS NOT NULL AS known_map,
+       known_map AND (event_type = 'match_start' OR (outcome IN (0, 0.5, 1)) IS TRUE) AS sound
+FROM validate_events report
+LEFT JOIN map_names listed ON listed.map_id = report.map_id
+WHERE opponent_id IS NOT NULL
