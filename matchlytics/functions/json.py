@@ -5,6 +5,8 @@ run together. Here the text is parsed as the first element of an array whose sec
 end marker: the marker lands in second and last place only if the text is exactly one value.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -33,6 +35,11 @@ def with_json_object(
     )
 
 
+def constant(value: object, schema: str) -> Column:
+    """A nested Python value as one literal, which the optimizer decodes once."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def variant_number(value: Column) -> Column:
     """A JSON number as a double, with booleans as 1 and 0. A quoted number is null."""
     return F.when(F.schema_of_variant(value) != "STRING", F.try_variant_get(value, "$", "double"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from matchlytics import schemas
-from matchlytics.functions.json import variant_number, with_json_object
+from matchlytics.functions.json import constant, variant_number, with_json_object
 from matchlytics.functions.text import has_non_space
 from matchlytics.operators.catalog import flag_known_maps
 from matchlytics.operators.skew import lookup
@@ -97,9 +97,9 @@ def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
 
 def _plain_ping(text: Column) -> Column:
     """The fields of one of the ``_PLAIN_PINGS``, looked up in a constant; else null."""
-    fields_by_text = json.dumps({plain: json.loads(plain) for plain in _PLAIN_PINGS})
-    constant = F.from_json(F.lit(fields_by_text), "map<string, struct<state string, device_os string>>")
-    return F.try_element_at(constant, text)
+    fields = {plain: json.loads(plain) for plain in _PLAIN_PINGS}
+    by_text = constant(fields, "map<string, struct<state string, device_os string>>")
+    return F.try_element_at(by_text, text)
 
 
 def has_valid_payload() -> Column:
@@ -120,7 +120,7 @@ def has_valid_payload() -> Column:
 def validate_events(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """The events of the wanted types whose payload is valid, with typed payload columns."""
     parsed = parse_payloads(events.where(has_type(*event_types)), event_types)
-    return parsed.where(has_valid_payload()).select(*schemas.CLEAN_EVENTS.names)
+    return parsed.where(has_valid_payload()).drop("event_data")
 
 
 def valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:

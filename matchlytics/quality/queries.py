@@ -18,7 +18,7 @@ def check_event_files(
 ) -> DataFrame:
     """Which delivered files can be loaded; the lines that prevent a load are quarantined."""
     lines = Tables(spark, data_dir).read("event_lines")
-    return deliveries.check_event_files(lines, _quarantine(spark, quarantine_dir))
+    return deliveries.check_event_files(lines, Tables.or_scratch(spark, quarantine_dir))
 
 
 def rejected_events(
@@ -27,7 +27,7 @@ def rejected_events(
     """Every raw event that cleaning drops, quarantined with the reason."""
     tables = Tables(spark, data_dir)
     rejected = rejections.rejected_events(tables.read("raw_events"), tables.read("raw_maps"))
-    return _quarantine(spark, quarantine_dir).replace("rejected_events", rejected)
+    return Tables.or_scratch(spark, quarantine_dir).replace("rejected_events", rejected)
 
 
 def daily_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,3 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of matches outside sessions, which per-system profiles leave out."""
     model = Model.load(spark, data_dir, PING, *REPORT_TYPES)
     return sessions.session_coverage(model.user_matches, model.sessions)
-
-
-def _quarantine(spark: SparkSession, folder: str | None) -> Tables:
-    return Tables(spark, folder) if folder else Tables.scratch(spark)

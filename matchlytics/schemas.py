@@ -54,6 +54,7 @@ PAYLOAD = struct_of(
 RAW_EVENTS = struct_of(ENVELOPE, event_data=TEXT)
 CLEAN_EVENTS = struct_of(ENVELOPE, PAYLOAD)
 EVENT_BATCHES = struct_of(struct_of(batch_no=LONG), RAW_EVENTS)
+LOADED_EVENTS = struct_of(struct_of(file_name=TEXT), RAW_EVENTS)
 RAW_MAPS = struct_of(map_id=TEXT, map_name=TEXT)
 
 USERS = struct_of(

@@ -23,9 +23,9 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_open_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a table without lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them without lineage, optionally in another session."""
+    spark = spark or rows.sparkSession
     location = scratch_path(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

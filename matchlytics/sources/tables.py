@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlytics import schemas
 from matchlytics.sources import files
@@ -26,6 +27,11 @@ class Tables:
         """An empty set of tables that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "tables"))
 
+    @classmethod
+    def or_scratch(cls, spark: SparkSession, folder: str | None) -> "Tables":
+        """The tables under a folder if one is given, else scratch ones."""
+        return cls(spark, folder) if folder else cls.scratch(spark)
+
     def location(self, name: str) -> str:
         """Where a table is, or would be, stored."""
         return f"{self.folder}/{name}.parquet"
@@ -61,6 +67,17 @@ class Tables:
         writer.partitionBy(*partition_by).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
+    def write_part(self, name: str, rows: DataFrame, **part: int) -> None:
+        """Add rows to a table as the partition ``part``. Writing a part again repeats nothing."""
+        folders = "/".join(f"{column}={value}" for column, value in part.items())
+        rows.write.mode("overwrite").parquet(f"{self.location(name)}/{folders}")
+
+    def read_parts(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table that grows by ``write_part`` and is empty until its first part."""
+        if not files.exists(self.spark, self.location(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.location(name)).select(*schema.names)
+
 
 def export_json_records(rows: DataFrame, location: str) -> None:
     """Write one JSON object per row into a new folder, keeping column order and nulls.
