@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.skew import lookup
-from matchlytics.schemas import OUTCOMES
-from matchlytics.sources.scratch import materialize, scratch_path
+from matchlytics.schemas import DATE, DOUBLE, LONG, OUTCOMES, TEXT, struct_of
+from matchlytics.sources.scratch import materialize
+from matchlytics.sources.tables import Tables
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a player ten times as likely to win as to lose.
-RATING_SCALE = 400.0
+RATING_SCALE = 400
+
+_RATINGS = struct_of(user_id=TEXT, date=DATE, match_cnt=LONG, rating=DOUBLE)
+_DAYS_PER_CHECKPOINT = 7
 
 
 def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int = 10) -> DataFrame:
@@ -20,50 +24,37 @@ def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int
     day's change is scaled down to that of so many.
 
     Dates depend on each other and are taken one at a time. A new rating is filed under the date
-    on which the player is next due, so a day reads and writes its own players and no others.
+    on which the player is next ``due``, so a day joins and writes its own players and no others.
     """
-    spark = matches.sparkSession
-    meetings = materialize(
-        player_perspectives(matches.where(F.col("outcome").isin(*OUTCOMES)))
+    meetings = _meetings(matches.where(F.col("outcome").isin(*OUTCOMES)))
+    debuts = meetings.groupBy("user_id").agg(F.min("date").alias("due"))
+    filed = debuts.withColumn("rating", F.lit(INITIAL_RATING))
+    expected = f"1 / (1 + pow(10, (opponent_rating - rating) / {RATING_SCALE}))"
+    gain = f"{k_factor} * sum(scored - played * {expected}) * least(1, {daily_cap} / sum(played))"
+
+    results = Tables.scratch(matches.sparkSession)
+    for day, (date,) in enumerate(sorted(meetings.select("date").dropna().distinct().collect())):
+        if day % _DAYS_PER_CHECKPOINT == 0:
+            filed = materialize(filed.where(f"due >= '{date}'").hint("rebalance"))
+        before = filed.where(f"due = '{date}'").drop("due")
+        rated = lookup(meetings.where(f"date = '{date}'"), before, ["user_id"])
+        after = (
+            lookup(rated, before.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
+            .groupBy("user_id", "date", "due")
+            .agg(F.expr("sum(played) AS match_cnt"), F.expr(f"max(rating) + {gain} AS rating"))
+        )
+        after = results.write_part("ratings", after, day=day)
+        filed = filed.unionByName(after.drop("date", "match_cnt"))
+    return results.read_parts("ratings", _RATINGS)
+
+
+def _meetings(matches: DataFrame) -> DataFrame:
+    """What each player ``played`` and ``scored`` against each opponent, stored in date order."""
+    totals = materialize(
+        player_perspectives(matches)
         .groupBy("date", "user_id", "opponent_id")
         .agg(F.count("*").alias("played"), F.sum("outcome").alias("scored"))
-        .sortWithinPartitions("date")
-    )
-    history = Window.partitionBy("user_id").orderBy("date")
-    schedule = materialize(
-        meetings.select("user_id", "date")
-        .distinct()
-        .withColumn("due", F.lead("date").over(history))
-        .sortWithinPartitions("date")
     )
-    newcomers = schedule.groupBy("user_id").agg(
-        F.lit(None).cast("date").alias("date"),
-        F.lit(0).cast("long").alias("match_cnt"),
-        F.lit(INITIAL_RATING).alias("rating"),
-        F.min("date").alias("due"),
-    )
-    ledger = scratch_path(spark, "ratings")
-    newcomers.sortWithinPartitions("due").write.parquet(ledger)
-
-    def filed() -> DataFrame:
-        return spark.read.schema(newcomers.schema).parquet(ledger)
-
-    expected = 1 / (1 + F.pow(10.0, (F.col("opponent_rating") - F.col("rating")) / RATING_SCALE))
-    surprise = F.sum(F.col("scored") - F.col("played") * expected)
-    damping = F.least(F.lit(1.0), daily_cap / F.sum("played"))
-    for (date,) in sorted(schedule.select("date").dropna().distinct().collect()):
-        today = F.col("date") == date
-        before = filed().where(F.col("due") == date).select("user_id", "rating")
-        rated = lookup(meetings.where(today), before, ["user_id"])
-        (
-            lookup(rated, before.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
-            .groupBy("user_id")
-            .agg(
-                F.sum("played").alias("match_cnt"),
-                (F.max("rating") + k_factor * surprise * damping).alias("rating"),
-            )
-            .join(schedule.where(today), "user_id")
-            .sortWithinPartitions("due")
-            .write.parquet(ledger, mode="append")
-        )
-    return filed().where(F.col("date").isNotNull()).drop("due")
+    next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    schedule = totals.select("user_id", "date").distinct().withColumn("due", next_date)
+    return materialize(lookup(totals, schedule, ["user_id", "date"]).sortWithinPartitions("date"))

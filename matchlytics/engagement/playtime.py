@@ -77,7 +77,7 @@ def session_gap_sweep(pings: DataFrame, gaps: Sequence[int] = (60, 120, 300, 900
     duration, sessions = F.col("duration"), F.col("sessions")
     same_gap = Window.partitionBy("gap_seconds")
     histogram = (
-        merge_spans(per_gap, F.col("gap_seconds"), keys=("user_id", "gap_seconds"))
+        merge_spans(per_gap, "gap_seconds", keys=("user_id", "gap_seconds"))
         .groupBy("gap_seconds", "duration")
         .agg(F.count("*").alias("sessions"))
         .withColumn("up_to", F.sum(sessions).over(same_gap.orderBy(duration)))

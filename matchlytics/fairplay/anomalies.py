@@ -26,7 +26,7 @@ def detect_anomalous_players(model: Model, threshold: float = 4.0) -> DataFrame:
     """Each player's rate on every signal, an ``anomaly_score`` and the ``main_signal`` behind it.
 
     The score is in standard deviations above the typical player, combined over the signals.
-    Players above ``threshold`` are ``flagged``. Behaving unusually well in no way counts as 0.
+    Players above ``threshold`` are ``flagged``. Rates below the norm count as 0.
     """
     rates = materialize(_rates(model))
     signal, excess = F.col("signal"), F.col("excess")

@@ -27,11 +27,10 @@ def with_json_object(
     """
     element = struct_of(schema, **{_END: TEXT}) if isinstance(schema, StructType) else schema
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    values = F.col(name)
-    whole = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    whole = f"size({name}) = 2 AND get({name}, 1)['{_END}'] IS NOT NULL"
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
     return rows.withColumn(name, F.from_json(marked, ArrayType(element), _STRICT)).withColumn(
-        name, F.explode_outer(F.when(whole, F.slice(values, 1, 1)))
+        name, F.expr(f"explode_outer(if({whole}, slice({name}, 1, 1), NULL))")
     )
 
 

@@ -13,10 +13,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def match_tally() -> list[Column]:
     """The aggregates ``match_cnt`` and ``win_cnt``. A draw is a match but no part of a win."""
-    return [
-        F.count("*").alias("match_cnt"),
-        F.count_if(F.col("outcome") == WIN).alias("win_cnt"),
-    ]
+    return [F.expr("count(*) AS match_cnt"), F.expr(f"count_if(outcome = {WIN}) AS win_cnt")]
 
 
 def win_ratio() -> Column:
@@ -27,12 +24,12 @@ def win_ratio() -> Column:
 def ordered_pair() -> dict[str, Column]:
     """A report's two players in code point order, and whether ``player_a`` sent it."""
     return {
-        "player_a": F.least("user_id", "opponent_id"),
-        "player_b": F.greatest("user_id", "opponent_id"),
-        "by_a": F.col("user_id") < F.col("opponent_id"),
+        "player_a": F.expr("least(user_id, opponent_id)"),
+        "player_b": F.expr("greatest(user_id, opponent_id)"),
+        "by_a": F.expr("user_id < opponent_id"),
     }
 
 
 def outcome_of_a() -> Column:
     """The reported ``outcome`` as seen by ``player_a``."""
-    return F.when(F.col("by_a"), F.col("outcome")).otherwise(1 - F.col("outcome"))
+    return F.expr("if(by_a, outcome, 1 - outcome)")

@@ -14,11 +14,6 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_SPACE}*+\z")
 
 
-def has_non_space(text: Column) -> Column:
-    """Whether the text holds a character other than U+0020. A tab is such a character."""
-    return F.trim(text) != ""
-
-
 def whole_number(text: Column) -> Column:
     """A 64-bit integer written in digits; null for fractions, padding and overflow."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlytics.functions.outcomes import ratio
 from matchlytics.graph.links import at_both_ends, both_directions, contract, final_groups
 from matchlytics.operators.skew import lookup
-from matchlytics.sources.scratch import materialize, materialize_measured
+from matchlytics.sources.scratch import materialize
 
 
 def player_communities(
@@ -46,10 +46,10 @@ def _levels(links: DataFrame, resolution: float, max_levels: int, max_sweeps: in
     levels = []
     while True:
         strengths = both_directions(links).groupBy("node").agg(F.sum("match_cnt").alias("strength"))
-        groups, nodes = materialize_measured(strengths.withColumn("group", F.col("node")), F.count("*"))
+        groups = materialize(strengths.withColumn("group", F.col("node")))
         for sweep in range(max_sweeps):
-            moved = _sweep(links, groups, resolution / total_strength, seed=sweep)
-            groups, restless = materialize_measured(moved, F.count_if("restless"))
+            groups = materialize(_sweep(links, groups, resolution / total_strength, sweep))
+            nodes, restless = groups.selectExpr("count(*)", "count_if(restless)").first()
             if restless * 100 <= nodes:
                 break
         levels.append(groups)
@@ -58,35 +58,34 @@ def _levels(links: DataFrame, resolution: float, max_levels: int, max_sweeps: in
         links = materialize(contract(links, groups))
 
 
-def _sweep(links: DataFrame, groups: DataFrame, chance: float, seed: int) -> DataFrame:
+def _sweep(links: DataFrame, groups: DataFrame, chance: float, sweep: int) -> DataFrame:
     """Let all nodes pick their best group at once; ``restless`` marks those with a better one.
 
-    Two nodes that moved towards each other would only swap places. So groups are put in a fresh
-    pseudo-random order for each sweep, and nodes may move only to a group earlier than their own.
+    Two nodes that moved towards each other would only swap places. So the groups are put in a
+    pseudo-random order, in which nodes may move only down in one sweep and only up in the next.
     """
-    volumes = groups.groupBy("group").agg(F.sum("strength").alias("volume"))
-    placed = lookup(groups.select("node", "group", "strength"), volumes, ["group"])
+    volumes = groups.groupBy("group").agg(F.expr("sum(strength) AS volume"))
+    placed = lookup(groups.select("node", "group"), volumes, ["group"])
     ties = lookup(
-        both_directions(links.where(F.col("player_a") != F.col("player_b"))),
-        placed.select(F.col("node").alias("neighbour"), "group", "volume"),
+        both_directions(links.where("player_a != player_b")),
+        placed.withColumnRenamed("node", "neighbour"),
         ["neighbour"],
     )
     options = (
         ties.drop("neighbour")
-        .unionByName(placed.drop("strength").withColumn("match_cnt", F.lit(0)))
+        .unionByName(placed.selectExpr("*", "0 AS match_cnt"))
         .groupBy("node", "group", "volume")
-        .agg(F.sum("match_cnt").alias("match_cnt"))
+        .agg(F.expr("sum(match_cnt) AS match_cnt"))
     )
-    group, current, strength = F.col("group"), F.col("current"), F.col("strength")
-    stays = group == current
-    others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    choice = F.struct(F.col("match_cnt") - chance * strength * others, stays.alias("stays"), group)
-    allowed = stays | (F.xxhash64(F.lit(seed // 2), group) < F.xxhash64(F.lit(seed // 2), current)).eqNullSafe(seed % 2 == 0)
+    gain = f"match_cnt - {chance:e} * strength * (volume - if(group = home, strength, 0))"
+    choice = f"struct({gain}, group = home AS stays, group)"
+    direction = ">=" if sweep % 2 else "<="
+    allowed = f"xxhash64({sweep // 2}, group) {direction} xxhash64({sweep // 2}, home)"
     return (
-        lookup(options, groups.select("node", group.alias("current"), strength), ["node"])
+        lookup(options, groups.selectExpr("node", "group AS home", "strength"), ["node"])
         .groupBy("node", "strength")
         .agg(
-            F.max(F.when(allowed, choice))["group"].alias("group"),
-            (~F.max(choice)["stays"]).alias("restless"),
+            F.expr(f"max(if({allowed}, {choice}, NULL)).group AS group"),
+            F.expr(f"NOT max({choice}).stays AS restless"),
         )
     )

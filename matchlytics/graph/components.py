@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.graph.links import both_directions, contract, final_groups
 from matchlytics.operators.skew import lookup
-from matchlytics.sources.scratch import materialize, materialize_measured
+from matchlytics.sources.scratch import materialize
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -14,13 +14,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
     In every step each node joins the first of its neighbourhood in a fresh pseudo-random order.
     The graph shrinks by a constant factor on average, however long its chains are.
     """
-    levels, remaining = [], None
-    while remaining != 0:
+    levels = []
+    while not (levels and links.isEmpty()):
         first = F.min(F.least(*(_shuffled(end, len(levels)) for end in ("node", "neighbour"))))
         groups = both_directions(links).groupBy("node").agg(first["member"].alias("group"))
         levels.append(materialize(groups))
-        between = contract(links, levels[-1]).where(F.col("player_a") != F.col("player_b"))
-        links, remaining = materialize_measured(between, F.count("*"))
+        links = materialize(contract(links, levels[-1]).where("player_a != player_b"))
     return final_groups(levels)
 
 

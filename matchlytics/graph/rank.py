@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LOSS
-from matchlytics.sources.scratch import materialize, materialize_measured
+from matchlytics.sources.scratch import materialize
 
 # The node number of the pool that collects the scores of all unbeaten players.
 _POOL = -1
@@ -25,13 +25,9 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
         .agg(F.count_if(F.col("outcome") == LOSS).alias("lost"))
     )
     # The steps shuffle numbers instead of ids. Storing the numbers fixes them for good.
-    players, total = materialize_measured(
-        results.groupBy("user_id")
-        .agg(F.sum("lost").alias("losses"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        F.count("*"),
-    )
-    unbeaten = players.where(F.col("losses") == 0).count()
+    losses = results.groupBy("user_id").agg(F.sum("lost").alias("losses"))
+    players = materialize(losses.withColumn("node", F.monotonically_increasing_id()))
+    total, unbeaten = players.selectExpr("count(*)", "count_if(losses = 0)").first()
     flows = materialize(_flows(results, players, 1 / max(total, 1)))
 
     even_share = F.when(F.col("node") == _POOL, unbeaten).otherwise(1) / max(total, 1)

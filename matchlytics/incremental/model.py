@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from matchlytics import schemas
 from matchlytics.functions.outcomes import ordered_pair
-from matchlytics.incremental.store import EVENTS, MAPS, Derived, Store
+from matchlytics.incremental.store import EVENTS, MAPS, Store, Stored
 from matchlytics.operators.cleaning import drop_unrecoverable, has_type, validate_events
 from matchlytics.operators.matches import MATCH_KEY, build_matches
-from matchlytics.operators.repair import PAIR
+from matchlytics.operators.repair import MOMENT, PAIR
 from matchlytics.operators.sessions import (
     SESSION_GAP,
     SESSION_KEY,
@@ -33,11 +33,6 @@ def _users_in(events: DataFrame) -> DataFrame:
     return extract_users(validate_events(events, [REGISTRATION]))
 
 
-def _update_users(store: Store, since: int) -> DataFrame:
-    changes = store.changes(EVENTS, since)
-    return difference(_users_in(changes.where(~F.col("added"))), _users_in(changes.where("added")))
-
-
 def _update_sessions(store: Store, since: int) -> DataFrame:
     """New pings are merged into the stored sessions around them.
 
@@ -83,7 +78,7 @@ def _build_clean_events(store: Store) -> DataFrame:
 
 def _update_clean_events(store: Store, since: int) -> DataFrame:
     """A report stands or falls with its mirrors, so its whole second is judged again."""
-    touched = _near_changed_reports(store, since, [*PAIR, "ts", "event_type"])
+    touched = _near_changed_reports(store, since, MOMENT)
     old = store.read(CLEAN_EVENTS, lambda rows: touched(rows.where(has_type(*REPORT_TYPES))))
     new = drop_unrecoverable(materialize(store.read(REPORTS, touched)), store.read(MAPS))
     others = validate_events(store.changes(EVENTS, since), [REGISTRATION, PING])
@@ -97,16 +92,16 @@ def _update_matches(store: Store, since: int) -> DataFrame:
     return difference(store.read(MATCHES, touched), new)
 
 
-USERS = Derived(
+USERS = Stored(
     "users",
     schemas.USERS,
     key=["id"],
     sources=[EVENTS],
     build=lambda store: _users_in(store.read(EVENTS)),
-    update=_update_users,
+    update=lambda store, since: _users_in(store.changes(EVENTS, since)),
 )
 # Unrecoverable reports are kept here, because a late mirror or a new map may still rescue them.
-REPORTS = Derived(
+REPORTS = Stored(
     "reports",
     schemas.CLEAN_EVENTS,
     key=["id"],
@@ -114,7 +109,7 @@ REPORTS = Derived(
     build=lambda store: validate_events(store.read(EVENTS), REPORT_TYPES),
     update=lambda store, since: validate_events(store.changes(EVENTS, since), REPORT_TYPES),
 )
-CLEAN_EVENTS = Derived(
+CLEAN_EVENTS = Stored(
     "clean_events",
     schemas.CLEAN_EVENTS,
     key=["id"],
@@ -122,7 +117,7 @@ CLEAN_EVENTS = Derived(
     build=_build_clean_events,
     update=_update_clean_events,
 )
-SESSIONS = Derived(
+SESSIONS = Stored(
     "sessions",
     schemas.SESSIONS,
     key=SESSION_KEY,
@@ -130,7 +125,7 @@ SESSIONS = Derived(
     build=lambda store: build_sessions(validate_events(store.read(EVENTS), [PING])),
     update=_update_sessions,
 )
-MATCHES = Derived(
+MATCHES = Stored(
     "matches",
     schemas.MATCHES,
     key=MATCH_KEY,

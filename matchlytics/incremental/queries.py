@@ -71,7 +71,7 @@ def backfill_new_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _starting_store(tables: Tables, *wanted: Stored) -> Store:
     store = Store(tables.spark, scratch_path(tables.spark, "store"))
-    if any(table.depends_on(MAPS) for table in wanted):
+    if any(MAPS in table.lineage() for table in wanted):
         store.merge_maps(tables.read("raw_maps"))
     store.merge_events(tables.read("raw_events"))
     store.refresh(*wanted)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.incremental.model import MATCHES, SESSIONS, USERS
-from matchlytics.incremental.store import MAPS, Derived, Store
+from matchlytics.incremental.store import MAPS, Store, Stored
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.reports import maps
 from matchlytics.reports.players import user_stats_all
@@ -60,7 +60,7 @@ def _update_map_days(store: Store, since: int) -> DataFrame:
     return difference(old, _with_leader_names(store, new))
 
 
-USER_STATS = Derived(
+USER_STATS = Stored(
     "user_stats_all",
     struct_of(
         user_id=TEXT,
@@ -79,7 +79,7 @@ USER_STATS = Derived(
     update=_update_profiles,
 )
 # The best player's user_id is stored too, so that a late registration can find its days.
-MAP_STATS = Derived(
+MAP_STATS = Stored(
     "map_stats",
     struct_of(
         map_id=TEXT,

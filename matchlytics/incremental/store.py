@@ -7,6 +7,7 @@ is therefore enough to repeat the last delivery.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from matchlytics.operators.catalog import map_names, merge_catalogs
 from matchlytics.operators.cleaning import COPY_ORDER, dedup_events
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
+from matchlytics.session import run_together
 from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.tables import MissingTableError
@@ -23,27 +25,22 @@ from matchlytics.sources.tables import MissingTableError
 
 @dataclass(frozen=True)
 class Stored:
-    """The name and shape of a table in a ``Store``."""
+    """The definition of a table in a ``Store``.
+
+    A derived table has ``sources``. ``build`` computes it whole, and ``update`` gives its changes
+    from the revision that it has reached to the latest.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str]
+    sources: Sequence["Stored"] = ()
+    build: Callable[["Store"], DataFrame] | None = None
+    update: Callable[["Store", int], DataFrame] | None = None
 
-    def depends_on(self, other: "Stored") -> bool:
-        """Whether this is the other table or is derived from it, directly or not."""
-        return self is other
-
-
-@dataclass(frozen=True)
-class Derived(Stored):
-    """A table that ``build`` computes whole and for which ``update`` gives the changes."""
-
-    sources: Sequence[Stored]
-    build: Callable[["Store"], DataFrame]
-    update: Callable[["Store", int], DataFrame]
-
-    def depends_on(self, other: Stored) -> bool:
-        return self is other or any(source.depends_on(other) for source in self.sources)
+    def lineage(self) -> list["Stored"]:
+        """All tables that this one is derived from, directly or not, and then itself."""
+        return [table for source in self.sources for table in source.lineage()] + [self]
 
 
 EVENTS = Stored("events", struct_of(RAW_EVENTS, batch_no=LONG), ["id"])
@@ -93,19 +90,16 @@ class Store:
         if maps.revision() is None:
             maps.write_snapshot(revision, map_names(edition))
             return
-        changes = difference(maps.read(), merge_catalogs(maps.read(), edition).drop("change_kind"))
+        changes = difference(maps.read(), merge_catalogs(maps.read(), edition))
         if not changes.isEmpty():
             maps.write_changes(revision, changes)
 
     def refresh(self, *wanted: Stored) -> None:
         """Bring these tables, and those they are derived from, up to the latest revision."""
-        for table in wanted:
-            if isinstance(table, Derived):
-                self.refresh(*table.sources)
-                with scratch_scope(self.spark):
-                    self._catch_up(table)
-            elif self.table(table).revision() is None:
-                raise MissingTableError(f"No {table.name} have been merged into {self.folder}")
+        pending = {table.name: table for goal in wanted for table in goal.lineage()}
+        while pending:
+            ready = [t for t in pending.values() if all(s.name not in pending for s in t.sources)]
+            run_together(self.spark, *(partial(self._catch_up, pending.pop(t.name)) for t in ready))
 
     def apply_batches(self, batches: DataFrame, *wanted: Stored) -> None:
         """Merge the deliveries one by one in ``batch_no`` order, refreshing after each."""
@@ -113,13 +107,18 @@ class Store:
             self.merge_events(batches.where(F.col("batch_no") == batch_no), batch_no)
             self.refresh(*wanted)
 
-    def _catch_up(self, derived: Derived) -> None:
-        table = self.table(derived)
+    def _catch_up(self, stored: Stored) -> None:
+        table = self.table(stored)
         reached = table.revision()
-        if reached is None:
-            table.write_snapshot(self.revision(), derived.build(self))
-        elif any(self.has_changed(source, reached) for source in derived.sources):
-            table.write_changes(self.revision(), derived.update(self, reached))
+        if not stored.sources:
+            if reached is None:
+                raise MissingTableError(f"No {stored.name} have been merged into {self.folder}")
+            return
+        with scratch_scope(self.spark):
+            if reached is None:
+                table.write_snapshot(self.revision(), stored.build(self))
+            elif any(self.has_changed(source, reached) for source in stored.sources):
+                table.write_changes(self.revision(), stored.update(self, reached))
 
 
 def _displacements(events: ChangeTable, arrived: DataFrame) -> DataFrame:

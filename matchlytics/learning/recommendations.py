@@ -2,76 +2,63 @@
 
 import datetime as dt
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.dates import midnight
-from matchlytics.functions.json import constant
-from matchlytics.operators.catalog import map_names
+from matchlytics.operators.catalog import attach_map_names, map_names
+from matchlytics.operators.skew import lookup
 from matchlytics.sources.scratch import materialize
 
-# The model is a square matrix over the catalogue that every task gets a copy of.
-MAX_CATALOG_SIZE = 1000
-# Each map's audience is padded with this many average players, so that rare maps say little.
-_PRIOR_PLAYERS = 20
+# Every circle is padded with this many average players, so that a small one follows the crowd.
+_PRIOR_PLAYERS = 100
 
 
-def recommend_maps(user_matches: DataFrame, maps: DataFrame, cut: dt.date, top: int = 3) -> DataFrame:
+def recommend_maps(
+    user_matches: DataFrame, maps: DataFrame, cut: dt.date, top: int = 3
+) -> DataFrame:
     """The ``top`` untried maps for everyone who played a catalogued map before the cut.
 
-    A candidate's ``score`` is the share of a map's players who also play the candidate, averaged
-    over the maps of all the player's matches. Each player is scored in a single row.
+    Players with the same most played map form a circle, and a candidate's ``score`` is the share
+    of the player's circle who play it. The catalogue is ranked once per circle, not per player.
     """
-    catalog = sorted(row.map_id for row in map_names(maps).limit(MAX_CATALOG_SIZE + 1).collect())
-    if len(catalog) > MAX_CATALOG_SIZE:
-        raise ValueError(f"Cannot recommend from a catalogue of over {MAX_CATALOG_SIZE} maps")
-    counts = F.array(*(F.count_if(F.col("map_id") == map_id) for map_id in catalog))
+    history = user_matches.where(F.col("finish_time") < midnight(cut))
     tastes = materialize(
-        user_matches.where((F.col("finish_time") < midnight(cut)) & F.col("map_id").isin(catalog))
+        attach_map_names(history, maps, "left_semi")
+        .groupBy("user_id", "map_id")
+        .count()
         .groupBy("user_id")
-        .agg(counts.cast("array<double>").alias("plays"), F.count("*").alias("match_cnt"))
+        .agg(
+            F.collect_list("map_id").alias("tried"),
+            F.max_by("map_id", F.struct("count", "map_id")).alias("circle"),
+        )
     )
-
-    def rated(candidate: Column) -> Column:
-        weighted = F.zip_with("plays", candidate.appeal, lambda plays, appeal: plays * appeal)
-        score = F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b) / F.col("match_cnt")
-        return F.struct((-score).alias("rank"), candidate.map_id.alias("map_id"))
-
-    untried = F.filter("candidates", lambda candidate: F.get("plays", candidate.place) == 0)
-    best = F.slice(F.sort_array(F.transform(untried, rated)), 1, top)
+    untried = F.filter("ranking", lambda candidate: ~F.array_contains("tried", candidate.map_id))
     return (
-        tastes.withColumn("candidates", _candidates(tastes, catalog))
-        .select("user_id", F.posexplode(best).alias("position", "pick"))
-        .select(
-            "user_id",
-            (F.col("position") + 1).cast("long").alias("place"),
-            "pick.map_id",
-            (-F.col("pick.rank")).alias("score"),
-        )
+        lookup(tastes, _rankings(tastes, maps), ["circle"])
+        .select("user_id", F.posexplode(F.slice(untried, 1, top)).alias("position", "pick"))
+        .selectExpr("user_id", "position + 1L AS place", "pick.map_id", "pick.score")
     )
 
 
-def _candidates(tastes: DataFrame, catalog: list[str]) -> Column:
-    """A constant array of all maps, each with its ``appeal`` to the players of every map."""
-    tried = F.transform("plays", lambda plays: F.signum(plays))
-    audiences = (
-        tastes.select(F.posexplode("plays"), array_to_vector(tried).alias("tried"))
-        .where(F.col("col") > 0)
-        .groupBy("pos")
-        .agg(vector_to_array(Summarizer.numNonZeros(F.col("tried"))))
+def _rankings(tastes: DataFrame, maps: DataFrame) -> DataFrame:
+    """Per ``circle``, the ``ranking`` of the whole catalogue, unplayed maps included."""
+    tried = tastes.select("circle", F.explode("tried").alias("map_id"))
+    audiences = materialize(tried.groupBy("circle", "map_id").agg(F.count("*").alias("players")))
+    catalog = map_names(maps).agg(F.collect_list("map_id")).scalar()
+    candidates = (
+        audiences.where("circle = map_id")
+        .select("circle", F.col("players").alias("members"), catalog.alias("catalog"))
+        .select("circle", "members", F.explode("catalog").alias("map_id"))
+        .join(audiences, ["circle", "map_id"], "left")
+        .fillna({"players": 0})
+    )
+    all_circles = Window.partitionBy("map_id")
+    popularity = F.sum("players").over(all_circles) / F.sum("members").over(all_circles)
+    score = (F.col("players") + _PRIOR_PLAYERS * popularity) / (F.col("members") + _PRIOR_PLAYERS)
+    best_first = F.struct(-F.col("score"), "map_id", "score")
+    return (
+        candidates.withColumn("score", score)
+        .groupBy("circle")
+        .agg(F.sort_array(F.collect_list(best_first)).alias("ranking"))
     )
-    places = range(len(catalog))
-    shared = {place: [0.0] * len(catalog) for place in places} | dict(audiences.collect())
-    players = max(tastes.count(), 1)
-
-    def appeal(candidate: int, played: int) -> float:
-        prior = _PRIOR_PLAYERS * shared[candidate][candidate] / players
-        return (shared[played][candidate] + prior) / (shared[played][played] + _PRIOR_PLAYERS)
-
-    model = [
-        {"map_id": catalog[place], "place": place, "appeal": [appeal(place, p) for p in places]}
-        for place in places
-    ]
-    return constant(model, "array<struct<map_id string, place int, appeal array<double>>>")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import match_tally, win_ratio
 from matchlytics.reports.players import session_totals
-from matchlytics.sources.scratch import materialize_measured
+from matchlytics.sources.scratch import materialize
 
 _POINTS_PER_TASK = 100_000
 # Distributed sums differ in their last bits from run to run; rounded means and centres do not.
@@ -21,12 +21,12 @@ def segment_players(sessions: DataFrame, user_matches: DataFrame, segments: int
     from the least playtime to the most.
     """
     records = user_matches.groupBy("user_id").agg(*match_tally())
-    players, total = materialize_measured(
+    players = materialize(
         session_totals(sessions, ["user_id"])
         .join(records.withColumn("win_ratio", win_ratio()).drop("win_cnt"), "user_id", "left")
-        .fillna({"match_cnt": 0, "win_ratio": 0.0}),
-        F.count("*"),
+        .fillna({"match_cnt": 0, "win_ratio": 0.0})
     )
+    total = players.count()
     if total == 0:
         return players.withColumn("segment", F.lit(0).cast("long"))
 

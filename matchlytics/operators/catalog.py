@@ -1,11 +1,10 @@
-"""The map catalogue, in which nothing enforces a key.
-
-Joins to the catalogue carry no hint: Spark broadcasts it as long as its size allows.
-"""
+"""The map catalogue, in which nothing enforces a key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.operators.skew import broadcast_if_small
+
 
 class UnknownMapError(ValueError):
     """No map in the catalogue has the requested name."""
@@ -13,8 +12,8 @@ class UnknownMapError(ValueError):
 
 def map_names(maps: DataFrame) -> DataFrame:
     """One row per ``map_id``, with its smallest non-null ``map_name``."""
-    identified = maps.where(F.col("map_id").isNotNull())
-    return identified.groupBy("map_id").agg(F.min("map_name").alias("map_name"))
+    identified = maps.where("map_id IS NOT NULL")
+    return identified.groupBy("map_id").agg(F.expr("min(map_name) AS map_name"))
 
 
 def map_ids_by_name(maps: DataFrame) -> DataFrame:
@@ -30,24 +29,20 @@ def resolve_map_name(maps: DataFrame, name: str) -> str:
     return found.map_id
 
 
+def attach_map_names(rows: DataFrame, maps: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row's ``map_id`` to its ``map_name``; an inner join drops unknown maps."""
+    return rows.join(broadcast_if_small(map_names(maps)), "map_id", how)
+
+
 def flag_known_maps(rows: DataFrame, maps: DataFrame) -> DataFrame:
     """Add ``known_map``, never null: whether ``map_id`` is in the catalogue."""
-    listed = maps.select(F.col("map_id").alias("listed_id")).distinct()
-    joined = rows.join(listed, F.col("map_id") == F.col("listed_id"), "left")
-    return joined.withColumn("known_map", F.col("listed_id").isNotNull()).drop("listed_id")
+    listed = maps.selectExpr("map_id AS listed_id").distinct()
+    joined = rows.join(broadcast_if_small(listed), F.expr("map_id = listed_id"), "left")
+    return joined.selectExpr("* EXCEPT (listed_id)", "listed_id IS NOT NULL AS known_map")
 
 
 def merge_catalogs(old: DataFrame, edition: DataFrame) -> DataFrame:
     """Upsert a new edition: no map is removed, and a missing name keeps the old one."""
-    before = map_names(old).select(
-        "map_id", F.col("map_name").alias("old_name"), F.lit(True).alias("listed")
-    )
-    name = F.coalesce("map_name", "old_name")
-    return before.join(map_names(edition), "map_id", "full").select(
-        "map_id",
-        name.alias("map_name"),
-        F.when(F.col("listed").isNull(), "added")
-        .when(name.eqNullSafe(F.col("old_name")), "unchanged")
-        .otherwise("renamed")
-        .alias("change_kind"),
-    )
+    before = map_names(old).withColumnRenamed("map_name", "old_name")
+    merged = before.join(map_names(edition), "map_id", "full")
+    return merged.selectExpr("map_id", "coalesce(map_name, old_name) AS map_name")

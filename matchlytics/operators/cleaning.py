@@ -12,39 +12,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from matchlytics import schemas
 from matchlytics.functions.json import constant, variant_number, with_json_object
-from matchlytics.functions.text import has_non_space
 from matchlytics.operators.catalog import flag_known_maps
 from matchlytics.operators.skew import lookup
-from matchlytics.schemas import EVENT_TYPES, PING, REGISTRATION, REPORT_TYPES, START
+from matchlytics.schemas import (
+    EVENT_TYPES,
+    OPERATING_SYSTEMS,
+    OUTCOMES,
+    PAYLOAD,
+    PAYLOAD_KEYS,
+    PING,
+    PING_STATES,
+    REGISTRATION,
+    REPORT_TYPES,
+    START,
+    TEXT,
+    struct_of,
+)
 
 # Of the copies of one event id, the smallest in this order is kept.
 COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
 # A report's mirror is the opponent's report of the same type and second.
 MIRROR_KEY = ("event_type", "ts", "user_id", "opponent_id")
+
 # Most of the log is pings with nothing but a state and a system. Those texts need no parsing.
-_PLAIN_PINGS = [
-    json.dumps({"state": state, "device_os": system}, sort_keys=sort_keys)
-    for sort_keys, state, system in product(
-        (False, True), schemas.PING_STATES, schemas.OPERATING_SYSTEMS
-    )
-]
+_PLAIN_PINGS = {
+    json.dumps(fields, sort_keys=sort_keys): fields
+    for fields in ({"state": s, "device_os": os} for s, os in product(PING_STATES, OPERATING_SYSTEMS))
+    for sort_keys in (False, True)
+}
+# Reports are dropped by id, so the one event without an id stays even if it is unsound.
+_NEEDS_MIRROR = f"event_type IN {REPORT_TYPES} AND NOT sound AND id IS NOT NULL"
 
 
 def has_type(*event_types: str) -> Column:
     """Whether the event is of one of these types."""
-    return F.col("event_type").isin(*event_types)
+    return F.expr(_type_among(event_types))
 
 
-def filter_envelope(raw: DataFrame) -> DataFrame:
-    """Keep the events of a known type that have a time, a sender and a payload."""
-    return raw.where(has_type(*EVENT_TYPES) & has_required_fields())
+def _type_among(event_types: Sequence[str]) -> str:
+    return f"event_type IN ({', '.join(map(repr, event_types))})"
 
 
 def has_required_fields() -> Column:
     """Whether a raw event has a time, a sender and a payload, be it the text ``null``."""
-    return F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("event_data").isNotNull()
+    return F.expr("ts IS NOT NULL AND user_id IS NOT NULL AND event_data IS NOT NULL")
+
+
+def filter_envelope(raw: DataFrame) -> DataFrame:
+    """Keep the events of a known type that have a time, a sender and a payload."""
+    return raw.where(has_type(*EVENT_TYPES) & has_required_fields())
 
 
 def dedup_earliest(events: DataFrame) -> DataFrame:
@@ -52,8 +69,8 @@ def dedup_earliest(events: DataFrame) -> DataFrame:
 
     This is an aggregation, so each task passes on one candidate however often an id repeats.
     """
-    earliest = events.groupBy("id").agg(F.min(F.struct(*COPY_ORDER)).alias("copy"))
-    return earliest.select("id", "copy.*")
+    earliest = F.expr(f"min(struct({', '.join(COPY_ORDER)})) AS copy")
+    return events.groupBy("id").agg(earliest).selectExpr("id", "copy.*")
 
 
 def dedup_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
@@ -62,63 +79,52 @@ def dedup_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
     Events of other types still displace later copies of their id, but they do so by time and
     type alone and cross the shuffle without sender or payload.
     """
-    wanted = has_type(*event_types)
-    slim = filter_envelope(raw).withColumns(
-        {name: F.when(wanted, F.col(name)) for name in ("user_id", "event_data")}
-    )
-    return dedup_earliest(slim).where(wanted)
+    if set(event_types) == set(EVENT_TYPES):
+        return dedup_earliest(filter_envelope(raw))
+    wanted = _type_among(event_types)
+    slimmed = {name: F.expr(f"if({wanted}, {name}, NULL)") for name in ("user_id", "event_data")}
+    return dedup_earliest(filter_envelope(raw).withColumns(slimmed)).where(wanted)
 
 
 def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Add a typed column per payload key, filled for the event types that carry the key."""
-    carriers = {
-        key: [kind for kind in event_types if key in schemas.PAYLOAD_KEYS[kind]]
-        for key in schemas.PAYLOAD.names
-    }
-    needed = [key for key in carriers if carriers[key]]
-    schema = schemas.struct_of(
-        **{key: VariantType() if key == "outcome" else schemas.TEXT for key in needed}
-    )
-    text = F.col("event_data")
-    values = {key: F.col("_payload")[key] for key in needed}
-    if "outcome" in values:
-        values["outcome"] = variant_number(values["outcome"])
+    text, read_as, columns = "event_data", {}, {}
     if PING in event_types:
-        events = events.withColumn("_ping", _plain_ping(text))
-        text = F.when(F.col("_ping").isNull(), text)
-        for key in schemas.PAYLOAD_KEYS[PING]:
-            values[key] = F.coalesce(F.col("_ping")[key], values[key])
-
-    columns = {field.name: F.lit(None).cast(field.dataType) for field in schemas.PAYLOAD}
-    columns.update({key: F.when(has_type(*carriers[key]), values[key]) for key in needed})
-    parsed = with_json_object(events, "_payload", text, schema)
-    return parsed.withColumns(columns).drop("_payload", "_ping")
-
-
-def _plain_ping(text: Column) -> Column:
-    """The fields of one of the ``_PLAIN_PINGS``, looked up in a constant; else null."""
-    fields = {plain: json.loads(plain) for plain in _PLAIN_PINGS}
-    by_text = constant(fields, "map<string, struct<state string, device_os string>>")
-    return F.try_element_at(by_text, text)
+        plain = constant(_PLAIN_PINGS, "map<string, struct<state string, device_os string>>")
+        events = events.withColumn("_plain", F.try_element_at(plain, F.expr(text)))
+        text = "if(_plain IS NULL, event_data, NULL)"
+    for key in PAYLOAD.names:
+        carriers = [kind for kind in event_types if key in PAYLOAD_KEYS[kind]]
+        if not carriers:
+            columns[key] = F.expr(f"CAST(NULL AS {PAYLOAD[key].dataType.simpleString()})")
+            continue
+        value = f"coalesce(_plain.{key}, _parsed.{key})" if PING in carriers else f"_parsed.{key}"
+        read_as[key], columns[key] = TEXT, F.expr(f"if({_type_among(carriers)}, {value}, NULL)")
+        if key == "outcome":
+            # Only a variant can tell the number 1 from the string "1".
+            read_as[key], columns[key] = VariantType(), variant_number(columns[key])
+    parsed = with_json_object(events, "_parsed", F.expr(text), struct_of(**read_as))
+    return parsed.withColumns(columns).drop("_parsed", "_plain")
 
 
 def has_valid_payload() -> Column:
     """Whether a parsed event carries what its type requires; never null.
 
-    A report's map and outcome are not required here, because its mirror may supply them.
+    An empty country is a country and a tab is a name. A report's map and outcome are not required
+    here, because its mirror may supply them.
     """
-    known_os = F.col("device_os").isin(*schemas.OPERATING_SYSTEMS)
-    profile = F.col("country").isNotNull() & has_non_space(F.col("username"))
-    valid = (
-        F.when(has_type(PING), known_os & F.col("state").isin(*schemas.PING_STATES))
-        .when(has_type(REGISTRATION), known_os & profile)
-        .otherwise(F.col("opponent_id") != F.col("user_id"))
-    )
-    return F.coalesce(valid, F.lit(False))
+    known_os = f"device_os IN {OPERATING_SYSTEMS}"
+    return F.expr(f"""
+        CASE event_type
+            WHEN '{PING}' THEN {known_os} AND state IN {PING_STATES}
+            WHEN '{REGISTRATION}' THEN {known_os} AND country IS NOT NULL AND trim(username) != ''
+            ELSE opponent_id != user_id
+        END IS TRUE
+    """)
 
 
 def validate_events(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """The events of the wanted types whose payload is valid, with typed payload columns."""
+    """The events of the wanted types whose payload is valid, with typed columns in its place."""
     parsed = parse_payloads(events.where(has_type(*event_types)), event_types)
     return parsed.where(has_valid_payload()).drop("event_data")
 
@@ -130,25 +136,18 @@ def valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
 
 def flag_sound_reports(reports: DataFrame, maps: DataFrame) -> DataFrame:
     """Add ``known_map`` and ``sound``: whether a report is usable without its mirror."""
-    has_result = F.coalesce(F.col("outcome").isin(*schemas.OUTCOMES), F.lit(False))
-    sound = F.col("known_map") & (has_type(START) | has_result)
-    return flag_known_maps(reports, maps).withColumn("sound", sound)
+    sound = f"known_map AND (event_type = '{START}' OR (outcome IN {OUTCOMES}) IS TRUE)"
+    return flag_known_maps(reports, maps).withColumn("sound", F.expr(sound))
 
 
-def as_mirrors(reports: DataFrame, *columns: Column) -> DataFrame:
-    """The reports under the ``MIRROR_KEY`` of the reports that they mirror."""
-    return reports.select(
-        "event_type",
-        "ts",
-        F.col("opponent_id").alias("user_id"),
-        F.col("user_id").alias("opponent_id"),
-        *columns,
-    )
+def as_mirrors(reports: DataFrame) -> DataFrame:
+    """The reports with their players swapped, so that they share a ``MIRROR_KEY`` with mirrors."""
+    return reports.withColumns({"user_id": F.col("opponent_id"), "opponent_id": F.col("user_id")})
 
 
 def unrecoverable_reports(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The validated reports that are unsound and have no sound mirror to be repaired from."""
-    return _in_need(flag_sound_reports(events, maps), "left_anti").select(*events.columns)
+    return _in_need(flag_sound_reports(events, maps), "left_anti").drop("known_map", "sound")
 
 
 def drop_unrecoverable(events: DataFrame, maps: DataFrame) -> DataFrame:
@@ -157,15 +156,11 @@ def drop_unrecoverable(events: DataFrame, maps: DataFrame) -> DataFrame:
     Only unsound reports and the keys of sound ones are shuffled; all else passes straight through.
     """
     flagged = flag_sound_reports(events, maps)
-    rescued = _in_need(flagged, "left_semi")
-    return flagged.where(~_needs_mirror()).unionByName(rescued).select(*events.columns)
-
-
-def _needs_mirror() -> Column:
-    """Reports are dropped by id, so the one event without an id stays even if it is unsound."""
-    return has_type(*REPORT_TYPES) & ~F.col("sound") & F.col("id").isNotNull()
+    kept = flagged.where(f"NOT ({_NEEDS_MIRROR})").unionByName(_in_need(flagged, "left_semi"))
+    return kept.drop("known_map", "sound")
 
 
 def _in_need(flagged: DataFrame, how: str) -> DataFrame:
-    sound_mirrors = as_mirrors(flagged.where(has_type(*REPORT_TYPES) & F.col("sound"))).distinct()
-    return lookup(flagged.where(_needs_mirror()), sound_mirrors, MIRROR_KEY, how)
+    sound = flagged.where(f"event_type IN {REPORT_TYPES} AND sound")
+    mirrors = as_mirrors(sound).select(*MIRROR_KEY).distinct()
+    return lookup(flagged.where(_NEEDS_MIRROR), mirrors, MIRROR_KEY, how)

@@ -8,7 +8,7 @@ from matchlytics.operators.cleaning import has_type
 from matchlytics.operators.repair import PAIR, collapse_reports, drop_resends, order_pairs
 from matchlytics.operators.skew import split_heavy
 from matchlytics.operators.timeline import Timeline
-from matchlytics.schemas import DRAW, FINISH, LOSS, MATCHES, WIN
+from matchlytics.schemas import DRAW, FINISH, LOSS, WIN
 
 SERIES = (*PAIR, "map_id")
 MATCH_KEY = (*SERIES, "start_time")
@@ -42,13 +42,19 @@ def number_reports(timeline: Timeline) -> DataFrame:
     unless finishes outnumber starts at that point. Rejected finishes stay in that count, so one
     orphan also rejects later finishes until a spare start makes up for it.
     """
-    is_finish = F.col("is_finish")
-    survives = is_finish & (F.col("finishes") <= F.col("starts"))
+    survives = "is_finish AND finishes <= starts"
     counted = timeline.running_totals(
-        starts=(~is_finish).cast("long"), finishes=is_finish.cast("long")
-    ).running_totals(survivors=survives.cast("long"))
-    match_no = F.when(~is_finish, F.col("starts")).when(survives, F.col("survivors"))
-    return counted.rows.withColumn("match_no", match_no).drop("survivors")
+        starts=F.expr("bigint(NOT is_finish)"), finishes=F.expr("bigint(is_finish)")
+    ).running_totals(survivors=F.expr(f"bigint({survives})"))
+    return counted.rows.selectExpr(
+        "* EXCEPT (survivors)",
+        f"CASE WHEN NOT is_finish THEN starts WHEN {survives} THEN survivors END AS match_no",
+    )
+
+
+def drop_orphans(numbered: DataFrame) -> DataFrame:
+    """The numbered reports that can be part of a match: no orphan finishes, none without a map."""
+    return numbered.where("map_id IS NOT NULL AND match_no IS NOT NULL")
 
 
 def pair_matches(timeline: Timeline) -> DataFrame:
@@ -56,19 +62,17 @@ def pair_matches(timeline: Timeline) -> DataFrame:
 
     An abandoned start therefore takes the next finish. A match is dated by its finish.
     """
-    is_finish = F.col("is_finish")
     return (
-        number_reports(timeline)
-        .dropna(subset=["map_id", "match_no"])
+        drop_orphans(number_reports(timeline))
         .groupBy(*SERIES, "match_no")
         .agg(
-            F.max(F.when(~is_finish, F.col("ts"))).alias("start_time"),
-            F.max(F.when(is_finish, F.col("ts"))).alias("finish_time"),
-            F.max("outcome").alias("outcome"),
+            F.expr("max(if(is_finish, NULL, ts)) AS start_time"),
+            F.expr("max(if(is_finish, ts, NULL)) AS finish_time"),
+            F.expr("max(outcome) AS outcome"),
         )
-        .where(F.col("finish_time").isNotNull())
+        .where("finish_time IS NOT NULL")
         .withColumns({"date": epoch_date("finish_time"), "duration": match_duration()})
-        .select(*MATCHES.names)
+        .drop("match_no")
     )
 
 
@@ -79,7 +83,7 @@ def build_matches(events: DataFrame, maps: DataFrame) -> DataFrame:
 
 def match_duration() -> Column:
     """The seconds from a match's start to its finish."""
-    return F.col("finish_time") - F.col("start_time")
+    return F.expr("finish_time - start_time")
 
 
 def player_perspectives(matches: DataFrame) -> DataFrame:
@@ -87,17 +91,8 @@ def player_perspectives(matches: DataFrame) -> DataFrame:
 
     Whatever is neither a win nor a loss for ``player_a`` is a draw for ``player_b``.
     """
-    outcome = F.col("outcome")
-    outcome_of_b = F.when(outcome.isin(WIN, LOSS), 1 - outcome).otherwise(DRAW)
-
-    def side(user: str, opponent: str, result: Column) -> Column:
-        return F.struct(
-            F.col(user).alias("user_id"),
-            F.col(opponent).alias("opponent_id"),
-            result.alias("outcome"),
-        )
-
-    sides = F.array(side("player_a", "player_b", outcome), side("player_b", "player_a", outcome_of_b))
-    return matches.select(F.inline(sides), "map_id", "start_time", "finish_time", "date").select(
-        "user_id", "opponent_id", "map_id", "start_time", "finish_time", "outcome", "date"
-    )
+    of_b = f"if(outcome IN ({WIN}, {LOSS}), 1 - outcome, {DRAW})"
+    sides = f"stack(2, player_a, player_b, outcome, player_b, player_a, {of_b})"
+    shared = ("map_id", "start_time", "finish_time")
+    both = matches.selectExpr(f"{sides} AS (user_id, opponent_id, outcome)", *shared, "date")
+    return both.selectExpr("user_id", "opponent_id", *shared, "outcome", "date")

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.operators import cleaning, matches, repair, sessions
 from matchlytics.plans.model import Model
-from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
+from matchlytics.schemas import PAYLOAD, PAYLOAD_KEYS, PING, REGISTRATION, REPORT_TYPES
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.tables import Tables
 
 
+def filter_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events of a known type that have a time, a sender and a payload."""
+    return cleaning.filter_envelope(Tables(spark, data_dir).read("raw_events"))
+
+
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest well-formed copy of each event id."""
     return cleaning.dedup_events(Tables(spark, data_dir).read("raw_events"))
@@ -19,6 +24,33 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_events(Tables(spark, data_dir).read("raw_events"))
 
 
+def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations with a country, a known system and a name."""
+    return _valid(spark, data_dir, REGISTRATION)
+
+
+def validate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings with a known state and a known system."""
+    return _valid(spark, data_dir, PING)
+
+
+def validate_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match starts and finishes that name an opponent other than the sender."""
+    return _valid(spark, data_dir, *REPORT_TYPES)
+
+
+def flag_sound_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid match reports, with whether their map is known and whether they need repair."""
+    maps = Tables(spark, data_dir).read("raw_maps")
+    return cleaning.flag_sound_reports(validate_match_events(spark, data_dir), maps)
+
+
+def unrecoverable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starts and finishes that need repair and have no mirror to be repaired from."""
+    maps = Tables(spark, data_dir).read("raw_maps")
+    return cleaning.unrecoverable_reports(materialize(validate_match_events(spark, data_dir)), maps)
+
+
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid registration."""
     return Model.load(spark, data_dir, REGISTRATION).users
@@ -42,6 +74,13 @@ def collapse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.report_timeline(model.reports, model.maps).rows.drop("is_finish")
 
 
+def numbered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starts and surviving finishes of each pair and map, numbered in the order they pair."""
+    model = Model.load(spark, data_dir, *REPORT_TYPES)
+    numbered = matches.number_reports(matches.report_timeline(model.reports, model.maps))
+    return matches.drop_orphans(numbered).drop("is_finish", "starts", "finishes")
+
+
 def build_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, from starts and finishes paired first in, first out."""
     return Model.load(spark, data_dir, *REPORT_TYPES).matches
@@ -56,3 +95,10 @@ def attribute_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's matches with the session, and so the system, in which they finished."""
     model = Model.load(spark, data_dir, PING, *REPORT_TYPES)
     return sessions.attribute_sessions(model.user_matches, sessions.number_sessions(model.sessions))
+
+
+def _valid(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:
+    """The valid events of some types, without the payload columns of the others."""
+    events = cleaning.valid_events(Tables(spark, data_dir).read("raw_events"), event_types)
+    carried = {key for kind in event_types for key in PAYLOAD_KEYS[kind]}
+    return events.drop(*(key for key in PAYLOAD.names if key not in carried))

@@ -1,6 +1,6 @@
 """Completing match reports from their mirrors, and merging the two players' reports into one."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import ordered_pair, outcome_of_a
@@ -9,7 +9,7 @@ from matchlytics.schemas import OUTCOMES, REPORT_TYPES
 
 PAIR = ("player_a", "player_b")
 # Reports that share a moment and come from different players mirror each other.
-_MOMENT = (*PAIR, "ts", "event_type")
+MOMENT = (*PAIR, "ts", "event_type")
 
 
 def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
@@ -19,19 +19,19 @@ def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
     ``collapse_reports`` reaches the same values without listing every mirror of every report.
     """
     reports = clean.where(has_type(*REPORT_TYPES))
-    mirrors = as_mirrors(reports, F.struct("id", "map_id", "outcome").alias("mirror"))
+    mirrors = as_mirrors(reports).selectExpr(*MIRROR_KEY, "struct(id, map_id, outcome) AS mirror")
     return (
-        flag_sound_reports(reports, maps)
+        _with_valid_parts(reports, maps)
         .join(mirrors, list(MIRROR_KEY), "left")
-        .select(
+        .selectExpr(
             "id",
-            F.col("mirror.id").alias("mirror_id"),
+            "mirror.id AS mirror_id",
             "event_type",
             "user_id",
             "opponent_id",
             "ts",
-            F.coalesce(_own_map(), "mirror.map_id").alias("map_id"),
-            F.coalesce(_own_outcome(), 1 - F.col("mirror.outcome")).alias("outcome"),
+            "coalesce(valid_map, mirror.map_id) AS map_id",
+            "coalesce(valid_outcome, 1 - mirror.outcome) AS outcome",
         )
     )
 
@@ -39,7 +39,7 @@ def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
 def order_pairs(events: DataFrame) -> DataFrame:
     """The match reports among the events, keyed by their ordered pair of players."""
     reports = events.where(has_type(*REPORT_TYPES)).withColumns(ordered_pair())
-    return reports.select(*_MOMENT, "by_a", "map_id", "outcome", "id")
+    return reports.selectExpr(*MOMENT, "by_a", "map_id", "outcome", "id")
 
 
 def drop_resends(reports: DataFrame) -> DataFrame:
@@ -55,65 +55,54 @@ def collapse_reports(reports: DataFrame, maps: DataFrame) -> DataFrame:
     Reports that disagree on the map, the outcome or the second stay separate rows. Unrecoverable
     reports give nothing, so the input may be validated or clean.
     """
-    repaired = _repair_moments(flag_sound_reports(reports, maps))
     return (
-        repaired.withColumn("outcome", outcome_of_a())
+        _repair_moments(_with_valid_parts(reports, maps))
+        .withColumn("outcome", outcome_of_a())
         .groupBy("event_type", *PAIR, "map_id", "ts", "outcome")
-        .agg(F.min("id").alias("id"))
+        .agg(F.expr("min(id) AS id"))
     )
 
 
-def _repair_moments(flagged: DataFrame) -> DataFrame:
+def _with_valid_parts(reports: DataFrame, maps: DataFrame) -> DataFrame:
+    return flag_sound_reports(reports, maps).selectExpr(
+        "*",
+        "if(known_map, map_id, NULL) AS valid_map",
+        f"if(outcome IN {OUTCOMES}, outcome, NULL) AS valid_outcome",
+    )
+
+
+def _repair_moments(reports: DataFrame) -> DataFrame:
     """Every distinct repaired report, from a single sort and without a self-join.
 
-    An unsound report is reduced to a *fragment*: its valid part and the lowest id with that part.
-    A fragment lacks the map or the outcome, so the catalogue's size bounds how many a moment can
-    have. Each report then yields itself if sound, and completes the other player's fragments.
+    A report is reduced to a *fragment*: its valid parts and the lowest id that has those parts.
+    An unsound one lacks the map or the outcome, so the size of the catalogue bounds how many of
+    those a moment can have. Each report yields its own fragment if that needs or has no mirror,
+    and completes the other player's unsound fragments with the values that it reported.
     """
-    moment = Window.partitionBy(*_MOMENT)
-    same_fragment = Window.partitionBy(*_MOMENT, "by_a", "own_map", "own_outcome")
-    by_a, sound = F.col("by_a"), F.col("sound")
-
-    def opponent_sent(condition: Column) -> Column:
-        from_a, from_b = (F.bool_or(condition & side).over(moment) for side in (by_a, ~by_a))
-        return F.when(by_a, from_b).otherwise(from_a)
-
-    def complete(fragment: Column) -> Column:
-        return F.struct(
-            fragment.by_a.alias("by_a"),
-            F.coalesce(fragment.map_id, F.col("map_id")).alias("map_id"),
-            F.coalesce(fragment.outcome, 1 - F.col("outcome")).alias("outcome"),
-            fragment.id.alias("id"),
-        )
+    moment = f"PARTITION BY {', '.join(MOMENT)}"
 
-    own = F.struct(
-        "by_a",
-        F.col("own_map").alias("map_id"),
-        F.col("own_outcome").alias("outcome"),
-        F.when(F.col("recoverable"), F.col("lowest_id")).alias("id"),
-    )
-    completed = F.transform(F.filter("fragments", lambda other: other.by_a != by_a), complete)
+    def opponent_sent(kind: str) -> str:
+        from_a, from_b = (f"any({kind} AND {side}) OVER ({moment})" for side in ("by_a", "NOT by_a"))
+        return f"if(by_a, {from_b}, {from_a})"
+
+    clean = reports.selectExpr(
+        "*", f"min(id) OVER ({moment}, by_a, valid_map, valid_outcome) AS lowest_id"
+    ).selectExpr("*", f"sound OR {opponent_sent('sound')} AS recoverable")
+    own = "struct(by_a, valid_map, valid_outcome, if(recoverable, lowest_id, NULL) AS id)"
     return (
-        flagged.withColumns({"own_map": _own_map(), "own_outcome": _own_outcome()})
-        .withColumn("lowest_id", F.min("id").over(same_fragment))
-        .withColumn("recoverable", sound | opponent_sent(sound))
-        .where(F.col("recoverable") | F.col("id").isNull())
-        .withColumns(
-            {
-                "fragments": F.collect_set(F.when(~sound, own)).over(moment),
-                "as_it_is": sound | ~opponent_sent(F.lit(True)),
-            }
+        clean.where("recoverable OR id IS NULL")
+        .selectExpr(
+            "*",
+            f"collect_set(if(sound, NULL, {own})) OVER ({moment}) AS unsound",
+            f"{opponent_sent('true')} AS mirrored",
         )
-        .select(
-            *_MOMENT,
-            F.inline(F.when(F.col("as_it_is"), F.array_append(completed, own)).otherwise(completed)),
+        .selectExpr("*", f"posexplode(concat(array({own}), unsound)) AS (place, fragment)")
+        .where("if(place = 0, sound OR NOT mirrored, fragment.by_a != by_a)")
+        .selectExpr(
+            *MOMENT,
+            "fragment.by_a",
+            "fragment.id",
+            "coalesce(fragment.valid_map, if(place > 0, map_id, NULL)) AS map_id",
+            "coalesce(fragment.valid_outcome, if(place > 0, 1 - outcome, NULL)) AS outcome",
         )
     )
-
-
-def _own_map() -> Column:
-    return F.when(F.col("known_map"), F.col("map_id"))
-
-
-def _own_outcome() -> Column:
-    return F.when(F.col("outcome").isin(*OUTCOMES), F.col("outcome"))

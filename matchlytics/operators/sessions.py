@@ -37,32 +37,31 @@ def ping_spans(events: DataFrame, gap: int = SESSION_GAP, extra: Sequence[Column
 
 def merge_spans(
     spans: DataFrame,
-    gap: int | Column = SESSION_GAP,
+    gap: int | str = SESSION_GAP,
     extra: Sequence[Column] = (),
     keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
-    """Join spans that overlap or lie at most ``gap`` seconds apart into sessions."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.try_subtract("session_start", reached) <= gap
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Join spans that overlap or lie at most ``gap`` seconds apart; ``gap`` may name a column."""
+    history = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY session_start, session_end "
+        "ROWS BETWEEN UNBOUNDED PRECEDING"
+    )
+    silence = f"try_subtract(session_start, max(session_end) OVER ({history} AND 1 PRECEDING))"
     return (
-        spans.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opens").over(so_far))
+        spans.selectExpr("*", f"({silence} <= {gap}) IS NOT TRUE AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({history} AND CURRENT ROW) AS session_no")
         .groupBy(*keys, "session_no")
         .agg(*_span_of("session_start", "session_end"), *extra)
-        .withColumn("duration", F.col("session_end") - F.col("session_start"))
-        .drop("session_no")
+        .selectExpr("* EXCEPT (session_no)", "session_end - session_start AS duration")
     )
 
 
 def _span_of(start: str, end: str) -> list[Column]:
     # A session that mixes systems counts as Android. A boolean keeps this a hash aggregation.
-    system = F.when(F.bool_or(F.col("device_os") == ANDROID), ANDROID).otherwise(IOS)
     return [
-        system.alias("device_os"),
-        F.min(start).alias("session_start"),
-        F.max(end).alias("session_end"),
+        F.expr(f"if(any(device_os = '{ANDROID}'), '{ANDROID}', '{IOS}') AS device_os"),
+        F.expr(f"min({start}) AS session_start"),
+        F.expr(f"max({end}) AS session_end"),
     ]
 
 

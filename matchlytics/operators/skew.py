@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SMALL_GROUP_SETTING = "spark.matchlytics.smallGroupRows"
 _SMALL_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_PER_HEAVY_GROUP = 200
+_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,6 +21,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if the size of its files proves it small.
+
+    Any other is returned as it is and joins by a shuffle, unless it turns out small at run time.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(str(size)) <= _BROADCAST_BYTES else table
+
+
 def lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a table with few rows per key.
 
@@ -29,7 +39,7 @@ def lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     hash differently from plain ones, so this join always has shuffles of its own to split.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return facts.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -1,3 +1 @@
-SELECT id, ts, user_id, device_os, state, make_timestamp(ts * 1000000)::DATE AS date
-FROM validate_events
-WHERE event_type = 'session_ping'
+SELECT *, make_timestamp(ts * 1000000)::DATE AS date FROM validate_pings

@@ -1,4 +1,4 @@
-WITH clean AS (SELECT * FROM judged_reports ANTI JOIN unrecoverable_reports USING (id))
+WITH clean AS (SELECT * FROM flag_sound_reports ANTI JOIN unrecoverable_reports USING (id))
 SELECT own.id, mirror.id AS mirror_id, own.event_type, own.user_id, own.opponent_id, own.ts,
        if(own.known_map, own.map_id, mirror.map_id) AS map_id,
        if(own.outcome IN (0, 0.5, 1), own.outcome, 1 - mirror.outcome) AS outcome

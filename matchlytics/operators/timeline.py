@@ -42,9 +42,8 @@ class Timeline:
         """Arrange rows that the caller has already divided into ordinary and heavy groups."""
         if heavy is None:
             return cls(ordinary, None, keys, order)
-        slices = shuffle_partitions(heavy.sparkSession)
         # Range bounds are sampled, so the slices are stored for all later steps to agree on them.
-        ranged = heavy.repartitionByRange(slices, *keys, *order)
+        ranged = heavy.repartitionByRange(*keys, *order)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(ordinary, sliced, keys, order)
 
@@ -99,8 +98,9 @@ class Timeline:
                 F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry")
             )
             local = within(Window.partitionBy(*slice_key).orderBy(*self.order))
+            one_per_task = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
             sliced = (
-                lookup(sliced, F.broadcast(carries), slice_key)
+                lookup(one_per_task, F.broadcast(carries), slice_key)
                 .withColumns({n: combine(own, F.col("_carry")[n]) for n, own in local.items()})
                 .drop("_carry")
             )

@@ -12,7 +12,8 @@ def extract_users(events: DataFrame) -> DataFrame:
     """One row per valid registration, so a player who registered twice has two."""
     registrations = events.where(has_type(schemas.REGISTRATION))
     dated = registrations.withColumn("registration_date", epoch_date("ts"))
-    return dated.select(*schemas.USERS.names)
+    extra = [name for name in events.columns if name not in schemas.CLEAN_EVENTS.names]
+    return dated.selectExpr(*schemas.USERS.names, *extra)
 
 
 def first_registrations(users: DataFrame, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ them can run alone, and a refresh that was stopped is simply started again.
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from matchlytics.operators.sessions import attribute_sessions, number_sessions
 from matchlytics.plans.model import Model
 from matchlytics.reports.maps import map_stats
 from matchlytics.reports.players import user_stats_all, user_stats_os
+from matchlytics.session import run_together
 from matchlytics.sources.jsonl import Load, read_events_jsonl, read_maps_jsonl
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.tables import Tables
@@ -59,21 +60,22 @@ def clean(source: Tables, target: Tables) -> DataFrame:
 
 def build_model(clean_events: DataFrame, maps: DataFrame, target: Tables) -> DataFrame:
     """Replace the seven model tables, publish the reports and describe all ten relations."""
-    model = Model(clean_events, maps)
-    tables = {}
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = target.replace(name, rows)
-        return tables[name]
-
-    with scratch_scope(target.spark):
-        store("users", model.users)
-        sessions = store("sessions", number_sessions(model.sessions))
-        matches = store("matches", model.matches)
-        plays = store("user_matches", player_perspectives(matches))
-        store("dated_matches", matches.drop("start_time", "finish_time"))
-        store("dated_user_matches", plays.drop("start_time", "finish_time"))
-        store("user_match_sessions", attribute_sessions(plays, sessions))
+    spark, model = target.spark, Model(clean_events, maps)
+
+    def store(**tables: DataFrame) -> dict[str, DataFrame]:
+        writes = (partial(target.replace, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, run_together(spark, *writes)))
+
+    with scratch_scope(spark):
+        sessions = number_sessions(model.sessions)
+        tables = store(users=model.users, sessions=sessions, matches=model.matches)
+    plays = player_perspectives(tables["matches"])
+    tables |= store(
+        dated_matches=tables["matches"].drop("start_time", "finish_time"),
+        user_matches=plays,
+        dated_user_matches=plays.drop("start_time", "finish_time"),
+        user_match_sessions=attribute_sessions(plays, tables["sessions"]),
+    )
     return _describe({"table": tables, "view": register_views(target, maps)})
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlytics.operators.cleaning import has_type, valid_events
 from matchlytics.operators.matches import build_matches, player_perspectives
@@ -38,8 +39,11 @@ class Model:
     ) -> "Model":
         """Clean the raw log. ``maps`` may be None if no match reports are wanted."""
         events = valid_events(raw, event_types)
-        # Reports are scanned for heavy pairs before they are paired, so they are stored first.
-        return cls(materialize(events) if _has_reports(event_types) else events, maps, event_types)
+        if _has_reports(event_types):
+            # Reports are read twice: to find heavy pairs, and to pair them. Kept apart within each
+            # file, they and the pings can be read without each other.
+            events = materialize(events.sortWithinPartitions(F.hash("event_type")))
+        return cls(events, maps, event_types)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, *event_types: str) -> "Model":

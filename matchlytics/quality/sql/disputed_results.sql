@@ -1,4 +1,4 @@
-WITH finishes AS (SELECT * FROM judged_reports WHERE sound AND event_type = 'match_finish'),
+WITH finishes AS (SELECT * FROM flag_sound_reports WHERE sound AND event_type = 'match_finish'),
 verdicts AS (
     SELECT own.id, own.user_id, own.outcome,
            bool_or(mirror.map_id = own.map_id AND mirror.outcome + own.outcome = 1) AS confirmed

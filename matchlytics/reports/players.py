@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import match_tally, ratio, win_ratio
 from matchlytics.functions.text import parse_items
-from matchlytics.operators.catalog import map_names
+from matchlytics.operators.catalog import attach_map_names
 from matchlytics.operators.sessions import attach_sessions
 from matchlytics.operators.skew import lookup
 from matchlytics.operators.timeline import overall_running_total
@@ -38,29 +38,23 @@ def match_totals(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The favourite is the map with the best win ratio, not the most played; the lowest id wins ties.
     """
-    preference = F.struct((-win_ratio()).alias("rank"), "map_id", win_ratio().alias("win_ratio"))
-    totals = (
+    favourite = "min(struct(-win_cnt / match_cnt, map_id, win_cnt / match_cnt AS win_ratio))"
+    return (
         map_tallies(plays, keys)
         .groupBy(*keys)
         .agg(
-            F.sum("match_cnt").alias("match_cnt"),
-            F.sum("win_cnt").alias("win_cnt"),
-            F.min(preference).alias("favourite"),
+            F.expr("sum(match_cnt) AS match_cnt"),
+            F.expr("sum(win_cnt) / sum(match_cnt) AS total_win_ratio"),
+            F.expr(f"{favourite}.map_id AS map_id"),
+            F.expr(f"{favourite}.win_ratio AS fav_map_win_ratio"),
         )
     )
-    return totals.select(
-        *keys,
-        "match_cnt",
-        win_ratio().alias("total_win_ratio"),
-        "favourite.map_id",
-        F.col("favourite.win_ratio").alias("fav_map_win_ratio"),
-    )
 
 
 def session_totals(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number and summed duration of the sessions per ``keys``."""
     return sessions.groupBy(*keys).agg(
-        F.count("*").alias("session_cnt"), F.sum("duration").alias("total_playtime")
+        F.expr("count(*) AS session_cnt"), F.expr("sum(duration) AS total_playtime")
     )
 
 
@@ -102,9 +96,9 @@ def user_stats_os(
 
 
 def _finish_profiles(totals: DataFrame, maps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    favourites = map_names(maps).withColumnRenamed("map_name", "fav_map")
     return (
-        totals.join(favourites, "map_id", "left")
+        attach_map_names(totals, maps, "left")
+        .withColumnRenamed("map_name", "fav_map")
         .withColumn("avg_matches_per_session", ratio("match_cnt", "session_cnt"))
         .select(*keys, *PROFILE_COLUMNS)
     )

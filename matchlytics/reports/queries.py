@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.catalog import map_ids_by_name
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players, requests
-from matchlytics.schemas import REGISTRATION, REPORT_TYPES
+from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
 from matchlytics.sources.scratch import materialize, scratch_path
 from matchlytics.sources.tables import Tables, export_json_records
 
@@ -25,6 +25,18 @@ def user_stats_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.user_stats_os(model.users, model.sessions, model.session_matches, model.maps)
 
 
+def total_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions and playtime of every player, registered or not, on each system."""
+    sessions = Model.load(spark, data_dir, PING).sessions
+    return players.session_totals(sessions, ["user_id", "device_os"])
+
+
+def favorite_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match count, win ratio and best map of every player, registered or not."""
+    plays = Model.load(spark, data_dir, *REPORT_TYPES).user_matches
+    return players.match_totals(plays, ["user_id"])
+
+
 def map_win_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered player's maps ranked by win ratio, overall and per system."""
     model = Model.load(spark, data_dir)
@@ -57,6 +69,17 @@ def map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_stats(model.matches, model.users)
 
 
+def daily_map_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map's daily match count and mean match duration, without the cost of the best player."""
+    return maps.daily_map_activity(Model.load(spark, data_dir, *REPORT_TYPES).matches)
+
+
+def best_player_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of each map's best player as of every date, which also names unregistered leaders."""
+    model = Model.load(spark, data_dir, *REPORT_TYPES).storing("matches")
+    return maps.map_days_with_leaders(model.matches).select("map_id", "date", "user_id")
+
+
 def cumulative_win_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's win ratio on each map as of every date they played it."""
     return maps.cumulative_win_ratios(Model.load(spark, data_dir, *REPORT_TYPES).user_matches)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.text import list_items
 from matchlytics.operators.catalog import map_ids_by_name
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.reports.maps import MAP_DAY_COLUMNS
 from matchlytics.reports.players import PROFILE_COLUMNS, rank_by_playtime
 from matchlytics.sources.scratch import materialize
@@ -26,7 +26,7 @@ def answer_user_requests(requests: DataFrame, overall: DataFrame, by_os: DataFra
     per_system = by_os.where(F.col("device_os").isNotNull())
     profiles = materialize(per_system.unionByName(overall, allowMissingColumns=True))
     offered = profiles.withColumn("wanted_country", F.explode(F.array("country", F.lit(None))))
-    answers = lookup(offered, wanted, ["wanted_country", "device_os"])
+    answers = lookup(offered, broadcast_if_small(wanted), ["wanted_country", "device_os"])
     return rank_by_playtime(
         answers.select("request_id", "user_id", "device_os", *PROFILE_COLUMNS), ["request_id"]
     )

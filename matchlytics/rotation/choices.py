@@ -13,7 +13,7 @@ from matchlytics.operators.sessions import SESSION_KEY
 from matchlytics.operators.skew import shuffle_partitions
 from matchlytics.operators.timeline import Timeline
 from matchlytics.schemas import LOSS, WIN
-from matchlytics.sources.scratch import materialize, materialize_measured
+from matchlytics.sources.scratch import materialize
 
 
 def quit_after_result(session_matches: DataFrame) -> DataFrame:
@@ -56,12 +56,9 @@ def frequent_map_sets(
     user_matches: DataFrame, min_support: float = 0.005, min_baskets: int = 5
 ) -> DataFrame:
     """The sets of two or more maps that are often in one basket: a player's maps of one day."""
-    baskets, total = materialize_measured(
-        user_matches.groupBy("user_id", "date")
-        .agg(F.collect_set("map_id").alias("items"))
-        .select("items"),
-        F.count("*"),
-    )
+    days = user_matches.groupBy("user_id", "date").agg(F.collect_set("map_id").alias("items"))
+    baskets = materialize(days.select("items"))
+    total = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
     if needed > total:
         schema = "map_ids array<string>, basket_cnt long, support double"

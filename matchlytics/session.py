@@ -1,14 +1,22 @@
-"""The Spark session that the command line uses. The library itself accepts any session."""
+"""Starting a session, and running independent jobs in one side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default of 100 generated classes is less than one rebuild needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,8 +25,21 @@ _SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session for the command line; the library itself accepts any.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("matchlytics")
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run jobs at the same time, so that each fills the cores that the others leave idle."""
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -30,14 +30,14 @@ def having(keys: DataFrame) -> RowFilter:
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn ``old`` into ``new``: rows that are ``added``, or else removed."""
-    removed, added = old.withColumn("added", F.lit(False)), new.withColumn("added", F.lit(True))
+    removed, added = old.selectExpr("*", "false AS added"), new.selectExpr("*", "true AS added")
     return _cancel_out(removed.unionByName(added))
 
 
 def _cancel_out(changes: DataFrame) -> DataFrame:
-    balance = F.sum(F.when(F.col("added"), 1).otherwise(-1))
-    net = changes.groupBy(*changes.drop("added").columns).agg(balance.alias("balance"))
-    return net.where(F.col("balance") != 0).withColumn("added", F.col("balance") > 0).drop("balance")
+    row = [name for name in changes.columns if name != "added"]
+    net = changes.groupBy(*row).agg(F.expr("sum(if(added, 1, -1)) AS balance"))
+    return net.where("balance != 0").selectExpr(*row, "balance > 0 AS added")
 
 
 @dataclass(frozen=True)
@@ -64,12 +64,11 @@ class ChangeTable:
         log = self._scan([] if base is None else [f"snapshot={base}", *later])
         rows = log.where("added") if only is None else only(log.where("added"))
         if later:
-            removals = self._scan(later).where(~F.col("added"))
-            gone = removals.select(F.struct(*self.key, "revision").alias("gone"))
-            same_key = [F.col(name).eqNullSafe(F.col("gone")[name]) for name in self.key]
-            superseded = F.col("gone.revision") > F.col("revision")
-            rows = rows.join(gone, [*same_key, superseded], "left_anti")
-        return rows.select(*self.schema.names)
+            removals = self._scan(later).where("NOT added")
+            gone = removals.selectExpr(f"struct({', '.join(self.key)}, revision) AS gone")
+            same_key = " AND ".join(f"{name} <=> gone.{name}" for name in self.key)
+            rows = rows.join(gone, F.expr(f"{same_key} AND gone.revision > revision"), "left_anti")
+        return rows.selectExpr(*self.schema.names)
 
     def changes_since(self, revision: int) -> DataFrame:
         """The net ``difference`` between a revision and now, read from the changes alone."""
@@ -129,6 +128,6 @@ class ChangeTable:
     def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
         if revision in self._revisions(kind):
             raise FileExistsError(f"{self.location} already has revision {revision}")
-        logged = rows.select(*self.schema.names, "added", F.lit(revision).cast(LONG).alias("revision"))
+        logged = rows.selectExpr(*self.schema.names, "added", f"bigint({revision}) AS revision")
         writer = logged.write.mode("overwrite").option(_MARK_FINISHED, True)
         writer.parquet(f"{self.location}/{kind}={revision}")

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

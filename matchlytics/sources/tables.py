@@ -67,10 +67,15 @@ class Tables:
         writer.partitionBy(*partition_by).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
-    def write_part(self, name: str, rows: DataFrame, **part: int) -> None:
-        """Add rows to a table as the partition ``part``. Writing a part again repeats nothing."""
-        folders = "/".join(f"{column}={value}" for column, value in part.items())
-        rows.write.mode("overwrite").parquet(f"{self.location(name)}/{folders}")
+    def write_part(self, name: str, rows: DataFrame, **part: int) -> DataFrame:
+        """Add rows to a table as the partition ``part`` and read them back.
+
+        Writing a part again repeats nothing.
+        """
+        folders = (f"{column}={value}" for column, value in part.items())
+        location = "/".join([self.location(name), *folders])
+        rows.write.mode("overwrite").parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
 
     def read_parts(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that grows by ``write_part`` and is empty until its first part."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from matchlytics.functions.dates import epoch_date, periods_touched
 from matchlytics.functions.outcomes import outcome_of_a
 from matchlytics.operators import cleaning
-from matchlytics.operators.catalog import flag_known_maps, map_names
+from matchlytics.operators.catalog import attach_map_names, flag_known_maps
 from matchlytics.operators.matches import SERIES
 from matchlytics.operators.repair import PAIR, order_pairs
 from matchlytics.schemas import DATE, DOUBLE, FINISH, LONG, PING, REPORT_TYPES, TEXT, struct_of
@@ -101,10 +101,8 @@ def map_activity(events: DataFrame, maps: DataFrame) -> DataFrame:
     nobody, never = F.lit(None).cast(TEXT), F.lit(None).cast(LONG)
     # A report is a sighting of its finish and of each of its two players.
     sightings = F.stack(F.lit(3), *PAIR, "ts", "player_a", nobody, never, "player_b", nobody, never)
-    seen = (
-        order_pairs(_valid(events, FINISH))
-        .join(map_names(maps), "map_id")
-        .select("map_id", "map_name", epoch_date("ts").alias("date"), sightings.alias("a", "b", "at"))
+    seen = attach_map_names(order_pairs(_valid(events, FINISH)), maps).select(
+        "map_id", "map_name", epoch_date("ts").alias("date"), sightings.alias("a", "b", "at")
     )
     is_finish = F.col("at").isNotNull()
     return _first_sightings(seen).withColumns(

@@ -7,7 +7,7 @@ only the files that have been added since. Without it, the job starts afresh in
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.incremental.model import CLEAN_EVENTS, MATCHES, SESSIONS
-from matchlytics.incremental.store import MAPS, Derived, Store
+from matchlytics.incremental.store import MAPS, Store, Stored
 from matchlytics.sources.scratch import scratch_path
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming import ingest, live
@@ -74,10 +74,10 @@ def _workplace(spark: SparkSession, state_dir: str | None, name: str) -> tuple[s
     return folder, Run(f"{folder}/checkpoints/{name}")
 
 
-def _maintained(tables: Tables, wanted: Derived, state_dir: str | None) -> DataFrame:
+def _maintained(tables: Tables, wanted: Stored, state_dir: str | None) -> DataFrame:
     folder, run = _workplace(tables.spark, state_dir, wanted.name)
     store = Store(tables.spark, folder)
-    if wanted.depends_on(MAPS):
+    if MAPS in wanted.lineage():
         store.merge_maps(tables.read("raw_maps"))
     ingest.maintain_tables(read_stream(tables, "raw_events"), store, run, wanted).awaitTermination()
     return store.read(wanted)
