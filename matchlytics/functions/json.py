@@ -1,8 +1,9 @@
 """Strict JSON parsing with built-in expressions.
 
-``from_json`` stops reading after the first value, so it accepts ``{"a": 1} junk`` and two objects
-run together. Here the text is parsed as the first element of an array whose second element is an
-end marker: the marker lands in second and last place only if the text is exactly one value.
+``from_json`` is lenient in two ways. It stops reading after the first value, and so accepts
+``{"a": 1} junk``. Here the text is therefore parsed as the first element of an array, followed by
+an end marker that lands in second and last place only if the text is exactly one value. It also
+skips over a value that it cannot read, which only the corrupt-record column reveals.
 """
 
 import json
@@ -23,15 +24,18 @@ def with_json_object(
 ) -> DataFrame:
     """Add column ``name``: the object in ``text``, or null unless it is exactly one object.
 
-    Key case matters, and a non-string in a string field is read as its JSON text.
+    Key case matters, and a non-string in a string field is read as its JSON text. Spark respells
+    numbers on the way, and one beyond the range of a double becomes the string ``"Infinity"``.
     """
     element = struct_of(schema, **{_END: TEXT}) if isinstance(schema, StructType) else schema
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    whole = f"size({name}) = 2 AND get({name}, 1)['{_END}'] IS NOT NULL"
+    wrapper = struct_of(items=ArrayType(element), fault=TEXT)
+    marked = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+    items = f"{name}.items"
+    whole = f"{name}.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
-    return rows.withColumn(name, F.from_json(marked, ArrayType(element), _STRICT)).withColumn(
-        name, F.expr(f"explode_outer(if({whole}, slice({name}, 1, 1), NULL))")
-    )
+    first = F.expr(f"explode_outer(if({whole}, slice({items}, 1, 1), NULL))")
+    return rows.withColumn(name, parsed).withColumn(name, first)
 
 
 def constant(value: object, schema: str) -> Column:
@@ -39,20 +43,22 @@ def constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def variant_number(value: Column) -> Column:
-    """A JSON number as a double, with booleans as 1 and 0. A quoted number is null."""
-    return F.when(F.schema_of_variant(value) != "STRING", F.try_variant_get(value, "$", "double"))
-
-
 def json_text(document: Column, key: str, as_string: Column) -> Column:
-    """The JSON text of a key's value, given that value as a string field read it.
+    """The JSON text of a key's value, given that value as a string field read it; null stays null.
 
-    A string field drops the quotes of a JSON string, so a quoted object looks like an object.
-    Quoting an object takes backslashes, which spares most documents a second parse.
+    A string field drops quotes, so ``"1"`` looks like ``1`` and a quoted object like an object.
+    Only a document that has escapes, or holds the value in quotes, is parsed again to find out.
     """
-    plain_object = as_string.startswith('{"') & ~document.contains("\\")
+    in_quotes = F.concat(F.lit('"'), as_string, F.lit('"'))
+    doubtful = as_string.isNotNull() & (document.contains("\\") | document.contains(in_quotes))
     typed = F.to_json(F.from_json(document, f"{key} variant", _STRICT)[key])
-    return F.coalesce(F.when(plain_object, as_string), typed, as_string, F.lit("null"))
+    return F.coalesce(F.when(doubtful, typed), as_string)
+
+
+def json_number(text: Column) -> Column:
+    """JSON text as a double: a number as it is, booleans as 1 and 0, anything else as null."""
+    in_digits = F.replace(F.replace(text, F.lit("true"), F.lit("1")), F.lit("false"), F.lit("0"))
+    return in_digits.try_cast("double")
 
 
 def with_key_types(rows: DataFrame, text: Column) -> DataFrame:

@@ -53,5 +53,5 @@ def _centres(players: DataFrame, point: list[Column], count: int, tasks: int) ->
     # The seeded start depends on the layout of the rows, so the data alone decide that layout.
     laid_out = players.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     points = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
-    fitted = KMeans(k=count, seed=0, maxIter=100, tol=2e-3).fit(points)
+    fitted = KMeans(k=count, seed=0, maxIter=100, tol=2e-3, solver="row").fit(points)
     return sorted(centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters())

@@ -10,9 +10,8 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from matchlytics.functions.json import constant, variant_number, with_json_object
+from matchlytics.functions.json import constant, json_number, json_text, with_json_object
 from matchlytics.operators.catalog import flag_known_maps
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import (
@@ -88,7 +87,7 @@ def dedup_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
 
 def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Add a typed column per payload key, filled for the event types that carry the key."""
-    text, read_as, columns = "event_data", {}, {}
+    text, fields, columns = "event_data", {}, {}
     if PING in event_types:
         plain = constant(_PLAIN_PINGS, "map<string, struct<state string, device_os string>>")
         events = events.withColumn("_plain", F.try_element_at(plain, F.expr(text)))
@@ -99,11 +98,10 @@ def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
             columns[key] = F.expr(f"CAST(NULL AS {PAYLOAD[key].dataType.simpleString()})")
             continue
         value = f"coalesce(_plain.{key}, _parsed.{key})" if PING in carriers else f"_parsed.{key}"
-        read_as[key], columns[key] = TEXT, F.expr(f"if({_type_among(carriers)}, {value}, NULL)")
+        fields[key], columns[key] = TEXT, F.expr(f"if({_type_among(carriers)}, {value}, NULL)")
         if key == "outcome":
-            # Only a variant can tell the number 1 from the string "1".
-            read_as[key], columns[key] = VariantType(), variant_number(columns[key])
-    parsed = with_json_object(events, "_parsed", F.expr(text), struct_of(**read_as))
+            columns[key] = json_number(json_text(F.col("event_data"), key, columns[key]))
+    parsed = with_json_object(events, "_parsed", F.expr(text), struct_of(**fields))
     return parsed.withColumns(columns).drop("_parsed", "_plain")
 
 

@@ -93,10 +93,14 @@ class ChangeTable:
         )
         if not unchanged:
             return changed
-        others = lookup(self.read(), changed.select(*self.key), self.key, "left_anti").select(
-            *self.key, row.alias("old"), row.alias("new"), F.lit("unchanged").alias("change_kind")
+        current = self.read().select(*self.key, row.alias("new"))
+        present = lookup(current, changed.drop("new"), self.key, "left").selectExpr(
+            *self.key,
+            "if(change_kind IS NULL, new, old) AS old",
+            "new",
+            "coalesce(change_kind, 'unchanged') AS change_kind",
         )
-        return changed.unionByName(others)
+        return present.unionByName(changed.where("change_kind = 'deleted'"))
 
     def write_snapshot(self, revision: int, rows: DataFrame) -> None:
         """Store the whole table as of a revision. Every table begins with one."""

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is there."""
+    file_system, path = resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def finished_folders(spark: SparkSession, location: str) -> list[str]:
     """The names of the subfolders that a Spark job has written to the end."""
     file_system, markers = resolve(spark, f"{location}/*/_SUCCESS")

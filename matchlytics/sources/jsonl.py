@@ -72,13 +72,14 @@ def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def parse_event_lines(lines: DataFrame) -> Load:
     """Raw events with their ``file_name``. Payloads stay JSON text, ``null`` if missing."""
     record = F.col("record")
+    payload = json_text(F.col("line_text"), "event_data", record["event_data"])
     return _load_whole_files(
         classify_lines(lines, EVENT_LINE),
         whole_number(record["id"]).alias("id"),
         whole_number(record["timestamp"]).alias("ts"),
         record["event_type"].alias("event_type"),
         record["user_id"].alias("user_id"),
-        json_text(F.col("line_text"), "event_data", record["event_data"]).alias("event_data"),
+        F.coalesce(payload, F.lit("null")).alias("event_data"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.schemas import TABLES
+from matchlytics.sources import files
 from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.tables import Tables
 
@@ -19,12 +20,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def read_stream(tables: Tables, name: str, max_files: int | None = None) -> DataFrame:
     """A table's Parquet files as they appear, at most ``max_files`` to a micro-batch."""
-    tables.require(name)
+    location = tables.require(name)
+    if not files.is_folder(tables.spark, location):
+        # The file source takes only folders and globs, so a single file is named by a glob.
+        location = tables.location(f"{{{name}}}")
     reader = tables.spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # The file source takes only folders and globs, and a table may be a single file.
-    return reader.parquet(tables.location(f"{{{name}}}")).select(*TABLES[name].names)
+    return reader.parquet(location).select(*TABLES[name].names)
 
 
 @dataclass(frozen=True)

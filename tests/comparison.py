@@ -39,6 +39,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been collected, the one that was run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _spark_type(duckdb_type: object) -> str:
     name = str(duckdb_type)
     if name.endswith("[]"):

@@ -74,6 +74,12 @@ def match_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, MATCHES)
 
 
+def write_lines(file: Path, lines: Iterable[str]) -> str:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(file)
+
+
 def write_file(file: Path, rows: Iterable[tuple], schema: StructType = RAW_EVENTS) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(rows, schema), file)
