@@ -31,7 +31,8 @@ def country_leaderboards(
         .withColumn("win_ratio", win_ratio())
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= top)
-        .select("country", F.col("place").cast("long"), "user_id", "username", "match_cnt", "win_ratio")
+        .withColumn("place", F.col("place").cast("long"))
+        .select("country", "place", "user_id", "username", "match_cnt", "win_ratio")
     )
 
 
@@ -74,7 +75,7 @@ def match_cube(users: DataFrame, sessions: DataFrame, user_matches: DataFrame) -
         attach_sessions(user_matches, sessions, "finish_time", "left")
         .groupBy("user_id", "device_os", "map_id")
         .agg(*match_tally(), F.sum(match_duration()).alias("seconds"))
-        .groupingSets([["user_id", *subset] for subset in subsets], "user_id", "device_os", "map_id")
+        .groupingSets([["user_id", *subset] for subset in subsets], "user_id", *subsets[0])
         .agg(F.grouping_id().alias("level"), *sums)
     )
     return (

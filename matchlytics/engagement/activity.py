@@ -10,12 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import epoch_date, week_start
+from matchlytics.functions.dates import HOUR, epoch_date, floor_to, week_start
 from matchlytics.functions.outcomes import ratio
-from matchlytics.operators.skew import lookup
 from matchlytics.operators.users import first_registrations
 from matchlytics.schemas import WIN
-from matchlytics.sources.scratch import materialize
 
 # The audience measures, with the length in days of the period that each looks back over.
 AUDIENCE_PERIODS = {"daily_players": 1, "weekly_players": 7, "monthly_players": 28}
@@ -65,11 +63,12 @@ def weekly_player_lifecycle(pings: DataFrame) -> DataFrame:
         .otherwise("returned")
     )
     departure = F.when(~after.eqNullSafe(next_week), "lapsed")
+    arrivals_and_departures = F.stack(F.lit(2), week, "arrival", next_week, "departure")
     weeks = (
         pings.select("user_id", week_start(epoch_date("ts")).alias("week_start"))
         .distinct()
         .select(week, arrival.alias("arrival"), departure.alias("departure"))
-        .select(F.stack(F.lit(2), week, "arrival", next_week, "departure").alias("week_start", "status"))
+        .select(arrivals_and_departures.alias("week_start", "status"))
         .where(status.isNotNull())
         .groupBy(week)
         .agg(
@@ -109,25 +108,34 @@ def cohort_retention(
 
 def onboarding_funnel(users: DataFrame, pings: DataFrame, user_matches: DataFrame) -> DataFrame:
     """Per country, the players who registered, then pinged, then played a match, then won one."""
-
-    def advance(players: DataFrame, events: DataFrame, after: str, *found: Column) -> DataFrame:
-        since = lookup(events, players.select("user_id", after), ["user_id"])
-        reached = since.where(F.col("ts") >= F.col(after)).groupBy("user_id").agg(*found)
-        return players.join(reached, "user_id", "left")
-
-    registered = first_registrations(users, "ts", "country").withColumnRenamed("ts", "registered")
-    pinged = advance(
-        registered, pings.select("user_id", "ts"), "registered", F.min("ts").alias("pinged")
-    )
-    played = advance(
-        materialize(pinged),
-        user_matches.select("user_id", F.col("start_time").alias("ts"), "outcome"),
-        "pinged",
-        F.min("ts").alias("played"),
-        F.bool_or(F.col("outcome") == WIN).alias("won"),
+    winning_start = F.when(F.col("outcome") == WIN, F.col("start_time"))
+    ping_hours = _seconds_per_hour(pings, "ts")
+    match_hours = _seconds_per_hour(user_matches, "start_time", F.max(winning_start).alias("won"))
+
+    players = first_registrations(users, "ts", "country").withColumnRenamed("ts", "registered")
+    players = _advance(players, ping_hours, _first_second_from("registered").alias("pinged"))
+    players = _advance(
+        players,
+        match_hours,
+        _first_second_from("pinged").alias("played"),
+        (F.max("won") >= F.col("pinged")).alias("won"),
     )
-    return played.groupBy("country").agg(
+    return players.groupBy("country").agg(
         *(F.count(step).alias(f"{step}_cnt") for step in ("registered", "pinged", "played")),
         F.count_if("won").alias("won_cnt"),
         F.avg(F.col("played") - F.col("registered")).alias("avg_seconds_to_match"),
     )
+
+
+def _seconds_per_hour(events: DataFrame, time: str, *extra: Column) -> DataFrame:
+    """At most 3600 ``seconds`` per player and hour, so that even a busy account joins lightly."""
+    hours = events.groupBy("user_id", floor_to(time, HOUR))
+    return hours.agg(F.collect_set(time).alias("seconds"), *extra)
+
+
+def _first_second_from(step: str) -> Column:
+    return F.min(F.array_min(F.filter("seconds", lambda second: second >= F.col(step))))
+
+
+def _advance(players: DataFrame, hours: DataFrame, *steps: Column) -> DataFrame:
+    return players.join(hours, "user_id", "left").groupBy(*players.columns).agg(*steps)

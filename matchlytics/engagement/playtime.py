@@ -66,7 +66,9 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def session_gap_sweep(pings: DataFrame, gaps: Sequence[int] = (60, 120, 300, 900, 1800)) -> DataFrame:
+def session_gap_sweep(
+    pings: DataFrame, gaps: Sequence[int] = (60, 120, 300, 900, 1800)
+) -> DataFrame:
     """The number and lengths of the sessions under each inactivity gap.
 
     Pings are read once: longer gaps only merge the sessions of the shortest. Percentiles are exact

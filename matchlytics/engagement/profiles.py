@@ -22,8 +22,8 @@ def player_profile_history(users: DataFrame) -> DataFrame:
         .rows.groupBy("user_id", "version_no", *_DETAILS)
         .agg(F.min("ts").alias("valid_from"), F.count("*").alias("registration_cnt"))
     )
-    endings = versions.select(
-        "user_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    endings = versions.selectExpr(
+        "user_id", "version_no - 1 AS version_no", "valid_from AS valid_to"
     )
     return versions.join(endings, ["user_id", "version_no"], "left").select(
         "user_id", "version_no", *_DETAILS, "valid_from", "valid_to", "registration_cnt"

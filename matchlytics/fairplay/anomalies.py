@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.competition.sequences import overlapping_matches
-from matchlytics.functions.dates import HOUR, floor_to
+from matchlytics.functions.dates import HOUR, MINUTE, floor_to, periods_touched
 from matchlytics.functions.outcomes import match_tally, ratio
+from matchlytics.operators.matches import match_duration
 from matchlytics.operators.sessions import SESSION_GAP
 from matchlytics.plans.model import Model
 from matchlytics.quality.reporters import disputed_results
@@ -19,7 +19,7 @@ from matchlytics.sources.scratch import materialize
 
 SIGNALS = ("steady_pings", "parallel_matches", "disputed_wins", "wins")
 # Longer matches are mostly abandoned starts that took a later finish, and overlap everything.
-_LONGEST_REAL_MATCH = HOUR // 4
+_LONGEST_REAL_MATCH = 15 * MINUTE
 
 
 def detect_anomalous_players(model: Model, threshold: float = 4.0) -> DataFrame:
@@ -47,14 +47,11 @@ def detect_anomalous_players(model: Model, threshold: float = 4.0) -> DataFrame:
 
 
 def _rates(model: Model) -> DataFrame:
-    plays = model.user_matches
-    records = plays.groupBy("user_id").agg(*match_tally())
-    real = plays.where(F.col("finish_time") - F.col("start_time") <= _LONGEST_REAL_MATCH)
-    parallel = records.join(overlapping_matches(real).drop("match_cnt"), "user_id", "left")
+    records = model.user_matches.groupBy("user_id").agg(*match_tally())
     disputes = disputed_results(model.reports, model.maps)
     sources = (
         _steady_pings(model.pings),
-        parallel.select("user_id", F.coalesce("overlapping_cnt", F.lit(0)), "match_cnt"),
+        _parallel_minutes(model.user_matches),
         disputes.select("user_id", "disputed_win_cnt", "finish_cnt"),
         records.select("user_id", "win_cnt", "match_cnt"),
     )
@@ -85,13 +82,32 @@ def _steady_pings(pings: DataFrame) -> DataFrame:
     )
 
 
+def _parallel_minutes(user_matches: DataFrame) -> DataFrame:
+    """At how many of the full minutes that found a player in a match they had several opponents.
+
+    Two matches at once against the same opponent are usually one that clock skew has doubled.
+    """
+    minutes = F.explode(periods_touched("start_time", "finish_time", MINUTE))
+    return (
+        user_matches.where(match_duration() <= _LONGEST_REAL_MATCH)
+        .withColumn("minute", minutes)
+        .where("start_time <= minute AND minute < finish_time")
+        .groupBy("user_id", "minute")
+        .agg((F.min("opponent_id") != F.max("opponent_id")).alias("several"))
+        .groupBy("user_id")
+        .agg(F.count_if("several"), F.count("*"))
+    )
+
+
 def _deviation(rates: DataFrame) -> Column:
     """How many standard deviations a rate lies above the typical player's.
 
     On the arcsine scale, luck adds a variance of 1 / trials whatever the rate. What the players'
     variance has beyond that is their true spread.
     """
-    angle, luck = 2 * F.asin(F.sqrt(ratio("hits", "trials"))), 1 / F.col("trials")
+    # Half a hit is forgiven, or a short perfect record would look more telling than it is.
+    angle = F.expr("2 * asin(sqrt(greatest(hits - 0.5D, 0) / trials))")
+    luck = 1 / F.col("trials")
     # Long records say more, but no single account may set the norm.
     weight = F.least("trials", F.lit(50))
 

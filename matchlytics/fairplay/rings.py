@@ -1,6 +1,6 @@
 """Finding accounts that feed one another wins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import match_tally, ratio, win_ratio
@@ -12,7 +12,10 @@ from matchlytics.sources.scratch import materialize
 
 
 def feeding_links(
-    matches: DataFrame, quick_share_of_median: float = 1 / 3, min_wins: int = 4, lopsided: float = 0.9
+    matches: DataFrame,
+    quick_share_of_median: float = 1 / 3,
+    min_wins: int = 2,
+    lopsided: float = 0.9,
 ) -> DataFrame:
     """The pairs in which one player keeps throwing quick matches to the other.
 
@@ -34,8 +37,8 @@ def feeding_links(
     )
 
 
-def detect_win_trading_rings(matches: DataFrame) -> DataFrame:
-    """One row per member of a ring: a group of accounts connected by ``feeding_links``.
+def detect_win_trading_rings(matches: DataFrame, min_traded: int = 4) -> DataFrame:
+    """One row per member of a ring: accounts linked by at least ``min_traded`` thrown matches.
 
     A ``beneficiary`` received more traded wins than they gave; the others are ``feeder`` accounts.
     ``honest_win_ratio`` leaves the traded matches out and is null if there are no others.
@@ -50,8 +53,10 @@ def detect_win_trading_rings(matches: DataFrame) -> DataFrame:
     records = player_perspectives(matches).groupBy("user_id").agg(*match_tally())
     rings = opponent_components(links).toDF("user_id", "ring_id", "ring_size", "ring_traded_cnt")
     received, given = F.col("wins_received"), F.col("wins_given")
+    honest = ratio(F.col("win_cnt") - received, F.col("match_cnt") - received - given)
     return (
-        rings.join(trades, "user_id")
+        rings.where(F.col("ring_traded_cnt") >= min_traded)
+        .join(trades, "user_id")
         .join(records, "user_id")
         .select(
             "ring_id",
@@ -63,10 +68,6 @@ def detect_win_trading_rings(matches: DataFrame) -> DataFrame:
             given,
             "match_cnt",
             win_ratio().alias("win_ratio"),
-            _without(received, given).alias("honest_win_ratio"),
+            honest.alias("honest_win_ratio"),
         )
     )
-
-
-def _without(wins: Column, losses: Column) -> Column:
-    return ratio(F.col("win_cnt") - wins, F.col("match_cnt") - wins - losses)

@@ -1,10 +1,13 @@
 """Communities of high modularity, by the Louvain method (Blondel and others, 2008).
 
-Nodes move to the neighbouring community that raises modularity most; the communities then become
-the nodes of a smaller graph. Modularity discounts the matches that chance alone would give two
-players, so an account that plays everybody does not pull everybody together.
+Nodes move to the neighbouring group that raises modularity most, and the groups become the nodes
+of a smaller graph. At the end single players get to move once more. Modularity discounts the
+matches that chance would give two players, so a house account does not pull everybody together.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +16,103 @@ from matchlytics.graph.links import at_both_ends, both_directions, contract, fin
 from matchlytics.operators.skew import lookup
 from matchlytics.sources.scratch import materialize
 
+# Nodes decide at the same time. If all of them moved, they would keep chasing each other.
+_MOVING_PERCENT = 70
+
 
 def player_communities(
-    links: DataFrame, resolution: float = 1.0, max_levels: int = 5, max_sweeps: int = 6
+    links: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.02
 ) -> DataFrame:
     """Each player's community, named after its smallest id, and their share of matches inside it.
 
-    A higher ``resolution`` gives smaller communities: circles of friends rather than regions.
+    A higher ``resolution`` gives smaller communities: circles of friends rather than regions. The
+    graph is contracted, after ``sweeps`` turns to move, until modularity gains under ``min_gain``.
+    """
+    players = graph = _Graph.of(links, resolution)
+    levels, gain = [], math.inf
+    while gain > min_gain:
+        levels.append(graph.improve(graph.singletons(), sweeps))
+        smaller = _Graph.of(materialize(contract(graph.links, levels[-1])), resolution)
+        graph, gain = smaller, smaller.modularity - graph.modularity
+    groups = materialize(final_groups(levels).join(players.nodes, "node"))
+    return _describe(links, players.improve(groups, sweeps))
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Links, each node's ``strength`` in matches, and the modularity with all nodes on their own.
+
+    Chance alone gives two nodes ``chance`` times the product of their strengths in matches.
     """
-    groups = materialize(final_groups(_levels(links, resolution, max_levels, max_sweeps)))
-    inside = F.when(F.col("group_a") == F.col("group_b"), F.col("match_cnt")).otherwise(0)
+
+    links: DataFrame
+    nodes: DataFrame
+    chance: float
+    modularity: float
+
+    @classmethod
+    def of(cls, links: DataFrame, resolution: float) -> "_Graph":
+        nodes = materialize(
+            both_directions(links)
+            .groupBy("node")
+            .agg(
+                F.expr("sum(match_cnt) AS strength"),
+                F.expr("sum(if(node = neighbour, match_cnt, 0)) AS inside"),
+            )
+        )
+        sums = nodes.selectExpr("sum(strength)", "sum(pow(strength, 2))", "sum(inside)")
+        total, squares, inside = sums.first()
+        if not total:
+            return cls(links, nodes, 0.0, 0.0)
+        chance = resolution / total
+        return cls(links, nodes, chance, (inside - chance * squares) / total)
+
+    def singletons(self) -> DataFrame:
+        return self.nodes.selectExpr("node", "node AS group", "strength")
+
+    def improve(self, groups: DataFrame, sweeps: int) -> DataFrame:
+        for sweep in range(sweeps):
+            groups = materialize(self._move(groups, sweep))
+        return groups
+
+    def _move(self, groups: DataFrame, seed: int) -> DataFrame:
+        """A node that is alone joins only a larger group, so that two never just swap places."""
+        gain = f"match_cnt - {self.chance:e} * strength * (volume - if(home, strength, 0))"
+        larger = "volume > strength OR (volume = strength AND group < node)"
+        moving = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
+
+        def best(allowed: str) -> str:
+            return f"max(if(home OR {allowed}, struct({gain}, home, group), NULL)).group"
+
+        choice = f"if(any(home AND volume = strength), {best(larger)}, {best(moving)}) AS group"
+        return (
+            lookup(self._options(groups), self.nodes, ["node"])
+            .groupBy("node", "strength")
+            .agg(F.expr(choice))
+        )
+
+    def _options(self, groups: DataFrame) -> DataFrame:
+        """Per node, its matches with its ``home`` group and each neighbouring one."""
+        volumes = groups.groupBy("group").agg(F.expr("sum(strength) AS volume"))
+        placed = lookup(groups.selectExpr("node AS neighbour", "group"), volumes, ["group"])
+        ties = both_directions(self.links.where("player_a != player_b")).unionByName(
+            self.nodes.selectExpr("node", "node AS neighbour", "0 AS match_cnt")
+        )
+        return (
+            lookup(ties, placed, ["neighbour"])
+            .groupBy("node", "group", "volume")
+            .agg(F.expr("sum(match_cnt) AS match_cnt"), F.expr("any(node = neighbour) AS home"))
+        )
+
+
+def _describe(links: DataFrame, groups: DataFrame) -> DataFrame:
     play = (
         both_directions(at_both_ends(links, groups, "group"))
         .groupBy("node")
-        .agg(F.sum("match_cnt").alias("match_cnt"), F.sum(inside).alias("inside"))
+        .agg(
+            F.expr("sum(match_cnt) AS match_cnt"),
+            F.expr("sum(if(group_a = group_b, match_cnt, 0)) AS inside"),
+        )
     )
     communities = groups.groupBy("group").agg(
         F.min("node").alias("community_id"), F.count("*").alias("player_cnt")
@@ -38,54 +124,3 @@ def player_communities(
         "match_cnt",
         ratio("inside", "match_cnt").alias("inside_share"),
     )
-
-
-def _levels(links: DataFrame, resolution: float, max_levels: int, max_sweeps: int) -> list[DataFrame]:
-    """The ``group`` of each ``node`` on every level. A level ends once under 1% want to move."""
-    total_strength = 2 * (links.agg(F.sum("match_cnt")).first()[0] or 1)
-    levels = []
-    while True:
-        strengths = both_directions(links).groupBy("node").agg(F.sum("match_cnt").alias("strength"))
-        groups = materialize(strengths.withColumn("group", F.col("node")))
-        for sweep in range(max_sweeps):
-            groups = materialize(_sweep(links, groups, resolution / total_strength, sweep))
-            nodes, restless = groups.selectExpr("count(*)", "count_if(restless)").first()
-            if restless * 100 <= nodes:
-                break
-        levels.append(groups)
-        if len(levels) == max_levels or (sweep == 0 and restless == 0):
-            return levels
-        links = materialize(contract(links, groups))
-
-
-def _sweep(links: DataFrame, groups: DataFrame, chance: float, sweep: int) -> DataFrame:
-    """Let all nodes pick their best group at once; ``restless`` marks those with a better one.
-
-    Two nodes that moved towards each other would only swap places. So the groups are put in a
-    pseudo-random order, in which nodes may move only down in one sweep and only up in the next.
-    """
-    volumes = groups.groupBy("group").agg(F.expr("sum(strength) AS volume"))
-    placed = lookup(groups.select("node", "group"), volumes, ["group"])
-    ties = lookup(
-        both_directions(links.where("player_a != player_b")),
-        placed.withColumnRenamed("node", "neighbour"),
-        ["neighbour"],
-    )
-    options = (
-        ties.drop("neighbour")
-        .unionByName(placed.selectExpr("*", "0 AS match_cnt"))
-        .groupBy("node", "group", "volume")
-        .agg(F.expr("sum(match_cnt) AS match_cnt"))
-    )
-    gain = f"match_cnt - {chance:e} * strength * (volume - if(group = home, strength, 0))"
-    choice = f"struct({gain}, group = home AS stays, group)"
-    direction = ">=" if sweep % 2 else "<="
-    allowed = f"xxhash64({sweep // 2}, group) {direction} xxhash64({sweep // 2}, home)"
-    return (
-        lookup(options, groups.selectExpr("node", "group AS home", "strength"), ["node"])
-        .groupBy("node", "strength")
-        .agg(
-            F.expr(f"max(if({allowed}, {choice}, NULL)).group AS group"),
-            F.expr(f"NOT max({choice}).stays AS restless"),
-        )
-    )

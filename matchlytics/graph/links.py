@@ -15,12 +15,12 @@ def opponent_links(matches: DataFrame) -> DataFrame:
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as seen from either end, as ``node`` and ``neighbour``."""
-    ends = F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("node", "neighbour")
-    return links.select(ends, *links.drop(*PAIR).columns)
+    ends = "stack(2, player_a, player_b, player_b, player_a) AS (node, neighbour)"
+    return links.selectExpr(ends, "*").drop(*PAIR)
 
 
 def at_both_ends(links: DataFrame, nodes: DataFrame, value: str, how: str = "inner") -> DataFrame:
-    """Add a column of a table keyed by ``node`` for each end, as ``<value>_a`` and ``<value>_b``."""
+    """Add a column of a table keyed by ``node`` at each end: ``<value>_a`` and ``<value>_b``."""
     for end, name in zip(PAIR, (f"{value}_a", f"{value}_b")):
         links = lookup(links, nodes.select("node", value).toDF(end, name), [end], how)
     return links
@@ -43,6 +43,6 @@ def final_groups(levels: list[DataFrame]) -> DataFrame:
     """
     groups = levels[-1].select("node", "group")
     for level in reversed(levels[:-1]):
-        merged = lookup(level.select("node", "group"), groups.toDF("group", "into"), ["group"], "left")
+        merged = lookup(level, groups.toDF("group", "into"), ["group"], "left")
         groups = merged.select("node", F.coalesce("into", "group").alias("group"))
     return groups

@@ -19,7 +19,7 @@ def opponent_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of players who mostly play one another, such as regions and circles of friends."""
+    """Groups of players who mostly play one another, such as regions and circles of friends."""
     return communities.player_communities(_links(spark, data_dir))
 
 

@@ -32,15 +32,16 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
 
     even_share = F.when(F.col("node") == _POOL, unbeaten).otherwise(1) / max(total, 1)
     scores = flows.select(F.col("target").alias("node")).distinct().withColumn("score", even_share)
-    received = F.sum(F.col("score") * F.col("share"))
+    new_score = (1 - damping) * even_share + damping * F.col("received")
     for step in range(steps):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
         scores = (
             lookup(flows, scores, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(received.alias("received"))
-            .select("node", ((1 - damping) * even_share + damping * F.col("received")).alias("score"))
+            .groupBy("target")
+            .agg(F.expr("sum(score * share) AS received"))
+            .withColumnRenamed("target", "node")
+            .select("node", new_score.alias("score"))
         )
     return players.join(scores, "node").select("user_id", "score")
 
@@ -51,19 +52,17 @@ def _flows(results: DataFrame, players: DataFrame, even_share: float) -> DataFra
     Whatever reaches an unbeaten player is also credited to the pool, which passes an even share to
     every player. That takes two edges per player instead of all pairs, and no total per step.
     """
-    targets = players.select(
-        F.col("user_id").alias("winner"),
-        F.col("node").alias("target"),
-        (F.col("losses") == 0).alias("unbeaten"),
+    winners = players.selectExpr("user_id AS winner", "node AS target", "losses = 0 AS unbeaten")
+    defeats = lookup(results.where("lost > 0"), players, ["user_id"])
+    to_winners = lookup(defeats, winners, ["winner"]).selectExpr(
+        "node", "target", "lost / losses AS share", "unbeaten"
     )
-    defeats = lookup(lookup(results.where(F.col("lost") > 0), players, ["user_id"]), targets, ["winner"])
     pool = F.lit(_POOL).cast("long")
-    direct = defeats.select(
-        "node", "target", "unbeaten", (F.col("lost") / F.col("losses")).alias("share")
-    ).union(targets.select(pool, "target", "unbeaten", F.lit(even_share)))
-    pooled = (
-        direct.where(F.col("unbeaten") | (F.col("node") == _POOL))
+    direct = to_winners.union(winners.select(pool, "target", F.lit(even_share), "unbeaten"))
+    # The pool has an edge to itself even if nobody is unbeaten, so that it never drops out.
+    to_pool = (
+        direct.where(f"unbeaten OR node = {_POOL}")
         .groupBy("node")
-        .agg(pool.alias("target"), F.sum(F.col("share") * F.col("unbeaten").cast("int")).alias("share"))
+        .agg(pool.alias("target"), F.expr("sum(if(unbeaten, share, 0)) AS share"))
     )
-    return direct.drop("unbeaten").unionByName(pooled)
+    return direct.drop("unbeaten").unionByName(to_pool)

@@ -17,7 +17,8 @@ from matchlytics.sources.scratch import materialize
 
 def _profiles(store: Store, only: RowFilter = lambda rows: rows) -> DataFrame:
     plays = only(player_perspectives(store.read(MATCHES)))
-    return user_stats_all(store.read(USERS, only), store.read(SESSIONS, only), plays, store.read(MAPS))
+    users, sessions = store.read(USERS, only), store.read(SESSIONS, only)
+    return user_stats_all(users, sessions, plays, store.read(MAPS))
 
 
 def _update_profiles(store: Store, since: int) -> DataFrame:
@@ -42,7 +43,8 @@ def _with_leader_names(store: Store, map_days: DataFrame) -> DataFrame:
 def _update_map_days(store: Store, since: int) -> DataFrame:
     """A map is restated from its earliest changed date on. Earlier days can only change a name."""
     date, first_changed = F.col("date"), F.col("first_changed")
-    horizon = store.changes(MATCHES, since).groupBy("map_id").agg(F.min(date).alias("first_changed"))
+    changes = store.changes(MATCHES, since)
+    horizon = changes.groupBy("map_id").agg(F.min(date).alias("first_changed"))
     matches = store.read(MATCHES).join(horizon, "map_id")
     # The history before that date matters only as one total per player.
     plays = player_perspectives(matches.withColumn("date", F.greatest(date, first_changed)))

@@ -21,7 +21,7 @@ _FALLBACK_WEIGHTS = {
 def predict_churn(
     pings: DataFrame, cut: dt.date, lookback: int = 14, horizon: int = 7, rehearsals: int = 2
 ) -> DataFrame:
-    """For players seen in the ``lookback`` days before the cut, the chance of ``horizon`` days away.
+    """The chance of ``horizon`` days away for players seen in ``lookback`` days before the cut.
 
     The model learns from the same question asked at earlier cuts, one horizon apart, whose answers
     all lie before the real one. ``churned`` is what then happened.

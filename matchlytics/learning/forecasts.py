@@ -30,7 +30,8 @@ def forecast_map_matches(
     known, weeks_ago = F.col("known"), F.col("weeks_ago")
     week_played = F.sum(known).over(Window.partitionBy(weeks_ago)) > 0
     same_map = Window.partitionBy("map_id")
-    daily_level = ratio(F.sum(known * F.col("weight")).over(same_map), F.sum("weight").over(same_map))
+    weighted = F.sum(known * F.col("weight")).over(same_map)
+    daily_level = ratio(weighted, F.sum("weight").over(same_map))
     weekday_share = ratio(
         F.sum(known).over(Window.partitionBy(F.weekday("date"))),
         F.sum(known).over(Window.partitionBy()),

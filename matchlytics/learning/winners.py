@@ -24,7 +24,8 @@ def predict_match_winner(matches: DataFrame, cut: dt.date, calibration_days: int
     """
     decided = matches.where(F.col("outcome").isin(WIN, LOSS))
     now = midnight(cut)
-    rehearsal = _leads_after(decided.where(F.col("finish_time") < now), now - calibration_days * DAY)
+    past = decided.where(F.col("finish_time") < now)
+    rehearsal = _leads_after(past, now - calibration_days * DAY)
     probability = fit_probability(rehearsal, "a_won", {"lead": 1.0}, intercept=False)
     return _leads_after(decided, now).select(
         *MATCH_KEY, "a_won", probability.alias("a_win_probability")
@@ -39,7 +40,8 @@ def _leads_after(decided: DataFrame, moment: int) -> DataFrame:
         .groupBy(F.col("user_id").alias("node"))
         .agg(F.log(wins / losses).alias("strength"))
     )
-    upcoming = at_both_ends(decided.where(F.col("start_time") >= moment), strengths, "strength", "left")
+    upcoming = decided.where(F.col("start_time") >= moment)
+    upcoming = at_both_ends(upcoming, strengths, "strength", "left")
     return upcoming.fillna({"strength_a": 0.0, "strength_b": 0.0}).withColumns(
         {"lead": F.col("strength_a") - F.col("strength_b"), "a_won": F.col("outcome") == WIN}
     )

@@ -21,6 +21,14 @@ def map_ids_by_name(maps: DataFrame) -> DataFrame:
     return maps.dropna().groupBy("map_name").agg(F.min("map_id").alias("map_id"))
 
 
+def first_map_name(maps: DataFrame) -> str:
+    """The smallest name that ``resolve_map_name`` accepts."""
+    name = map_ids_by_name(maps).agg(F.min("map_name")).first()[0]
+    if name is None:
+        raise UnknownMapError("The catalogue has no map with a name")
+    return name
+
+
 def resolve_map_name(maps: DataFrame, name: str) -> str:
     """The id of the map with exactly this name."""
     found = map_ids_by_name(maps).where(F.col("map_name") == name).first()

@@ -28,6 +28,7 @@ from matchlytics.schemas import (
     TEXT,
     struct_of,
 )
+from matchlytics.sources.scratch import materialize
 
 # Of the copies of one event id, the smallest in this order is kept.
 COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
@@ -35,11 +36,10 @@ COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
 MIRROR_KEY = ("event_type", "ts", "user_id", "opponent_id")
 
 # Most of the log is pings with nothing but a state and a system. Those texts need no parsing.
-_PLAIN_PINGS = {
-    json.dumps(fields, sort_keys=sort_keys): fields
-    for fields in ({"state": s, "device_os": os} for s, os in product(PING_STATES, OPERATING_SYSTEMS))
-    for sort_keys in (False, True)
-}
+_PLAIN_PINGS = [
+    json.dumps({"state": state, "device_os": system}, sort_keys=sort_keys)
+    for sort_keys, state, system in product((False, True), PING_STATES, OPERATING_SYSTEMS)
+]
 # Reports are dropped by id, so the one event without an id stays even if it is unsound.
 _NEEDS_MIRROR = f"event_type IN {REPORT_TYPES} AND NOT sound AND id IS NOT NULL"
 
@@ -89,8 +89,7 @@ def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
     """Add a typed column per payload key, filled for the event types that carry the key."""
     text, fields, columns = "event_data", {}, {}
     if PING in event_types:
-        plain = constant(_PLAIN_PINGS, "map<string, struct<state string, device_os string>>")
-        events = events.withColumn("_plain", F.try_element_at(plain, F.expr(text)))
+        events = events.withColumn("_plain", _plain_ping_fields())
         text = "if(_plain IS NULL, event_data, NULL)"
     for key in PAYLOAD.names:
         carriers = [kind for kind in event_types if key in PAYLOAD_KEYS[kind]]
@@ -105,6 +104,12 @@ def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
     return parsed.withColumns(columns).drop("_parsed", "_plain")
 
 
+def _plain_ping_fields() -> Column:
+    fields = {text: json.loads(text) for text in _PLAIN_PINGS}
+    by_text = constant(fields, "map<string, struct<state string, device_os string>>")
+    return F.try_element_at(by_text, F.col("event_data"))
+
+
 def has_valid_payload() -> Column:
     """Whether a parsed event carries what its type requires; never null.
 
@@ -132,6 +137,11 @@ def valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
     return validate_events(dedup_events(raw, event_types), event_types)
 
 
+def stored_valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """``valid_events`` in scratch space, laid out so that each type can be read on its own."""
+    return materialize(valid_events(raw, event_types).sortWithinPartitions(F.hash("event_type")))
+
+
 def flag_sound_reports(reports: DataFrame, maps: DataFrame) -> DataFrame:
     """Add ``known_map`` and ``sound``: whether a report is usable without its mirror."""
     sound = f"known_map AND (event_type = '{START}' OR (outcome IN {OUTCOMES}) IS TRUE)"

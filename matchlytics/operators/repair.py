@@ -82,7 +82,8 @@ def _repair_moments(reports: DataFrame) -> DataFrame:
     moment = f"PARTITION BY {', '.join(MOMENT)}"
 
     def opponent_sent(kind: str) -> str:
-        from_a, from_b = (f"any({kind} AND {side}) OVER ({moment})" for side in ("by_a", "NOT by_a"))
+        from_a = f"any({kind} AND by_a) OVER ({moment})"
+        from_b = f"any({kind} AND NOT by_a) OVER ({moment})"
         return f"if(by_a, {from_b}, {from_a})"
 
     clean = reports.selectExpr(

@@ -7,7 +7,7 @@ session, which lets late pings be merged into stored sessions by the same code.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.dates import HOUR, floor_to, periods_touched
@@ -25,7 +25,9 @@ def build_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return merge_spans(ping_spans(events, gap), gap)
 
 
-def ping_spans(events: DataFrame, gap: int = SESSION_GAP, extra: Sequence[Column] = ()) -> DataFrame:
+def ping_spans(
+    events: DataFrame, gap: int = SESSION_GAP, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Reduce pings to one span per player and cell of ``gap + 1`` seconds.
 
     No gap fits inside a cell. This aggregation is combined before the shuffle and leaves even the

@@ -30,7 +30,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if int(str(size)) <= _BROADCAST_BYTES else table
 
 
-def lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a table with few rows per key.
 
     Null keys match each other. Adaptive execution splits an oversized join partition only if

@@ -70,7 +70,7 @@ class Timeline:
         )
 
     def previous(self, *columns: str) -> "Timeline":
-        """Add the struct ``previous``: these columns of the row before, null for a group's first."""
+        """Add the struct ``previous``: these columns of the row before, if there is one."""
         values = F.struct(*columns)
         last_of_slice = F.max_by(values, F.struct(*self.order))
         return self._scan(

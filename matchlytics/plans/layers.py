@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.operators.cleaning import drop_unrecoverable, valid_events
+from matchlytics.operators.cleaning import drop_unrecoverable, stored_valid_events
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.sessions import attribute_sessions, number_sessions
 from matchlytics.plans.model import Model
@@ -19,7 +19,7 @@ from matchlytics.reports.maps import map_stats
 from matchlytics.reports.players import user_stats_all, user_stats_os
 from matchlytics.session import run_together
 from matchlytics.sources.jsonl import Load, read_events_jsonl, read_maps_jsonl
-from matchlytics.sources.scratch import materialize, scratch_scope
+from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def clean(source: Tables, target: Tables) -> DataFrame:
     """Replace ``clean_events``, stored by type so that each model table reads only its own."""
     raw, maps = source.read("raw_events"), source.read("raw_maps")
     with scratch_scope(target.spark):
-        events = drop_unrecoverable(materialize(valid_events(raw)), maps)
+        events = drop_unrecoverable(stored_valid_events(raw), maps)
         return target.replace("clean_events", events, partition_by=["event_type"])
 
 

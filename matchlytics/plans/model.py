@@ -5,9 +5,8 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchlytics.operators.cleaning import has_type, valid_events
+from matchlytics.operators.cleaning import has_type, stored_valid_events, valid_events
 from matchlytics.operators.matches import build_matches, player_perspectives
 from matchlytics.operators.sessions import attach_sessions, build_sessions
 from matchlytics.operators.users import extract_users
@@ -38,16 +37,13 @@ class Model:
         cls, raw: DataFrame, maps: DataFrame | None, event_types: Sequence[str] = EVENT_TYPES
     ) -> "Model":
         """Clean the raw log. ``maps`` may be None if no match reports are wanted."""
-        events = valid_events(raw, event_types)
-        if _has_reports(event_types):
-            # Reports are read twice: to find heavy pairs, and to pair them. Kept apart within each
-            # file, they and the pings can be read without each other.
-            events = materialize(events.sortWithinPartitions(F.hash("event_type")))
-        return cls(events, maps, event_types)
+        # Reports are read twice: to find heavy pairs, and to pair them.
+        validate = stored_valid_events if _has_reports(event_types) else valid_events
+        return cls(validate(raw, event_types), maps, event_types)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, *event_types: str) -> "Model":
-        """The model stored in a folder of tables, or, failing a current one, that of its raw log."""
+        """The model stored in a folder of tables if it is current, else that of its raw log."""
         tables = Tables(spark, data_dir)
         event_types = event_types or EVENT_TYPES
         maps = tables.read("raw_maps") if _has_reports(event_types) else None

@@ -74,8 +74,17 @@ def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def payload_key_profile(raw: DataFrame) -> DataFrame:
-    """How often, and from when to when, each event type carried each payload key and JSON type."""
-    entries = with_key_types(raw.select("event_type", "ts", "event_data"), F.col("event_data"))
-    return entries.groupBy("event_type", F.col("json_key").alias("payload_key"), "json_type").agg(
-        F.count("*").alias("row_cnt"), *time_range()
+    """How often, and from when to when, each event type carried each payload key and JSON type.
+
+    Most payloads repeat word for word, so each distinct text is parsed only once.
+    """
+    texts = raw.groupBy("event_type", "event_data").agg(F.count("*").alias("rows"), *time_range())
+    return (
+        with_key_types(texts, F.col("event_data"))
+        .groupBy("event_type", F.col("json_key").alias("payload_key"), "json_type")
+        .agg(
+            F.sum("rows").alias("row_cnt"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )

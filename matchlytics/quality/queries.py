@@ -61,7 +61,7 @@ def unpaired_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_start_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finishes paired with the nearest start, to show where the model loses or stretches matches."""
+    """Finishes paired with the nearest start, showing where pairing loses or stretches matches."""
     model = Model.load(spark, data_dir, *REPORT_TYPES)
     return reporters.nearest_start_matches(report_timeline(model.reports, model.maps))
 

@@ -55,7 +55,7 @@ def nearest_start_matches(timeline: Timeline, longest: int = 3600) -> DataFrame:
 
 
 def disputed_results(events: DataFrame, maps: DataFrame) -> DataFrame:
-    """Per player, how many sound finishes the opponent confirmed, contradicted or never reported."""
+    """Per player, the sound finishes that the opponent confirmed, contradicted or left alone."""
     finishes = flag_sound_reports(order_pairs(events.where(has_type(FINISH))), maps).where("sound")
     # A second of one pair has at most three versions per catalogued map.
     versions = finishes.groupBy(*PAIR, "ts", "map_id", outcome_of_a().alias("outcome")).agg(

@@ -144,5 +144,5 @@ def dense_map_series(counts: DataFrame) -> DataFrame:
     series = points.groupBy("map_name", "dates").agg(
         F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("by_date")
     )
-    filled = F.transform("dates", lambda day: F.coalesce(F.try_element_at("by_date", day), F.lit(0)))
+    filled = F.expr("transform(dates, day -> coalesce(try_element_at(by_date, day), 0))")
     return series.select("map_name", "dates", filled.alias("match_cnts"))

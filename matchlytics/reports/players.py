@@ -121,7 +121,9 @@ def map_win_ratios(users: DataFrame, sessions: DataFrame, user_matches: DataFram
     )
 
 
-def query_user_stats(model: Model, countries: ListArgument = None, oss: ListArgument = None) -> DataFrame:
+def query_user_stats(
+    model: Model, countries: ListArgument = None, oss: ListArgument = None
+) -> DataFrame:
     """The profiles of the listed countries: per system if any are listed, otherwise overall.
 
     Lists may be comma-separated text. An empty list filters nothing.

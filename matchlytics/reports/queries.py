@@ -6,7 +6,7 @@ Reports with a JSON export write it to ``export_to``, or else to scratch space.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlytics.operators.catalog import map_ids_by_name
+from matchlytics.operators.catalog import first_map_name
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players, requests
 from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
@@ -96,14 +96,16 @@ def map_stats_by_name(
     """One map's days, newest first and exported; by default those of the first map by name."""
     model = Model.load(spark, data_dir, REGISTRATION, *REPORT_TYPES)
     if map_name is None:
-        map_name = map_ids_by_name(model.maps).agg(F.min("map_name")).first()[0]
+        map_name = first_map_name(model.maps)
     days = materialize(maps.query_map_stats(model, map_name, date_from, date_to))
     _export(days.orderBy(F.desc("date")), export_to)
     row_no = F.row_number().over(Window.orderBy(F.desc("date")))
     return days.select(row_no.cast("long").alias("row_no"), "*")
 
 
-def recent_map_counts(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
+def recent_map_counts(
+    spark: SparkSession, data_dir: str, export_to: str | None = None
+) -> DataFrame:
     """Matches per map for the last seven days of data, exported as the chart's feed."""
     model = Model.load(spark, data_dir, *REPORT_TYPES)
     counts = materialize(maps.recent_map_counts(model.matches, model.maps))

@@ -53,7 +53,8 @@ def approx_map_audience_overlap(user_matches: DataFrame) -> DataFrame:
     return (
         audiences.toDF("map_a", "of_a", "place")
         .join(later.toDF("map_b", "of_b", "place"), "place")
-        .select("map_a", "map_b", either.alias("either_cnt"), F.least(both, either).alias("both_cnt"))
+        .withColumns({"either_cnt": either, "both_cnt": F.least(both, either)})
+        .select("map_a", "map_b", "either_cnt", "both_cnt")
     )
 
 

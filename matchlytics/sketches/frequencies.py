@@ -11,7 +11,7 @@ _PERCENTILES = (50, 90, 99)
 
 
 def approx_duration_percentiles(matches: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Percentiles of match duration per map and week, each off by at most ``rank_error`` in rank."""
+    """Match duration percentiles per map and week, each off by at most ``rank_error`` in rank."""
     shares = [percent / 100 for percent in _PERCENTILES]
     estimates = F.percentile_approx("duration", shares, math.ceil(1 / rank_error))
     return matches.groupBy("map_id", week_start("date").alias("week_start")).agg(
@@ -21,7 +21,9 @@ def approx_duration_percentiles(matches: DataFrame, rank_error: float = 0.0005)
     )
 
 
-def approx_heavy_reporters(raw: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
+def approx_heavy_reporters(
+    raw: DataFrame, share: float = 0.001, error: float = 0.0002
+) -> DataFrame:
     """All senders of at least ``share`` of the rows, and none below ``share - error``.
 
     One pass over one column fills a frequent-items summary, and nothing is shuffled by player.

@@ -29,7 +29,8 @@ def approx_map_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match duration percentiles per map and week, since a few stretched matches distort means."""
-    return frequencies.approx_duration_percentiles(Model.load(spark, data_dir, *REPORT_TYPES).matches)
+    model = Model.load(spark, data_dir, *REPORT_TYPES)
+    return frequencies.approx_duration_percentiles(model.matches)
 
 
 def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:

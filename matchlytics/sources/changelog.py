@@ -117,7 +117,8 @@ class ChangeTable:
             self.write_snapshot(revision, self.read())
 
     def _revisions(self, kind: str) -> list[int]:
-        folders = (name.partition("=") for name in files.finished_folders(self.spark, self.location))
+        finished = files.finished_folders(self.spark, self.location)
+        folders = (name.partition("=") for name in finished)
         return sorted(int(number) for prefix, _, number in folders if prefix == kind)
 
     def _changes_after(self, revision: int) -> list[str]:

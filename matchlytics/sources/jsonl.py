@@ -65,7 +65,7 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the parsed ``record`` and the flags ``blank`` and ``malformed`` to each line."""
     flagged = lines.withColumn("blank", is_blank(F.col("line_text")))
-    parsed = with_json_object(flagged, "record", F.when(~F.col("blank"), F.col("line_text")), schema)
+    parsed = with_json_object(flagged, "record", F.expr("if(blank, NULL, line_text)"), schema)
     return parsed.withColumn("malformed", ~F.col("blank") & F.col("record").isNull())
 
 
@@ -105,6 +105,7 @@ def read_maps_jsonl(spark: SparkSession, location: str) -> Load:
 
 def _load_whole_files(classified: DataFrame, *columns: Column) -> Load:
     """Lines are parsed once, where they are read, and are never grouped by file."""
-    parsed = materialize(classified.where(~F.col("blank")).select("file_name", *columns, "malformed"))
-    refused = parsed.where("malformed").groupBy("file_name").agg(F.count("*").alias("malformed_cnt"))
+    parsed = materialize(classified.where("NOT blank").select("file_name", *columns, "malformed"))
+    malformed = parsed.where("malformed")
+    refused = malformed.groupBy("file_name").agg(F.count("*").alias("malformed_cnt"))
     return Load(lookup(parsed.drop("malformed"), refused, ["file_name"], "left_anti"), refused)

@@ -14,7 +14,9 @@ from matchlytics.sources.scratch import materialize
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming.runner import Run
 
-_INTAKE = struct_of(hour_start=LONG, event_type=TEXT, on_time_cnt=LONG, late_cnt=LONG, batch_no=LONG)
+_INTAKE = struct_of(
+    hour_start=LONG, event_type=TEXT, on_time_cnt=LONG, late_cnt=LONG, batch_no=LONG
+)
 
 
 def load_event_files(inbox: str, target: Tables, run: Run) -> StreamingQuery:
@@ -42,7 +44,9 @@ def maintain_tables(events: DataFrame, store: Store, run: Run, *wanted: Stored)
     return run.start(events, merge)
 
 
-def count_hourly(batches: DataFrame, target: Tables, run: Run, grace_hours: int = 2) -> StreamingQuery:
+def count_hourly(
+    batches: DataFrame, target: Tables, run: Run, grace_hours: int = 2
+) -> StreamingQuery:
     """Count the events of each hour, delivery by delivery, and set late ones aside.
 
     An hour is closed once an earlier delivery held an event ``grace_hours`` past its end. Rows

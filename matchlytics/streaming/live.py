@@ -49,7 +49,7 @@ class LiveTable:
             return rows.groupBy(*table.key).agg(*measures) if measures else rows.distinct()
 
         def upsert(batch: DataFrame, number: int) -> None:
-            # Even a repeated batch is computed in full, since that is what saves the stream's state.
+            # Even a repeated batch is computed in full, since that saves the stream's state.
             news = materialize(merged(batch.select(*self.schema.names)), table.spark)
             reached = table.revision()
             if reached is None:
@@ -113,7 +113,8 @@ def map_activity(events: DataFrame, maps: DataFrame) -> DataFrame:
 def players_online(events: DataFrame, step: int = 300, steps_per_period: int = 3) -> DataFrame:
     """Updates for ``PLAYERS_ONLINE``: the distinct players per system in sliding periods."""
     periods = periods_touched(F.col("ts") - step * (steps_per_period - 1), "ts", step)
-    seen = _valid(events, PING).select(F.explode(periods).alias("period_start"), "device_os", "user_id")
+    pings = _valid(events, PING)
+    seen = pings.select(F.explode(periods).alias("period_start"), "device_os", "user_id")
     return _first_sightings(seen).withColumn("player_cnt", F.lit(1).cast(LONG))
 
 

@@ -14,7 +14,9 @@ from matchlytics.streaming import ingest, live
 from matchlytics.streaming.runner import Run, read_stream
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_clean_events(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The clean event table, maintained from the raw event stream."""
     return _maintained(Tables(spark, data_dir), CLEAN_EVENTS, state_dir)
 
@@ -38,7 +40,9 @@ def stream_confirmed_results(
     return _fed(live.CONFIRMED_RESULTS, updates, state_dir)
 
 
-def stream_map_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_map_activity(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """A provisional count of finishes and players per map and day."""
     tables = Tables(spark, data_dir)
     updates = live.map_activity(read_stream(tables, "raw_events"), tables.read("raw_maps"))
@@ -53,14 +57,18 @@ def stream_players_online(
     return _fed(live.PLAYERS_ONLINE, updates, state_dir)
 
 
-def stream_unknown_maps(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_unknown_maps(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Map ids that are played but missing from the catalogue, which silently costs matches."""
     tables = Tables(spark, data_dir)
     updates = live.unknown_maps(read_stream(tables, "raw_events"), tables.read("raw_maps"))
     return _fed(live.UNKNOWN_MAPS, updates, state_dir)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Incoming events per hour, with those that came after the hour was closed counted apart."""
     folder, run = _workplace(spark, state_dir, "hourly_intake")
     target = Tables(spark, folder)

@@ -51,7 +51,8 @@ def test_registrations(spark):
         registration(5, 0, "u", "   "),
         registration(6, 0, "u", "kit", country=None),
     ]
-    assert_same_rows(clean(spark, rows).select("id", "username"), [(1, "kit"), (2, "\t"), (3, "1234")])
+    names = clean(spark, rows).select("id", "username")
+    assert_same_rows(names, [(1, "kit"), (2, "\t"), (3, "1234")])
 
 
 def test_only_a_whole_object_has_fields(spark):

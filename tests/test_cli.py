@@ -82,7 +82,7 @@ def test_mistakes_end_with_a_message(tables, capsys):
     assert "No map is called 'Atlantis'" in errors and "no option colour" in errors
 
 
-def test_a_stopped_refresh_is_never_served_and_leaves_nothing_behind(spark, files, tmp_path, exported):
+def test_a_stopped_refresh_is_never_served_and_can_be_finished(spark, files, tmp_path, exported):
     succeed("rebuild", **files, tables=tmp_path)
     fewer = write_lines(tmp_path / "fewer.jsonl", map(as_line, scenario.EVENTS[:1]))
     succeed("load-events", events=fewer, tables=tmp_path)

@@ -44,7 +44,13 @@ def test_triangles_around_a_hub(spark):
     pairs = [("hub", spoke) for spoke in "abcd"] + [("a", "b"), ("b", "a"), ("b", "c")]
     assert_same_rows(
         opponent_triangles(links_of(spark, pairs)),
-        [("hub", 4, 2, 1 / 3), ("a", 2, 1, 1), ("b", 3, 2, 2 / 3), ("c", 2, 1, 1), ("d", 1, 0, None)],
+        [
+            ("hub", 4, 2, 1 / 3),
+            ("a", 2, 1, 1),
+            ("b", 3, 2, 2 / 3),
+            ("c", 2, 1, 1),
+            ("d", 1, 0, None),
+        ],
     )
 
 

@@ -10,7 +10,7 @@ from matchlytics.incremental.store import EVENTS, Store
 from matchlytics.sources.tables import MissingTableError
 from tests import scenario
 from tests.comparison import assert_same_rows
-from tests.events import DAY, T0, day, finish, frame, map_frame, ping, registration, start
+from tests.events import DAY, day, finish, frame, map_frame, ping, registration, start
 
 PINGS = [ping(1, 0, "a"), ping(2, 240, "a"), *(ping(n, 100 * n, "b") for n in (3, 4, 5))]
 PINGS.append(ping(6, 0, "idle"))
@@ -74,7 +74,8 @@ def test_reports_follow_late_events_and_a_new_catalogue(spark, store):
 
     # The last day's leader registers, and the only match on m1 loses its finish.
     store.merge_maps(map_frame(spark, [("m2", "Port"), ("m9", None)]))
-    deliver(store, [registration(60, 8 * DAY, "u5", "eve"), ping(35, 0, "u8")], USER_STATS, MAP_STATS)
+    late = [registration(60, 8 * DAY, "u5", "eve"), ping(35, 0, "u8")]
+    deliver(store, late, USER_STATS, MAP_STATS)
     assert_same_rows(
         store.read(MAP_STATS).drop("user_id"),
         [("m2", day(7), 60.0, "eve", 1), *scenario.MAP_STATS[1:3], ("m9", day(0), 40.0, None, 1)],

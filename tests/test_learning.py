@@ -109,7 +109,7 @@ def test_recommendations_are_untried_and_as_good_as_the_most_popular_maps(model)
     popular = sorted(catalog, key=lambda map_id: (-audience[map_id], map_id))
     baseline = [(u, m) for u in tried for m in [m for m in popular if m not in tried[u]][:3]]
 
-    picks = recommend_maps(model.user_matches, model.maps, CUT).orderBy("user_id", "place").collect()
+    picks = sorted(recommend_maps(model.user_matches, model.maps, CUT).collect())
     assert Counter(pick.user_id for pick in picks) == Counter(user for user, _ in baseline)
     assert all(pick.map_id in catalog - tried[pick.user_id] for pick in picks)
     assert all(b.place == 1 or b.score <= a.score for a, b in zip(picks, picks[1:]))

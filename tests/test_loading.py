@@ -26,10 +26,11 @@ def test_events_survive_a_round_trip_through_a_file(spark, tmp_path):
 
 def test_untidy_lines(spark, tmp_path):
     lines = {
-        ' {"id": "7", "timestamp": -5, "user_id": 12, "x": {"id": 1}}\r': (7, -5, None, "12", "null"),
+        ' {"id": "7", "timestamp": -5, "user_id": 1, "x": {"id": 1}}\r': (7, -5, None, "1", "null"),
         '{"id": 1.0, "timestamp": "soon", "event_data": null}': (None, None, None, None, "null"),
         '{"id": 1, "id": 2, "Timestamp": 3, "event_data": [1]}': (2, None, None, None, "[1]"),
-        '{"event_type": true, "event_data": "{\\"a\\": 1}"}': (None, None, "true", None, '"{\\"a\\": 1}"'),
+        '{"event_type": true, "event_data": "{}"}': (None, None, "true", None, '"{}"'),
+        '{"event_data": "{\\"a\\": 1}"}': (None, None, None, None, '"{\\"a\\": 1}"'),
         '{"user_id": " é ", "event_data": {"a": "\\""}}': (None, None, None, " é ", '{"a": "\\""}'),
     }
     file = write_lines(tmp_path / "events.jsonl", ["", *lines, " \t"])

@@ -37,7 +37,8 @@ def test_a_walk_through_the_pings_gives_the_same_sessions_on_both_sides_of_1970(
             spans.append([times[-1], None])
         spans[-1][1] = times[-1]
     rows = [ping(at, ts - T0, "u") for at, ts in enumerate(times)]
-    assert_same_rows(sessions_of(spark, rows, gap=gap).select("session_start", "session_end"), spans)
+    sessions = sessions_of(spark, rows, gap=gap)
+    assert_same_rows(sessions.select("session_start", "session_end"), spans)
 
 
 def test_a_session_of_many_hours_holds_its_ends_and_nothing_beyond(spark):

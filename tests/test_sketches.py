@@ -49,7 +49,9 @@ def test_audience_overlap(spark):
 def test_duration_percentiles(spark):
     durations = sorted(n * n % 100_003 for n in range(70_000))
     matches = spark.range(70_000).selectExpr(
-        "'m1' AS map_id", "date_add('2026-03-30', int(id % 7)) AS date", "id * id % 100003 AS duration"
+        "'m1' AS map_id",
+        "date_add('2026-03-30', int(id % 7)) AS date",
+        "id * id % 100003 AS duration",
     )
     (row,) = frequencies.approx_duration_percentiles(matches).collect()
     assert (row.week_start, row.match_cnt, row.max_duration) == (day(-2), 70_000, durations[-1])
