@@ -36,24 +36,42 @@ def _users_in(events: DataFrame) -> DataFrame:
 def _update_sessions(store: Store, since: int) -> DataFrame:
     """New pings are merged into the stored sessions around them.
 
-    Only a session that lost a ping to an earlier copy is formed again from its pings.
+    Stored pings are read again only where a session has lost one to an earlier copy.
     """
     changed = materialize(validate_events(store.changes(EVENTS, since), [PING]))
-    reach = changed.groupBy("user_id").agg((F.min("ts") - SESSION_GAP).alias("reach"))
-    old = materialize(
-        store.read(
-            SESSIONS,
-            lambda rows: rows.join(reach, "user_id").where(F.col("session_end") >= F.col("reach")),
+    old = materialize(_sessions_in_reach(store, changed))
+    broken = old.where("broken").select(*SESSION_KEY, "session_end")
+    pings = changed.where("added").drop("added")
+    first, last = broken.selectExpr("min(session_start)", "max(session_end)").first()
+    if first is not None:
+        in_period = has_type(PING) & F.col("ts").between(first, last)
+        left_over = store.read(
+            EVENTS, lambda rows: attach_sessions(rows.where(in_period), broken, "ts", "left_semi")
         )
+        pings = pings.unionByName(validate_events(left_over, [PING]))
+    spans = old.where("NOT broken").drop("broken", "duration").unionByName(ping_spans(pings))
+    return difference(old.drop("broken"), merge_spans(spans))
+
+
+def _sessions_in_reach(store: Store, changed_pings: DataFrame) -> DataFrame:
+    """Each player's sessions from their first changed ping on.
+
+    Those from the first to the last that lost a ping are ``broken``.
+    """
+    reach = changed_pings.groupBy("user_id").agg(
+        F.expr(f"min(ts) - {SESSION_GAP} AS reach"),
+        F.expr("min(if(added, NULL, ts)) AS first_lost"),
+        F.expr("max(if(added, NULL, ts)) AS last_lost"),
     )
-    withdrawn = changed.where(~F.col("added")).select("user_id", "ts")
-    broken = attach_sessions(withdrawn, old, "ts").select(*SESSION_KEY, "session_end").distinct()
-    left_over = store.read(
-        EVENTS, lambda rows: attach_sessions(rows.where(has_type(PING)), broken, "ts", "left_semi")
+    return (
+        store.read(SESSIONS, having(reach.select("user_id")))
+        .join(reach, "user_id")
+        .where("session_end >= reach")
+        .selectExpr(
+            *schemas.SESSIONS.names,
+            "(session_end >= first_lost AND session_start <= last_lost) IS TRUE AS broken",
+        )
     )
-    pings = changed.where("added").drop("added").unionByName(validate_events(left_over, [PING]))
-    intact = old.join(broken, list(SESSION_KEY), "left_anti").drop("duration")
-    return difference(old, merge_spans(intact.unionByName(ping_spans(pings))))
 
 
 def _near_changed_reports(store: Store, since: int, key: Sequence[str]) -> RowFilter:

@@ -41,6 +41,8 @@ class Tables:
         location = self.location(name)
         if not files.exists(self.spark, location):
             raise MissingTableError(f"Table {name} is missing: there is no {location}")
+        if files.exists(self.spark, f"{location}/_temporary"):
+            raise MissingTableError(f"Table {name} is unfinished: rerun the job that writes it")
         return location
 
     def built_in_order(self, *layers: Sequence[str]) -> bool:
@@ -70,11 +72,12 @@ class Tables:
     def write_part(self, name: str, rows: DataFrame, **part: int) -> DataFrame:
         """Add rows to a table as the partition ``part`` and read them back.
 
-        Writing a part again repeats nothing.
+        A part that an earlier attempt has finished is left as it is.
         """
         folders = (f"{column}={value}" for column, value in part.items())
         location = "/".join([self.location(name), *folders])
-        rows.write.mode("overwrite").parquet(location)
+        if files.finished_at(self.spark, location) is None:
+            rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def read_parts(self, name: str, schema: StructType) -> DataFrame:

@@ -68,17 +68,27 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def warehouse(spark: SparkSession, data_root: Path, tmp_path_factory) -> str:
-    """A copy of the sample tables in which the clean and model layers have been built."""
-    folder = tmp_path_factory.mktemp("warehouse")
-    for source in (data_root / "sf0.01").iterdir():
-        if source.stem in TABLES:
-            shutil.copyfile(source, folder / source.name)
-    tables = Tables(spark, str(folder))
-    layers.build_model(layers.clean(tables, tables), tables.read("raw_maps"), tables)
-    return tables.folder
+    """The sample tables with their clean and model layers."""
+    return _built_copy(spark, data_root / "sf0.01", tmp_path_factory.mktemp("warehouse"))
 
 
 @pytest.fixture(scope="session")
 def crowded(tmp_path_factory) -> str:
     """Raw tables full of collisions, ties and faults."""
     return write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def crowded_warehouse(spark: SparkSession, crowded: str, tmp_path_factory) -> str:
+    """The crowded tables with their clean and model layers."""
+    return _built_copy(spark, Path(crowded), tmp_path_factory.mktemp("warehouse"))
+
+
+def _built_copy(spark: SparkSession, source: Path, folder: Path) -> str:
+    for table in source.iterdir():
+        if table.stem in TABLES:
+            copy = shutil.copytree if table.is_dir() else shutil.copyfile
+            copy(table, folder / table.name)
+    tables = Tables(spark, str(folder))
+    layers.build_model(layers.clean(tables, tables), tables.read("raw_maps"), tables)
+    return tables.folder

@@ -4,18 +4,33 @@ import pytest
 
 from matchlytics.definitions import defined_names, definition
 from matchlytics.registry import named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, executed_plan
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
-# These replay every delivery, which adds nothing on the sample that the crowded log lacks.
+MODEL_STEPS = named_queries("plans", "operators")
 REPLAYS = named_queries("incremental")
+STREAMS = named_queries("streaming")
+ANALYSES = [name for name in QUERIES if name not in MODEL_STEPS | REPLAYS | STREAMS]
+UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in REPLAYS])
-def test_on_the_stored_model_of_the_sample(spark, warehouse, name):
-    assert_matches_sql(QUERIES[name](spark, warehouse), definition(name), warehouse)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, definition(name), data_dir)
+    plan = executed_plan(result)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_a_crowded_raw_log_with_heavy_groups(spark, crowded, slicing, name):
-    assert_matches_sql(QUERIES[name](spark, crowded), definition(name), crowded)
+@pytest.mark.parametrize("name", [*MODEL_STEPS, *ANALYSES, *STREAMS])
+def test_on_the_sample(spark, warehouse, name):
+    check(spark, name, warehouse)
+
+
+@pytest.mark.parametrize("name", [*MODEL_STEPS, *REPLAYS])
+def test_on_a_crowded_log_with_heavy_groups(spark, crowded, slicing, name):
+    check(spark, name, crowded)
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_on_a_crowded_model_with_heavy_groups(spark, crowded_warehouse, slicing, name):
+    check(spark, name, crowded_warehouse)

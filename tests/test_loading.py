@@ -75,3 +75,9 @@ def test_cleaning_names_a_missing_table(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     with pytest.raises(MissingTableError, match="raw_events"):
         layers.clean(tables, tables)
+
+
+def test_a_table_whose_load_was_stopped_is_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "raw_events.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingTableError, match="unfinished"):
+        Tables(spark, str(tmp_path)).read("raw_events")
