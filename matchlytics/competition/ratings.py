@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.skew import lookup
-from matchlytics.schemas import DATE, DOUBLE, LONG, OUTCOMES, TEXT, struct_of
-from matchlytics.sources.scratch import materialize
-from matchlytics.sources.tables import Tables
+from matchlytics.schemas import DOUBLE, LONG, OUTCOMES, TEXT, struct_of
+from matchlytics.sources.scratch import materialize, scratch_path
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a player ten times as likely to win as to lose.
 RATING_SCALE = 400
 
-_RATINGS = struct_of(user_id=TEXT, date=DATE, match_cnt=LONG, rating=DOUBLE)
-_DAYS_PER_CHECKPOINT = 7
+# Dates are text here: Spark compiles a date literal into its code, and would do so for every day.
+_LEDGER = struct_of(user_id=TEXT, date=TEXT, match_cnt=LONG, rating=DOUBLE, due=TEXT)
+_DAYS_PER_PAGE = 10
 
 
 def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int = 10) -> DataFrame:
@@ -23,38 +23,42 @@ def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int
     All matches of a date are judged by the ratings before it. Beyond ``daily_cap`` matches, a
     day's change is scaled down to that of so many.
 
-    Dates depend on each other and are taken one at a time. A new rating is filed under the date
-    on which the player is next ``due``, so a day joins and writes its own players and no others.
+    Dates depend on each other and are taken one at a time. Each new rating is appended to a ledger
+    with the date on which the player is next ``due``, so a day joins and writes its own players
+    and no others. Every few days the open entries move to a new page, to keep the reads short.
     """
+    spark = matches.sparkSession
     meetings = _meetings(matches.where(F.col("outcome").isin(*OUTCOMES)))
-    debuts = meetings.groupBy("user_id").agg(F.min("date").alias("due"))
-    filed = debuts.withColumn("rating", F.lit(INITIAL_RATING))
-    expected = f"1 / (1 + pow(10, (opponent_rating - rating) / {RATING_SCALE}))"
+    dates = sorted(row.date for row in meetings.select("date").dropna().distinct().collect())
+    expected = f"1 / (1 + pow(10, (opponent_rating - own_rating) / {RATING_SCALE}))"
     gain = f"{k_factor} * sum(scored - played * {expected}) * least(1, {daily_cap} / sum(played))"
+    results = [F.expr("sum(played) AS match_cnt"), F.expr(f"max(own_rating) + {gain} AS rating")]
 
-    results = Tables.scratch(matches.sparkSession)
-    for day, (date,) in enumerate(sorted(meetings.select("date").dropna().distinct().collect())):
-        if day % _DAYS_PER_CHECKPOINT == 0:
-            filed = materialize(filed.where(f"due >= '{date}'").hint("rebalance"))
-        before = filed.where(f"due = '{date}'").drop("due")
-        rated = lookup(meetings.where(f"date = '{date}'"), before, ["user_id"])
-        after = (
-            lookup(rated, before.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
-            .groupBy("user_id", "date", "due")
-            .agg(F.expr("sum(played) AS match_cnt"), F.expr(f"max(rating) + {gain} AS rating"))
-        )
-        after = results.write_part("ratings", after, day=day)
-        filed = filed.unionByName(after.drop("date", "match_cnt"))
-    return results.read_parts("ratings", _RATINGS)
+    ledger, read = scratch_path(spark, "ratings"), spark.read.schema(_LEDGER).parquet
+    page = f"{ledger}/page=0"
+    debuts = meetings.groupBy("user_id").agg(F.min("date").alias("due"))
+    debuts.withColumn("rating", F.lit(INITIAL_RATING)).write.parquet(page)
+    for day, date in enumerate(dates, 1):
+        before = read(page).where(f"due = '{date}'").selectExpr("user_id", "rating")
+        rated = meetings.where(f"date = '{date}'")
+        for player, rating in (("user_id", "own_rating"), ("opponent_id", "opponent_rating")):
+            rated = lookup(rated, before.toDF(player, rating), [player])
+        rated.groupBy("user_id", "date", "due").agg(*results).write.parquet(page, mode="append")
+        if day % _DAYS_PER_PAGE == 0:
+            still_open, page = read(page).where(f"due > '{date}'"), f"{ledger}/page={day}"
+            still_open.select("user_id", "rating", "due").hint("rebalance").write.parquet(page)
+    entries = read(ledger).where("date IS NOT NULL")
+    return entries.selectExpr("user_id", "date(date) AS date", "match_cnt", "rating")
 
 
 def _meetings(matches: DataFrame) -> DataFrame:
     """What each player ``played`` and ``scored`` against each opponent, stored in date order."""
     totals = materialize(
         player_perspectives(matches)
-        .groupBy("date", "user_id", "opponent_id")
+        .groupBy(F.col("date").cast(TEXT).alias("date"), "user_id", "opponent_id")
         .agg(F.count("*").alias("played"), F.sum("outcome").alias("scored"))
     )
     next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
     schedule = totals.select("user_id", "date").distinct().withColumn("due", next_date)
-    return materialize(lookup(totals, schedule, ["user_id", "date"]).sortWithinPartitions("date"))
+    scheduled = lookup(totals, schedule, ["user_id", "date"])
+    return materialize(scheduled.orderBy("date", "user_id", "opponent_id"))

@@ -14,6 +14,7 @@ from matchlytics.functions.dates import HOUR, epoch_date, floor_to, week_start
 from matchlytics.functions.outcomes import ratio
 from matchlytics.operators.users import first_registrations
 from matchlytics.schemas import WIN
+from matchlytics.sources.scratch import materialize
 
 # The audience measures, with the length in days of the period that each looks back over.
 AUDIENCE_PERIODS = {"daily_players": 1, "weekly_players": 7, "monthly_players": 28}
@@ -64,7 +65,7 @@ def weekly_player_lifecycle(pings: DataFrame) -> DataFrame:
     )
     departure = F.when(~after.eqNullSafe(next_week), "lapsed")
     arrivals_and_departures = F.stack(F.lit(2), week, "arrival", next_week, "departure")
-    weeks = (
+    weeks = materialize(
         pings.select("user_id", week_start(epoch_date("ts")).alias("week_start"))
         .distinct()
         .select(week, arrival.alias("arrival"), departure.alias("departure"))
@@ -80,8 +81,7 @@ def weekly_player_lifecycle(pings: DataFrame) -> DataFrame:
         )
     )
     # The very last row is the week after the data ends, in which everyone seems to lapse.
-    observed = week < F.max(week).over(Window.partitionBy())
-    return weeks.withColumn("observed", observed).where("observed").drop("observed")
+    return weeks.where(week < weeks.agg(F.max(week)).scalar())
 
 
 def cohort_retention(

@@ -20,31 +20,26 @@ def forecast_map_matches(
 ) -> DataFrame:
     """``forecast_cnt`` beside the actual ``match_cnt`` per catalogued map and day from the cut.
 
-    A forecast is the map's weekly level times the weekday's share of a week. The level is an
+    A forecast is the map's daily level times a factor for the day of the week. The level is an
     average in which each earlier week weighs ``decay`` times the next, leaving out weeks in which
-    the game was not played at all. The weekday shares are pooled, since one map's are mostly noise.
+    the game was not played at all. The factors are pooled, since one map's are mostly noise.
     """
     first, last = cut - dt.timedelta(weeks=history_weeks), cut + dt.timedelta(days=days - 1)
     series = fill_calendar(daily_map_activity(matches), maps, F.lit(first), F.lit(last))
 
-    known, weeks_ago = F.col("known"), F.col("weeks_ago")
+    known = F.when(F.col("date") < cut, F.col("match_cnt"))
+    weeks_ago = F.floor((F.datediff(F.lit(cut), "date") - 1) / 7)
     week_played = F.sum(known).over(Window.partitionBy(weeks_ago)) > 0
-    same_map = Window.partitionBy("map_id")
-    weighted = F.sum(known * F.col("weight")).over(same_map)
-    daily_level = ratio(weighted, F.sum("weight").over(same_map))
-    weekday_share = ratio(
-        F.sum(known).over(Window.partitionBy(F.weekday("date"))),
-        F.sum(known).over(Window.partitionBy()),
-    )
-    forecast = F.round(F.coalesce(7 * daily_level * weekday_share, F.lit(0.0)), 6)
-    return (
-        series.withColumns(
-            {
-                "known": F.when(F.col("date") < cut, F.col("match_cnt")),
-                "weeks_ago": F.floor((F.datediff(F.lit(cut), "date") - 1) / 7),
-            }
-        )
-        .withColumn("weight", F.when(week_played, F.pow(decay, weeks_ago)))
-        .select("map_id", "date", "match_cnt", forecast.alias("forecast_cnt"))
-        .where(F.col("date") >= cut)
+    pooled = series.withColumns(
+        {
+            "weight": F.when(week_played, F.pow(decay, weeks_ago)),
+            "weekday_total": F.sum(known).over(Window.partitionBy(F.weekday("date"))),
+        }
     )
+
+    same_map = Window.partitionBy("map_id")
+    level = ratio(F.sum(known * F.col("weight")).over(same_map), F.sum("weight").over(same_map))
+    average_weekday = F.avg(F.when(known.isNotNull(), F.col("weekday_total"))).over(same_map)
+    forecast = F.coalesce(level * ratio("weekday_total", average_weekday), F.lit(0.0))
+    beside = pooled.select(*series.columns, F.round(forecast, 6).alias("forecast_cnt"))
+    return beside.where(F.col("date") >= cut)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import match_tally, win_ratio
-from matchlytics.operators.catalog import map_names, resolve_map_name
+from matchlytics.operators.catalog import attach_map_names, resolve_map_name
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.users import first_registrations
 from matchlytics.plans.model import Model
 from matchlytics.sources.scratch import materialize
 
 MAP_DAY_COLUMNS = ("date", "avg_playtime", "best_player_username", "match_cnt")
+CHART_ORDER = ("date", "map_name", "map_id")
 CHART_DAYS = 7
 
 DateArgument = dt.date | str | None
@@ -110,25 +111,16 @@ def _parse_date(bound: DateArgument) -> dt.date | None:
 
 
 def recent_map_counts(matches: DataFrame, maps: DataFrame, days: int = CHART_DAYS) -> DataFrame:
-    """Matches per catalogued map and date in the last ``days`` days of the data, numbered.
-
-    The unpartitioned windows see one row per map and date.
-    """
-    latest = F.max("date").over(Window.partitionBy())
-    chart_order = Window.orderBy("date", "map_name", "map_id")
-    return (
-        daily_map_activity(matches)
-        .withColumn("age", F.datediff(latest, "date"))
-        .where(F.col("age") < days)
-        .join(map_names(maps), "map_id")
-        .withColumn("row_no", F.row_number().over(chart_order).cast("long"))
-        .select("row_no", "map_id", "map_name", "date", "match_cnt")
-    )
+    """Matches per catalogued map and date in the last ``days`` days that the data has."""
+    activity = materialize(daily_map_activity(matches))
+    latest = activity.agg(F.max("date")).scalar()
+    recent = activity.where(F.datediff(latest, "date") < days)
+    return attach_map_names(recent, maps).select("map_id", "map_name", "date", "match_cnt")
 
 
 def chart_records(counts: DataFrame) -> DataFrame:
     """The public columns of ``recent_map_counts``, oldest date first and then by name."""
-    return counts.orderBy("row_no").select("map_name", "date", "match_cnt")
+    return counts.orderBy(*CHART_ORDER).select("map_name", "date", "match_cnt")
 
 
 def dense_map_series(counts: DataFrame) -> DataFrame:
@@ -136,13 +128,13 @@ def dense_map_series(counts: DataFrame) -> DataFrame:
 
     Of maps that share a name, the one with the lowest id supplies a date's count.
     """
-    points = (
+    dates = counts.agg(F.sort_array(F.collect_set("date"))).scalar()
+    filled = "transform(dates, day -> coalesce(try_element_at(by_date, day), 0)) AS match_cnts"
+    return (
         counts.groupBy("map_name", "date")
         .agg(F.min_by("match_cnt", "map_id").alias("match_cnt"))
-        .withColumn("dates", F.sort_array(F.collect_set("date").over(Window.partitionBy())))
-    )
-    series = points.groupBy("map_name", "dates").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("by_date")
+        .groupBy("map_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("by_date"))
+        .withColumn("dates", dates)
+        .selectExpr("map_name", "dates", filled)
     )
-    filled = F.expr("transform(dates, day -> coalesce(try_element_at(by_date, day), 0))")
-    return series.select("map_name", "dates", filled.alias("match_cnts"))

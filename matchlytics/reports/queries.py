@@ -3,10 +3,11 @@
 Reports with a JSON export write it to ``export_to``, or else to scratch space.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.operators.catalog import first_map_name
+from matchlytics.operators.timeline import number_rows
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players, requests
 from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
@@ -99,8 +100,8 @@ def map_stats_by_name(
         map_name = first_map_name(model.maps)
     days = materialize(maps.query_map_stats(model, map_name, date_from, date_to))
     _export(days.orderBy(F.desc("date")), export_to)
-    row_no = F.row_number().over(Window.orderBy(F.desc("date")))
-    return days.select(row_no.cast("long").alias("row_no"), "*")
+    aged = days.withColumn("age", -F.unix_date("date"))
+    return number_rows(aged, ["age"], "row_no").drop("age")
 
 
 def recent_map_counts(
@@ -110,7 +111,7 @@ def recent_map_counts(
     model = Model.load(spark, data_dir, *REPORT_TYPES)
     counts = materialize(maps.recent_map_counts(model.matches, model.maps))
     _export(maps.chart_records(counts), export_to)
-    return counts
+    return number_rows(counts, maps.CHART_ORDER, "row_no")
 
 
 def recent_map_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimated numbers of distinct players."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.engagement.activity import AUDIENCE_PERIODS, active_days
@@ -41,18 +41,16 @@ def approx_map_audience_overlap(user_matches: DataFrame) -> DataFrame:
 
     Only one Theta sketch per map is paired up; the players never are.
     """
-    audiences = materialize(
-        user_matches.groupBy("map_id")
-        .agg(F.theta_sketch_agg(_player(), _PRECISION).alias("sketch"))
-        .withColumn("place", F.row_number().over(Window.orderBy("map_id")))
-    )
-    earlier = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = audiences.where(F.col("place") > 1).withColumn("place", earlier)
+    sketch = F.theta_sketch_agg(_player(), _PRECISION).alias("sketch")
+    audiences = materialize(user_matches.groupBy("map_id").agg(sketch))
+    all_maps = audiences.agg(F.collect_list("map_id")).scalar()
     either = F.theta_sketch_estimate(F.theta_union("of_a", "of_b", _PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b"))
     return (
-        audiences.toDF("map_a", "of_a", "place")
-        .join(later.toDF("map_b", "of_b", "place"), "place")
+        audiences.toDF("map_a", "of_a")
+        .withColumn("maps", all_maps)
+        .selectExpr("map_a", "of_a", "explode(filter(maps, other -> other > map_a)) AS map_b")
+        .join(audiences.toDF("map_b", "of_b"), "map_b")
         .withColumns({"either_cnt": either, "both_cnt": F.least(both, either)})
         .select("map_a", "map_b", "either_cnt", "both_cnt")
     )

@@ -42,12 +42,16 @@ def _cancel_out(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChangeTable:
-    """A table with one row per ``key``, in which null is a value like any other."""
+    """A table with one row per ``key``, in which null is a value like any other.
+
+    It is compacted by itself once ``max_changes`` folders of changes have piled up.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str]
+    max_changes: int = 100
 
     def revision(self) -> int | None:
         """The latest finished revision; None if nothing was written yet."""
@@ -109,6 +113,8 @@ class ChangeTable:
     def write_changes(self, revision: int, changes: DataFrame) -> None:
         """Store a ``difference`` to the current rows as a new revision."""
         self._write("changes", revision, changes)
+        if len(self._changes_after(self._revisions("snapshot")[-1])) >= self.max_changes:
+            self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, to speed up reads. Older folders are left alone."""

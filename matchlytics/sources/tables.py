@@ -69,8 +69,8 @@ class Tables:
         writer.partitionBy(*partition_by).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
-    def write_part(self, name: str, rows: DataFrame, **part: int) -> DataFrame:
-        """Add rows to a table as the partition ``part`` and read them back.
+    def write_part(self, name: str, rows: DataFrame, **part: int) -> None:
+        """Add rows to a table as the partition ``part``.
 
         A part that an earlier attempt has finished is left as it is.
         """
@@ -78,7 +78,6 @@ class Tables:
         location = "/".join([self.location(name), *folders])
         if files.finished_at(self.spark, location) is None:
             rows.write.mode("overwrite").parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
 
     def read_parts(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that grows by ``write_part`` and is empty until its first part."""

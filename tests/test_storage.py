@@ -1,5 +1,6 @@
 """Change tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -67,6 +68,13 @@ def test_compaction_keeps_rows_and_history(table):
     assert table.changes_since(1).count() == 5
 
 
+def test_a_long_run_of_changes_is_compacted_unasked(spark, table):
+    back_to_the_start = difference(table.read(), frame(spark, STATES[0], SCHEMA))
+    replace(table, max_changes=3).write_changes(3, back_to_the_start)
+    assert all("snapshot=3" in file for file in table.read().inputFiles())
+    assert_same_rows(table.read(), STATES[0])
+
+
 def test_a_scope_frees_its_own_scratch_tables_only(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
