@@ -29,14 +29,15 @@ def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int
     """
     spark = matches.sparkSession
     meetings = _meetings(matches.where(F.col("outcome").isin(*OUTCOMES)))
-    dates = sorted(row.date for row in meetings.select("date").dropna().distinct().collect())
+    calendar = meetings.selectExpr("unix_date(date(date))", "date").dropna().distinct()
+    dates = [date for _, date in sorted(calendar.collect())]
     expected = f"1 / (1 + pow(10, (opponent_rating - own_rating) / {RATING_SCALE}))"
     gain = f"{k_factor} * sum(scored - played * {expected}) * least(1, {daily_cap} / sum(played))"
     results = [F.expr("sum(played) AS match_cnt"), F.expr(f"max(own_rating) + {gain} AS rating")]
 
     ledger, read = scratch_path(spark, "ratings"), spark.read.schema(_LEDGER).parquet
     page = f"{ledger}/page=0"
-    debuts = meetings.groupBy("user_id").agg(F.min("date").alias("due"))
+    debuts = meetings.groupBy("user_id").agg(F.expr("string(min(date(date))) AS due"))
     debuts.withColumn("rating", F.lit(INITIAL_RATING)).write.parquet(page)
     for day, date in enumerate(dates, 1):
         before = read(page).where(f"due = '{date}'").selectExpr("user_id", "rating")
@@ -55,10 +56,11 @@ def _meetings(matches: DataFrame) -> DataFrame:
     """What each player ``played`` and ``scored`` against each opponent, stored in date order."""
     totals = materialize(
         player_perspectives(matches)
-        .groupBy(F.col("date").cast(TEXT).alias("date"), "user_id", "opponent_id")
+        .groupBy("date", "user_id", "opponent_id")
         .agg(F.count("*").alias("played"), F.sum("outcome").alias("scored"))
     )
     next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
     schedule = totals.select("user_id", "date").distinct().withColumn("due", next_date)
     scheduled = lookup(totals, schedule, ["user_id", "date"])
-    return materialize(scheduled.orderBy("date", "user_id", "opponent_id"))
+    as_text = scheduled.withColumns({name: F.col(name).cast(TEXT) for name in ("date", "due")})
+    return materialize(as_text.orderBy("date", "user_id", "opponent_id"))

@@ -25,7 +25,7 @@ from matchlytics.operators.sessions import (
 )
 from matchlytics.operators.users import extract_users
 from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
-from matchlytics.sources.changelog import RowFilter, difference, having
+from matchlytics.sources.changelog import RowFilter, difference, having, having_in_range
 from matchlytics.sources.scratch import materialize
 
 
@@ -80,7 +80,8 @@ def _near_changed_reports(store: Store, since: int, key: Sequence[str]) -> RowFi
     if store.has_changed(MAPS, since):
         listed = store.table(MAPS).versions_since(since).where(F.col("old").isNull())
         touched = touched.unionByName(store.read(REPORTS, having(listed.select("map_id"))))
-    same_key = having(materialize(touched.withColumns(ordered_pair()).select(*key).distinct()))
+    keys = materialize(touched.withColumns(ordered_pair()).select(*key).distinct())
+    same_key = having_in_range(keys, "ts") if "ts" in key else having(keys)
 
     def only(rows: DataFrame) -> DataFrame:
         return same_key(rows if PAIR[0] in rows.columns else rows.withColumns(ordered_pair()))

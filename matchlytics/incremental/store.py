@@ -18,7 +18,7 @@ from matchlytics.operators.cleaning import COPY_ORDER, dedup_events
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
 from matchlytics.session import run_together
-from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having
+from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having_in_range
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.tables import MissingTableError
 
@@ -122,12 +122,8 @@ class Store:
 
 
 def _displacements(events: ChangeTable, arrived: DataFrame) -> DataFrame:
-    # Stored files are sorted by id, so the delivery's range of ids skips most of their pages.
-    lowest, highest = arrived.agg(F.min("id"), F.max("id")).first()
-    in_range = F.col("id").between(F.lit(lowest), F.lit(highest)) | F.col("id").isNull()
-    same_id = having(arrived.select("id"))
-    stored = events.read(lambda rows: same_id(rows.where(in_range)))
-
+    """The changes that deduplicated arrivals make to the stored events."""
+    stored = events.read(having_in_range(arrived.select("id"), "id"))
     row = F.struct(*COPY_ORDER, "batch_no")
     old = F.col("old")
     earlier = F.struct(*COPY_ORDER) < old.dropFields("batch_no")

@@ -148,11 +148,6 @@ def flag_sound_reports(reports: DataFrame, maps: DataFrame) -> DataFrame:
     return flag_known_maps(reports, maps).withColumn("sound", F.expr(sound))
 
 
-def as_mirrors(reports: DataFrame) -> DataFrame:
-    """The reports with their players swapped, so that they share a ``MIRROR_KEY`` with mirrors."""
-    return reports.withColumns({"user_id": F.col("opponent_id"), "opponent_id": F.col("user_id")})
-
-
 def unrecoverable_reports(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The validated reports that are unsound and have no sound mirror to be repaired from."""
     return _in_need(flag_sound_reports(events, maps), "left_anti").drop("known_map", "sound")
@@ -169,6 +164,18 @@ def drop_unrecoverable(events: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def _in_need(flagged: DataFrame, how: str) -> DataFrame:
-    sound = flagged.where(f"event_type IN {REPORT_TYPES} AND sound")
-    mirrors = as_mirrors(sound).select(*MIRROR_KEY).distinct()
-    return lookup(flagged.where(_NEEDS_MIRROR), mirrors, MIRROR_KEY, how)
+    """Join the unsound reports to the few keys under which one of them meets a sound mirror."""
+    rescued = (
+        flagged.where(has_type(*REPORT_TYPES))
+        .selectExpr(
+            "event_type",
+            "ts",
+            "if(sound, opponent_id, user_id) AS user_id",
+            "if(sound, user_id, opponent_id) AS opponent_id",
+            "sound",
+        )
+        .groupBy(*MIRROR_KEY)
+        .agg(F.expr("any(sound) AND any(NOT sound) AS meet"))
+        .where("meet")
+    )
+    return lookup(flagged.where(_NEEDS_MIRROR), rescued, MIRROR_KEY, how)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import ordered_pair, outcome_of_a
-from matchlytics.operators.cleaning import MIRROR_KEY, as_mirrors, flag_sound_reports, has_type
+from matchlytics.operators.cleaning import MIRROR_KEY, flag_sound_reports, has_type
 from matchlytics.schemas import OUTCOMES, REPORT_TYPES
 
 PAIR = ("player_a", "player_b")
@@ -19,7 +19,13 @@ def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
     ``collapse_reports`` reaches the same values without listing every mirror of every report.
     """
     reports = clean.where(has_type(*REPORT_TYPES))
-    mirrors = as_mirrors(reports).selectExpr(*MIRROR_KEY, "struct(id, map_id, outcome) AS mirror")
+    mirrors = reports.selectExpr(
+        "event_type",
+        "ts",
+        "opponent_id AS user_id",
+        "user_id AS opponent_id",
+        "struct(id, map_id, outcome) AS mirror",
+    )
     return (
         _with_valid_parts(reports, maps)
         .join(mirrors, list(MIRROR_KEY), "left")

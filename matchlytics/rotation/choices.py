@@ -6,14 +6,16 @@ from fractions import Fraction
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchlytics.functions.outcomes import ratio
 from matchlytics.operators.matches import PLAY_ORDER
 from matchlytics.operators.sessions import SESSION_KEY
 from matchlytics.operators.skew import shuffle_partitions
 from matchlytics.operators.timeline import Timeline
-from matchlytics.schemas import LOSS, WIN
+from matchlytics.schemas import DOUBLE, LONG, LOSS, TEXT, WIN, struct_of
 from matchlytics.sources.scratch import materialize
+from matchlytics.sources.tables import no_rows
 
 
 def quit_after_result(session_matches: DataFrame) -> DataFrame:
@@ -61,8 +63,8 @@ def frequent_map_sets(
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
     if needed > total:
-        schema = "map_ids array<string>, basket_cnt long, support double"
-        return baskets.sparkSession.createDataFrame([], schema)
+        schema = struct_of(map_ids=ArrayType(TEXT), basket_cnt=LONG, support=DOUBLE)
+        return no_rows(baskets.sparkSession, schema)
     # The miner rounds its threshold up to whole baskets; half a basket keeps that exact.
     miner = FPGrowth(
         minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(baskets.sparkSession)

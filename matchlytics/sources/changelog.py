@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructType
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, struct_of
 from matchlytics.sources import files
+from matchlytics.sources.tables import no_rows
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -28,6 +29,16 @@ def having(keys: DataFrame) -> RowFilter:
     return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
 
 
+def having_in_range(keys: DataFrame, column: str) -> RowFilter:
+    """``having`` for stored keys, which first narrows the scan to their range of one column.
+
+    That skips most of a table that is stored roughly in the order of the column.
+    """
+    lowest, highest = map(F.lit, keys.agg(F.min(column), F.max(column)).first())
+    in_range = F.col(column).between(lowest, highest) | F.col(column).isNull()
+    return lambda rows: having(keys)(rows.where(in_range))
+
+
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn ``old`` into ``new``: rows that are ``added``, or else removed."""
     removed, added = old.selectExpr("*", "false AS added"), new.selectExpr("*", "true AS added")
@@ -133,7 +144,7 @@ class ChangeTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = struct_of(self.schema, added=BooleanType(), revision=LONG)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
 
     def _write(self, kind: str, revision: int, rows: DataFrame) -> None:

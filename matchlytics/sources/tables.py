@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlytics import schemas
@@ -82,10 +83,15 @@ class Tables:
     def read_parts(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that grows by ``write_part`` and is empty until its first part."""
         if not files.exists(self.spark, self.location(name)):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.location(name)).select(*schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).alias(n) for n in schema.names)).to(schema)
+
+
 def export_json_records(rows: DataFrame, location: str) -> None:
     """Write one JSON object per row into a new folder, keeping column order and nulls.
 

@@ -6,7 +6,7 @@ import pytest
 
 from matchlytics.incremental.model import CLEAN_EVENTS, MATCHES, SESSIONS
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
-from matchlytics.incremental.store import EVENTS, Store
+from matchlytics.incremental.store import EVENTS, MAPS, Store
 from matchlytics.sources.tables import MissingTableError
 from tests import scenario
 from tests.comparison import assert_same_rows
@@ -94,3 +94,11 @@ def test_reports_follow_late_events_and_a_new_catalogue(spark, store):
 def test_matches_are_not_built_without_a_catalogue(store):
     with pytest.raises(MissingTableError, match="maps"):
         deliver(store, PINGS, MATCHES)
+
+
+def test_merging_a_catalogue_edition_again_changes_nothing(spark, store):
+    edition = map_frame(spark, [("m1", None), ("m9", "Delta"), ("m9", "Cove"), (None, "Abyss")])
+    for maps in (map_frame(spark), edition, edition):
+        store.merge_maps(maps)
+    assert store.revision() == 2
+    assert_same_rows(store.read(MAPS), [*map_frame(spark).collect(), ("m9", "Cove")])
