@@ -83,7 +83,7 @@ def _steady_pings(pings: DataFrame) -> DataFrame:
 
 
 def _parallel_minutes(user_matches: DataFrame) -> DataFrame:
-    """At how many of the full minutes that found a player in a match they had several opponents.
+    """How many of the minutes of a player's matches were shared with another opponent.
 
     Two matches at once against the same opponent are usually one that clock skew has doubled.
     """
@@ -93,9 +93,9 @@ def _parallel_minutes(user_matches: DataFrame) -> DataFrame:
         .withColumn("minute", minutes)
         .where("start_time <= minute AND minute < finish_time")
         .groupBy("user_id", "minute")
-        .agg((F.min("opponent_id") != F.max("opponent_id")).alias("several"))
+        .agg(F.expr("min(opponent_id) != max(opponent_id) AS shared"), F.expr("count(*) AS open"))
         .groupBy("user_id")
-        .agg(F.count_if("several"), F.count("*"))
+        .agg(F.expr("sum(if(shared, open, 0))"), F.sum("open"))
     )
 
 

@@ -76,19 +76,21 @@ class _Graph:
         return groups
 
     def _move(self, groups: DataFrame, seed: int) -> DataFrame:
-        """A node that is alone joins only a larger group, so that two never just swap places."""
-        gain = f"match_cnt - {self.chance:e} * strength * (volume - if(home, strength, 0))"
-        larger = "volume > strength OR (volume = strength AND group < node)"
-        moving = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
-
-        def best(allowed: str) -> str:
-            return f"max(if(home OR {allowed}, struct({gain}, home, group), NULL)).group"
+        """Move nodes to their best group.
 
-        choice = f"if(any(home AND volume = strength), {best(larger)}, {best(moving)}) AS group"
+        A node that is alone moves only to a larger group and otherwise waits to be joined, so
+        that two never just swap places. Ties go by a fresh pseudo-random order of the groups.
+        """
+        gain = f"match_cnt - {self.chance:e} * strength * (volume - if(home, strength, 0))"
+        size = f"struct(volume, xxhash64({seed}, group))"
+        option = f"struct({gain}, home, {size} AS size, group)"
+        moving = f"pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}"
+        moves = f"if(own.size.volume = strength, best.size > own.size, {moving})"
         return (
             lookup(self._options(groups), self.nodes, ["node"])
             .groupBy("node", "strength")
-            .agg(F.expr(choice))
+            .agg(F.expr(f"max({option}) AS best"), F.expr(f"max(if(home, {option}, NULL)) AS own"))
+            .selectExpr("node", "strength", f"if({moves}, best.group, own.group) AS group")
         )
 
     def _options(self, groups: DataFrame) -> DataFrame:

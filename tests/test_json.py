@@ -64,9 +64,9 @@ def as_spark_reads_it(number):
     return float(number) if math.isfinite(float(number)) else "Infinity"
 
 
-def strictly_parsed(text):
+def strictly_parsed(text, read_float=float):
     try:
-        return json.loads(text, parse_constant=int, parse_float=as_spark_reads_it)
+        return json.loads(text, parse_constant=int, parse_float=read_float)
     except ValueError:
         return INVALID
 
@@ -91,7 +91,9 @@ def test_objects_values_and_key_types_agree_with_python(spark, generated):
     objects = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT)).dropna(subset="doc")
     found = objects.select("n", json_text(F.col("text"), "a", F.col("doc.a"))).collect()
     assert {texts[n]: json.loads(value or "null", parse_int=float) for n, value in found} == {
-        text: doc.get("a") for text, doc in zip(texts, parsed) if isinstance(doc, dict)
+        text: strictly_parsed(text, as_spark_reads_it).get("a")
+        for text, doc in zip(texts, parsed)
+        if isinstance(doc, dict)
     }
 
     assert_same_rows(
