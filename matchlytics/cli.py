@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.incremental.model import CLEAN_EVENTS, MATCHES, REPORTS, SESSIONS, USERS
+from matchlytics.incremental.model import CLEAN_EVENTS
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
-from matchlytics.incremental.store import EVENTS, MAPS, Store
+from matchlytics.incremental.store import EVENTS, Store
 from matchlytics.plans import layers
 from matchlytics.plans.model import Model
 from matchlytics.quality.deliveries import check_event_files
@@ -22,14 +22,14 @@ from matchlytics.schemas import RAW_EVENTS, REGISTRATION, REPORT_TYPES
 from matchlytics.session import build_session
 from matchlytics.sources.jsonl import read_events_jsonl, read_maps_jsonl, read_numbered_lines
 from matchlytics.sources.tables import MissingTableError, Tables, export_json_records
-from matchlytics.streaming import ingest
+from matchlytics.streaming import ingest, live
 from matchlytics.streaming.runner import Run, read_stream
 
 _STORED = {
     table.name: table
-    for table in (EVENTS, MAPS, USERS, REPORTS, CLEAN_EVENTS, SESSIONS, MATCHES)
-    + (USER_STATS, MAP_STATS)
+    for table in (*CLEAN_EVENTS.lineage(), *USER_STATS.lineage(), *MAP_STATS.lineage())
 }
+_LIVE = {table.name: table for table in live.LIVE_TABLES}
 
 
 def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,7 +123,13 @@ def merge_maps(spark: SparkSession, args: Namespace) -> None:
 
 def read_store(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the current rows of a table in a store."""
-    return Store(spark, args.store).read(_STORED[args.table])
+    if args.table in _LIVE:
+        table = _LIVE[args.table].at(spark, args.store)
+    else:
+        table = Store(spark, args.store).table(_STORED[args.table])
+    if table.revision() is None:
+        raise MissingTableError(f"Nothing has been written to {table.location}")
+    return table.read()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +152,12 @@ def follow_events(spark: SparkSession, args: Namespace) -> None:
     ingest.maintain_tables(events, Store(spark, args.store), progress, *wanted).awaitTermination()
 
 
+def follow_live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live result current as rows are appended to the raw event table."""
+    progress = Run(args.checkpoint, args.every)
+    _LIVE[args.result].follow(Tables(spark, args.tables), args.store, progress).awaitTermination()
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -158,7 +170,8 @@ _ARGUMENTS = {
     "map_name": {"help": "the map's exact name"},
     "query": {"choices": sorted(named_queries()), "metavar": "query"},
     "statement": {"help": "a Spark SQL query"},
-    "table": {"choices": list(_STORED)},
+    "table": {"choices": [*_STORED, *_LIVE]},
+    "result": {"choices": list(_LIVE)},
     "--tables": {"required": True, "help": "the folder of Parquet tables"},
     "--into": {"help": "the folder to write to, if not that of --tables"},
     "--events": {"required": True, "help": "a JSON Lines file of events, or a folder of them"},
@@ -202,6 +215,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     compact: ("--store",),
     follow_files: ("--events", "--tables", "--checkpoint", "--every"),
     follow_events: ("--tables", "--store", "--keep", "--checkpoint", "--every"),
+    follow_live: ("result", "--tables", "--store", "--checkpoint", "--every"),
 }
 
 

@@ -71,8 +71,8 @@ class ChangeTable:
     def read(self, only: RowFilter | None = None) -> DataFrame:
         """The current rows.
 
-        Removed rows are logged whole, so ``only`` can be applied to the stored files first and the
-        rest of the table never takes part in a join.
+        ``only`` is applied to the stored files first, so the rest of the table is never compared
+        with the removals.
         """
         base = max(self._revisions("snapshot"), default=None)
         later = [] if base is None else self._changes_after(base)

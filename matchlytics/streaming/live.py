@@ -4,7 +4,7 @@ Their state is a streaming aggregation rather than ``dropDuplicates``, because a
 combined before the shuffle: a flood of copies of one event never lands on one task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,28 +21,34 @@ from matchlytics.operators.repair import PAIR, order_pairs
 from matchlytics.schemas import DATE, DOUBLE, FINISH, LONG, PING, REPORT_TYPES, TEXT, struct_of
 from matchlytics.sources.changelog import ChangeTable, difference, having
 from matchlytics.sources.scratch import materialize
-from matchlytics.streaming.runner import Run
+from matchlytics.sources.tables import Tables
+from matchlytics.streaming.runner import Run, read_stream
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored result, with the aggregate that merges an update into each of its measures.
+    """A stored result that a stream keeps current.
 
-    The other columns are its key.
+    ``updates`` makes rows of ``schema`` from the event stream and the ``fixed_inputs``. Each of
+    the ``measures`` has the aggregate that merges an update into it; other columns are the key.
     """
 
     name: str
     schema: StructType
     measures: dict[str, Callable[[str], Column]]
+    updates: Callable[..., DataFrame]
+    fixed_inputs: Sequence[str] = ("raw_maps",)
 
     def at(self, spark: SparkSession, folder: str) -> ChangeTable:
         """The table as it is stored under a folder."""
         key = [name for name in self.schema.names if name not in self.measures]
         return ChangeTable(spark, f"{folder}/{self.name}", self.schema, key)
 
-    def feed(self, updates: DataFrame, folder: str, run: Run) -> StreamingQuery:
-        """Merge a stream of updates in. The revision is the micro-batch, so none counts twice."""
-        table = self.at(updates.sparkSession, folder)
+    def follow(self, source: Tables, folder: str, run: Run) -> StreamingQuery:
+        """Stream ``raw_events`` in. A revision is a micro-batch, so none counts twice."""
+        table = self.at(source.spark, folder)
+        fixed = (source.read(name) for name in self.fixed_inputs)
+        updates = self.updates(read_stream(source, "raw_events"), *fixed)
 
         def merged(rows: DataFrame) -> DataFrame:
             measures = [merge(name).alias(name) for name, merge in self.measures.items()]
@@ -63,28 +69,6 @@ class LiveTable:
         return run.start(updates, upsert, "update")
 
 
-CONFIRMED_RESULTS = LiveTable(
-    "confirmed_results",
-    struct_of(player_a=TEXT, player_b=TEXT, map_id=TEXT, finish_time=LONG, outcome=DOUBLE),
-    measures={},
-)
-MAP_ACTIVITY = LiveTable(
-    "map_activity",
-    struct_of(map_id=TEXT, map_name=TEXT, date=DATE, finish_cnt=LONG, player_cnt=LONG),
-    measures={"finish_cnt": F.sum, "player_cnt": F.sum},
-)
-PLAYERS_ONLINE = LiveTable(
-    "players_online",
-    struct_of(period_start=LONG, device_os=TEXT, player_cnt=LONG),
-    measures={"player_cnt": F.sum},
-)
-UNKNOWN_MAPS = LiveTable(
-    "unknown_maps",
-    struct_of(map_id=TEXT, report_cnt=LONG, reporter_cnt=LONG, first_ts=LONG, last_ts=LONG),
-    measures={"report_cnt": F.max, "reporter_cnt": F.sum, "first_ts": F.min, "last_ts": F.max},
-)
-
-
 def confirmed_results(events: DataFrame, maps: DataFrame) -> DataFrame:
     """Updates for ``CONFIRMED_RESULTS``: results that both players have reported alike."""
     reports = cleaning.flag_sound_reports(order_pairs(_valid(events, FINISH)), maps)
@@ -154,3 +138,31 @@ def _is_new() -> Column:
     Spark gives each micro-batch one time, and gives it the same again when it repeats the batch.
     """
     return F.min("batch_time") == F.max("batch_time")
+
+
+CONFIRMED_RESULTS = LiveTable(
+    "confirmed_results",
+    struct_of(player_a=TEXT, player_b=TEXT, map_id=TEXT, finish_time=LONG, outcome=DOUBLE),
+    measures={},
+    updates=confirmed_results,
+)
+MAP_ACTIVITY = LiveTable(
+    "map_activity",
+    struct_of(map_id=TEXT, map_name=TEXT, date=DATE, finish_cnt=LONG, player_cnt=LONG),
+    measures={"finish_cnt": F.sum, "player_cnt": F.sum},
+    updates=map_activity,
+)
+PLAYERS_ONLINE = LiveTable(
+    "players_online",
+    struct_of(period_start=LONG, device_os=TEXT, player_cnt=LONG),
+    measures={"player_cnt": F.sum},
+    updates=players_online,
+    fixed_inputs=(),
+)
+UNKNOWN_MAPS = LiveTable(
+    "unknown_maps",
+    struct_of(map_id=TEXT, report_cnt=LONG, reporter_cnt=LONG, first_ts=LONG, last_ts=LONG),
+    measures={"report_cnt": F.max, "reporter_cnt": F.sum, "first_ts": F.min, "last_ts": F.max},
+    updates=unknown_maps,
+)
+LIVE_TABLES = (CONFIRMED_RESULTS, MAP_ACTIVITY, PLAYERS_ONLINE, UNKNOWN_MAPS)

@@ -35,35 +35,28 @@ def stream_confirmed_results(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Each result once, as soon as both players have reported it alike, for paying rewards."""
-    tables = Tables(spark, data_dir)
-    updates = live.confirmed_results(read_stream(tables, "raw_events"), tables.read("raw_maps"))
-    return _fed(live.CONFIRMED_RESULTS, updates, state_dir)
+    return _followed(Tables(spark, data_dir), live.CONFIRMED_RESULTS, state_dir)
 
 
 def stream_map_activity(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """A provisional count of finishes and players per map and day."""
-    tables = Tables(spark, data_dir)
-    updates = live.map_activity(read_stream(tables, "raw_events"), tables.read("raw_maps"))
-    return _fed(live.MAP_ACTIVITY, updates, state_dir)
+    return _followed(Tables(spark, data_dir), live.MAP_ACTIVITY, state_dir)
 
 
 def stream_players_online(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """The players seen in the last quarter of an hour, every five minutes, per system."""
-    updates = live.players_online(read_stream(Tables(spark, data_dir), "raw_events"))
-    return _fed(live.PLAYERS_ONLINE, updates, state_dir)
+    return _followed(Tables(spark, data_dir), live.PLAYERS_ONLINE, state_dir)
 
 
 def stream_unknown_maps(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Map ids that are played but missing from the catalogue, which silently costs matches."""
-    tables = Tables(spark, data_dir)
-    updates = live.unknown_maps(read_stream(tables, "raw_events"), tables.read("raw_maps"))
-    return _fed(live.UNKNOWN_MAPS, updates, state_dir)
+    return _followed(Tables(spark, data_dir), live.UNKNOWN_MAPS, state_dir)
 
 
 def stream_hourly_counts(
@@ -91,7 +84,7 @@ def _maintained(tables: Tables, wanted: Stored, state_dir: str | None) -> DataFr
     return store.read(wanted)
 
 
-def _fed(result: live.LiveTable, updates: DataFrame, state_dir: str | None) -> DataFrame:
-    folder, run = _workplace(updates.sparkSession, state_dir, result.name)
-    result.feed(updates, folder, run).awaitTermination()
-    return result.at(updates.sparkSession, folder).read()
+def _followed(tables: Tables, result: live.LiveTable, state_dir: str | None) -> DataFrame:
+    folder, run = _workplace(tables.spark, state_dir, result.name)
+    result.follow(tables, folder, run).awaitTermination()
+    return result.at(tables.spark, folder).read()

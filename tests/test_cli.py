@@ -110,6 +110,10 @@ def test_files_can_be_followed_into_a_store(spark, files, tmp_path, exported):
         succeed("follow-events", tables=tmp_path, store=store, keep="users", checkpoint=store / "c")
     assert len(exported("read-store", "users", store=store)) == 4
 
+    assert main(["read-store", "players_online", f"--store={store}"]) == 1
+    succeed("follow-live", "players_online", tables=tmp_path, store=store, checkpoint=store / "p")
+    assert max(r["player_cnt"] for r in exported("read-store", "players_online", store=store)) == 3
+
 
 def test_listing_shows_each_query_with_its_options(capsys):
     succeed("list")

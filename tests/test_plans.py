@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from matchlytics.competition.queries import country_leaderboards
+from matchlytics.engagement.queries import daily_playtime
 from matchlytics.operators import queries as steps
 from matchlytics.reports import queries as reports
 from tests.comparison import executed_plan
@@ -41,3 +43,15 @@ def test_reports_on_a_built_model_read_neither_raw_nor_clean_events(spark, wareh
     files = " ".join(reports.user_stats_all(spark, warehouse).inputFiles())
     assert "matches.parquet" in files
     assert "raw_events.parquet" not in files and "clean_events.parquet" not in files
+
+
+def test_users_and_sessions_share_one_pass_over_the_raw_log(spark, sample):
+    playtime = daily_playtime(spark, sample)
+    playtime.collect()
+    final_plan = executed_plan(playtime).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
+def test_leaderboards_are_cut_to_size_before_the_shuffle_by_country(spark, warehouse):
+    plan = executed_plan(country_leaderboards(spark, warehouse))
+    assert re.search(r"WindowGroupLimit \[country.*10, Partial", plan)
