@@ -68,7 +68,9 @@ def build_model(clean_events: DataFrame, maps: DataFrame, target: Tables) -> Dat
 
     with scratch_scope(spark):
         sessions = number_sessions(model.sessions)
-        tables = store(users=model.users, sessions=sessions, matches=model.matches)
+        # In this order, a report on one map skips the rows of the others.
+        matches = model.matches.sortWithinPartitions("map_id", "date")
+        tables = store(users=model.users, sessions=sessions, matches=matches)
     plays = player_perspectives(tables["matches"])
     tables |= store(
         dated_matches=tables["matches"].drop("start_time", "finish_time"),

@@ -112,7 +112,7 @@ def _parse_date(bound: DateArgument) -> dt.date | None:
 
 def recent_map_counts(matches: DataFrame, maps: DataFrame, days: int = CHART_DAYS) -> DataFrame:
     """Matches per catalogued map and date in the last ``days`` days that the data has."""
-    activity = materialize(daily_map_activity(matches))
+    activity = materialize(daily_map_activity(matches).drop("avg_playtime"))
     latest = activity.agg(F.max("date")).scalar()
     recent = activity.where(F.datediff(latest, "date") < days)
     return attach_map_names(recent, maps).select("map_id", "map_name", "date", "match_cnt")

@@ -22,7 +22,7 @@ def fill_calendar(activity: DataFrame, maps: DataFrame, first: Column, last: Col
 
 def map_trends(matches: DataFrame, maps: DataFrame) -> DataFrame:
     """A gap-free daily series per map, with moving average, weekly change and share of the day."""
-    activity = materialize(daily_map_activity(matches))
+    activity = materialize(daily_map_activity(matches).drop("avg_playtime"))
     first, last = (activity.agg(end("date")).scalar() for end in (F.min, F.max))
     count = F.col("match_cnt")
     history = Window.partitionBy("map_id").orderBy("date")
