@@ -1,4 +1,4 @@
-"""Folder listings on whichever file system Spark is configured for."""
+"""Folder listings and small files on whichever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +36,13 @@ def finished_at(spark: SparkSession, location: str) -> int | None:
     if not file_system.exists(path):
         return None
     return file_system.getFileStatus(path).getModificationTime()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, in place of any that is there."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

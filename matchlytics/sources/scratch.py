@@ -20,7 +20,7 @@ _application_folders: dict[str, str] = {}
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new location that lasts until the enclosing scope, or else the application, ends."""
-    return f"{_open_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_open_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -44,7 +44,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder that is removed when this application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = f"{shared_root(spark)}/matchlytics-{uuid.uuid4().hex}"
