@@ -23,11 +23,16 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_open_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and return them without lineage, optionally in another session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` now and return them without lineage, optionally in another session.
+
+    ``codec`` replaces the session's Parquet compression, for data that this hardly shrinks.
+    """
     spark = spark or rows.sparkSession
     location = scratch_path(spark)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=codec)
     return spark.read.schema(rows.schema).parquet(location)
 
 
