@@ -58,7 +58,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _described_nodes(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """A stored ``node`` for each distinct vector, with its ``copies`` and its ordered ``pivots``."""
+    """A stored ``node`` for each distinct vector, with its ``copies`` and ordered ``pivots``."""
     rows = rows.withColumn("dimensions", F.size("vector"))
     pivot_counts = {
         dimensions: index.pivot_count(vectors, dimensions, threshold)

@@ -23,7 +23,7 @@ class HammingIndex:
         self._values = np.sort(_blocks(fingerprints), axis=1)
 
     def within(self, queries: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of query, entry and distance for all pairs within ``radius``, sorted by query."""
+        """Rows of query, entry and distance for all pairs within ``radius``, sorted by query."""
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             asked, entries = self._candidates(queries[first : first + _QUERIES_AT_ONCE], radius)

@@ -72,7 +72,9 @@ def pack_along_curve(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per ``sequence_id``, with ``n_tokens``, the ``doc_ids`` in it and all its ``ids``.
 
     The ids are padded to ``sequence_tokens``, unless their number is a power of two.

@@ -74,7 +74,7 @@ def _hypergeometric(urn: np.ndarray, wanted: int, random: np.random.Generator) -
 
 
 def _deal(tickets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add ``shard``: a partition's first rows go to shard 0, its next ones to shard 1, and so on."""
+    """Add ``shard``: a partition's first rows go to shard 0, its next to shard 1, and so on."""
     tickets = tickets.withColumn("partition", F.shiftright("ticket", _RANK_BITS))
     sizes = dict(sorted(tickets.groupBy("partition").count().collect()))
     matrix = communication_matrix(list(sizes.values()), shards, np.random.default_rng(seed))
@@ -85,7 +85,8 @@ def _deal(tickets: DataFrame, shards: int, seed: int) -> DataFrame:
 
     rank = F.col("ticket").bitwiseAND(2**_RANK_BITS - 1)
     shard = F.size(F.filter("bounds", lambda bound: bound <= rank))
-    return tickets.join(F.broadcast(plan), "partition").select("row", "ticket", shard.alias("shard"))
+    planned = tickets.join(F.broadcast(plan), "partition")
+    return planned.select("row", "ticket", shard.alias("shard"))
 
 
 def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:

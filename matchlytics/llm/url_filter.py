@@ -80,7 +80,7 @@ def judge_urls(
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page's ``page_id``, ``url``, ``host``, ``path``, and its ``rule`` and ``verdict`` if any.
+    """Each page's ``page_id``, ``url``, ``host``, ``path``, and any ``rule`` and ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case. The path runs from there to the
     query or fragment. Both are empty without ``://``. The longest fitting rule wins, and of equal

@@ -55,7 +55,8 @@ def test_proportions_and_the_set_of_languages(spark, model):
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
     assert model.languages == tuple(ALPHABETS)
-    *letterless, greek = judged(spark, model, [None, "", "12 -- 😀", "\u0301", prose(1, 50, "αβγδε")])
+    texts = [None, "", "12 -- 😀", "\u0301", prose(1, 50, "αβγδε")]
+    *letterless, greek = judged(spark, model, texts)
     assert letterless == [("und", 0, False, {})] * 4
     assert greek.lang in ALPHABETS and greek[1:] == (0, False, {"und": 1})
 

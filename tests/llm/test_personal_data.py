@@ -29,7 +29,8 @@ BASE = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 FRAGMENTS = (
-    "a@b.c|@|.|.|-|_|+|+1| | |\n|(|)|😀|é|x|0|007|25|255|256|1.2.3|4111111111111111|4111 1111|555-0100"
+    "a@b.c|@|.|.|-|_|+|+1| | |\n|(|)|😀|é|x|0|007|25|255|256|1.2.3|"
+    "4111111111111111|4111 1111|555-0100"
 ).split("|")
 
 SENTENCES = {

@@ -16,7 +16,7 @@ def conversations(spark, rows):
 
 
 def read_back(views):
-    """The roles and texts of each conversation and perspective; the masks are checked on the way."""
+    """The roles and texts of each conversation and perspective; masks are checked on the way."""
     found = defaultdict(list)
     for view in sorted(views.collect(), key=lambda view: view.part):
         turns = list(TURN.finditer(view.text))
@@ -74,7 +74,8 @@ def test_odd_turns(spark):
 def test_a_heavy_conversation_is_cut_into_parts_that_add_up(spark, slicing):
     turns = [("ana", "spam")] * 400 + [(f"p{n % 2}", prose(n, 5)) for n in range(600)]
     rows = [(1, max(0, n - 399), role, text) for n, (role, text) in enumerate(turns)]
-    views = rotate_perspectives(conversations(spark, rows + [(2, 0, "bo", "hi")]), part_chars=20_000)
+    rows.append((2, 0, "bo", "hi"))
+    views = rotate_perspectives(conversations(spark, rows), part_chars=20_000)
     expected = {(1, role): turns for role in ("ana", "p0", "p1")}
     assert read_back(views) == expected | {(2, "bo"): [("bo", "hi")]}
     assert views.where("length(text) > 20000").isEmpty()

@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_odd_rows_reach_the_end(spark, tmp_path):
     folder = folder_with(spark, tmp_path, [(*row, "en") for row in odd_texts(0)])
-    packed = [piece.doc_id for piece in corpus_pipeline.run(spark, folder).where("start = 0").collect()]
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    packed = [piece.doc_id for piece in pieces if piece.start == 0]
     assert packed.count(3) == packed.count(9) == packed.count(None) == 1
     assert not {0, 1, 2} & set(packed)
 

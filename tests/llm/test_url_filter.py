@@ -32,7 +32,8 @@ def witten_bell(urls):
         for start in range(4, -1, -1):
             seen = following[gram[start:-1]]
             if seen.total() >= 2:
-                probability = (seen[gram[-1]] + len(seen) * probability) / (seen.total() + len(seen))
+                kinds = len(seen)
+                probability = (seen[gram[-1]] + kinds * probability) / (seen.total() + kinds)
         return math.log(probability)
 
     return lambda url: sum(map(log_probability, grams(url))) / len(grams(url))
@@ -40,7 +41,7 @@ def witten_bell(urls):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "http://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         "http://a.example.com/en/#x": ("a.example.com", "/en/", "example.com/en/", BLOCK),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -55,8 +56,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_rules_decide_the_sample_as_sql_does(spark, data_root):
-    verdicts = url_verdicts(spark, str(data_root / "sf0.01"))
-    ruled = verdicts.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
+    judged = url_verdicts(spark, str(data_root / "sf0.01"))
+    ruled = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
     assert_same_rows(ruled, sql_rows(URL_RULINGS, data_root / "sf0.01"))
 
 
