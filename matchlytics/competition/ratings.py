@@ -1,6 +1,6 @@
 """Elo ratings, updated once a day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import player_perspectives
@@ -12,8 +12,10 @@ INITIAL_RATING = 1500.0
 # A lead of this many points makes a player ten times as likely to win as to lose.
 RATING_SCALE = 400
 
-# Dates are text here: Spark compiles a date literal into its code, and would do so for every day.
+# The ledger has day numbers, as text that sorts like them: Spark compiles a date or a number into
+# its code, and would do so anew for every day.
 _LEDGER = struct_of(user_id=TEXT, date=TEXT, match_cnt=LONG, rating=DOUBLE, due=TEXT)
+_DAY_ZERO = 2**31
 _DAYS_PER_PAGE = 10
 
 
@@ -28,16 +30,15 @@ def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int
     and no others. Every few days the open entries move to a new page, to keep the reads short.
     """
     spark = matches.sparkSession
-    meetings = _meetings(matches.where(F.col("outcome").isin(*OUTCOMES)))
-    calendar = meetings.selectExpr("unix_date(date(date))", "date").dropna().distinct()
-    dates = [date for _, date in sorted(calendar.collect())]
+    meetings = _meetings(matches.where(F.col("outcome").isin(*OUTCOMES)).dropna(subset="date"))
+    dates = sorted(row.date for row in meetings.select("date").distinct().collect())
     expected = f"1 / (1 + pow(10, (opponent_rating - own_rating) / {RATING_SCALE}))"
     gain = f"{k_factor} * sum(scored - played * {expected}) * least(1, {daily_cap} / sum(played))"
     results = [F.expr("sum(played) AS match_cnt"), F.expr(f"max(own_rating) + {gain} AS rating")]
 
     ledger, read = scratch_path(spark, "ratings"), spark.read.schema(_LEDGER).parquet
     page = f"{ledger}/page=0"
-    debuts = meetings.groupBy("user_id").agg(F.expr("string(min(date(date))) AS due"))
+    debuts = meetings.groupBy("user_id").agg(F.min("date").alias("due"))
     debuts.withColumn("rating", F.lit(INITIAL_RATING)).write.parquet(page)
     for day, date in enumerate(dates, 1):
         before = read(page).where(f"due = '{date}'").selectExpr("user_id", "rating")
@@ -49,7 +50,12 @@ def daily_skill_ratings(matches: DataFrame, k_factor: float = 32, daily_cap: int
             still_open, page = read(page).where(f"due > '{date}'"), f"{ledger}/page={day}"
             still_open.select("user_id", "rating", "due").hint("rebalance").write.parquet(page)
     entries = read(ledger).where("date IS NOT NULL")
-    return entries.selectExpr("user_id", "date(date) AS date", "match_cnt", "rating")
+    as_date = F.date_from_unix_date((F.col("date").cast(LONG) - _DAY_ZERO).cast("int"))
+    return entries.select("user_id", as_date.alias("date"), "match_cnt", "rating")
+
+
+def _ledger_day(date: str) -> Column:
+    return F.lpad((F.unix_date(date).cast(LONG) + _DAY_ZERO).cast(TEXT), 10, "0")
 
 
 def _meetings(matches: DataFrame) -> DataFrame:
@@ -62,5 +68,5 @@ def _meetings(matches: DataFrame) -> DataFrame:
     next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
     schedule = totals.select("user_id", "date").distinct().withColumn("due", next_date)
     scheduled = lookup(totals, schedule, ["user_id", "date"])
-    as_text = scheduled.withColumns({name: F.col(name).cast(TEXT) for name in ("date", "due")})
+    as_text = scheduled.withColumns({name: _ledger_day(name) for name in ("date", "due")})
     return materialize(as_text.orderBy("date", "user_id", "opponent_id"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import HOUR, epoch_date, floor_to, week_start
+from matchlytics.functions.dates import HOUR, epoch_date, period_no, week_start
 from matchlytics.functions.outcomes import ratio
 from matchlytics.operators.users import first_registrations
 from matchlytics.schemas import WIN
@@ -129,7 +129,7 @@ def onboarding_funnel(users: DataFrame, pings: DataFrame, user_matches: DataFram
 
 def _seconds_per_hour(events: DataFrame, time: str, *extra: Column) -> DataFrame:
     """At most 3600 ``seconds`` per player and hour, so that even a busy account joins lightly."""
-    hours = events.groupBy("user_id", floor_to(time, HOUR))
+    hours = events.groupBy("user_id", period_no(time, HOUR))
     return hours.agg(F.collect_set(time).alias("seconds"), *extra)
 
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import DAY, HOUR, epoch_date, periods_touched
+from matchlytics.functions.dates import (
+    DAY,
+    HOUR,
+    epoch_date,
+    period_no,
+    period_start,
+    periods_touched,
+)
 from matchlytics.operators.sessions import build_sessions, merge_spans
 from matchlytics.operators.users import first_registrations
 
@@ -15,15 +22,15 @@ def _split_at(sessions: DataFrame, width: int) -> DataFrame:
     pieces = sessions.withColumn(
         "period", F.explode(periods_touched("session_start", "session_end", width))
     )
-    return pieces.withColumn("since", F.greatest("session_start", "period"))
+    return pieces.withColumn("since", F.greatest("session_start", period_start("period", width)))
 
 
 def daily_playtime(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Playtime, sessions and players per date, country and system; sessions split at midnight."""
-    seconds = F.least("session_end", F.col("period") + DAY) - F.col("since")
+    seconds = F.least("session_end", period_start(F.col("period") + 1, DAY)) - F.col("since")
     per_player = (
         _split_at(sessions, DAY)
-        .groupBy("user_id", epoch_date("period").alias("date"), "device_os")
+        .groupBy("user_id", epoch_date("since").alias("date"), "device_os")
         .agg(F.sum(seconds).alias("playtime"), F.count("*").alias("session_cnt"))
     )
     return (
@@ -43,16 +50,13 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     A session is opened anew in every hour it touches. Hours are then independent of each other,
     and each has at most 3600 changes to add up.
     """
+    closed_at = F.try_add("session_end", F.lit(1))
+    opening_and_closing = F.stack(F.lit(2), "since", F.lit(1), closed_at, F.lit(-1))
     changes = (
         _split_at(sessions, HOUR)
-        .select(
-            F.col("period").alias("hour_start"),
-            F.stack(F.lit(2), "since", F.lit(1), F.col("session_end") + 1, F.lit(-1)).alias(
-                "ts", "change"
-            ),
-        )
-        .where(F.col("ts") < F.col("hour_start") + HOUR)
-        .groupBy("hour_start", "ts")
+        .select("period", opening_and_closing.alias("ts", "change"))
+        .where(period_no("ts", HOUR) == F.col("period"))
+        .groupBy(period_start("period", HOUR).alias("hour_start"), "ts")
         .agg(F.sum("change").alias("change"))
     )
     open_now = F.sum("change").over(Window.partitionBy("hour_start").orderBy("ts"))

@@ -6,20 +6,17 @@ players and the luck in a short record, so three wins out of three impress nobod
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import HOUR, MINUTE, floor_to, periods_touched
 from matchlytics.functions.outcomes import match_tally, ratio
-from matchlytics.operators.matches import match_duration
 from matchlytics.operators.sessions import SESSION_GAP
+from matchlytics.operators.timeline import Timeline
 from matchlytics.plans.model import Model
 from matchlytics.quality.reporters import disputed_results
 from matchlytics.sources.scratch import materialize
 
 SIGNALS = ("steady_pings", "parallel_matches", "disputed_wins", "wins")
-# Longer matches are mostly abandoned starts that took a later finish, and overlap everything.
-_LONGEST_REAL_MATCH = 15 * MINUTE
 
 
 def detect_anomalous_players(model: Model, threshold: float = 4.0) -> DataFrame:
@@ -51,7 +48,7 @@ def _rates(model: Model) -> DataFrame:
     disputes = disputed_results(model.reports, model.maps)
     sources = (
         _steady_pings(model.pings),
-        _parallel_minutes(model.user_matches),
+        _parallel_matches(model.user_matches),
         disputes.select("user_id", "disputed_win_cnt", "finish_cnt"),
         records.select("user_id", "win_cnt", "match_cnt"),
     )
@@ -63,40 +60,31 @@ def _rates(model: Model) -> DataFrame:
 
 
 def _steady_pings(pings: DataFrame) -> DataFrame:
-    """How often the time to a player's next ping equals that since the last, to the second.
+    """How often, within a session, the time to a player's next ping equals that since the last.
 
-    Real networks jitter and scripts do not. Pings are compared within a clock hour, so a window
-    holds at most 3600 rows.
+    Real networks jitter by a second or so, and scripts do not.
     """
-    ts = F.col("ts")
-    same_hour = Window.partitionBy("user_id", floor_to(ts, HOUR)).orderBy(ts)
-    gaps = pings.select("user_id", "ts").distinct().select(
-        "user_id",
-        (ts - F.lag(ts).over(same_hour)).alias("before"),
-        (F.lead(ts).over(same_hour) - ts).alias("after"),
-    )
+    seconds = materialize(pings.select("user_id", "ts").distinct())
+    triples = Timeline.of(seconds, ["user_id"], ["ts"]).previous("ts").previous("ts", "previous")
+    before = F.try_subtract("previous.ts", "previous.previous.ts")
+    after = F.try_subtract("ts", "previous.ts")
     return (
-        gaps.where((F.col("before") <= SESSION_GAP) & (F.col("after") <= SESSION_GAP))
+        triples.rows.where((before <= SESSION_GAP) & (after <= SESSION_GAP))
         .groupBy("user_id")
-        .agg(F.count_if(F.col("before") == F.col("after")), F.count("*"))
+        .agg(F.count_if(before == after), F.count("*"))
     )
 
 
-def _parallel_minutes(user_matches: DataFrame) -> DataFrame:
-    """How many of the minutes of a player's matches were shared with another opponent.
+def _parallel_matches(user_matches: DataFrame) -> DataFrame:
+    """How many of a player's matches began while the one before, with someone else, still ran.
 
-    Two matches at once against the same opponent are usually one that clock skew has doubled.
+    An abandoned start that took a much later finish overlaps everything, but counts only once
+    this way. Two matches at once with the same opponent are usually one that clock skew doubled.
     """
-    minutes = F.explode(periods_touched("start_time", "finish_time", MINUTE))
-    return (
-        user_matches.where(match_duration() <= _LONGEST_REAL_MATCH)
-        .withColumn("minute", minutes)
-        .where("start_time <= minute AND minute < finish_time")
-        .groupBy("user_id", "minute")
-        .agg(F.expr("min(opponent_id) != max(opponent_id) AS shared"), F.expr("count(*) AS open"))
-        .groupBy("user_id")
-        .agg(F.expr("sum(if(shared, open, 0))"), F.sum("open"))
-    )
+    order = ("start_time", "finish_time", "opponent_id", "map_id")
+    plays = Timeline.of(user_matches, ["user_id"], order).previous("finish_time", "opponent_id")
+    parallel = F.expr("start_time < previous.finish_time AND opponent_id != previous.opponent_id")
+    return plays.rows.groupBy("user_id").agg(F.count_if(parallel), F.count("*"))
 
 
 def _deviation(rates: DataFrame) -> Column:

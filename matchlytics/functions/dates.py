@@ -8,17 +8,31 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+# Senders' clocks are unchecked, so a time can be any 64-bit number.
+EARLIEST, LATEST = -(2**63), 2**63 - 1
 
 
-def floor_to(seconds: Column | str, width: int) -> Column:
-    """Round epoch seconds down to a multiple of ``width``, also before 1970."""
+def period_no(seconds: Column | str, width: int) -> Column:
+    """The number of the period of ``width`` seconds that a time is in; negative before 1970."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return seconds - F.pmod(seconds, F.lit(width))
+    return F.call_function("div", seconds, F.lit(width)) - (seconds % width < 0).cast("long")
 
 
 def periods_touched(first: Column | str, last: Column | str, width: int) -> Column:
-    """The starts of all periods of ``width`` seconds that a closed interval reaches into."""
-    return F.sequence(floor_to(first, width), floor_to(last, width), F.lit(width).cast("long"))
+    """The numbers of all periods of ``width`` seconds that a closed interval reaches into."""
+    return F.sequence(period_no(first, width), period_no(last, width))
+
+
+def period_start(number: Column | str, width: int) -> Column:
+    """The first second of a period, or the nearest one that 64 bits can hold."""
+    number = F.col(number) if isinstance(number, str) else number
+    nearest = F.when(number < 0, EARLIEST).when(number > 0, LATEST)
+    return F.coalesce(F.try_multiply(number, F.lit(width)), nearest)
+
+
+def shifted(seconds: Column | str, by: int) -> Column:
+    """A time that is not null, moved by so many seconds or as far as 64 bits allow."""
+    return F.coalesce(F.try_add(seconds, F.lit(by)), F.lit(LATEST if by > 0 else EARLIEST))
 
 
 def epoch_date(seconds: Column | str) -> Column:

@@ -7,6 +7,7 @@ matches that chance would give two players, so a house account does not pull eve
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,79 +19,79 @@ from matchlytics.sources.scratch import materialize
 
 # Nodes decide at the same time. If all of them moved, they would keep chasing each other.
 _MOVING_PERCENT = 70
+_ROUNDING_ERROR = 1e-9
 
 
-def player_communities(
-    links: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.02
-) -> DataFrame:
+def player_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each player's community, named after its smallest id, and their share of matches inside it.
 
-    A higher ``resolution`` gives smaller communities: circles of friends rather than regions. The
-    graph is contracted, after ``sweeps`` turns to move, until modularity gains under ``min_gain``.
+    A higher ``resolution`` gives smaller communities: circles of friends rather than regions.
+    Nodes move, and the graph is contracted, for as long as that raises modularity.
     """
     players = graph = _Graph.of(links, resolution)
-    levels, gain = [], math.inf
-    while gain > min_gain:
-        levels.append(graph.improve(graph.singletons(), sweeps))
-        smaller = _Graph.of(materialize(contract(graph.links, levels[-1])), resolution)
-        graph, gain = smaller, smaller.modularity - graph.modularity
+    levels = [graph.singletons()]
+    while (groups := graph.improved(graph.singletons())) is not None:
+        levels.append(groups)
+        graph = _Graph.of(materialize(contract(graph.links, groups)), resolution)
     groups = materialize(final_groups(levels).join(players.nodes, "node"))
-    return _describe(links, players.improve(groups, sweeps))
+    refined = players.improved(groups)
+    return _describe(links, groups if refined is None else refined)
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """Links, each node's ``strength`` in matches, and the modularity with all nodes on their own.
+    """Links, and each node's ``strength`` in matches, which sum to ``total``.
 
     Chance alone gives two nodes ``chance`` times the product of their strengths in matches.
     """
 
     links: DataFrame
     nodes: DataFrame
+    total: int
     chance: float
-    modularity: float
 
     @classmethod
     def of(cls, links: DataFrame, resolution: float) -> "_Graph":
-        nodes = materialize(
-            both_directions(links)
-            .groupBy("node")
-            .agg(
-                F.expr("sum(match_cnt) AS strength"),
-                F.expr("sum(if(node = neighbour, match_cnt, 0)) AS inside"),
-            )
-        )
-        sums = nodes.selectExpr("sum(strength)", "sum(pow(strength, 2))", "sum(inside)")
-        total, squares, inside = sums.first()
-        if not total:
-            return cls(links, nodes, 0.0, 0.0)
-        chance = resolution / total
-        return cls(links, nodes, chance, (inside - chance * squares) / total)
+        strengths = both_directions(links).groupBy("node").agg(F.expr("sum(match_cnt) AS strength"))
+        nodes = materialize(strengths)
+        total = nodes.agg(F.sum("strength")).first()[0] or 1
+        return cls(links, nodes, total, resolution / total)
 
     def singletons(self) -> DataFrame:
         return self.nodes.selectExpr("node", "node AS group", "strength")
 
-    def improve(self, groups: DataFrame, sweeps: int) -> DataFrame:
-        for sweep in range(sweeps):
-            groups = materialize(self._move(groups, sweep))
-        return groups
+    def improved(self, groups: DataFrame) -> DataFrame | None:
+        """The best groups reached before modularity stops rising; None if it never rose."""
+        best, highest = None, -math.inf
+        for sweep in count():
+            moved = materialize(self._move(groups, sweep))
+            modularity = (moved.agg(F.sum("merit")).first()[0] or 0) / self.total
+            if modularity <= highest + _ROUNDING_ERROR:
+                return best
+            best, highest, groups = groups if sweep else None, modularity, moved
 
     def _move(self, groups: DataFrame, seed: int) -> DataFrame:
-        """Move nodes to their best group.
+        """Move nodes to their best group, and give each one's ``merit`` in the group that it had.
 
+        Up to a constant, the merits sum to the modularity before the move, times ``total``.
         A node that is alone moves only to a larger group and otherwise waits to be joined, so
         that two never just swap places. Ties go by a fresh pseudo-random order of the groups.
         """
         gain = f"match_cnt - {self.chance:e} * strength * (volume - if(home, strength, 0))"
-        size = f"struct(volume, xxhash64({seed}, group))"
-        option = f"struct({gain}, home, {size} AS size, group)"
-        moving = f"pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}"
+        size = f"struct(volume, xxhash64('{seed}', group))"
+        option = f"struct({gain} AS gain, home, {size} AS size, group)"
+        moving = f"pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}"
         moves = f"if(own.size.volume = strength, best.size > own.size, {moving})"
         return (
             lookup(self._options(groups), self.nodes, ["node"])
             .groupBy("node", "strength")
             .agg(F.expr(f"max({option}) AS best"), F.expr(f"max(if(home, {option}, NULL)) AS own"))
-            .selectExpr("node", "strength", f"if({moves}, best.group, own.group) AS group")
+            .selectExpr(
+                "node",
+                "strength",
+                f"if({moves}, best.group, own.group) AS group",
+                "own.gain AS merit",
+            )
         )
 
     def _options(self, groups: DataFrame) -> DataFrame:

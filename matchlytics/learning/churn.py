@@ -5,11 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import DAY, floor_to, midnight
+from matchlytics.functions.dates import DAY, midnight, period_no
 from matchlytics.learning.logistic import fit_probability
 from matchlytics.sources.scratch import materialize
 
-_FALLBACK_WEIGHTS = {
+_PRIOR_WEIGHTS = {
     "absence": 1.0,
     "recent_days": -1.0,
     "latest_days": 0.0,
@@ -29,7 +29,7 @@ def predict_churn(
     now = midnight(cut)
     cuts = [now - earlier * horizon * DAY for earlier in range(rehearsals + 1)]
     examples = materialize(_examples(pings, cuts, lookback, horizon))
-    probability = fit_probability(examples.where(F.col("cut") < now), "churned", _FALLBACK_WEIGHTS)
+    probability = fit_probability(examples.where(F.col("cut") < now), "churned", _PRIOR_WEIGHTS)
     return examples.where(F.col("cut") == now).select(
         "user_id", "churned", probability.alias("churn_probability")
     )
@@ -37,17 +37,17 @@ def predict_churn(
 
 def _examples(pings: DataFrame, cuts: list[int], lookback: int, horizon: int) -> DataFrame:
     """Per cut and recently active player, features from before the cut and the label after it."""
-    visits = pings.groupBy("user_id", floor_to("ts", DAY).alias("day")).agg(
+    visits = pings.groupBy("user_id", period_no("ts", DAY).alias("day")).agg(
         F.count("*").alias("pings"), F.max("ts").alias("last_ts")
     )
-    age = (F.col("cut") - F.col("day")) / DAY
+    age = period_no("cut", DAY) - F.col("day")
     recent = age.between(1, lookback)
     measures = {
         "absence": F.min(F.when(recent, F.col("cut") - F.col("last_ts"))) / DAY,
         "recent_days": F.count_if(recent),
         "latest_days": F.count_if(age.between(1, horizon)),
         "recent_pings": F.sum(F.when(recent, F.col("pings"))),
-        "tenure": F.least(F.max(age), F.lit(lookback)),
+        "tenure": F.max(age),
     }
     return (
         visits.withColumn("cut", F.explode(F.lit(cuts)))

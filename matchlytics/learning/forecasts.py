@@ -2,44 +2,40 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.functions.dates import DAY, midnight
 from matchlytics.functions.outcomes import ratio
 from matchlytics.reports.maps import daily_map_activity
 from matchlytics.rotation.trends import fill_calendar
+from matchlytics.sources.scratch import materialize
 
 
 def forecast_map_matches(
-    matches: DataFrame,
-    maps: DataFrame,
-    cut: dt.date,
-    days: int = 7,
-    history_weeks: int = 4,
-    decay: float = 0.35,
+    matches: DataFrame, maps: DataFrame, cut: dt.date, days: int = 7, decay: float = 0.35
 ) -> DataFrame:
     """``forecast_cnt`` beside the actual ``match_cnt`` per catalogued map and day from the cut.
 
-    A forecast is the map's daily level times a factor for the day of the week. The level is an
-    average in which each earlier week weighs ``decay`` times the next, leaving out weeks in which
-    the game was not played at all. The factors are pooled, since one map's are mostly noise.
+    A forecast is the map's weekly level times the share of the day of the week. The level is an
+    average over all history in which each earlier week weighs ``decay`` times the next, leaving
+    out weeks in which the game was not played at all. The shares are pooled, since one map's are
+    mostly noise.
     """
-    first, last = cut - dt.timedelta(weeks=history_weeks), cut + dt.timedelta(days=days - 1)
-    series = fill_calendar(daily_map_activity(matches), maps, F.lit(first), F.lit(last))
-
-    known = F.when(F.col("date") < cut, F.col("match_cnt"))
-    weeks_ago = F.floor((F.datediff(F.lit(cut), "date") - 1) / 7)
-    week_played = F.sum(known).over(Window.partitionBy(weeks_ago)) > 0
-    pooled = series.withColumns(
-        {
-            "weight": F.when(week_played, F.pow(decay, weeks_ago)),
-            "weekday_total": F.sum(known).over(Window.partitionBy(F.weekday("date"))),
-        }
+    activity = materialize(daily_map_activity(matches).drop("avg_playtime"))
+    days_ago = midnight(cut) // DAY - F.unix_date("date").cast("long")
+    history = activity.where(days_ago > 0).withColumns(
+        {"weight": F.pow(decay, F.floor((days_ago - 1) / 7)), "weekday": F.weekday("date")}
+    )
+    all_weeks = history.agg(F.sum_distinct("weight")).scalar()
+    all_matches = history.agg(F.sum("match_cnt")).scalar()
+    levels = history.groupBy("map_id").agg(F.expr("sum(match_cnt * weight) AS weighted_cnt"))
+    weekdays = history.groupBy("weekday").agg(F.sum("match_cnt").alias("weekday_cnt"))
+
+    forecast = ratio("weighted_cnt", all_weeks) * ratio("weekday_cnt", all_matches)
+    ahead = fill_calendar(activity, maps, F.lit(cut), F.lit(cut + dt.timedelta(days=days - 1)))
+    return (
+        ahead.join(levels, "map_id", "left")
+        .join(weekdays, F.weekday("date") == F.col("weekday"), "left")
+        .select(*ahead.columns, F.round(F.coalesce(forecast, F.lit(0.0)), 6).alias("forecast_cnt"))
     )
-
-    same_map = Window.partitionBy("map_id")
-    level = ratio(F.sum(known * F.col("weight")).over(same_map), F.sum("weight").over(same_map))
-    average_weekday = F.avg(F.when(known.isNotNull(), F.col("weekday_total"))).over(same_map)
-    forecast = F.coalesce(level * ratio("weekday_total", average_weekday), F.lit(0.0))
-    beside = pooled.select(*series.columns, F.round(forecast, 6).alias("forecast_cnt"))
-    return beside.where(F.col("date") >= cut)

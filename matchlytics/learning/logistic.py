@@ -1,35 +1,54 @@
 """Logistic regression whose result is a plain column expression."""
 
+import math
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.functions.json import constant
 from matchlytics.sources.scratch import materialize
 
-_MIN_EXAMPLES_PER_LABEL = 10
 # Distributed sums differ in their last bits from run to run; rounded weights do not.
 _DECIMALS = 4
 
 
 def fit_probability(
-    examples: DataFrame, label: str, fallback_weights: Mapping[str, float], intercept: bool = True
+    examples: DataFrame, label: str, prior_weights: Mapping[str, float], intercept: bool = True
 ) -> Column:
     """The probability of a boolean ``label`` as an expression over the named feature columns.
 
-    With too few examples of either label to learn from, the fallback weights are used instead.
+    The prior weights enter the fit as two imagined examples per feature. They decide when there
+    is nothing to learn from, and every real example takes some of their say.
     """
-    features = array_to_vector(F.array(*fallback_weights).cast("array<double>"))
-    training = materialize(
-        examples.select(features.alias("features"), F.col(label).cast("double").alias("label"))
+    real = examples.select(
+        F.array(*prior_weights).cast("array<double>").alias("features"),
+        F.col(label).cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
     )
-    rarer = F.least(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
-    weights, bias = list(fallback_weights.values()), 0.0
-    if training.agg(rarer).first()[0] >= _MIN_EXAMPLES_PER_LABEL:
-        fitted = LogisticRegression(regParam=1e-3, fitIntercept=intercept, tol=1e-5).fit(training)
-        weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients]
-        bias = round(fitted.intercept, _DECIMALS)
-    log_odds = sum((F.col(name) * w for name, w in zip(fallback_weights, weights)), F.lit(bias))
+    training = real.unionByName(_imagined(examples.sparkSession, prior_weights))
+    fitted = LogisticRegression(
+        regParam=1e-3, fitIntercept=intercept, tol=1e-5, weightCol="weight"
+    ).fit(materialize(training.withColumn("features", array_to_vector("features"))))
+
+    weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
+    bias = F.lit(round(fitted.intercept, _DECIMALS))
+    log_odds = sum((F.col(name) * weight for name, weight in zip(prior_weights, weights)), bias)
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _imagined(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+    """An example a unit either way along each feature, split between the labels as predicted."""
+    rows = [
+        {
+            "features": [step * (name == feature) for name in weights],
+            "label": label,
+            "weight": 1 / (1 + math.exp((1 - 2 * label) * step * weights[feature])),
+        }
+        for feature, step, label in product(weights, (-1, 1), (0, 1))
+    ]
+    schema = "array<struct<features array<double>, label double, weight double>>"
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, schema)))

@@ -1,5 +1,7 @@
 """Segments of players who play alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,10 @@ from matchlytics.functions.outcomes import match_tally, win_ratio
 from matchlytics.reports.players import session_totals
 from matchlytics.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _POINTS_PER_TASK = 100_000
+_MAX_STEPS = 100
 # Distributed sums differ in their last bits from run to run; rounded means and centres do not.
 _DECIMALS = 6
 
@@ -53,5 +58,7 @@ def _centres(players: DataFrame, point: list[Column], count: int, tasks: int) ->
     # The seeded start depends on the layout of the rows, so the data alone decide that layout.
     laid_out = players.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     points = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
-    fitted = KMeans(k=count, seed=0, maxIter=100, tol=2e-3, solver="row").fit(points)
+    fitted = KMeans(k=count, seed=0, maxIter=_MAX_STEPS, tol=2e-3, solver="row").fit(points)
+    if fitted.summary.numIter >= _MAX_STEPS:
+        log.warning("The segments were still moving after %d steps of k-means", _MAX_STEPS)
     return sorted(centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters())

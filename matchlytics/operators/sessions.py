@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import HOUR, floor_to, periods_touched
+from matchlytics.functions.dates import HOUR, period_no, periods_touched
 from matchlytics.operators.cleaning import has_type
 from matchlytics.operators.timeline import number_rows
 from matchlytics.schemas import ANDROID, IOS, PING
@@ -33,7 +33,7 @@ def ping_spans(
     No gap fits inside a cell. This aggregation is combined before the shuffle and leaves even the
     busiest account about 700 rows a day, which makes the window in ``merge_spans`` safe.
     """
-    cells = events.where(has_type(PING)).groupBy("user_id", floor_to("ts", gap + 1).alias("cell"))
+    cells = events.where(has_type(PING)).groupBy("user_id", period_no("ts", gap + 1).alias("cell"))
     return cells.agg(*_span_of("ts", "ts"), *extra).drop("cell")
 
 
@@ -83,7 +83,7 @@ def attach_sessions(rows: DataFrame, sessions: DataFrame, at: str, how: str = "i
     ).withColumnRenamed("user_id", "session_user")
     contains = (
         (F.col("user_id") == F.col("session_user"))
-        & (floor_to(at, HOUR) == F.col("hour"))
+        & (period_no(at, HOUR) == F.col("hour"))
         & F.col(at).between(F.col("session_start"), F.col("session_end"))
     )
     return rows.join(hourly, contains, how).drop("session_user", "hour")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.dates import MINUTE, floor_to, periods_touched
+from matchlytics.functions.dates import MINUTE, period_no, periods_touched, shifted
 from matchlytics.functions.outcomes import outcome_of_a, ratio
 from matchlytics.operators.cleaning import flag_sound_reports, has_type
 from matchlytics.operators.matches import SERIES, number_reports
@@ -111,11 +111,12 @@ def reporter_clock_skew(events: DataFrame, tolerance: int = 5) -> DataFrame:
         .agg(F.count("*").alias("starts"))
     )
     key = ["user_id", "opponent_id", "minute"]
+    in_reach = periods_touched(shifted(ts, -tolerance), shifted(ts, tolerance), MINUTE)
     opposite = (
         seconds.select(
             F.col("opponent_id").alias("user_id"),
             F.col("user_id").alias("opponent_id"),
-            F.explode(periods_touched(ts - tolerance, ts + tolerance, MINUTE)).alias("minute"),
+            F.explode(in_reach).alias("minute"),
             "ts",
         )
         .groupBy(*key)
@@ -125,7 +126,7 @@ def reporter_clock_skew(events: DataFrame, tolerance: int = 5) -> DataFrame:
         F.transform("others", lambda at: F.struct(F.abs(ts - at).alias("distance"), at.alias("at")))
     )
     return (
-        seconds.withColumn("minute", floor_to(ts, MINUTE))
+        seconds.withColumn("minute", period_no(ts, MINUTE))
         .join(opposite, key)
         .withColumn("offset", ts - nearest["at"])
         .where(F.abs("offset") <= tolerance)

@@ -15,11 +15,11 @@ HONEST = [f"p{n}" for n in range(200)]
 def test_each_offender_is_flagged_for_their_own_signal_and_nobody_else_is(spark):
     rng, ids, clock, log = random.Random(0), count(), count(0, 300), []
 
-    def play(user, opponent, second, outcome, claim=None):
+    def play(user, opponent, second, outcome, claim=None, seconds=100):
         results = ((user, opponent, claim or outcome), (opponent, user, 1 - outcome))
         for sender, other, result in results:
             log.append(start(next(ids), second, sender, other))
-            log.append(finish(next(ids), second + 100, sender, other, result))
+            log.append(finish(next(ids), second + seconds, sender, other, result))
 
     for user in [*HONEST, "script"]:
         for minute in range(60):
@@ -30,21 +30,32 @@ def test_each_offender_is_flagged_for_their_own_signal_and_nobody_else_is(spark)
     for at, opponent in enumerate(HONEST[:40]):
         play("liar", opponent, next(clock), int(at < 10), claim=int(at < 22))
         play("octopus", opponent, -5000 + at, at % 2)
+        play("sprinter", opponent, -7198, at % 2, seconds=50)
+        play("stayer", opponent, -20_000, at % 2, seconds=1200)
         play("invincible", opponent, next(clock), 1)
+    play("p1", "quitter", -30_000, 1, seconds=10**6)
     for opponent in HONEST[:3]:
         play("lucky beginner", opponent, next(clock), 1)
 
     model = Model.from_raw(frame(spark, log), map_frame(spark)).storing("matches")
     scores = detect_anomalous_players(model).collect()
-    assert len(scores) == len(HONEST) + 5
+    assert len(scores) == len(HONEST) + 8
     assert {row.user_id: row.main_signal for row in scores if row.flagged} == {
         "script": "steady_pings",
         "liar": "disputed_wins",
         "octopus": "parallel_matches",
+        "sprinter": "parallel_matches",
+        "stayer": "parallel_matches",
         "invincible": "wins",
     }
 
 
+def test_pings_are_judged_across_the_turn_of_the_hour(spark, slicing):
+    log = [ping(n, second, "a") for n, second in enumerate([3480, 3540, 3600, 3660, 3721])]
+    model = Model.from_raw(frame(spark, log), map_frame(spark)).storing("matches")
+    assert detect_anomalous_players(model).first().steady_pings_ratio == 2 / 3
+
+
 def test_a_ring_is_told_from_rivals_and_from_a_mismatch(spark):
     rng, clock = random.Random(0), count()
 

@@ -7,25 +7,27 @@ from itertools import combinations
 import pytest
 
 from matchlytics.competition.ratings import daily_skill_ratings
+from matchlytics.functions.dates import epoch_date
+from matchlytics.graph import queries
 from matchlytics.graph.communities import player_communities
 from matchlytics.graph.components import opponent_components
 from matchlytics.graph.links import opponent_links
 from matchlytics.graph.rank import win_graph_rank
 from matchlytics.graph.triangles import opponent_triangles
 from tests.comparison import assert_same_rows
-from tests.events import DAY, match, match_frame
+from tests.events import DAY, T0, match, match_frame
 
 
 @pytest.fixture(scope="module")
 def season():
-    """Nine days with a house account, odd outcomes, an unbeaten player and one who only draws."""
+    """25 days with a house account, odd outcomes, an unbeaten player and one who only draws."""
     rng = random.Random(0)
     players = [f"p{n}" for n in range(25)]
     rows = [match("unbeaten", "p1"), match("peaceful", "p2", 0.5, 400 * DAY)]
-    for _ in range(250):
+    for _ in range(700):
         one, other = rng.sample(players, 2)
         outcome = rng.choice([1.0, 1.0, 0.0, 0.0, 0.5, -6.0, None])
-        rows.append(match(rng.choice([one, "house"]), other, outcome, rng.randrange(8 * DAY)))
+        rows.append(match(rng.choice([one, "house"]), other, outcome, rng.randrange(25 * DAY)))
     return rows
 
 
@@ -64,6 +66,16 @@ def test_circles_stay_apart_although_the_house_plays_everyone(spark):
     assert found["a1"].match_cnt == 9 and found["a1"].inside_share >= 7 / 9
 
 
+def test_the_sample_falls_into_communities_of_high_modularity(spark, warehouse):
+    found = queries.player_communities(spark, warehouse).collect()
+    total, volumes = sum(row.match_cnt for row in found), Counter()
+    for row in found:
+        volumes[row.community_id] += row.match_cnt
+    inside = sum(row.match_cnt * row.inside_share for row in found) / total
+    modularity = inside - sum((volume / total) ** 2 for volume in volumes.values())
+    assert modularity > 0.48
+
+
 def test_ranks_equal_twenty_plain_steps(spark, season):
     players = {player for row in season for player in row[:2]}
     beaten_by = defaultdict(list)
@@ -87,16 +99,20 @@ def test_ranks_without_an_unbeaten_player(spark):
 
 
 def test_ratings_equal_a_plain_day_by_day_loop(spark, season):
+    # One player is idle from the first day until a match that is stamped in milliseconds.
+    season = [*season, match("idle", "p3"), ("idle", "p4", "m1", T0, 1000 * T0, 1.0)]
     rating, expected = defaultdict(lambda: 1500.0), []
-    for date in sorted({row[6] for row in season}):
+    for day in sorted({row[4] // DAY for row in season}):
         surprises = defaultdict(list)
-        for a, b, *_, outcome, played_on, _ in season:
-            if played_on == date and outcome in (0, 0.5, 1):
+        for a, b, _, _, finish_time, outcome, *_ in season:
+            if finish_time // DAY == day and outcome in (0, 0.5, 1):
                 surprise = outcome - 1 / (1 + 10 ** ((rating[b] - rating[a]) / 400))
                 surprises[a].append(surprise)
                 surprises[b].append(-surprise)
         for player, own in surprises.items():
             rating[player] += 32 * sum(own) * min(1, 10 / len(own))
-            expected.append((player, date, len(own), rating[player]))
+            expected.append((player, day, len(own), rating[player]))
     assert max(row[2] for row in expected) > 10
-    assert_same_rows(daily_skill_ratings(match_frame(spark, season)), expected)
+    matches = match_frame(spark, season).withColumn("date", epoch_date("finish_time"))
+    columns = "user_id", "unix_date(date)", "match_cnt", "rating"
+    assert_same_rows(daily_skill_ratings(matches).selectExpr(*columns), expected)

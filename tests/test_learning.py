@@ -9,6 +9,7 @@ import pytest
 from matchlytics.functions.dates import midnight
 from matchlytics.learning.churn import predict_churn
 from matchlytics.learning.forecasts import forecast_map_matches
+from matchlytics.learning.logistic import fit_probability
 from matchlytics.learning.recommendations import recommend_maps
 from matchlytics.learning.segments import segment_players
 from matchlytics.learning.winners import predict_match_winner
@@ -53,6 +54,27 @@ def test_churn_without_a_past_to_learn_from_falls_back_on_recency(spark):
     assert 0 < chance["here"] < chance["gone"] < 1
 
 
+def test_each_example_moves_the_fit_away_from_its_prior(spark):
+    def chance_after(count):
+        examples = spark.range(count).selectExpr("1D AS x", "false AS label")
+        probability = fit_probability(examples, "label", {"x": 1.0}, intercept=False)
+        return spark.sql("SELECT 1D AS x").select(probability).first()[0]
+
+    chances = [chance_after(count) for count in (0, 1, 9, 11)]
+    assert chances[0] == pytest.approx(1 / (1 + np.exp(-1)), abs=0.01)
+    assert all(later < earlier for earlier, later in zip(chances, chances[1:]))
+
+
+def test_a_visit_long_ago_still_counts_towards_tenure(spark):
+    loyal = [(f"old {n}", NOW - age * DAY) for n in range(9) for age in (90, 29, 22, 15, 8, 1)]
+    fickle = [(f"new {n}", NOW - age * DAY) for n in range(9) for age in (29, 22, 15)]
+    alike = [("veteran", NOW - 90 * DAY), ("regular", NOW - 40 * DAY)]
+    alike += [("veteran", NOW - DAY), ("regular", NOW - DAY)]
+    pings = spark.createDataFrame(loyal + fickle + alike, ["user_id", "ts"])
+    chance = dict(predict_churn(pings, CUT).drop("churned").collect())
+    assert chance["veteran"] < chance["regular"]
+
+
 def test_winners_are_predicted_better_than_by_a_coin_and_without_their_results(model):
     predicted = predict_match_winner(model.matches, CUT)
     rows = predicted.toPandas()
@@ -133,3 +155,10 @@ def test_a_steady_map_is_forecast_steady_and_an_unplayed_one_as_zero(spark):
     daily = match_frame(spark, [match("a", "b", second=n * DAY) for n in range(-9, 5)])
     forecasts = forecast_map_matches(daily, map_frame(spark).where("map_id < 'm3'"), CUT, days=1)
     assert_same_rows(forecasts, [("m1", day(5), 0, 1.0), ("m2", day(5), 0, 0.0)])
+
+
+def test_a_map_that_was_played_only_long_ago_is_not_forgotten(spark):
+    rows = [match("a", "b", second=-30 * DAY, map_id="m2"), match("a", "b", second=-2 * DAY)]
+    forecasts = forecast_map_matches(match_frame(spark, rows), map_frame(spark), CUT, days=1)
+    forecast = dict(forecasts.select("map_id", "forecast_cnt").collect())
+    assert forecast["m1"] > forecast["m2"] > forecast["m3"] == 0
