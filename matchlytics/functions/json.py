@@ -4,9 +4,14 @@
 ``{"a": 1} junk``. Here the text is therefore parsed as the first element of an array, followed by
 an end marker that lands in second and last place only if the text is exactly one value. It also
 skips over a value that it cannot read, which only the corrupt-record column reveals.
+
+Besides, it respells numbers, loses escapes of lone surrogates, and refuses very long numbers and
+keys. In the rare texts that have any of these, they pass through the parser wrapped in strings.
+Its limits of 1,000 levels of nesting and of 20 million characters in a string remain.
 """
 
 import json
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +20,32 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from matchlytics.schemas import TEXT, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# Drawn anew by each process, so that no input can imitate a marker.
+_MARK = secrets.token_hex(8)
+_END, _KEY, _VALUE = (f"{_MARK}_{role}" for role in ("end", "key", "value"))
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_LITERAL = f'"({_STRING_CONTENT})"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_LONG_TEXT = 10_000
+_LONG_KEY = rf'"(?:[^"\\]|\\.){{{_LONG_TEXT},}}+"(?=\s*+:)'
+_HIGH_HALF, _LOW_HALF = (rf"\\u[dD][{digit}]\p{{XDigit}}{{2}}" for digit in ("89abAB", "c-fC-F"))
+# A value that may be a number which the parser would not give back as it is written.
+_ODD_NUMBER = r"[:,\[]\s*+(?=[-\d])(?!(?:0\.5|[01]\.0)[\s,}\]])(?:-0|-?\d{99}|-?\d++[.eE])"
+
+# Each pattern skips to the next thing to wrap, keeping track of strings and escapes on the way.
+_WRAPPINGS = (
+    (rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)({_NUMBER})(?!\s*+:)', f'$1"<{_MARK}$2{_MARK}>"'),
+    (
+        rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HIGH_HALF}|{_LOW_HALF})\\.)*+)\\u",
+        rf"$1{_MARK}\\\\u",
+    ),
+    (
+        rf'\G((?:[^"]++|(?!{_LONG_KEY})"{_STRING_CONTENT}")*+)({_LONG_KEY})',
+        f'$1"{_KEY}":$2,"{_VALUE}"',
+    ),
+)
+_WRAPPING = rf'"?<{_MARK}|{_MARK}>"?|{_MARK}\\?(?=\\u)|"{_KEY}":|,"{_VALUE}"'
 
 
 def with_json_object(
@@ -24,18 +53,35 @@ def with_json_object(
 ) -> DataFrame:
     """Add column ``name``: the object in ``text``, or null unless it is exactly one object.
 
-    Key case matters, and a non-string in a string field is read as its JSON text. Spark respells
-    numbers on the way, and one beyond the range of a double becomes the string ``"Infinity"``.
+    The schema's values are strings. Key case matters, and a non-string is read as its JSON text.
+    A struct has numbers spelt as they were written; a map is left with any wrappings.
     """
-    element = struct_of(schema, **{_END: TEXT}) if isinstance(schema, StructType) else schema
+    is_struct = isinstance(schema, StructType)
+    element = struct_of(schema, **{_END: TEXT}) if is_struct else schema
     wrapper = struct_of(items=ArrayType(element), fault=TEXT)
-    marked = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    marked = F.concat(F.lit('{"items":['), _wrapped(text), F.lit(f',{{"{_END}":""}}]}}'))
     parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
     items = f"{name}.items"
     whole = f"{name}.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
     first = F.expr(f"explode_outer(if({whole}, slice({items}, 1, 1), NULL))")
-    return rows.withColumn(name, parsed).withColumn(name, first)
+    rows = rows.withColumn(name, parsed).withColumn(name, first)
+    if not is_struct:
+        return rows
+    fields = ", ".join(f"{_unwrapped(f'{name}.{key}')} AS {key}" for key in schema.names)
+    return rows.withColumn(name, F.expr(f"if({name} IS NULL, NULL, struct({fields}))"))
+
+
+def _wrapped(text: Column) -> Column:
+    wrapped = text
+    for pattern, replacement in _WRAPPINGS:
+        wrapped = F.regexp_replace(wrapped, pattern, replacement)
+    delicate = (F.octet_length(text) > _LONG_TEXT) | text.contains("\\u") | text.rlike(_ODD_NUMBER)
+    return F.when(delicate, wrapped).otherwise(text)
+
+
+def _unwrapped(value: str) -> str:
+    return f"if(contains({value}, '{_MARK}'), regexp_replace({value}, r'{_WRAPPING}', ''), {value})"
 
 
 def constant(value: object, schema: str) -> Column:
@@ -51,8 +97,16 @@ def json_text(document: Column, key: str, as_string: Column) -> Column:
     """
     in_quotes = F.concat(F.lit('"'), as_string, F.lit('"'))
     doubtful = as_string.isNotNull() & (document.contains("\\") | document.contains(in_quotes))
-    typed = F.to_json(F.from_json(document, f"{key} variant", _STRICT)[key])
-    return F.coalesce(F.when(doubtful, typed), as_string)
+    typed = F.to_json(F.from_json(_wrapped(document), f"{key} variant", _STRICT)[key])
+    if_string = F.regexp_extract_all(F.regexp_replace(typed, _WRAPPING, ""), F.lit(r'(?s)\A".*'), 0)
+    return F.coalesce(F.when(doubtful, F.get(if_string, 0)), as_string)
+
+
+def unquoted(text: Column) -> Column:
+    """The content of a text that is exactly one JSON string; any other text as it is."""
+    content = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    is_string = text.rlike(rf"\A\s*+{_STRING_LITERAL}\s*+\z")
+    return F.coalesce(F.when(is_string, F.get(content, 0)), text)
 
 
 def json_number(text: Column) -> Column:
@@ -73,22 +127,28 @@ def with_key_types(rows: DataFrame, text: Column) -> DataFrame:
     parsed = rows.withColumn("_tagged", F.regexp_replace(text, _STRING_LITERAL, '"\'$1"'))
     parsed = with_json_object(parsed, "_object", tagged, any_object)
     keys = F.map_keys("_object")
+    # A very long key was wrapped into an entry of its own, just before that of its value.
+    names = F.transform(
+        keys, lambda k, at: F.when(k == _VALUE, F.map_values("_object")[at - 1]).otherwise(k)
+    )
+    irregular = (F.size(F.array_distinct(keys)) < F.size(keys)) | F.array_contains(keys, _KEY)
     has_keys = F.coalesce(F.size(keys) > 0, F.lit(False))
     boxed = F.when(~has_keys, F.concat(F.lit('{"value":'), tagged, F.lit("}")))
     parsed = with_json_object(parsed, "_box", boxed, any_object).select(
         *rows.columns,
         "_object",
-        F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys).alias("_repeating"),
+        F.when(irregular, names).alias("_names"),
         F.when(F.size("_box") == 1, _type_of_tagged(F.col("_box")["value"]))
         .otherwise("invalid")
         .alias("_own_type"),
     )
     entries = parsed.select("*", F.posexplode_outer("_object").alias("_at", "_key", "_value"))
-    later_keys = F.slice("_repeating", F.col("_at") + 2, F.size("_repeating"))
-    key = F.col("_key")
-    return entries.where(F.col("_repeating").isNull() | ~F.array_contains(later_keys, key)).select(
+    key = F.coalesce(F.get("_names", "_at"), "_key")
+    later_keys = F.slice("_names", F.col("_at") + 2, F.size("_names"))
+    counts = F.col("_names").isNull() | (key != _KEY) & ~F.array_contains(later_keys, key)
+    return entries.where(counts).select(
         *rows.columns,
-        F.substr(key, F.lit(2)).alias("json_key"),
+        F.regexp_replace(F.substr(key, F.lit(2)), _WRAPPING, "").alias("json_key"),
         F.when(key.isNull(), F.col("_own_type"))
         .otherwise(_type_of_tagged(F.col("_value")))
         .alias("json_type"),

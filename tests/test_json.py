@@ -1,7 +1,6 @@
 """The JSON expressions against Python's parser, on made-up documents and corruptions of them."""
 
 import json
-import math
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.json import json_text, with_json_object, with_key_types
 from matchlytics.functions.text import list_items, parse_items, whole_number
+from matchlytics.operators.cleaning import validate_events
 from matchlytics.schemas import LONG, TEXT, struct_of
 from tests.comparison import assert_same_rows
 from tests.events import frame
@@ -40,6 +40,16 @@ AWKWARD = [
     '1, "a": 2',
     '{"a": NaN}',
     '{"a": 01}',
+    '{"a": 1},{"_end_of_text":""}]} junk',
+    '{"a": 1e400}',
+    '{"a": [-1E+400, "1e400", 1.10], "b": "\\"1.10"}',
+    '{"a": 1.10, 2.5: 1}',
+    '{"a": 1.e5}',
+    '{"a": "a\\ud83d"}',
+    '{"a": {"\\ude00": ["\\\\ud83d", "\\ud83d\\ude00\\ud83d", "\\u00e9\\n"]}}',
+    '{"a": "\\ud83"}',
+    '{"a": ' + "7" * 1200 + "}",
+    json.dumps({"k" * 60_000: 1, "a": {"\n" * 60_000: [1.5], "": "v" * 60_000}}),
     json.dumps({"a": "long \\ text " * 20_000}),
 ]
 
@@ -59,14 +69,9 @@ def with_corruptions(texts):
             yield from (text[:at], text[:at] + text[at + 1 :], text[: at + 1] + text[at:])
 
 
-def as_spark_reads_it(number):
-    """Spark has no way to write a number beyond the range of a double but as a string."""
-    return float(number) if math.isfinite(float(number)) else "Infinity"
-
-
-def strictly_parsed(text, read_float=float):
+def strictly_parsed(text):
     try:
-        return json.loads(text, parse_constant=int, parse_float=read_float)
+        return json.loads(text, parse_constant=int)
     except ValueError:
         return INVALID
 
@@ -90,8 +95,8 @@ def test_objects_values_and_key_types_agree_with_python(spark, generated):
 
     objects = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT)).dropna(subset="doc")
     found = objects.select("n", json_text(F.col("text"), "a", F.col("doc.a"))).collect()
-    assert {texts[n]: json.loads(value or "null", parse_int=float) for n, value in found} == {
-        text: strictly_parsed(text, as_spark_reads_it).get("a")
+    assert {texts[n]: json.loads(value or "null") for n, value in found} == {
+        text: doc.get("a")
         for text, doc in zip(texts, parsed)
         if isinstance(doc, dict)
     }
@@ -106,6 +111,18 @@ def test_objects_values_and_key_types_agree_with_python(spark, generated):
     )
 
 
+def test_numbers_keep_their_spelling_and_their_range(spark):
+    numbers = ["1.10", "1e3", "-0", "1.0", "0.5", "0.50", "12345678901234567890123"]
+    rows = text_frame(spark, [f'{{"a": {number}}}' for number in numbers])
+    read = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT)).select("n", "doc.a")
+    assert_same_rows(read, enumerate(numbers))
+
+    payload = '{"opponent_id": 1.10, "outcome": 1e400}'
+    finishes = [(n, 0, "match_finish", user, payload) for n, user in enumerate(["1.10", "1.1"])]
+    valid = validate_events(frame(spark, finishes)).select("user_id", "opponent_id", "outcome")
+    assert valid.collect() == [("1.1", "1.10", float("inf"))]
+
+
 def test_whole_numbers(spark):
     readings = {"7": 7, "-7": -7, "007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None}
     readings |= dict.fromkeys(["7.0", "1e3", " 7", "7\n", "", "-", "٧", None])
