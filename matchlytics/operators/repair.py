@@ -1,22 +1,28 @@
 """Completing match reports from their mirrors, and merging the two players' reports into one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import ordered_pair, outcome_of_a
 from matchlytics.operators.cleaning import MIRROR_KEY, flag_sound_reports, has_type
+from matchlytics.operators.skew import broadcast_if_small, lookup, shuffle_partitions
 from matchlytics.schemas import OUTCOMES, REPORT_TYPES
+from matchlytics.sources.scratch import materialize
 
 PAIR = ("player_a", "player_b")
 # Reports that share a moment and come from different players mirror each other.
 MOMENT = (*PAIR, "ts", "event_type")
 
 
-def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
+def repair_reports(clean: DataFrame, maps: DataFrame, pairs_per_task: int = 250_000) -> DataFrame:
     """One row per clean report and mirror, with the mirror's values in place of invalid ones.
 
     The mirror's values are not checked again. This is the audit trail of the repair;
     ``collapse_reports`` reaches the same values without listing every mirror of every report.
+
+    Where resends make more than ``pairs_per_task`` rows out of one second, its reports are spread
+    over salts and its mirrors are copied to each. Adaptive execution would not notice such a key,
+    because its input is small.
     """
     reports = clean.where(has_type(*REPORT_TYPES))
     mirrors = reports.selectExpr(
@@ -26,9 +32,16 @@ def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
         "user_id AS opponent_id",
         "struct(id, map_id, outcome) AS mirror",
     )
+    crowded = broadcast_if_small(materialize(_salt_counts(reports, pairs_per_task)))
+    salts, key = F.coalesce("salts", F.lit(1)), [*MIRROR_KEY, "salt"]
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        spread = lookup(rows, crowded, MIRROR_KEY, "left").withColumn("salt", salt).drop("salts")
+        return spread.repartition(shuffle_partitions(rows.sparkSession), *key)
+
     return (
-        _with_valid_parts(reports, maps)
-        .join(mirrors, list(MIRROR_KEY), "left")
+        salted(_with_valid_parts(reports, maps), F.pmod(F.xxhash64("id"), salts))
+        .join(salted(mirrors, F.explode(F.sequence(F.lit(0), salts - 1))), key, "left")
         .selectExpr(
             "id",
             "mirror.id AS mirror_id",
@@ -42,6 +55,19 @@ def repair_reports(clean: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
+def _salt_counts(reports: DataFrame, pairs_per_task: int) -> DataFrame:
+    """The mirror keys with too many pairs of report and mirror, and the ``salts`` they need."""
+    pairs = F.count_if("by_a") * F.count_if(~F.col("by_a"))
+    both_ways = "stack(2, player_a, player_b, player_b, player_a) AS (user_id, opponent_id)"
+    return (
+        order_pairs(reports)
+        .groupBy(*MOMENT)
+        .agg(F.ceil(pairs / pairs_per_task).alias("salts"))
+        .where("salts > 1")
+        .selectExpr("event_type", "ts", both_ways, "salts")
+    )
+
+
 def order_pairs(events: DataFrame) -> DataFrame:
     """The match reports among the events, keyed by their ordered pair of players."""
     reports = events.where(has_type(*REPORT_TYPES)).withColumns(ordered_pair())

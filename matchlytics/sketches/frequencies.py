@@ -22,19 +22,27 @@ def approx_duration_percentiles(matches: DataFrame, rank_error: float = 0.0005)
 
 
 def approx_heavy_reporters(
-    raw: DataFrame, share: float = 0.001, error: float = 0.0002
+    raw: DataFrame, share: float = 0.001, error: float = 0.0002, mergers: int = 512
 ) -> DataFrame:
     """All senders of at least ``share`` of the rows, and none below ``share - error``.
 
-    One pass over one column fills a frequent-items summary, and nothing is shuffled by player.
-    With k counters its counts are off by at most 3.5 / k of the rows, here half of ``error``.
+    One pass over one column fills frequent-items summaries, and nothing is shuffled by player.
+    With k counters their counts are off by at most 3.5 / k of the rows, here half of ``error``.
+    The tasks' summaries are first merged into at most ``mergers``, and only these meet in one task.
     """
     cut = share - error / 2
-    candidates, counters = math.ceil(1 / (share - error)), math.ceil(7 / error)
-    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(candidates), F.lit(counters))
+    candidates, counters = F.lit(math.ceil(1 / (share - error))), F.lit(math.ceil(7 / error))
+    summary = F.call_function("approx_top_k_accumulate", F.col("user_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("summary"), candidates)
     return (
         raw.where(F.col("user_id").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_cnt"))
-        .select(F.inline("top").alias("user_id", "event_cnt"), "total_cnt")
+        .select("user_id", (F.spark_partition_id() % mergers).alias("merger"))
+        .groupBy("merger")
+        .agg(summary.alias("summary"), F.count("*").alias("row_cnt"))
+        # With a constant key, an empty log gives no summary instead of one without a type.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("summary"), F.sum("row_cnt").alias("total_cnt"))
+        .select(F.inline(top).alias("user_id", "event_cnt"), "total_cnt")
         .where(F.col("event_cnt") >= cut * F.col("total_cnt"))
     )
