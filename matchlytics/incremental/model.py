@@ -1,19 +1,25 @@
 """How clean events, users, sessions and matches follow changes to the events and the catalogue.
 
-Every update finds the keys that the changes touch, recomputes those with the batch operators and
-logs the difference to what was stored.
+Every update finds the keys and the times that the changes touch, recomputes those with the batch
+operators and logs the difference to what was stored. The tables are sorted by time, so history
+that a delivery does not reach back to is not read.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics import schemas
+from matchlytics.functions.dates import LATEST, shifted
 from matchlytics.functions.outcomes import ordered_pair
 from matchlytics.incremental.store import EVENTS, MAPS, Store, Stored
 from matchlytics.operators.cleaning import drop_unrecoverable, has_type, validate_events
-from matchlytics.operators.matches import MATCH_KEY, build_matches
+from matchlytics.operators.matches import (
+    MATCH_KEY,
+    SERIES,
+    completed_matches,
+    pair_reports,
+    report_timeline,
+)
 from matchlytics.operators.repair import MOMENT, PAIR
 from matchlytics.operators.sessions import (
     SESSION_GAP,
@@ -23,9 +29,13 @@ from matchlytics.operators.sessions import (
     merge_spans,
     ping_spans,
 )
+from matchlytics.operators.skew import lookup
+from matchlytics.operators.timeline import Timeline
 from matchlytics.operators.users import extract_users
-from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
-from matchlytics.sources.changelog import RowFilter, difference, having, having_in_range
+from matchlytics.schemas import FINISH, PING, REGISTRATION, REPORT_TYPES, START
+from matchlytics.session import run_together
+from matchlytics.sources.changelog import difference, having
+from matchlytics.sources.ranges import covering_ranges, touching
 from matchlytics.sources.scratch import materialize
 
 
@@ -38,33 +48,33 @@ def _update_sessions(store: Store, since: int) -> DataFrame:
 
     Stored pings are read again only where a session has lost one to an earlier copy.
     """
-    changed = materialize(validate_events(store.changes(EVENTS, since), [PING]))
+    changed = store.changes(PINGS, since)
     old = materialize(_sessions_in_reach(store, changed))
     broken = old.where("broken").select(*SESSION_KEY, "session_end")
-    pings = changed.where("added").drop("added")
-    first, last = broken.selectExpr("min(session_start)", "max(session_end)").first()
-    if first is not None:
-        in_period = has_type(PING) & F.col("ts").between(first, last)
-        left_over = store.read(
-            EVENTS, lambda rows: attach_sessions(rows.where(in_period), broken, "ts", "left_semi")
-        )
-        pings = pings.unionByName(validate_events(left_over, [PING]))
+    left_over = store.read(
+        PINGS,
+        lambda pings: attach_sessions(pings, broken, "ts", "left_semi"),
+        touching(covering_ranges(broken, "session_start", "session_end"), "ts"),
+    )
+    pings = changed.where("added").drop("added").unionByName(left_over)
     spans = old.where("NOT broken").drop("broken", "duration").unionByName(ping_spans(pings))
     return difference(old.drop("broken"), merge_spans(spans))
 
 
 def _sessions_in_reach(store: Store, changed_pings: DataFrame) -> DataFrame:
-    """Each player's sessions from their first changed ping on.
+    """The sessions that a changed ping may join or leave.
 
-    Those from the first to the last that lost a ping are ``broken``.
+    A player's from the first to the last that lost a ping are ``broken``.
     """
+    earliest, latest = shifted("ts", -SESSION_GAP), shifted("ts", SESSION_GAP)
+    times = covering_ranges(changed_pings, earliest, latest)
     reach = changed_pings.groupBy("user_id").agg(
-        F.expr(f"min(ts) - {SESSION_GAP} AS reach"),
+        F.min(earliest).alias("reach"),
         F.expr("min(if(added, NULL, ts)) AS first_lost"),
         F.expr("max(if(added, NULL, ts)) AS last_lost"),
     )
     return (
-        store.read(SESSIONS, having(reach.select("user_id")))
+        store.read(SESSIONS, within=touching(times, "session_start", "session_end"))
         .join(reach, "user_id")
         .where("session_end >= reach")
         .selectExpr(
@@ -74,19 +84,13 @@ def _sessions_in_reach(store: Store, changed_pings: DataFrame) -> DataFrame:
     )
 
 
-def _near_changed_reports(store: Store, since: int, key: Sequence[str]) -> RowFilter:
-    """A filter for the rows that share ``key`` with a report that changed or whose map is new."""
-    touched = store.changes(REPORTS, since).drop("added")
+def _changed_reports(store: Store, since: int) -> DataFrame:
+    """The reports that came, went or whose map is new, with their ordered pair of players."""
+    changed = store.changes(REPORTS, since).drop("added")
     if store.has_changed(MAPS, since):
         listed = store.table(MAPS).versions_since(since).where(F.col("old").isNull())
-        touched = touched.unionByName(store.read(REPORTS, having(listed.select("map_id"))))
-    keys = materialize(touched.withColumns(ordered_pair()).select(*key).distinct())
-    same_key = having_in_range(keys, "ts") if "ts" in key else having(keys)
-
-    def only(rows: DataFrame) -> DataFrame:
-        return same_key(rows if PAIR[0] in rows.columns else rows.withColumns(ordered_pair()))
-
-    return only
+        changed = changed.unionByName(store.read(REPORTS, having(listed.select("map_id"))))
+    return changed.withColumns(ordered_pair())
 
 
 def _build_clean_events(store: Store) -> DataFrame:
@@ -97,18 +101,54 @@ def _build_clean_events(store: Store) -> DataFrame:
 
 def _update_clean_events(store: Store, since: int) -> DataFrame:
     """A report stands or falls with its mirrors, so its whole second is judged again."""
-    touched = _near_changed_reports(store, since, MOMENT)
-    old = store.read(CLEAN_EVENTS, lambda rows: touched(rows.where(has_type(*REPORT_TYPES))))
-    new = drop_unrecoverable(materialize(store.read(REPORTS, touched)), store.read(MAPS))
+    moments = materialize(_changed_reports(store, since).select(*MOMENT).distinct())
+    nearby = store.table(REPORTS).near(moments) & has_type(*REPORT_TYPES)
+
+    def touched(reports: DataFrame) -> DataFrame:
+        return having(moments)(reports.withColumns(ordered_pair()))
+
+    old = store.read(CLEAN_EVENTS, touched, nearby)
+    new = drop_unrecoverable(materialize(store.read(REPORTS, touched, nearby)), store.read(MAPS))
     others = validate_events(store.changes(EVENTS, since), [REGISTRATION, PING])
     return difference(old, new).unionByName(others.drop("batch_no"))
 
 
-def _update_matches(store: Store, since: int) -> DataFrame:
-    """One report can shift all later pairings of its two players, so their pair is redone."""
-    touched = _near_changed_reports(store, since, PAIR)
-    new = build_matches(materialize(store.read(REPORTS, touched)), store.read(MAPS))
-    return difference(store.read(MATCHES, touched), new)
+def _pairings(timeline: Timeline) -> DataFrame:
+    """After a pairing is ``settled_at``, it has no bearing on later reports.
+
+    That is when a match finishes. A waiting start and an orphan finish are never settled.
+    """
+    finished = F.when(F.col("start_time").isNotNull(), F.col("finish_time"))
+    return pair_reports(timeline).withColumn("settled_at", F.coalesce(finished, F.lit(LATEST)))
+
+
+def _update_pairings(store: Store, since: int) -> DataFrame:
+    """Each pair of players is paired again from the second of their first changed report.
+
+    Of the time before it, only the starts and finishes that were unsettled then are needed.
+    """
+    first_changes = F.min("ts").alias("redo_from")
+    horizon = materialize(_changed_reports(store, since).groupBy(*PAIR).agg(first_changes))
+    earliest = F.lit(horizon.agg(F.min("redo_from")).first()[0])
+
+    def from_horizon(rows: DataFrame, time: str) -> DataFrame:
+        return materialize(lookup(rows, horizon, PAIR).where(f"{time} >= redo_from"))
+
+    pairings = store.read(PAIRINGS, within=F.col("settled_at") >= earliest)
+    reports = store.read(REPORTS, within=F.col("ts") >= earliest).withColumns(ordered_pair())
+    old, reports = run_together(
+        store.spark,
+        lambda: from_horizon(pairings, "settled_at"),
+        lambda: from_horizon(reports, "ts"),
+    )
+    unsettled = old.where("coalesce(start_time, finish_time) < redo_from").selectExpr(
+        *SERIES,
+        f"if(start_time IS NULL, '{FINISH}', '{START}') AS event_type",
+        "coalesce(start_time, finish_time) AS ts",
+        "if(start_time IS NULL, outcome, NULL) AS outcome",
+    )
+    new = _pairings(report_timeline(reports, store.read(MAPS), unsettled))
+    return difference(old.drop("redo_from"), new)
 
 
 USERS = Stored(
@@ -119,11 +159,21 @@ USERS = Stored(
     build=lambda store: _users_in(store.read(EVENTS)),
     update=lambda store, since: _users_in(store.changes(EVENTS, since)),
 )
+PINGS = Stored(
+    "pings",
+    schemas.struct_of(schemas.ENVELOPE, device_os=schemas.TEXT),
+    key=["id"],
+    order="ts",
+    sources=[EVENTS],
+    build=lambda store: validate_events(store.read(EVENTS), [PING]),
+    update=lambda store, since: validate_events(store.changes(EVENTS, since), [PING]),
+)
 # Unrecoverable reports are kept here, because a late mirror or a new map may still rescue them.
 REPORTS = Stored(
     "reports",
     schemas.CLEAN_EVENTS,
     key=["id"],
+    order="ts",
     sources=[EVENTS],
     build=lambda store: validate_events(store.read(EVENTS), REPORT_TYPES),
     update=lambda store, since: validate_events(store.changes(EVENTS, since), REPORT_TYPES),
@@ -132,6 +182,7 @@ CLEAN_EVENTS = Stored(
     "clean_events",
     schemas.CLEAN_EVENTS,
     key=["id"],
+    order="ts",
     sources=[EVENTS, REPORTS, MAPS],
     build=_build_clean_events,
     update=_update_clean_events,
@@ -140,15 +191,26 @@ SESSIONS = Stored(
     "sessions",
     schemas.SESSIONS,
     key=SESSION_KEY,
-    sources=[EVENTS],
-    build=lambda store: build_sessions(validate_events(store.read(EVENTS), [PING])),
+    order="session_end",
+    sources=[PINGS],
+    build=lambda store: build_sessions(store.read(PINGS)),
     update=_update_sessions,
 )
+PAIRINGS = Stored(
+    "pairings",
+    schemas.struct_of(schemas.PAIRINGS, settled_at=schemas.LONG),
+    key=schemas.PAIRINGS.names,
+    order="settled_at",
+    sources=[REPORTS, MAPS],
+    build=lambda store: _pairings(report_timeline(store.read(REPORTS), store.read(MAPS))),
+    update=_update_pairings,
+)
 MATCHES = Stored(
     "matches",
     schemas.MATCHES,
     key=MATCH_KEY,
-    sources=[REPORTS, MAPS],
-    build=lambda store: build_matches(store.read(REPORTS), store.read(MAPS)),
-    update=_update_matches,
+    order="finish_time",
+    sources=[PAIRINGS],
+    build=lambda store: completed_matches(store.read(PAIRINGS)),
+    update=lambda store, since: completed_matches(store.changes(PAIRINGS, since)),
 )

@@ -57,8 +57,8 @@ def backfill_new_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _starting_store(tables, CLEAN_EVENTS, MATCHES)
     start, old_matches = store.revision(), store.read(MATCHES)
 
-    edition = parse_map_lines(tables.read("map_lines").withColumn("file_name", F.lit("map_lines")))
-    store.merge_maps(edition.rows)
+    one_file = dict.fromkeys(("file_name", "file_path"), F.lit("map_lines"))
+    store.merge_maps(parse_map_lines(tables.read("map_lines").withColumns(one_file)).rows)
     store.refresh(CLEAN_EVENTS, MATCHES)
 
     catalog = store.table(MAPS).versions_since(start).select("new.*", "change_kind")

@@ -1,38 +1,73 @@
-"""How the stored player and map reports follow changes to users, sessions and matches."""
+"""How the stored player and map reports follow changes to users, sessions and matches.
 
+The reports rest on running totals per player, to which the changes are added. A player's earlier
+sessions and matches are therefore never read again.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matchlytics.functions.dates import DAY
 from matchlytics.incremental.model import MATCHES, SESSIONS, USERS
 from matchlytics.incremental.store import MAPS, Store, Stored
 from matchlytics.operators.matches import player_perspectives
-from matchlytics.reports import maps
-from matchlytics.reports.players import user_stats_all
+from matchlytics.reports import maps, players
 from matchlytics.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from matchlytics.sources.changelog import RowFilter, difference, having
 from matchlytics.sources.scratch import materialize
 
+# Matches whose time no date can hold count as played before all others.
+_FIRST_DAY = -(2**31)
+
+
+def _balance(key: Sequence[str], gains: Sequence[DataFrame], losses: DataFrame) -> DataFrame:
+    """The sums per key of the other columns, of which the first counts rows; none where it is 0."""
+    amounts = [name for name in losses.columns if name not in key]
+    negated = losses.withColumns({name: -F.col(name) for name in amounts})
+    entries = reduce(DataFrame.unionByName, gains, negated)
+    sums = entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sums.where(F.col(amounts[0]) > 0)
+
+
+def _running_totals(
+    name: str,
+    schema: StructType,
+    key: Sequence[str],
+    source: Stored,
+    totals: Callable[[DataFrame], DataFrame],
+) -> Stored:
+    """The table of ``totals`` over a source, kept current from the source's changes alone."""
+
+    def update(store: Store, since: int) -> DataFrame:
+        changes = store.changes(source, since)
+        old = materialize(store.read(table, having(totals(changes).select(*key))))
+        gains, losses = totals(changes.where("added")), totals(changes.where("NOT added"))
+        return difference(old, _balance(key, [old, gains], losses))
+
+    def build(store: Store) -> DataFrame:
+        return totals(store.read(source))
+
+    table = Stored(name, schema, key, sources=[source], build=build, update=update)
+    return table
+
 
-def _profiles(store: Store, only: RowFilter = lambda rows: rows) -> DataFrame:
-    plays = only(player_perspectives(store.read(MATCHES)))
-    users, sessions = store.read(USERS, only), store.read(SESSIONS, only)
-    return user_stats_all(users, sessions, plays, store.read(MAPS))
+def _profiles(store: Store, only: RowFilter | None = None) -> DataFrame:
+    inputs = (store.read(table, only) for table in (USERS, SESSION_TOTALS, MAP_TALLIES))
+    return players.profiles_from_totals(*inputs, store.read(MAPS))
 
 
 def _update_profiles(store: Store, since: int) -> DataFrame:
-    """Only players with a changed registration, session, match or map name are profiled again."""
-    changed = [
-        store.changes(USERS, since),
-        store.changes(SESSIONS, since),
-        player_perspectives(store.changes(MATCHES, since)),
-    ]
+    """Only players with a changed registration, total or map name are profiled again."""
+    changed = [store.changes(table, since) for table in (USERS, SESSION_TOTALS, MAP_TALLIES)]
     if store.has_changed(MAPS, since):
         edited = having(store.changes(MAPS, since).select("map_id"))
-        changed.append(player_perspectives(store.read(MATCHES, edited)))
-    players = reduce(DataFrame.union, (rows.select("user_id") for rows in changed))
-    affected = having(materialize(players.distinct()))
+        changed.append(store.read(MAP_TALLIES, edited))
+    user_ids = reduce(DataFrame.union, (rows.select("user_id") for rows in changed))
+    affected = having(materialize(user_ids.distinct()))
     return difference(store.read(USER_STATS, affected), _profiles(store, affected))
 
 
@@ -40,28 +75,58 @@ def _with_leader_names(store: Store, map_days: DataFrame) -> DataFrame:
     return maps.attach_usernames(map_days, store.read(USERS), "best_player_username")
 
 
+def _restated_days(store: Store, horizon: DataFrame) -> DataFrame:
+    """The days of each map from its ``first_changed`` date on, with their best players.
+
+    What a player did before that date is their total less what they have done since.
+    """
+    earliest = horizon.agg(F.min(F.unix_date("first_changed")).cast(LONG) * DAY).first()[0]
+    recent = store.read(MATCHES, within=F.col("finish_time") >= F.lit(earliest))
+    recent = materialize(recent.join(horizon, "map_id").where("date >= first_changed"))
+    daily = players.map_tallies(player_perspectives(recent), ["user_id", "date"])
+
+    def on_first_date(tallies: DataFrame) -> DataFrame:
+        return tallies.drop("date").join(horizon.toDF("map_id", "date"), "map_id")
+
+    gains = [on_first_date(store.read(MAP_TALLIES)), daily]
+    tallies = _balance(["map_id", "user_id", "date"], gains, on_first_date(daily))
+    return maps.best_player_to_date(maps.daily_map_activity(recent), maps.accumulate(tallies))
+
+
 def _update_map_days(store: Store, since: int) -> DataFrame:
     """A map is restated from its earliest changed date on. Earlier days can only change a name."""
     date, first_changed = F.col("date"), F.col("first_changed")
+    earliest = F.min(F.coalesce(date, F.date_from_unix_date(F.lit(_FIRST_DAY))))
     changes = store.changes(MATCHES, since)
-    horizon = changes.groupBy("map_id").agg(F.min(date).alias("first_changed"))
-    matches = store.read(MATCHES).join(horizon, "map_id")
-    # The history before that date matters only as one total per player.
-    plays = player_perspectives(matches.withColumn("date", F.greatest(date, first_changed)))
-    restated = maps.best_player_to_date(
-        maps.daily_map_activity(matches.where(date >= first_changed)),
-        maps.cumulative_win_ratios(plays),
-    )
-
-    stored = store.read(MAP_STATS).join(horizon, "map_id", "left")
+    horizon = materialize(changes.groupBy("map_id").agg(earliest.alias("first_changed")))
+    restated = _restated_days(store, horizon)
+
+    registrations = store.changes(USERS, since)
+    earliest_date = horizon.agg(F.min(first_changed)).scalar()
+    within = date >= earliest_date if registrations.isEmpty() else None
+    stored = store.read(MAP_STATS, within=within).join(horizon, "map_id", "left")
     outdated = F.coalesce(date >= first_changed, F.lit(False))
-    reregistered = having(store.changes(USERS, since).select("user_id"))
+    reregistered = having(registrations.select("user_id"))
     renamed = reregistered(stored.where(~outdated)).drop("first_changed")
     old = stored.where(outdated).drop("first_changed").unionByName(renamed)
     new = restated.unionByName(renamed.drop("best_player_username"))
     return difference(old, _with_leader_names(store, new))
 
 
+SESSION_TOTALS = _running_totals(
+    "session_totals",
+    struct_of(user_id=TEXT, session_cnt=LONG, total_playtime=LONG),
+    ["user_id"],
+    SESSIONS,
+    lambda sessions: players.session_totals(sessions, ["user_id"]),
+)
+MAP_TALLIES = _running_totals(
+    "map_tallies",
+    struct_of(user_id=TEXT, map_id=TEXT, match_cnt=LONG, win_cnt=LONG),
+    ["user_id", "map_id"],
+    MATCHES,
+    lambda matches: players.map_tallies(player_perspectives(matches), ["user_id"]),
+)
 USER_STATS = Stored(
     "user_stats_all",
     struct_of(
@@ -76,7 +141,7 @@ USER_STATS = Stored(
         registration_date=DATE,
     ),
     key=["user_id", "username", "country"],
-    sources=[USERS, SESSIONS, MATCHES, MAPS],
+    sources=[USERS, SESSION_TOTALS, MAP_TALLIES, MAPS],
     build=_profiles,
     update=_update_profiles,
 )
@@ -92,7 +157,7 @@ MAP_STATS = Stored(
         user_id=TEXT,
     ),
     key=["map_id", "date"],
-    sources=[USERS, MATCHES],
+    sources=[USERS, MATCHES, MAP_TALLIES],
     build=lambda store: _with_leader_names(store, maps.map_days_with_leaders(store.read(MATCHES))),
     update=_update_map_days,
 )

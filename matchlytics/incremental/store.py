@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from matchlytics.operators.cleaning import COPY_ORDER, dedup_events
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
 from matchlytics.session import run_together
-from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having_in_range
+from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.tables import MissingTableError
 
@@ -28,12 +28,14 @@ class Stored:
     """The definition of a table in a ``Store``.
 
     A derived table has ``sources``. ``build`` computes it whole, and ``update`` gives its changes
-    from the revision that it has reached to the latest.
+    from the revision that it has reached to the latest. Updates find their rows by ranges of the
+    column ``order``, if there is one.
     """
 
     name: str
     schema: StructType
     key: Sequence[str]
+    order: str | None = None
     sources: Sequence["Stored"] = ()
     build: Callable[["Store"], DataFrame] | None = None
     update: Callable[["Store", int], DataFrame] | None = None
@@ -43,7 +45,7 @@ class Stored:
         return [table for source in self.sources for table in source.lineage()] + [self]
 
 
-EVENTS = Stored("events", struct_of(RAW_EVENTS, batch_no=LONG), ["id"])
+EVENTS = Stored("events", struct_of(RAW_EVENTS, batch_no=LONG), ["id"], order="id")
 MAPS = Stored("maps", RAW_MAPS, ["map_id"])
 
 
@@ -56,11 +58,14 @@ class Store:
 
     def table(self, stored: Stored) -> ChangeTable:
         """The stored table itself, with its revisions."""
-        return ChangeTable(self.spark, f"{self.folder}/{stored.name}", stored.schema, stored.key)
+        location = f"{self.folder}/{stored.name}"
+        return ChangeTable(self.spark, location, stored.schema, stored.key, stored.order)
 
-    def read(self, stored: Stored, only: RowFilter | None = None) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(stored).read(only)
+    def read(
+        self, stored: Stored, only: RowFilter | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The current rows of a table, or some of them as ``ChangeTable.read`` describes."""
+        return self.table(stored).read(only, within)
 
     def changes(self, stored: Stored, since: int) -> DataFrame:
         """The rows that were ``added`` to a table, or else removed, after a revision."""
@@ -123,7 +128,7 @@ class Store:
 
 def _displacements(events: ChangeTable, arrived: DataFrame) -> DataFrame:
     """The changes that deduplicated arrivals make to the stored events."""
-    stored = events.read(having_in_range(arrived.select("id"), "id"))
+    stored = events.read(having(arrived.select("id")), events.near(arrived))
     row = F.struct(*COPY_ORDER, "batch_no")
     old = F.col("old")
     earlier = F.struct(*COPY_ORDER) < old.dropFields("batch_no")

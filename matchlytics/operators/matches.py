@@ -1,12 +1,14 @@
 """Matches, reconstructed from the starts and finishes of each pair of players on each map."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.dates import epoch_date
 from matchlytics.operators.cleaning import has_type
 from matchlytics.operators.repair import PAIR, collapse_reports, drop_resends, order_pairs
-from matchlytics.operators.skew import split_heavy
+from matchlytics.operators.skew import heavy_groups
 from matchlytics.operators.timeline import Timeline
 from matchlytics.schemas import DRAW, FINISH, LOSS, WIN
 
@@ -16,20 +18,28 @@ MATCH_KEY = (*SERIES, "start_time")
 PLAY_ORDER = ("finish_time", "start_time", "opponent_id", "map_id")
 
 
-def report_timeline(events: DataFrame, maps: DataFrame) -> Timeline:
+def report_timeline(
+    events: DataFrame, maps: DataFrame, earlier: DataFrame | None = None
+) -> Timeline:
     """The collapsed reports in stored ``events``, per pair and map in the order of time.
 
     Ordinary pairs are shuffled once: repair, merging and pairing all reuse that partitioning.
     A heavy pair has its resends combined first, is repaired second by second and then sliced.
+    ``earlier`` is a stored table of further reports that are collapsed already.
     """
+    reports = order_pairs(events)
+    pairs = reports if earlier is None else reports.select(*PAIR).union(earlier.select(*PAIR))
 
-    def collapsed(reports: DataFrame) -> DataFrame:
-        return collapse_reports(reports, maps).withColumn("is_finish", has_type(FINISH))
+    def collapsed(share: Column, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = collapse_reports(prepare(reports.where(share)), maps)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.where(share), allowMissingColumns=True)
+        return rows.withColumn("is_finish", has_type(FINISH))
 
-    ordinary, heavy = split_heavy(order_pairs(events), PAIR)
+    heavy = heavy_groups(pairs, PAIR)
     return Timeline.from_parts(
-        collapsed(ordinary.repartition(*PAIR)),
-        None if heavy is None else collapsed(drop_resends(heavy)),
+        collapsed(F.lit(True) if heavy is None else ~heavy, lambda rows: rows.repartition(*PAIR)),
+        None if heavy is None else collapsed(heavy, drop_resends),
         keys=SERIES,
         order=("ts", "is_finish", "id", "outcome"),
     )
@@ -57,33 +67,39 @@ def drop_orphans(numbered: DataFrame) -> DataFrame:
     return numbered.where("map_id IS NOT NULL AND match_no IS NOT NULL")
 
 
-def pair_matches(timeline: Timeline) -> DataFrame:
+def pair_reports(timeline: Timeline) -> DataFrame:
     """Pair starts with finishes first in, first out, with no time limit.
 
-    An abandoned start therefore takes the next finish. A match is dated by its finish.
+    An abandoned start therefore takes the next finish. A start that is still waiting has no
+    ``finish_time``, and an orphan finish has no ``start_time``.
     """
     return (
-        drop_orphans(number_reports(timeline))
-        .groupBy(*SERIES, "match_no")
+        number_reports(timeline)
+        .where("map_id IS NOT NULL")
+        .groupBy(*SERIES, F.expr("coalesce(match_no, -finishes) AS pairing"))
         .agg(
             F.expr("max(if(is_finish, NULL, ts)) AS start_time"),
             F.expr("max(if(is_finish, ts, NULL)) AS finish_time"),
             F.expr("max(outcome) AS outcome"),
         )
-        .where("finish_time IS NOT NULL")
-        .withColumns({"date": epoch_date("finish_time"), "duration": match_duration()})
-        .drop("match_no")
+        .drop("pairing")
     )
 
 
+def completed_matches(pairings: DataFrame) -> DataFrame:
+    """The pairings that have both a start and a finish. A match is dated by its finish."""
+    complete = pairings.where("start_time IS NOT NULL AND finish_time IS NOT NULL")
+    return complete.withColumns({"date": epoch_date("finish_time"), "duration": match_duration()})
+
+
 def build_matches(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The matches in a stored table of validated or clean events."""
-    return pair_matches(report_timeline(events, maps))
+    return completed_matches(pair_reports(report_timeline(events, maps)))
 
 
 def match_duration() -> Column:
-    """The seconds from a match's start to its finish."""
-    return F.expr("finish_time - start_time")
+    """The seconds from a match's start to its finish; null if 64 bits cannot hold them."""
+    return F.try_subtract("finish_time", "start_time")
 
 
 def player_perspectives(matches: DataFrame) -> DataFrame:

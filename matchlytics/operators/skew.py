@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.sources.tables import size_of
+
 # A group of up to this many rows is cheaper to leave to one task than to cut up.
 SMALL_GROUP_SETTING = "spark.matchlytics.smallGroupRows"
 _SMALL_GROUP_ROWS = 100_000
@@ -26,8 +28,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Any other is returned as it is and joins by a shuffle, unless it turns out small at run time.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= _BROADCAST_BYTES else table
+    return F.broadcast(table) if size_of(table) <= _BROADCAST_BYTES else table
 
 
 def lookup(
@@ -54,14 +55,14 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     small = int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
-    total = rows.count()
-    if total <= small:
-        return None
-    share = max(small, total / shuffle_partitions(spark))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_GROUP / share)
+    tasks, fraction = shuffle_partitions(spark), min(1.0, _SAMPLED_ROWS_PER_HEAVY_GROUP / small)
     group = F.xxhash64(*keys)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    heavy = [row.group for row in sizes.where(F.col("count") > share * fraction).collect()]
+    # Every row also counts under the null group, so one pass gives the total as well.
+    sampled = rows.sample(fraction, seed=0).select(F.explode(F.array(group, F.lit(None))))
+    sizes = sampled.groupBy("col").count().where(F.col("count") > small * fraction)
+    largest = dict(sizes.orderBy(F.desc("count")).take(tasks + 1))
+    share = largest.pop(None, 0) / tasks
+    heavy = [digest for digest, size in largest.items() if size > share]
     return group.isin(heavy) if heavy else None
 
 

@@ -28,21 +28,21 @@ def daily_map_activity(matches: DataFrame) -> DataFrame:
 
 def cumulative_win_ratios(user_matches: DataFrame) -> DataFrame:
     """Each player's record on each map as of every date they played it, valid until the next."""
+    return accumulate(user_matches.groupBy("map_id", "user_id", "date").agg(*match_tally()))
+
+
+def accumulate(daily_tallies: DataFrame) -> DataFrame:
+    """``cumulative_win_ratios`` from the ``match_cnt`` and ``win_cnt`` per map, player and date."""
     history = Window.partitionBy("map_id", "user_id").orderBy("date")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        user_matches.groupBy("map_id", "user_id", "date")
-        .agg(*match_tally())
-        .select(
-            "map_id",
-            "user_id",
-            "date",
-            F.lead("date").over(history).alias("valid_to"),
-            F.sum("match_cnt").over(so_far).alias("match_cnt"),
-            F.sum("win_cnt").over(so_far).alias("win_cnt"),
-        )
-        .withColumn("win_ratio", win_ratio())
-    )
+    return daily_tallies.select(
+        "map_id",
+        "user_id",
+        "date",
+        F.lead("date").over(history).alias("valid_to"),
+        F.sum("match_cnt").over(so_far).alias("match_cnt"),
+        F.sum("win_cnt").over(so_far).alias("win_cnt"),
+    ).withColumn("win_ratio", win_ratio())
 
 
 def best_player_to_date(map_days: DataFrame, cumulative: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from matchlytics.operators.skew import lookup
 from matchlytics.operators.timeline import overall_running_total
 from matchlytics.operators.users import first_registrations
 from matchlytics.plans.model import Model
+from matchlytics.sources.scratch import materialize
 
 PROFILE_COLUMNS = (
     "username",
@@ -38,16 +39,16 @@ def match_totals(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The favourite is the map with the best win ratio, not the most played; the lowest id wins ties.
     """
+    return _sum_tallies(map_tallies(plays, keys), keys)
+
+
+def _sum_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     favourite = "min(struct(-win_cnt / match_cnt, map_id, win_cnt / match_cnt AS win_ratio))"
-    return (
-        map_tallies(plays, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(match_cnt) AS match_cnt"),
-            F.expr("sum(win_cnt) / sum(match_cnt) AS total_win_ratio"),
-            F.expr(f"{favourite}.map_id AS map_id"),
-            F.expr(f"{favourite}.win_ratio AS fav_map_win_ratio"),
-        )
+    return tallies.groupBy(*keys).agg(
+        F.expr("sum(match_cnt) AS match_cnt"),
+        F.expr("sum(win_cnt) / sum(match_cnt) AS total_win_ratio"),
+        F.expr(f"{favourite}.map_id AS map_id"),
+        F.expr(f"{favourite}.win_ratio AS fav_map_win_ratio"),
     )
 
 
@@ -66,14 +67,23 @@ def user_stats_all(
     Matches outside sessions count. ``avg_matches_per_session`` counts every match once per
     registration of the player, so it doubles for a player who registered twice.
     """
+    keys = ["user_id"]
+    tallies = map_tallies(user_matches, keys)
+    return profiles_from_totals(users, session_totals(sessions, keys), tallies, maps)
+
+
+def profiles_from_totals(
+    users: DataFrame, playtimes: DataFrame, tallies: DataFrame, maps: DataFrame
+) -> DataFrame:
+    """``user_stats_all`` from each player's ``session_totals`` and ``map_tallies``."""
     profiles = users.groupBy("user_id", "username", "country").agg(
         F.min("registration_date").alias("registration_date")
     )
     totals = (
         users.groupBy("user_id")
         .agg(F.count("*").alias("registration_cnt"))
-        .join(session_totals(sessions, ["user_id"]), "user_id", "left")
-        .join(match_totals(user_matches, ["user_id"]), "user_id", "left")
+        .join(playtimes, "user_id", "left")
+        .join(_sum_tallies(tallies, ["user_id"]), "user_id", "left")
         .fillna({"match_cnt": 0, "total_win_ratio": 0.0})
         .withColumn("match_cnt", F.col("match_cnt") * F.col("registration_cnt"))
     )
@@ -129,12 +139,18 @@ def query_user_stats(
     Lists may be comma-separated text. An empty list filters nothing.
     """
     countries, oss = parse_items(countries), parse_items(oss)
+    plays = model.user_matches
+    if countries:
+        residents = model.users.where(F.col("country").isin(countries)).select("user_id")
+        plays = lookup(plays, residents, ["user_id"], "left_semi")
+        model = model.with_sessions_of(residents)
     if oss:
-        model = model.storing("sessions")
-        stats = user_stats_os(model.users, model.sessions, model.session_matches, model.maps)
+        sessions = materialize(model.sessions)
+        in_sessions = attach_sessions(plays, sessions, "finish_time")
+        stats = user_stats_os(model.users, sessions, in_sessions, model.maps)
         stats = stats.where(F.col("device_os").isin(oss))
     else:
-        stats = user_stats_all(model.users, model.sessions, model.user_matches, model.maps)
+        stats = user_stats_all(model.users, model.sessions, plays, model.maps)
     return stats.where(F.col("country").isin(countries)) if countries else stats
 
 

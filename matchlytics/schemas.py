@@ -55,6 +55,7 @@ RAW_EVENTS = struct_of(ENVELOPE, event_data=TEXT)
 CLEAN_EVENTS = struct_of(ENVELOPE, PAYLOAD)
 EVENT_BATCHES = struct_of(struct_of(batch_no=LONG), RAW_EVENTS)
 LOADED_EVENTS = struct_of(struct_of(file_name=TEXT), RAW_EVENTS)
+REFUSED_FILES = struct_of(file_name=TEXT, file_path=TEXT, malformed_cnt=LONG)
 RAW_MAPS = struct_of(map_id=TEXT, map_name=TEXT)
 
 USERS = struct_of(
@@ -69,20 +70,15 @@ USERS = struct_of(
 SESSIONS = struct_of(
     user_id=TEXT, device_os=TEXT, session_start=LONG, session_end=LONG, duration=LONG
 )
-MATCHES = struct_of(
-    player_a=TEXT,
-    player_b=TEXT,
-    map_id=TEXT,
-    start_time=LONG,
-    finish_time=LONG,
-    outcome=DOUBLE,
-    date=DATE,
-    duration=LONG,
+PAIRINGS = struct_of(
+    player_a=TEXT, player_b=TEXT, map_id=TEXT, start_time=LONG, finish_time=LONG, outcome=DOUBLE
 )
+MATCHES = struct_of(PAIRINGS, date=DATE, duration=LONG)
 
 TABLES = {
     "raw_events": RAW_EVENTS,
     "raw_maps": RAW_MAPS,
+    "refused_files": REFUSED_FILES,
     "clean_events": CLEAN_EVENTS,
     "event_batches": EVENT_BATCHES,
     "event_lines": struct_of(file_name=TEXT, line_no=LONG, line_text=TEXT),

@@ -10,13 +10,14 @@ writer at a time.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, struct_of
 from matchlytics.sources import files
+from matchlytics.sources.ranges import covering_ranges, touching
 from matchlytics.sources.tables import no_rows
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -29,16 +30,6 @@ def having(keys: DataFrame) -> RowFilter:
     return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
 
 
-def having_in_range(keys: DataFrame, column: str) -> RowFilter:
-    """``having`` for stored keys, which first narrows the scan to their range of one column.
-
-    That skips most of a table that is stored roughly in the order of the column.
-    """
-    lowest, highest = map(F.lit, keys.agg(F.min(column), F.max(column)).first())
-    in_range = F.col(column).between(lowest, highest) | F.col(column).isNull()
-    return lambda rows: having(keys)(rows.where(in_range))
-
-
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn ``old`` into ``new``: rows that are ``added``, or else removed."""
     removed, added = old.selectExpr("*", "false AS added"), new.selectExpr("*", "true AS added")
@@ -55,36 +46,46 @@ def _cancel_out(changes: DataFrame) -> DataFrame:
 class ChangeTable:
     """A table with one row per ``key``, in which null is a value like any other.
 
-    It is compacted by itself once ``max_changes`` folders of changes have piled up.
+    Its files are sorted by the whole-number column ``order``, so that Parquet's statistics spare a
+    read of some ranges the rest. It is compacted once ``max_changes`` folders of changes pile up.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str]
+    order: str | None = None
     max_changes: int = 100
 
     def revision(self) -> int | None:
         """The latest finished revision; None if nothing was written yet."""
         return max(self._revisions("snapshot") + self._revisions("changes"), default=None)
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
+    def read(self, only: RowFilter | None = None, within: Column | None = None) -> DataFrame:
         """The current rows.
 
-        ``only`` is applied to the stored files first, so the rest of the table is never compared
-        with the removals.
+        The condition ``within`` is pushed into every scan. ``only`` is applied next, so the rest
+        of the table is never compared with the removals.
         """
+        within = F.lit(True) if within is None else within
         base = max(self._revisions("snapshot"), default=None)
         later = [] if base is None else self._changes_after(base)
         log = self._scan([] if base is None else [f"snapshot={base}", *later])
-        rows = log.where("added") if only is None else only(log.where("added"))
+        rows = log.where(F.col("added") & within)
+        rows = rows if only is None else only(rows)
         if later:
-            removals = self._scan(later).where("NOT added")
+            removals = self._scan(later).where(~F.col("added") & within)
             gone = removals.selectExpr(f"struct({', '.join(self.key)}, revision) AS gone")
             same_key = " AND ".join(f"{name} <=> gone.{name}" for name in self.key)
             rows = rows.join(gone, F.expr(f"{same_key} AND gone.revision > revision"), "left_anti")
         return rows.selectExpr(*self.schema.names)
 
+    def near(self, rows: DataFrame) -> Column | None:
+        """A condition for ``read`` that holds for every value of ``order`` in stored ``rows``."""
+        if self.order is None:
+            return None
+        return touching(covering_ranges(rows, self.order), self.order) | F.isnull(self.order)
+
     def changes_since(self, revision: int) -> DataFrame:
         """The net ``difference`` between a revision and now, read from the changes alone."""
         later = self._changes_after(revision)
@@ -151,5 +152,9 @@ class ChangeTable:
         if revision in self._revisions(kind):
             raise FileExistsError(f"{self.location} already has revision {revision}")
         logged = rows.selectExpr(*self.schema.names, "added", f"bigint({revision}) AS revision")
+        if self.order and kind == "snapshot":
+            logged = logged.orderBy(self.order, F.xxhash64(*self.key))
+        elif self.order:
+            logged = logged.sortWithinPartitions(self.order)
         writer = logged.write.mode("overwrite").option(_MARK_FINISHED, True)
         writer.parquet(f"{self.location}/{kind}={revision}")

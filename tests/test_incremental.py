@@ -7,10 +7,13 @@ import pytest
 from matchlytics.incremental.model import CLEAN_EVENTS, MATCHES, SESSIONS
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
 from matchlytics.incremental.store import EVENTS, MAPS, Store
+from matchlytics.operators.cleaning import stored_valid_events
+from matchlytics.operators.matches import build_matches
+from matchlytics.sources.changelog import ChangeTable
 from matchlytics.sources.tables import MissingTableError
 from tests import scenario
 from tests.comparison import assert_same_rows
-from tests.events import DAY, day, finish, frame, map_frame, ping, registration, start
+from tests.events import DAY, crowded_log, day, finish, frame, map_frame, ping, registration, start
 
 PINGS = [ping(1, 0, "a"), ping(2, 240, "a"), *(ping(n, 100 * n, "b") for n in (3, 4, 5))]
 PINGS.append(ping(6, 0, "idle"))
@@ -102,3 +105,41 @@ def test_merging_a_catalogue_edition_again_changes_nothing(spark, store):
         store.merge_maps(maps)
     assert store.revision() == 2
     assert_same_rows(store.read(MAPS), [*map_frame(spark).collect(), ("m9", "Cove")])
+
+
+def test_waiting_starts_and_orphans_carry_over_to_later_deliveries(spark, store):
+    log = sorted(crowded_log(seed=4, size=1200), key=lambda row: row[1] or 0)
+    log = [(n, *row[1:]) for n, row in enumerate(log)]
+    store.merge_maps(map_frame(spark))
+    for piece in (log[:500], log[500:700] + log[750:900], log[700:750] + log[900:]):
+        deliver(store, piece, MATCHES)
+    rebuilt = build_matches(stored_valid_events(frame(spark, log)), map_frame(spark))
+    assert_same_rows(store.read(MATCHES), rebuilt)
+
+
+def test_a_delivery_reads_no_more_rows_for_a_longer_history(spark, tmp_path, monkeypatch):
+    def evening(n):
+        """The same two players meet every day."""
+        first_id, second = 10_000 * n, n * DAY
+        opening = [ping(first_id, second, "a"), start(first_id + 1, second, "a", "b")]
+        return [*opening, finish(first_id + 2, second + 60, "a", "b", n % 2)]
+
+    def rows_read(days_of_history):
+        store, counts, read = Store(spark, f"{tmp_path}/{days_of_history}"), [], ChangeTable.read
+        store.merge_maps(map_frame(spark))
+        history = [row for n in range(-days_of_history, 0) for row in evening(n)]
+        deliver(store, [registration(5, 0, "a", "ana"), *history], USER_STATS, MAP_STATS)
+
+        def counted(table, only=None, within=None):
+            counts.append(read(table, within=within).count())
+            return read(table, only, within)
+
+        # Besides a new day: an earlier copy of a recent ping, and a stray one from long ago.
+        late = [ping(-20_000, -2 * DAY - 5, "a"), ping(-(10**9), -9000 * DAY, "a")]
+        with monkeypatch.context() as patch:
+            patch.setattr(ChangeTable, "read", counted)
+            deliver(store, evening(0) + late, USER_STATS, MAP_STATS)
+        assert store.read(MAP_STATS).count() == days_of_history + 1
+        return sum(counts)
+
+    assert rows_read(1000) == rows_read(4) < 40

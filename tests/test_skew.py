@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchlytics.operators.matches import pair_matches, report_timeline
+from matchlytics.operators.cleaning import validate_events
+from matchlytics.operators.matches import completed_matches, pair_reports, report_timeline
+from matchlytics.operators.repair import repair_reports
 from matchlytics.operators.skew import broadcast_if_small, lookup, split_heavy
 from matchlytics.operators.timeline import Timeline, number_rows
 from matchlytics.plans.model import Model
@@ -69,7 +71,7 @@ def test_one_pair_with_most_reports_is_paired_across_tasks(spark, slicing):
     timeline = report_timeline(model.reports, model.maps)
     assert timeline.whole.isEmpty()
     assert_same_rows(
-        pair_matches(timeline).select("start_time", "duration", "outcome"),
+        completed_matches(pair_reports(timeline)).select("start_time", "duration", "outcome"),
         [(T0 + 10 * n, 995, 0.0) for n in range(400)],
     )
 
@@ -92,3 +94,13 @@ def test_only_a_table_of_proven_size_is_marked_for_broadcasting(spark, skewed):
     large = spark.range(10**9)
     assert broadcast_if_small(large) is large
     assert broadcast_if_small(skewed) is not skewed
+
+
+def test_a_report_resent_by_both_players_is_repaired_by_several_tasks(spark):
+    resends = [start(n, 0, *("ab" if n % 2 else "ba")) for n in range(4000)]
+    clean = materialize(validate_events(frame(spark, [*resends, start(-1, 0, "c", "d")])))
+    repaired = repair_reports(clean, map_frame(spark))
+    odd, even = sum(range(1, 4000, 2)), sum(range(0, 4000, 2))
+    totals = repaired.selectExpr("count(*)", "count(mirror_id)", "sum(id * mirror_id)").first()
+    assert totals == (2 * 2000**2 + 1, 2 * 2000**2, 2 * odd * even)
+    assert largest_share_of_a_task(repaired) < 0.3

@@ -10,7 +10,7 @@ import pytest
 from matchlytics.schemas import LONG, TEXT, struct_of
 from matchlytics.sources.changelog import ChangeTable, difference
 from matchlytics.sources.scratch import materialize, scratch_scope, shared_root
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 from tests.events import frame
 
 SCHEMA = struct_of(key=TEXT, value=LONG)
@@ -75,6 +75,16 @@ def test_a_long_run_of_changes_is_compacted_unasked(spark, table):
     assert_same_rows(table.read(), STATES[0])
 
 
+def test_a_read_near_scattered_keys_leaves_out_what_lies_between(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), SCHEMA, ["key"], order="value")
+    unsorted = spark.range(10**5).selectExpr("string(id) AS key", "id * 37 % 100000 AS value")
+    table.write_snapshot(0, unsorted)
+    wanted = [(str(value), value) for value in (3, 50_000, 50_009, 99_999)]
+    nearby = table.read(within=table.near(frame(spark, wanted, SCHEMA)))
+    assert sorted(row.value for row in nearby.collect()) == [3, *range(50_000, 50_010), 99_999]
+    assert "Or(Or(" in executed_plan(nearby).partition("PushedFilters")[2]
+
+
 def test_a_scope_frees_its_own_scratch_tables_only(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
