@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import uuid
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -14,16 +15,19 @@ from matchlytics.incremental.model import CLEAN_EVENTS
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
 from matchlytics.incremental.store import EVENTS, Store
 from matchlytics.plans import layers
+from matchlytics.plans.erasure import erase_accounts
 from matchlytics.plans.model import Model
 from matchlytics.quality.deliveries import check_event_files
 from matchlytics.registry import AREAS, named_queries
 from matchlytics.reports import maps, players
 from matchlytics.schemas import RAW_EVENTS, REGISTRATION, REPORT_TYPES
 from matchlytics.session import build_session
+from matchlytics.sources.archive import EventArchive
 from matchlytics.sources.jsonl import read_events_jsonl, read_maps_jsonl, read_numbered_lines
+from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.tables import MissingTableError, Tables, export_json_records
 from matchlytics.streaming import ingest, live
-from matchlytics.streaming.runner import Run, read_stream
+from matchlytics.streaming.runner import Run
 
 _STORED = {
     table.name: table
@@ -55,7 +59,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 def build_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the user, session and match tables from the clean events."""
     source, target = Tables(spark, args.tables), Tables(spark, args.into or args.tables)
-    return layers.build_model(source.read("clean_events"), source.read("raw_maps"), target)
+    return layers.build_model(source, source.read("raw_maps"), target)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -63,6 +67,18 @@ def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     return layers.rebuild(args.events, args.maps, Tables(spark, args.tables))
 
 
+def erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase accounts, and the events that name them, from the raw, clean and model tables."""
+    accounts = spark.read.text(args.accounts).toDF("user_id").where("user_id != ''")
+    return erase_accounts(Tables(spark, args.tables), accounts)
+
+
+def archive_events(spark: SparkSession, args: Namespace) -> None:
+    """Fold a numbered delivery into a raw log that is kept by date in few files."""
+    archive = EventArchive(spark, args.archive, args.file_bytes)
+    archive.fold_in(_delivery(spark, args, f"{args.archive}/_refused"), args.batch_no)
+
+
 def user_stats(spark: SparkSession, args: Namespace) -> DataFrame:
     """List players by playtime, optionally for some countries and operating systems."""
     stats = players.query_user_stats(Model.load(spark, args.tables), args.countries, args.oss)
@@ -83,9 +99,8 @@ def chart(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over the views user_stats_all, user_stats_os and map_stats of a built model."""
-    tables = Tables(spark, args.tables)
-    layers.register_views(tables, tables.read("raw_maps"))
+    """Run SQL over the tables, the maps and the three reports of a built model."""
+    layers.register_views(Tables(spark, args.tables))
     return spark.sql(args.statement)
 
 
@@ -100,14 +115,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge_events(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of events into a store and update the tables that it affects."""
-    if args.parquet:
-        delivery = spark.read.schema(RAW_EVENTS).parquet(args.events)
-    else:
-        load = read_events_jsonl(spark, args.events)
-        layers.log_refused(load.refused)
-        delivery = load.rows
     store = Store(spark, args.store)
-    store.merge_events(delivery)
+    store.merge_events(_delivery(spark, args, args.store))
     store.refresh(*(_STORED[name] for name in args.keep))
 
 
@@ -140,24 +149,38 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def follow_files(spark: SparkSession, args: Namespace) -> None:
     """Append event files to the raw event table as they land in a folder."""
-    progress = Run(args.checkpoint, args.every)
+    progress = _run_of(args)
     ingest.load_event_files(args.events, Tables(spark, args.tables), progress).awaitTermination()
 
 
 def follow_events(spark: SparkSession, args: Namespace) -> None:
     """Keep a store current as rows are appended to the raw event table."""
-    events = read_stream(Tables(spark, args.tables), "raw_events")
+    progress = _run_of(args)
+    events = progress.read(Tables(spark, args.tables), "raw_events")
     wanted = (_STORED[name] for name in args.keep)
-    progress = Run(args.checkpoint, args.every)
     ingest.maintain_tables(events, Store(spark, args.store), progress, *wanted).awaitTermination()
 
 
 def follow_live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live result current as rows are appended to the raw event table."""
-    progress = Run(args.checkpoint, args.every)
+    progress = _run_of(args)
     _LIVE[args.result].follow(Tables(spark, args.tables), args.store, progress).awaitTermination()
 
 
+def _delivery(spark: SparkSession, args: Namespace, refusals: str) -> DataFrame:
+    """The events that were delivered. Refused files are added to a table in ``refusals``."""
+    if args.parquet:
+        return spark.read.schema(RAW_EVENTS).parquet(args.events)
+    load = read_events_jsonl(spark, args.events)
+    layers.log_refused(load.refused)
+    Tables(spark, refusals).write_part("refused_files", load.refused, load=str(uuid.uuid4()))
+    return load.rows
+
+
+def _run_of(args: Namespace) -> Run:
+    return Run(args.checkpoint, args.every, args.batch_bytes)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -193,10 +216,17 @@ _ARGUMENTS = {
     },
     "--checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "--every": {"help": "keep running and look for input this often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "default": Run.batch_bytes, "help": "the size of a micro-batch"},
+    "--accounts": {"required": True, "help": "text files with one user id on each line"},
+    "--archive": {"required": True, "help": "the folder of the raw log by date"},
+    "--batch-no": {"type": int, "required": True, "help": "a number that is folded in only once"},
+    "--file-bytes": {"type": int, "default": EventArchive.file_bytes, "help": "the size of a file"},
     "--export": {"help": "write all rows as JSON Lines into this new folder"},
+    "--replace": {"action": "store_true", "help": "let the export replace an earlier one"},
     "--show": {"type": int, "default": 20, "help": "how many rows to print when not exporting"},
 }
-_OUTPUT = ("--export", "--show")
+_OUTPUT = ("--export", "--replace", "--show")
+_PROGRESS = ("--checkpoint", "--every", "--batch-bytes")
 _COMMANDS: dict[Callable, Sequence[str]] = {
     check_files: ("--events", "--tables", *_OUTPUT),
     load_events: ("--events", "--tables"),
@@ -204,6 +234,8 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     clean: ("--tables", "--into"),
     build_model: ("--tables", "--into", *_OUTPUT),
     rebuild: ("--events", "--maps", "--tables", *_OUTPUT),
+    erase: ("--accounts", "--tables", *_OUTPUT),
+    archive_events: ("--events", "--parquet", "--archive", "--batch-no", "--file-bytes"),
     user_stats: ("--tables", "--countries", "--oss", *_OUTPUT),
     map_stats: ("map_name", "--tables", "--date-from", "--date-to", *_OUTPUT),
     chart: ("--tables", "--days", "--series", *_OUTPUT),
@@ -213,9 +245,9 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     merge_maps: ("--maps", "--store", "--keep"),
     read_store: ("table", "--store", *_OUTPUT),
     compact: ("--store",),
-    follow_files: ("--events", "--tables", "--checkpoint", "--every"),
-    follow_events: ("--tables", "--store", "--keep", "--checkpoint", "--every"),
-    follow_live: ("result", "--tables", "--store", "--checkpoint", "--every"),
+    follow_files: ("--events", "--tables", *_PROGRESS),
+    follow_events: ("--tables", "--store", "--keep", *_PROGRESS),
+    follow_live: ("result", "--tables", "--store", *_PROGRESS),
 }
 
 
@@ -227,12 +259,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("matchlytics").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(args.conf))
     try:
-        result = args.command(build_session(args.master, dict(args.conf)), args)
-        if result is not None and args.export:
-            export_json_records(result, args.export)
-        elif result is not None:
-            result.show(args.show, truncate=False)
+        with scratch_scope(spark):
+            result = args.command(spark, args)
+            if result is not None and args.export:
+                export_json_records(result, args.export, args.replace)
+            elif result is not None:
+                result.show(args.show, truncate=False)
     except (AnalysisException, MissingTableError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

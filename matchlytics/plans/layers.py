@@ -1,10 +1,12 @@
 """The jobs of a full refresh: load, clean, model.
 
 Each job reads only stored tables of the layer before it and replaces all of its own, so any of
-them can run alone, and a refresh that was stopped is simply started again.
+them can run alone, and a refresh that was stopped is simply started again. Finished tables
+are marked with the version of the raw tables that they come from, which is their build id.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -14,24 +16,26 @@ from pyspark.sql import functions as F
 from matchlytics.operators.cleaning import drop_unrecoverable, stored_valid_events
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.sessions import attribute_sessions, number_sessions
-from matchlytics.plans.model import Model
+from matchlytics.plans.model import MODEL_LAYER, MODEL_TABLES, RAW_LAYER, Model, model_build
 from matchlytics.reports.maps import map_stats
 from matchlytics.reports.players import user_stats_all, user_stats_os
 from matchlytics.session import run_together
 from matchlytics.sources.jsonl import Load, read_events_jsonl, read_maps_jsonl
 from matchlytics.sources.scratch import scratch_scope
-from matchlytics.sources.tables import Tables
+from matchlytics.sources.tables import MissingTableError, Tables
 
 log = logging.getLogger(__name__)
 
+_LOGGED_FILES = 100
+
 
 def load_events(event_files: str, target: Tables) -> Load:
     """Replace ``raw_events`` with the accepted files, and ``refused_files`` with the others."""
     with scratch_scope(target.spark):
         load = read_events_jsonl(target.spark, event_files)
-        refused = target.replace("refused_files", load.refused)
+        refused = target.replace_loads("refused_files", load.refused)
         log_refused(refused)
-        return Load(target.replace("raw_events", load.rows), refused)
+        return Load(target.replace_loads("raw_events", load.rows), refused)
 
 
 def load_maps(catalog_file: str, target: Tables) -> DataFrame:
@@ -45,22 +49,33 @@ def load_maps(catalog_file: str, target: Tables) -> DataFrame:
 
 
 def log_refused(refused: DataFrame) -> None:
-    """Name each refused file in the log."""
-    for file in refused.toLocalIterator():
-        log.warning("Refused %s: %d malformed line(s)", file.file_name, file.malformed_cnt)
+    """Name the first refused files in the log; the table ``refused_files`` has them all."""
+    named = refused.take(_LOGGED_FILES + 1)
+    for name, _, malformed_cnt in named[:_LOGGED_FILES]:
+        reason = f"{malformed_cnt} malformed line(s)" if malformed_cnt else "its name hides it"
+        log.warning("Refused %s: %s", name, reason)
+    if len(named) > _LOGGED_FILES:
+        log.warning("Refused %d files in all: see the table refused_files", refused.count())
 
 
 def clean(source: Tables, target: Tables) -> DataFrame:
     """Replace ``clean_events``, stored by type so that each model table reads only its own."""
+    build = source.version(*RAW_LAYER)
     raw, maps = source.read("raw_events"), source.read("raw_maps")
     with scratch_scope(target.spark):
         events = drop_unrecoverable(stored_valid_events(raw), maps)
-        return target.replace("clean_events", events, partition_by=["event_type"])
+        stored = target.replace("clean_events", events, partition_by=["event_type"])
+    target.mark_built(build, "clean_events")
+    return stored
+
 
+def build_model(source: Tables, maps: DataFrame, target: Tables) -> DataFrame:
+    """Replace the seven model tables and ``maps``, publish the reports and describe the ten.
 
-def build_model(clean_events: DataFrame, maps: DataFrame, target: Tables) -> DataFrame:
-    """Replace the seven model tables, publish the reports and describe all ten relations."""
-    spark, model = target.spark, Model(clean_events, maps)
+    ``source`` has the clean events. The folder of ``target`` can be queried without them.
+    """
+    spark, model = target.spark, Model(source.read("clean_events"), maps)
+    build = source.build_id("clean_events") or uuid.uuid4().hex
 
     def store(**tables: DataFrame) -> dict[str, DataFrame]:
         writes = (partial(target.replace, name, rows) for name, rows in tables.items())
@@ -70,41 +85,64 @@ def build_model(clean_events: DataFrame, maps: DataFrame, target: Tables) -> Dat
         sessions = number_sessions(model.sessions)
         # In this order, a report on one map skips the rows of the others.
         matches = model.matches.sortWithinPartitions("map_id", "date")
-        tables = store(users=model.users, sessions=sessions, matches=matches)
+        tables = store(users=model.users, sessions=sessions, matches=matches, maps=maps)
     plays = player_perspectives(tables["matches"])
-    tables |= store(
+    store(
         dated_matches=tables["matches"].drop("start_time", "finish_time"),
         user_matches=plays,
         dated_user_matches=plays.drop("start_time", "finish_time"),
         user_match_sessions=attribute_sessions(plays, tables["sessions"]),
     )
-    return _describe({"table": tables, "view": register_views(target, maps)})
+    target.mark_built(build, *MODEL_LAYER)
+    kind = F.when(F.col("relation_name").isin(*MODEL_TABLES), "table").otherwise("view")
+    return count_rows(register_views(target)).select("relation_name", kind.alias("kind"), "row_cnt")
+
+
+def register_views(model: Tables) -> dict[str, DataFrame]:
+    """Make a stored model's seven tables, its ``maps`` and the three reports queryable in SQL.
+
+    The reports are computed when they are read. All but the maps are returned, by name.
+    """
+    tables, _ = _whole_model(model)
+    users, sessions, maps = tables["users"], tables["sessions"], tables["maps"]
+    relations = tables | {
+        "user_stats_all": user_stats_all(users, sessions, tables["user_matches"], maps),
+        "user_stats_os": user_stats_os(users, sessions, tables["user_match_sessions"], maps),
+        "map_stats": map_stats(tables["matches"], users),
+    }
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+    return {name: model.spark.table(name) for name in relations if name != "maps"}
 
 
-def register_views(model: Tables, maps: DataFrame) -> dict[str, DataFrame]:
-    """Make the three reports queryable by name in SQL. They are computed when they are read."""
-    users, sessions = model.read("users"), model.read("sessions")
-    views = {
-        "user_stats_all": user_stats_all(users, sessions, model.read("user_matches"), maps),
-        "user_stats_os": user_stats_os(users, sessions, model.read("user_match_sessions"), maps),
-        "map_stats": map_stats(model.read("matches"), users),
-    }
-    for name, report in views.items():
-        report.createOrReplaceTempView(name)
-    return {name: model.spark.table(name) for name in views}
+def copy_model(source: Tables, target: Tables) -> None:
+    """Copy a stored model, and none of the events behind it, to another folder."""
+    tables, build = _whole_model(source)
+    run_together(target.spark, *(partial(target.replace, *table) for table in tables.items()))
+    target.mark_built(build, *MODEL_LAYER)
+
+
+def refresh(source: Tables, target: Tables) -> DataFrame:
+    """Rebuild the clean and model layers from the raw tables, and describe the model."""
+    clean(source, target)
+    return build_model(target, source.read("raw_maps"), target)
 
 
 def rebuild(event_files: str, catalog_file: str, target: Tables) -> DataFrame:
     """Refresh all three layers from files and return the description of the model."""
     load_events(event_files, target)
-    maps = load_maps(catalog_file, target)
-    return build_model(clean(target, target), maps, target)
+    load_maps(catalog_file, target)
+    return refresh(target, target)
+
+
+def count_rows(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_cnt`` for each ``relation_name``."""
+    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in relations.items())
+    return reduce(DataFrame.union, counts).toDF("relation_name", "row_cnt")
 
 
-def _describe(relations: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    counts = [
-        rows.agg(F.lit(name), F.lit(kind), F.count("*")).toDF("relation_name", "kind", "row_cnt")
-        for kind, of_kind in relations.items()
-        for name, rows in of_kind.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+def _whole_model(model: Tables) -> tuple[dict[str, DataFrame], str]:
+    tables, build = {name: model.read(name) for name in MODEL_LAYER}, model_build(model)
+    if build is None:
+        raise MissingTableError(f"The model in {model.folder} is unfinished: build it again")
+    return tables, build

@@ -5,18 +5,35 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlytics.operators.cleaning import has_type, stored_valid_events, valid_events
+from matchlytics.operators.cleaning import has_type, valid_events
 from matchlytics.operators.matches import build_matches, player_perspectives
 from matchlytics.operators.sessions import attach_sessions, build_sessions
+from matchlytics.operators.skew import lookup
 from matchlytics.operators.users import extract_users
 from matchlytics.schemas import EVENT_TYPES, PING, REGISTRATION, REPORT_TYPES
 from matchlytics.sources.scratch import materialize
-from matchlytics.sources.tables import Tables
+from matchlytics.sources.tables import MissingTableError, Tables
 
 RAW_LAYER = ("raw_events", "raw_maps")
-CLEAN_LAYER = ("clean_events",)
-_DERIVED = ("users", "sessions", "matches")
+MODEL_TABLES = (
+    "users",
+    "sessions",
+    "matches",
+    "dated_matches",
+    "user_matches",
+    "dated_user_matches",
+    "user_match_sessions",
+)
+MODEL_LAYER = (*MODEL_TABLES, "maps")
+_DERIVED = MODEL_TABLES[:3]
+
+
+def model_build(tables: Tables) -> str | None:
+    """The build id that all of a folder's model tables share; None if there is no such id."""
+    build = tables.build_id("maps")
+    return build if build and all(tables.build_id(n) == build for n in MODEL_TABLES) else None
 
 
 @dataclass(frozen=True)
@@ -27,7 +44,7 @@ class Model:
     parsed. Asking for a table that needs another type is an error rather than an empty result.
     """
 
-    events: DataFrame
+    events: DataFrame | None
     maps: DataFrame | None
     event_types: Sequence[str] = EVENT_TYPES
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -37,20 +54,39 @@ class Model:
         cls, raw: DataFrame, maps: DataFrame | None, event_types: Sequence[str] = EVENT_TYPES
     ) -> "Model":
         """Clean the raw log. ``maps`` may be None if no match reports are wanted."""
-        # Reports are read twice: to find heavy pairs, and to pair them.
-        validate = stored_valid_events if _has_reports(event_types) else valid_events
-        return cls(validate(raw, event_types), maps, event_types)
+        events = valid_events(raw, event_types)
+        if _has_reports(event_types):
+            # Reports are read twice, to find heavy pairs and to pair them, so the events are stored
+            # by type. Nothing needs the ids of pings any more, and they would take the most space.
+            slim = events.withColumn("id", F.when(~has_type(PING), F.col("id")))
+            events = materialize(slim.sortWithinPartitions(F.hash("event_type")))
+        return cls(events, maps, event_types)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, *event_types: str) -> "Model":
-        """The model stored in a folder of tables if it is current, else that of its raw log."""
+        """The model stored in a folder of tables, unless the raw tables there are not its own.
+
+        Otherwise it is the model of those raw tables.
+        """
         tables = Tables(spark, data_dir)
         event_types = event_types or EVENT_TYPES
-        maps = tables.read("raw_maps") if _has_reports(event_types) else None
-        if not tables.built_in_order(RAW_LAYER, CLEAN_LAYER, _DERIVED):
+        build = model_build(tables)
+        if not build or tables.has(*RAW_LAYER) and build != tables.version(*RAW_LAYER):
+            maps = tables.read("raw_maps") if _has_reports(event_types) else None
             return cls.from_raw(tables.read("raw_events"), maps, event_types)
+        events = tables.read("clean_events") if tables.build_id("clean_events") == build else None
         stored = {name: tables.read(name).drop("session_id") for name in _DERIVED}
-        return cls(tables.read("clean_events"), maps, event_types, stored)
+        return cls(events, tables.read("maps"), event_types, stored)
+
+    def with_sessions_of(self, players: DataFrame) -> "Model":
+        """The same model with only these players' sessions, so that no others are built."""
+
+        def only(rows: DataFrame) -> DataFrame:
+            return lookup(rows, players, ["user_id"], "left_semi")
+
+        is_built = "sessions" in self.stored
+        sessions = only(self.sessions) if is_built else build_sessions(only(self.pings))
+        return replace(self, stored={**self.stored, "sessions": sessions})
 
     def storing(self, *names: str) -> "Model":
         """The same model with the named tables computed now, for a job that reads them twice."""
@@ -103,6 +139,8 @@ class Model:
         missing = [kind for kind in event_types if kind not in self.event_types]
         if missing:
             raise ValueError(f"This model was loaded without {', '.join(missing)} events")
+        if self.events is None:
+            raise MissingTableError("Table clean_events is missing beside the stored model")
         return self.events.where(has_type(*event_types))
 
 

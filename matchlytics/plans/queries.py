@@ -1,10 +1,52 @@
-"""The layer jobs, run on the raw tables in ``data_dir``. Their output goes to scratch space."""
+"""The layer jobs, run on the raw tables in ``data_dir``, which they leave unchanged.
+
+Their output goes to scratch space unless a folder is named.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlytics.plans import layers
+from matchlytics.plans.erasure import erase_accounts
+from matchlytics.quality.deliveries import time_range
+from matchlytics.sources.archive import EventArchive
+from matchlytics.sources.scratch import materialize, scratch_path
 from matchlytics.sources.tables import Tables
 
+# An analyst's question to the stored model: how each catalogued map is played, and by whom.
+MAP_OVERVIEW = """
+WITH catalog AS (
+    SELECT map_id, min(map_name) AS map_name FROM maps WHERE map_id IS NOT NULL GROUP BY map_id
+), played AS (
+    SELECT map_id, count(*) AS match_cnt FROM matches GROUP BY map_id
+), audiences AS (
+    SELECT map_id, count(*) AS registered_cnt
+    FROM (SELECT DISTINCT map_id, user_id FROM user_matches) LEFT SEMI JOIN users USING (user_id)
+    GROUP BY map_id
+), visits AS (
+    SELECT map_id, count(*) AS session_cnt, sum(duration) AS session_playtime
+    FROM (SELECT DISTINCT map_id, session_id FROM user_match_sessions)
+    JOIN sessions USING (session_id)
+    GROUP BY map_id
+), fans AS (
+    SELECT fav_map AS map_name, count(*) AS favourite_cnt FROM user_stats_all GROUP BY fav_map
+), leaders AS (
+    SELECT map_id, max_by(best_player_username, date) AS best_player_username
+    FROM map_stats
+    GROUP BY map_id
+)
+SELECT map_id, map_name, coalesce(match_cnt, 0) AS match_cnt,
+       coalesce(registered_cnt, 0) AS registered_cnt, coalesce(session_cnt, 0) AS session_cnt,
+       coalesce(session_playtime, 0) AS session_playtime,
+       coalesce(favourite_cnt, 0) AS favourite_cnt, best_player_username
+FROM catalog
+LEFT JOIN played USING (map_id)
+LEFT JOIN audiences USING (map_id)
+LEFT JOIN visits USING (map_id)
+LEFT JOIN leaders USING (map_id)
+LEFT JOIN fans USING (map_name)
+"""
+
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log without duplicates, invalid events and unrepairable match reports."""
@@ -13,5 +55,56 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model tables and report views, and count the rows of each."""
-    source, target = Tables(spark, data_dir), Tables.scratch(spark)
-    return layers.build_model(layers.clean(source, target), source.read("raw_maps"), target)
+    return layers.refresh(Tables(spark, data_dir), Tables.scratch(spark))
+
+
+def query_stored_model(
+    spark: SparkSession, data_dir: str, statement: str = MAP_OVERVIEW, copy_to: str | None = None
+) -> DataFrame:
+    """Build the model, copy it without any events, and answer a SQL query from the copy."""
+    built, copy = Tables.scratch(spark), Tables.or_scratch(spark, copy_to)
+    layers.refresh(Tables(spark, data_dir), built)
+    layers.copy_model(built, copy)
+    layers.register_views(copy)
+    return spark.sql(statement)
+
+
+def erase_players(
+    spark: SparkSession, data_dir: str, country: str = "DEU", store_dir: str | None = None
+) -> DataFrame:
+    """Build all layers, erase the accounts registered in a country, and count rows both times."""
+    source, store = Tables(spark, data_dir), Tables.or_scratch(spark, store_dir)
+    store.replace_loads("raw_events", source.read("raw_events"))
+    store.replace("raw_maps", source.read("raw_maps"))
+
+    def with_events(model_counts: DataFrame) -> DataFrame:
+        events = {name: store.read(name) for name in ("raw_events", "clean_events")}
+        return layers.count_rows(events).unionByName(model_counts.drop("kind"))
+
+    before = materialize(with_events(layers.refresh(store, store)))
+    accounts = store.read("users").where(F.col("country") == country)
+    after = with_events(erase_accounts(store, accounts))
+    return before.withColumnRenamed("row_cnt", "old_row_cnt").join(after, "relation_name")
+
+
+def compact_raw_events(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str | None = None,
+    file_bytes: int | str = EventArchive.file_bytes,
+) -> DataFrame:
+    """Arrange the raw log by date, fold in each delivery, and sum up every date."""
+    tables = Tables(spark, data_dir)
+    archive = EventArchive(spark, archive_dir or scratch_path(spark, "archive"), int(file_bytes))
+    archive.fold_in(tables.read("raw_events"))
+    batches = tables.read("event_batches")
+    for (batch_no,) in sorted(batches.select("batch_no").distinct().collect()):
+        archive.fold_in(batches.where(F.col("batch_no") == batch_no), batch_no)
+    dates = archive.read().groupBy("date")
+    return dates.agg(
+        F.count("*").alias("row_cnt"),
+        F.count_distinct("id").alias("id_cnt"),
+        F.sum(F.octet_length("event_data")).alias("payload_bytes"),
+        *time_range(),
+        F.max("batch_no").alias("last_batch_no"),
+    )

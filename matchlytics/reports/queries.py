@@ -1,6 +1,7 @@
 """The reports, computed from the tables in ``data_dir``.
 
-Reports with a JSON export write it to ``export_to``, or else to scratch space.
+Reports with a JSON export write it to ``export_to``, in place of an earlier export there, or else
+to scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.catalog import first_map_name
 from matchlytics.operators.timeline import number_rows
 from matchlytics.plans.model import Model
-from matchlytics.reports import maps, players, requests
+from matchlytics.reports import maps, players, publishing, requests
 from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
 from matchlytics.sources.scratch import materialize, scratch_path
 from matchlytics.sources.tables import Tables, export_json_records
@@ -138,5 +139,19 @@ def answer_map_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_reports(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
+    """Publish four reports from the raw log, and again in their place after all deliveries."""
+    tables, location = Tables(spark, data_dir), export_to or scratch_path(spark, "export")
+    raw = tables.read("raw_events")
+    delivered = raw.unionByName(tables.read("event_batches").drop("batch_no"))
+
+    def publish(edition: int, events: DataFrame) -> DataFrame:
+        model = Model.from_raw(events, tables.read("raw_maps"))
+        return publishing.publish_edition(model, location).selectExpr(f"{edition}L AS edition", "*")
+
+    return publish(1, raw).union(publish(2, delivered))
+
+
 def _export(records: DataFrame, location: str | None) -> None:
-    export_json_records(records, location or scratch_path(records.sparkSession, "export"))
+    location = location or scratch_path(records.sparkSession, "export")
+    export_json_records(records, location, replace=True)

@@ -28,14 +28,9 @@ def finished_folders(spark: SparkSession, location: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
-def finished_at(spark: SparkSession, location: str) -> int | None:
-    """When a file was written, or a job finished writing a folder; None if neither happened."""
-    file_system, path = resolve(spark, location)
-    if file_system.isDirectory(path):
-        _, path = resolve(spark, f"{location}/_SUCCESS")
-    if not file_system.exists(path):
-        return None
-    return file_system.getFileStatus(path).getModificationTime()
+def is_finished(spark: SparkSession, location: str) -> bool:
+    """Whether a Spark job has written a folder to the end."""
+    return exists(spark, f"{location}/_SUCCESS")
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
@@ -46,3 +41,22 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is none."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def matching(spark: SparkSession, pattern: str, folders: bool = False) -> list[str]:
+    """The locations of the files, or else of the folders, that fit a glob."""
+    file_system, path = resolve(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return [entry.getPath().toString() for entry in found if entry.isDirectory() == folders]

@@ -4,7 +4,9 @@ Files are read as text and each line is parsed against a declared schema. Spark'
 would turn an array, or two objects on one line, into rows instead of flagging the line.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from matchlytics.functions.json import json_text, with_json_object
+from matchlytics.functions.json import constant, json_text, with_json_object
 from matchlytics.functions.text import is_blank, whole_number
 from matchlytics.operators.skew import lookup
-from matchlytics.schemas import TEXT, struct_of
+from matchlytics.schemas import REFUSED_FILES, TEXT, struct_of
+from matchlytics.sources import files
 from matchlytics.sources.scratch import materialize
+from matchlytics.sources.tables import no_rows
 
 # Every key is read as text, since senders quote numbers and send numeric ids.
 EVENT_LINE = struct_of(id=TEXT, timestamp=TEXT, event_type=TEXT, user_id=TEXT, event_data=TEXT)
@@ -25,24 +29,43 @@ MAP_LINE = struct_of(id=TEXT, name=TEXT)
 
 @dataclass(frozen=True)
 class Load:
-    """The rows of the accepted files, and ``file_name`` and ``malformed_cnt`` of the others."""
+    """The rows of the accepted files, and ``file_name`` and ``file_path`` of the others.
+
+    Their ``malformed_cnt`` is null if it was the name that kept a file from being read.
+    """
 
     rows: DataFrame
     refused: DataFrame
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line of a file, a folder or a glob.
+    """``file_name``, ``file_path`` and ``line_text`` of every line of a file, folder or glob.
 
     A file that was delivered in parts, as a folder ``file_name=<name>``, counts as one file.
     """
-    lines = reader.text(location, lineSep="\n")
+    lines, path = reader.text(location, lineSep="\n"), F.col("_metadata.file_path")
     if "file_name" in lines.columns:
         lines = reader.schema("value string, file_name string").text(location, lineSep="\n")
         name = F.col("file_name")
+        path = F.left(path, F.length(path) - F.length("_metadata.file_name") - 1)
     else:
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select(
+        name.alias("file_name"), path.alias("file_path"), F.col("value").alias("line_text")
+    )
+
+
+def hidden_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files at a location that Spark skips for a leading ``_`` or ``.``, as refused files."""
+    found = [
+        {"file_name": name, "file_path": path}
+        for path in files.matching(spark, f"{location}{{,/[_.]*}}")
+        if (name := basename(path))[0] in "_." and name != "_SUCCESS" and not name.endswith(".crc")
+    ]
+    if not found:
+        return no_rows(spark, REFUSED_FILES)
+    entries = constant(found, f"array<{REFUSED_FILES.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -53,11 +76,11 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
             {"block": block, "position": F.monotonically_increasing_id()}
         )
     )
-    blocks_so_far = Window.partitionBy("file_name").orderBy("block")
-    shifts = placed.groupBy("file_name", "block").agg(
+    blocks_so_far = Window.partitionBy("file_path").orderBy("block")
+    shifts = placed.groupBy("file_path", "block").agg(
         (F.sum(F.count("*")).over(blocks_so_far) - F.max("position")).alias("shift")
     )
-    return lookup(placed, shifts, ["file_name", "block"]).select(
+    return lookup(placed, shifts, ["file_path", "block"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -95,17 +118,23 @@ def parse_map_lines(lines: DataFrame) -> Load:
 
 def read_events_jsonl(spark: SparkSession, location: str) -> Load:
     """Read event files. A file with a line that is not one JSON object gives no rows."""
-    return parse_event_lines(read_lines(spark.read, location))
+    return _read_files(spark, location, parse_event_lines)
 
 
 def read_maps_jsonl(spark: SparkSession, location: str) -> Load:
     """Read a catalogue file. With a line that is not one JSON object it gives no rows."""
-    return parse_map_lines(read_lines(spark.read, location))
+    return _read_files(spark, location, parse_map_lines)
+
+
+def _read_files(spark: SparkSession, location: str, parse: Callable[[DataFrame], Load]) -> Load:
+    load = parse(read_lines(spark.read, location))
+    return Load(load.rows, load.refused.unionByName(hidden_files(spark, location)))
 
 
 def _load_whole_files(classified: DataFrame, *columns: Column) -> Load:
     """Lines are parsed once, where they are read, and are never grouped by file."""
-    parsed = materialize(classified.where("NOT blank").select("file_name", *columns, "malformed"))
-    malformed = parsed.where("malformed")
-    refused = malformed.groupBy("file_name").agg(F.count("*").alias("malformed_cnt"))
-    return Load(lookup(parsed.drop("malformed"), refused, ["file_name"], "left_anti"), refused)
+    file = ["file_name", "file_path"]
+    parsed = materialize(classified.where("NOT blank").select(*file, *columns, "malformed"))
+    refused = parsed.where("malformed").groupBy(*file).agg(F.count("*").alias("malformed_cnt"))
+    accepted = lookup(parsed, refused.select("file_path"), ["file_path"], "left_anti")
+    return Load(accepted.drop("file_path", "malformed"), refused)

@@ -1,7 +1,10 @@
 """A folder of named Parquet tables, and JSON exports."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatch
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,10 @@ from matchlytics import schemas
 from matchlytics.sources import files
 from matchlytics.sources.scratch import scratch_path
 
+_BUILD_ID = "_build_id"
+# The names of the files that Spark writes for an export.
+_EXPORT_FILES = ("part-*.json*", "_SUCCESS", "_temporary", ".*.crc")
+
 
 class MissingTableError(FileNotFoundError):
     """A job was started before the table it reads was loaded or built."""
@@ -46,15 +53,25 @@ class Tables:
             raise MissingTableError(f"Table {name} is unfinished: rerun the job that writes it")
         return location
 
-    def built_in_order(self, *layers: Sequence[str]) -> bool:
-        """Whether all these tables are complete, and none is older than one of a layer before."""
-        newest = 0
-        for layer in layers:
-            times = [files.finished_at(self.spark, self.location(name)) for name in layer]
-            if None in times or min(times) < newest:
-                return False
-            newest = max(times)
-        return True
+    def has(self, *names: str) -> bool:
+        """Whether all these tables are there."""
+        return all(files.exists(self.spark, self.location(name)) for name in names)
+
+    def version(self, *names: str) -> str:
+        """A digest of some tables' file names and sizes. An unchanged copy has the same."""
+        digest = hashlib.sha256()
+        for table in map(self.read, names):
+            digest.update(f"{sorted(map(basename, table.inputFiles()))}{size_of(table)}".encode())
+        return digest.hexdigest()
+
+    def build_id(self, name: str) -> str | None:
+        """What a table was marked with; None if it is missing, or was replaced since."""
+        return files.read_text(self.spark, f"{self.location(name)}/{_BUILD_ID}")
+
+    def mark_built(self, build_id: str, *names: str) -> None:
+        """Record in finished tables which build they belong to."""
+        for name in names:
+            files.write_bytes(self.spark, f"{self.location(name)}/{_BUILD_ID}", build_id.encode())
 
     def read(self, name: str) -> DataFrame:
         """Read a table, with its declared schema if it has one."""
@@ -70,14 +87,21 @@ class Tables:
         writer.partitionBy(*partition_by).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
-    def write_part(self, name: str, rows: DataFrame, **part: int) -> None:
+    def replace_loads(self, name: str, rows: DataFrame) -> DataFrame:
+        """``replace`` for a table to which ``write_part`` can add a further ``load`` later."""
+        return self.replace(name, rows.withColumn("load", F.lit("base")), ["load"]).drop("load")
+
+    def write_part(self, name: str, rows: DataFrame, **part: int | str) -> None:
         """Add rows to a table as the partition ``part``.
 
-        A part that an earlier attempt has finished is left as it is.
+        A part that an earlier attempt has finished is left as it is. A table with files of its
+        own is refused, because Spark would ignore those beside a partition.
         """
+        if files.matching(self.spark, f"{self.location(name)}{{,/[!_.]*}}"):
+            raise ValueError(f"Table {name} is not stored in parts: load it again to append to it")
         folders = (f"{column}={value}" for column, value in part.items())
         location = "/".join([self.location(name), *folders])
-        if files.finished_at(self.spark, location) is None:
+        if not files.is_finished(self.spark, location):
             rows.write.mode("overwrite").parquet(location)
 
     def read_parts(self, name: str, schema: StructType) -> DataFrame:
@@ -92,9 +116,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).alias(n) for n in schema.names)).to(schema)
 
 
-def export_json_records(rows: DataFrame, location: str) -> None:
+def size_of(table: DataFrame) -> int:
+    """The bytes in a stored table's files; for any other, the optimizer's generous estimate."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def export_json_records(rows: DataFrame, location: str, replace: bool = False) -> None:
     """Write one JSON object per row into a new folder, keeping column order and nulls.
 
-    Sorted rows stay sorted when the part files are read in the order of their names.
+    Sorted rows stay sorted when the part files are read in the order of their names. With
+    ``replace`` the folder may hold an earlier export, but nothing else.
     """
-    rows.write.json(location, ignoreNullFields=False)
+    spark = rows.sparkSession
+    if replace:
+        entries = files.matching(spark, f"{location}/*", folders=True)
+        entries += files.matching(spark, f"{location}{{,/*}}")
+        for entry in entries:
+            if not any(fnmatch(basename(entry), pattern) for pattern in _EXPORT_FILES):
+                raise ValueError(f"{location} is not replaced, since {entry} is not of an export")
+    rows.write.json(location, "overwrite" if replace else "error", ignoreNullFields=False)

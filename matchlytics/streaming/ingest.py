@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlytics.functions.dates import HOUR, floor_to
+from matchlytics.functions.dates import HOUR, period_no, period_start
 from matchlytics.incremental.store import Store, Stored
 from matchlytics.operators.cleaning import has_type
 from matchlytics.plans.layers import log_refused
 from matchlytics.schemas import EVENT_TYPES, LONG, TEXT, struct_of
-from matchlytics.sources.jsonl import parse_event_lines, read_lines
+from matchlytics.sources import files
+from matchlytics.sources.jsonl import hidden_files, parse_event_lines, read_lines
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming.runner import Run
@@ -22,16 +23,22 @@ _INTAKE = struct_of(
 def load_event_files(inbox: str, target: Tables, run: Run) -> StreamingQuery:
     """Append each JSON Lines file that lands in ``inbox`` to ``raw_events``, exactly once.
 
-    Files must appear whole. A malformed one is logged and listed in ``refused_files``.
+    Files must appear whole. A malformed one is logged and listed in ``refused_files``. One whose
+    name starts with ``_`` or ``.`` may still be on its way in, so it is only logged. The table may
+    hold a batch load, and other streams may append to it too.
     """
+    spark = target.spark
 
     def append(lines: DataFrame, number: int) -> None:
-        load = parse_event_lines(lines)
+        load, name = parse_event_lines(lines), run.batch_name(spark, number)
         log_refused(load.refused)
-        target.write_part("refused_files", load.refused, load_no=number)
-        target.write_part("raw_events", load.rows, load_no=number)
+        log_refused(hidden_files(spark, inbox))
+        target.write_part("refused_files", load.refused, load=name)
+        target.write_part("raw_events", load.rows, load=name)
 
-    return run.start(read_lines(target.spark.readStream, inbox), append)
+    # A file that comes in parts must not be split between micro-batches.
+    in_parts = files.matching(spark, f"{inbox}/file_name=*", folders=True)
+    return run.start(read_lines(spark.readStream if in_parts else run.reader(spark), inbox), append)
 
 
 def maintain_tables(events: DataFrame, store: Store, run: Run, *wanted: Stored) -> StreamingQuery:
@@ -57,16 +64,17 @@ def count_hourly(
 
     def count(batch: DataFrame, number: int) -> None:
         used = batch.where(has_type(*EVENT_TYPES) & F.col("ts").isNotNull())
-        rows = materialize(used.withColumn("hour_start", floor_to("ts", HOUR)), target.spark)
+        hourly = used.withColumn("hour_start", period_start(period_no("ts", HOUR), HOUR))
+        rows = materialize(hourly, target.spark)
         for (batch_no,) in sorted(rows.select("batch_no").distinct().collect()):
             earlier = _intake(target).where(F.col("batch_no") < batch_no)
-            newest_hour = earlier.agg(F.max(hour)).first()[0]
-            closed = F.coalesce(hour < F.lit(newest_hour) - grace_hours * HOUR, F.lit(False))
+            newest_hour = earlier.agg(F.max(period_no(hour, HOUR))).first()[0]
+            closed = (period_no(hour, HOUR) + grace_hours < F.lit(newest_hour)).eqNullSafe(True)
             delivery = rows.where(F.col("batch_no") == batch_no).withColumn("late", closed)
             counts = delivery.groupBy(hour, "event_type").agg(
                 F.count_if(~late).alias("on_time_cnt"), F.count_if(late).alias("late_cnt")
             )
-            part = {"batch_no": batch_no, "load_no": number}
+            part = {"batch_no": batch_no, "load": run.batch_name(target.spark, number)}
             target.write_part("late_events", delivery.where(late).drop("late", "batch_no"), **part)
             target.write_part("hourly_intake", counts, **part)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchlytics.functions.dates import epoch_date, periods_touched
+from matchlytics.functions.dates import epoch_date, period_no, period_start
 from matchlytics.functions.outcomes import outcome_of_a
 from matchlytics.operators import cleaning
 from matchlytics.operators.catalog import attach_map_names, flag_known_maps
@@ -22,7 +22,7 @@ from matchlytics.schemas import DATE, DOUBLE, FINISH, LONG, PING, REPORT_TYPES,
 from matchlytics.sources.changelog import ChangeTable, difference, having
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.tables import Tables
-from matchlytics.streaming.runner import Run, read_stream
+from matchlytics.streaming.runner import Run
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class LiveTable:
 
     ``updates`` makes rows of ``schema`` from the event stream and the ``fixed_inputs``. Each of
     the ``measures`` has the aggregate that merges an update into it; other columns are the key.
+    Without measures, ``updates`` gives each row once, and rows are simply appended.
     """
 
     name: str
@@ -38,21 +39,28 @@ class LiveTable:
     measures: dict[str, Callable[[str], Column]]
     updates: Callable[..., DataFrame]
     fixed_inputs: Sequence[str] = ("raw_maps",)
+    order: str | None = None
 
     def at(self, spark: SparkSession, folder: str) -> ChangeTable:
         """The table as it is stored under a folder."""
         key = [name for name in self.schema.names if name not in self.measures]
-        return ChangeTable(spark, f"{folder}/{self.name}", self.schema, key)
+        return ChangeTable(spark, f"{folder}/{self.name}", self.schema, key, self.order)
 
     def follow(self, source: Tables, folder: str, run: Run) -> StreamingQuery:
         """Stream ``raw_events`` in. A revision is a micro-batch, so none counts twice."""
         table = self.at(source.spark, folder)
         fixed = (source.read(name) for name in self.fixed_inputs)
-        updates = self.updates(read_stream(source, "raw_events"), *fixed)
+        updates = self.updates(run.read(source, "raw_events"), *fixed)
 
         def merged(rows: DataFrame) -> DataFrame:
             measures = [merge(name).alias(name) for name, merge in self.measures.items()]
-            return rows.groupBy(*table.key).agg(*measures) if measures else rows.distinct()
+            return rows.groupBy(*table.key).agg(*measures) if measures else rows
+
+        def changes(news: DataFrame) -> DataFrame:
+            if not self.measures:
+                return news.withColumn("added", F.lit(True))
+            old = table.read(having(news.select(*table.key)), table.near(news))
+            return difference(old, merged(old.unionByName(news)))
 
         def upsert(batch: DataFrame, number: int) -> None:
             # Even a repeated batch is computed in full, since that saves the stream's state.
@@ -61,8 +69,7 @@ class LiveTable:
             if reached is None:
                 table.write_snapshot(number, news)
             elif number > reached:
-                old = table.read(having(news.select(*table.key)))
-                table.write_changes(number, difference(old, merged(old.unionByName(news))))
+                table.write_changes(number, changes(news))
             elif number < reached:
                 raise ValueError(f"{table.location} was not written from {run.checkpoint}")
 
@@ -70,13 +77,17 @@ class LiveTable:
 
 
 def confirmed_results(events: DataFrame, maps: DataFrame) -> DataFrame:
-    """Updates for ``CONFIRMED_RESULTS``: results that both players have reported alike."""
+    """Updates for ``CONFIRMED_RESULTS``: each result, when both players have first reported it."""
     reports = cleaning.flag_sound_reports(order_pairs(_valid(events, FINISH)), maps)
+    heard_at = [f"min(if({side}, batch_time, NULL))" for side in ("by_a", "NOT by_a")]
+    from_both = " AND ".join(f"{first} IS NOT NULL" for first in heard_at)
+    just_now = f"greatest({', '.join(heard_at)}) = max(batch_time)"
     return (
         reports.where("sound")
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*SERIES, F.col("ts").alias("finish_time"), outcome_of_a().alias("outcome"))
-        .agg((F.bool_or("by_a") & ~F.bool_and("by_a")).alias("from_both"))
-        .where("from_both")
+        .agg(F.expr(f"{from_both} AND {just_now} AS confirmed"))
+        .where("confirmed")
     )
 
 
@@ -96,9 +107,9 @@ def map_activity(events: DataFrame, maps: DataFrame) -> DataFrame:
 
 def players_online(events: DataFrame, step: int = 300, steps_per_period: int = 3) -> DataFrame:
     """Updates for ``PLAYERS_ONLINE``: the distinct players per system in sliding periods."""
-    periods = periods_touched(F.col("ts") - step * (steps_per_period - 1), "ts", step)
+    starts = (period_start(period_no("ts", step) - back, step) for back in range(steps_per_period))
     pings = _valid(events, PING)
-    seen = pings.select(F.explode(periods).alias("period_start"), "device_os", "user_id")
+    seen = pings.select(F.explode(F.array(*starts)).alias("period_start"), "device_os", "user_id")
     return _first_sightings(seen).withColumn("player_cnt", F.lit(1).cast(LONG))
 
 
@@ -158,6 +169,7 @@ PLAYERS_ONLINE = LiveTable(
     measures={"player_cnt": F.sum},
     updates=players_online,
     fixed_inputs=(),
+    order="period_start",
 )
 UNKNOWN_MAPS = LiveTable(
     "unknown_maps",

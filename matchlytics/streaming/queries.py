@@ -11,7 +11,7 @@ from matchlytics.incremental.store import MAPS, Store, Stored
 from matchlytics.sources.scratch import scratch_path
 from matchlytics.sources.tables import Tables
 from matchlytics.streaming import ingest, live
-from matchlytics.streaming.runner import Run, read_stream
+from matchlytics.streaming.runner import Run
 
 
 def stream_clean_events(
@@ -65,7 +65,7 @@ def stream_hourly_counts(
     """Incoming events per hour, with those that came after the hour was closed counted apart."""
     folder, run = _workplace(spark, state_dir, "hourly_intake")
     target = Tables(spark, folder)
-    batches = read_stream(Tables(spark, data_dir), "event_batches")
+    batches = run.read(Tables(spark, data_dir), "event_batches")
     ingest.count_hourly(batches, target, run).awaitTermination()
     return ingest.hourly_counts(target)
 
@@ -80,7 +80,7 @@ def _maintained(tables: Tables, wanted: Stored, state_dir: str | None) -> DataFr
     store = Store(tables.spark, folder)
     if MAPS in wanted.lineage():
         store.merge_maps(tables.read("raw_maps"))
-    ingest.maintain_tables(read_stream(tables, "raw_events"), store, run, wanted).awaitTermination()
+    ingest.maintain_tables(run.read(tables, "raw_events"), store, run, wanted).awaitTermination()
     return store.read(wanted)
 
 

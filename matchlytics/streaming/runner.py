@@ -1,11 +1,12 @@
 """Reading a table as a stream, and running a stream into a function."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from matchlytics.schemas import TABLES
 from matchlytics.sources import files
@@ -18,27 +19,36 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(tables: Tables, name: str, max_files: int | None = None) -> DataFrame:
-    """A table's Parquet files as they appear, at most ``max_files`` to a micro-batch."""
-    location = tables.require(name)
-    if not files.is_folder(tables.spark, location):
-        # The file source takes only folders and globs, so a single file is named by a glob.
-        location = tables.location(f"{{{name}}}")
-    reader = tables.spark.readStream.schema(TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location).select(*TABLES[name].names)
-
-
 @dataclass(frozen=True)
 class Run:
-    """Where a stream keeps its progress, and how often it looks for input.
+    """Where a stream keeps its progress, how often it looks for input, and how much it takes.
 
-    Without an interval, such as ``"1 minute"``, it works off what is there and ends.
+    Without an interval, such as ``"1 minute"``, it works off what is there and ends. Either way a
+    backlog is taken in micro-batches of at most ``batch_bytes``, or of one larger file, so a
+    failure repeats only one of them.
     """
 
     checkpoint: str
     every: str | None = None
+    batch_bytes: int = 64 * 2**30
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of files that keeps to ``batch_bytes``."""
+        return spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+
+    def read(self, tables: Tables, name: str) -> DataFrame:
+        """A table's Parquet files as they appear."""
+        location = tables.require(name)
+        if not files.is_folder(tables.spark, location):
+            # The file source takes only folders and globs, so a single file is named by a glob.
+            location = tables.location(f"{{{name}}}")
+        reader = self.reader(tables.spark).schema(TABLES[name])
+        return reader.parquet(location).select(*TABLES[name].names)
+
+    def batch_name(self, spark: SparkSession, number: int) -> str:
+        """A name that a started stream's micro-batch keeps on a repeat, and no other one has."""
+        identity = json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+        return f"{identity}-{number}"
 
     def start(
         self, stream: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append"

@@ -95,5 +95,5 @@ def _built_copy(spark: SparkSession, source: Path, folder: Path) -> str:
             copy = shutil.copytree if table.is_dir() else shutil.copyfile
             copy(table, folder / table.name)
     tables = Tables(spark, str(folder))
-    layers.build_model(layers.clean(tables, tables), tables.read("raw_maps"), tables)
+    layers.refresh(tables, tables)
     return tables.folder

@@ -1,36 +1,88 @@
-"""Every query that SQL can state gives the rows of its SQL definition."""
+"""Every query gives the rows of its SQL definition or, without one, its columns and key."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchlytics.definitions import defined_names, definition
 from matchlytics.registry import named_queries
 from tests.comparison import assert_matches_sql, executed_plan
 
-QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
+QUERIES = named_queries()
 MODEL_STEPS = named_queries("plans", "operators")
 REPLAYS = named_queries("incremental")
 STREAMS = named_queries("streaming")
-ANALYSES = [name for name in QUERIES if name not in MODEL_STEPS | REPLAYS | STREAMS]
+ANALYSES = [n for n in QUERIES if n in defined_names() and n not in MODEL_STEPS | REPLAYS | STREAMS]
 UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
+# The columns of the queries that SQL cannot state: those of the key, a bar, and the others.
+SHAPES = {
+    "daily_skill_ratings": "user_id string, date date | match_cnt bigint, rating double",
+    "win_graph_rank": "user_id string | score double",
+    "player_communities": "user_id string | community_id string, player_cnt bigint, "
+    "match_cnt bigint, inside_share double",
+    "approx_active_players": "date date, country string | daily_players bigint, "
+    "weekly_players bigint, monthly_players bigint",
+    "approx_map_audience_overlap": "map_a string, map_b string | either_cnt bigint, "
+    "both_cnt bigint",
+    "approx_duration_percentiles": "map_id string, week_start date | match_cnt bigint, "
+    "p50_duration bigint, p90_duration bigint, p99_duration bigint, max_duration bigint",
+    "approx_heavy_reporters": "user_id string | event_cnt bigint, total_cnt bigint",
+    "predict_churn": "user_id string | churned boolean, churn_probability double",
+    "predict_match_winner": "player_a string, player_b string, map_id string, "
+    "start_time bigint | a_won boolean, a_win_probability double",
+    "segment_players": "user_id string | session_cnt bigint, total_playtime bigint, "
+    "match_cnt bigint, win_ratio double, segment bigint",
+    "recommend_maps": "user_id string, place bigint | map_id string, score double",
+    "forecast_map_matches": "map_id string, date date | match_cnt bigint, forecast_cnt double",
+    "detect_anomalous_players": "user_id string | steady_pings_ratio double, "
+    "parallel_matches_ratio double, disputed_wins_ratio double, wins_ratio double, "
+    "anomaly_score double, main_signal string, flagged boolean",
+    "detect_win_trading_rings": "user_id string | ring_id string, ring_size bigint, "
+    "ring_traded_cnt bigint, role string, wins_received bigint, wins_given bigint, "
+    "match_cnt bigint, win_ratio double, honest_win_ratio double",
+}
 
-def check(spark, name, data_dir):
+
+@pytest.fixture(autouse=True)
+def plans(monkeypatch):
+    """The plans of all tables that a test writes on its way; it adds that of its result."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        seen.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    yield seen
+    assert not [operator for plan in seen for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+def check(spark, name, data_dir, plans):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, definition(name), data_dir)
-    plan = executed_plan(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    plans.append(executed_plan(result))
 
 
 @pytest.mark.parametrize("name", [*MODEL_STEPS, *ANALYSES, *STREAMS])
-def test_on_the_sample(spark, warehouse, name):
-    check(spark, name, warehouse)
+def test_on_the_raw_sample(spark, data_root, name, plans):
+    check(spark, name, str(data_root / "sf0.01"), plans)
 
 
 @pytest.mark.parametrize("name", [*MODEL_STEPS, *REPLAYS])
-def test_on_a_crowded_log_with_heavy_groups(spark, crowded, slicing, name):
-    check(spark, name, crowded)
+def test_on_a_crowded_log_with_heavy_groups(spark, crowded, slicing, name, plans):
+    check(spark, name, crowded, plans)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_on_a_crowded_model_with_heavy_groups(spark, crowded_warehouse, slicing, name):
-    check(spark, name, crowded_warehouse)
+def test_on_a_crowded_model_with_heavy_groups(spark, crowded_warehouse, slicing, name, plans):
+    check(spark, name, crowded_warehouse, plans)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
+def test_columns_and_key_on_the_raw_sample(spark, data_root, name, plans):
+    key, others = ([tuple(c.split()) for c in half.split(",")] for half in SHAPES[name].split("|"))
+    result = QUERIES[name](spark, str(data_root / "sf0.001"))
+    assert sorted(result.dtypes) == sorted(key + others)
+    rows = result.collect()
+    assert len({tuple(row[column] for column, _ in key) for row in rows}) == len(rows)
+    plans.append(executed_plan(result))

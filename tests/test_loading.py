@@ -44,10 +44,23 @@ def test_a_malformed_line_refuses_its_file_by_name_and_no_other(spark, tmp_path,
         write_lines(tmp_path / "inbox" / name, ['{"id": 9}', line])
     load = layers.load_events(str(tmp_path / "inbox"), Tables(spark, str(tmp_path)))
     assert_same_rows(load.rows.select("file_name", "id"), [("good", 9), ("good", None)])
-    assert_same_rows(load.refused, [(name, 1) for name in faults])
+    assert_same_rows(load.refused.drop("file_path"), [(name, 1) for name in faults])
     assert all(f"Refused {name}" in caplog.text for name in faults)
 
 
+def test_a_file_is_not_refused_for_its_namesake_and_a_hidden_one_is_named(spark, tmp_path):
+    write_lines(tmp_path / "d1" / "events.jsonl", ['{"id": 1}'])
+    write_lines(tmp_path / "d1" / "_late.jsonl", ['{"id": 2}'])
+    write_lines(tmp_path / "d1" / "_SUCCESS", [])
+    write_lines(tmp_path / "d2" / "events.jsonl", ['{"id": 3}', "oops"])
+    load = read_events_jsonl(spark, f"{tmp_path}/d*")
+    assert_same_rows(load.rows.select("file_name", "id"), [("events.jsonl", 1)])
+    assert_same_rows(
+        load.refused.selectExpr("substring_index(file_path, '/', -2)", "malformed_cnt"),
+        [("d1/_late.jsonl", None), ("d2/events.jsonl", 1)],
+    )
+
+
 def test_each_catalogue_load_replaces_the_last(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     lines = ['{"id": "m1", "name": " A"}', "", '{"id": "m1", "name": " A"}', '{"id": 5}']

@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 
 from matchlytics.definitions import definition
+from matchlytics.plans import layers
+from matchlytics.plans.model import Model
 from matchlytics.schemas import EVENT_BATCHES
+from matchlytics.sources.changelog import ChangeTable
 from matchlytics.sources.tables import Tables
-from matchlytics.streaming import ingest, queries
+from matchlytics.streaming import ingest, live, queries
 from matchlytics.streaming.runner import Run
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.events import MAPS, T0, as_line, crowded_log, ping, write_file, write_lines, write_tables
@@ -61,6 +64,34 @@ def test_each_file_is_loaded_once_and_a_bad_one_stops_nothing(spark, tmp_path):
     assert_same_rows(tables.read("refused_files").select("file_name"), [("cut",)])
 
 
+def test_streams_add_to_a_batch_load_and_make_its_model_stale(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "tables", raw_maps=MAPS))
+    layers.load_events(write_lines(tmp_path / "batch", [as_line(ping(1, 0, "a"))]), tables)
+    layers.refresh(tables, tables)
+    assert Model.load(spark, tables.folder).stored
+    for n in (2, 3):
+        write_lines(tmp_path / f"inbox-{n}" / "events", [as_line(ping(n, 0, "a"))])
+        run = Run(f"{tmp_path}/state-{n}")
+        ingest.load_event_files(f"{tmp_path}/inbox-{n}", tables, run).awaitTermination()
+    assert_same_rows(tables.read("raw_events").select("id"), [(1,), (2,), (3,)])
+    assert not Model.load(spark, tables.folder).stored
+    with pytest.raises(ValueError, match="not stored in parts"):
+        tables.write_part("users", tables.read("users"), load="more")
+
+
+def test_a_backlog_is_confirmed_in_steps_without_reading_the_results(spark, tmp_path, monkeypatch):
+    log, data = crowded_log(seed=3, size=900), write_tables(tmp_path / "data", raw_maps=MAPS)
+    for piece in range(3):
+        write_file(Path(data, "raw_events.parquet", f"{piece}.parquet"), log[200 * piece :][:500])
+    with monkeypatch.context() as patch:
+        patch.delattr(ChangeTable, "read")
+        run = Run(f"{tmp_path}/state", batch_bytes=1)
+        live.CONFIRMED_RESULTS.follow(Tables(spark, data), str(tmp_path), run).awaitTermination()
+    results = live.CONFIRMED_RESULTS.at(spark, str(tmp_path))
+    assert results.revision() == 2
+    assert_matches_sql(results.read(), definition("stream_confirmed_results"), data)
+
+
 def test_an_hour_closes_two_hours_after_its_end_and_late_rows_are_kept(spark, tmp_path):
     batches, state = tmp_path / "event_batches.parquet", tmp_path / "state"
     first = [(1, *ping(1, 3 * HOUR - 1, "a")), (2, *ping(2, 0, "a")), (2, *ping(3, 3 * HOUR, "a"))]
