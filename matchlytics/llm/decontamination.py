@@ -2,11 +2,12 @@
 
 Every window of a document that is as long as an item is compared with the items of that length.
 A multi-index finds all whose SimHash fingerprints are within a Hamming radius, and the exact
-weighted Jaccard similarity of their shingles decides. The corpus is scanned, never shuffled.
+weighted Jaccard similarity of their shingles decides. The items travel to the documents.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from matchlytics.llm.arrays import offsets_of, ranges
 from matchlytics.llm.hamming_index import HammingIndex
 from matchlytics.llm.shingles import Shingles, weighted_jaccard
 from matchlytics.llm.tasks import per_text
+from matchlytics.operators.skew import lookup
 from matchlytics.sources.scratch import materialize
 
 _FILTER_BITS = 22
@@ -71,10 +73,12 @@ def find_leaks(
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         return _search_column(spark, BenchmarkIndex(part, criteria))
 
-    found = documents.withColumn("leaks", leaks_of(0))
-    for block in range(1, blocks):
-        found = materialize(found).withColumn("leaks", F.concat("leaks", leaks_of(block)))
-    return found.withColumn("leaks", F.sort_array("leaks"))
+    rows = documents.select("text", F.struct("*").alias("row"))
+    found = rows.withColumn("leaks", leaks_of(0))
+    if blocks > 1:
+        found = _with_further_leaks(found, rows, map(leaks_of, range(1, blocks)))
+    row = F.col("row").withField("leaks", F.sort_array("leaks"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -179,6 +183,15 @@ class BenchmarkIndex:
                 yield text, (self._item_ids[item], first_word, distance, similarity)
 
 
+def _with_further_leaks(found: DataFrame, rows: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """Add to ``leaks`` what further passes find. Only their hits are stored, by text digest."""
+    digest = F.sha2(F.col("text").cast("string"), 256).alias("digest")
+    hits = (materialize(rows.select(digest, F.explode(leaks)).distinct()) for leaks in searches)
+    more = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("col").alias("more"))
+    joined = lookup(found.select("*", digest), more, ["digest"], "left")
+    return joined.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
+
+
 def _filter_slots(shingles: Shingles) -> np.ndarray:
     return (shingles.hashes >> (64 - _FILTER_BITS)).view(np.int64)
 
