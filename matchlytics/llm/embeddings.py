@@ -1,5 +1,7 @@
 """Near-duplicate embeddings, retrieved through a pivot-permutation index and verified exactly."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from matchlytics.llm.tasks import Batches, map_batches
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.sources.scratch import materialize
 
-_LIST = ["dimensions", "pivot"]
+_LIST = ["dimensions", "key"]
 
 
 def near_duplicate_vectors(
@@ -85,13 +87,17 @@ def _search_lists(nodes: DataFrame, threshold: float, index: PivotIndex) -> Data
 
     A long list is cut into slices, and a tile is one slice with itself or with another.
     """
-    postings = nodes.withColumn("pivot", F.explode(F.slice("pivots", 1, index.postings)))
+    choices = combinations([F.col("pivots")[n] for n in range(index.leading)], index.key_pivots)
+    keys = F.array(*(F.sort_array(F.array(*chosen)) for chosen in choices))
+    postings = nodes.withColumn("key", F.explode(keys))
     sizes = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.tile_rows).alias("slices"))
-    sliced = lookup(postings, broadcast_if_small(materialize(sizes)), _LIST).select(
+    long_lists = broadcast_if_small(materialize(sizes.where("slices > 1")))
+    slices = F.coalesce("slices", F.lit(1))
+    sliced = lookup(postings, long_lists, _LIST, "left").select(
         *_LIST,
         *("node", "copies", "vector", "pivots"),
-        F.pmod(F.col("digest")[0], "slices").alias("slice"),
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"),
+        F.pmod(F.col("digest")[0], slices).alias("slice"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
     )
     tiles = sliced.withColumns(
         {"first": F.least("slice", "other"), "second": F.greatest("slice", "other")}
@@ -106,14 +112,14 @@ def _search_lists(nodes: DataFrame, threshold: float, index: PivotIndex) -> Data
 
 
 def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    pivot, first, second = (tile[name][0].as_py() for name in ("pivot", "first", "second"))
+    key, first, second = (tile[name][0].as_py() for name in ("key", "first", "second"))
     nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
     left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
     if len(left) and len(right):
         pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(nodes), -1)
-        candidates = index.candidates(pivots[left], pivots[right], pivot)
+        candidates = index.candidates(pivots[left], pivots[right], max(key))
         rows, columns = np.nonzero(np.triu(candidates, 1) if first == second else candidates)
         vectors = _vectors(tile["vector"])
         norms = np.linalg.norm(vectors, axis=1)

@@ -18,25 +18,36 @@ _TRIAL_PAIRS = 1000
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """A vector is described by ``depth`` pivots and entered in the lists of the first ``postings``.
+    """A vector is described by its ``depth`` nearest pivots, of ``pivot_factor`` times √n in all.
 
-    Two vectors are candidates if they meet in a list and share ``min_shared`` of their pivots.
-    That happens to about ``recall`` or more of the pairs at the threshold, and to more of closer
-    ones. A list with more than ``tile_rows`` entries is searched in tiles, by several tasks.
+    It is entered in a list for every choice of ``key_pivots`` among the ``leading`` ones. Two
+    vectors are candidates if they meet in a list and share ``min_shared`` of their pivots. That
+    happens to about ``recall`` or more of the pairs at the threshold, and to more of closer ones.
+    A list with more than ``tile_rows`` entries is searched in tiles, by several tasks.
     """
 
     depth: int = 16
-    postings: int = 5
+    leading: int = 5
+    key_pivots: int = 1
     min_shared: int = 4
+    pivot_factor: float = 8.0
     recall: float = 0.97
     tile_rows: int = 1024
 
+    @classmethod
+    def by_pairs(cls) -> "PivotIndex":
+        """Lists for pairs of pivots, which stay short up to tens of billions of vectors.
+
+        A vector is entered in 28 of them instead of 5, which pays from about 50 million vectors.
+        """
+        return cls(leading=8, key_pivots=2, pivot_factor=0.5)
+
     def pivot_count(self, vectors: int, dimensions: int, threshold: float) -> int:
-        """As many pivots as balance describing against searching, or fewer if recall needs that."""
-        count = min(int(8 * vectors**0.5), _PIVOT_CELLS // dimensions)
+        """The number of pivots for so many vectors: fewer than usual if recall needs that."""
+        count = min(int(self.pivot_factor * vectors**0.5), _PIVOT_CELLS // dimensions)
         while count > self.depth and self.trial_recall(count, dimensions, threshold) < self.recall:
             count = count * 2 // 3
-        return count if count > self.depth else self.postings
+        return count if count > self.depth else self.leading
 
     def trial_recall(self, pivots: int, dimensions: int, threshold: float) -> float:
         """The share of random pairs with the cosine ``threshold`` that become candidates."""
@@ -47,7 +58,7 @@ class PivotIndex:
         aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
         second = threshold * first + (1 - threshold**2) ** 0.5 * aside
         same = self.describe(first, pivots)[:, :, None] == self.describe(second, pivots)[:, None]
-        meet = same[:, : self.postings, : self.postings].any(axis=(1, 2))
+        meet = same[:, : self.leading, : self.leading].sum(axis=(1, 2)) >= self.key_pivots
         return float(np.mean(meet & (same.sum(axis=(1, 2)) >= self.min_shared)))
 
     def describe(self, vectors: np.ndarray, pivots: int) -> np.ndarray:
@@ -62,13 +73,14 @@ class PivotIndex:
         return np.concatenate(parts).astype(np.int32)
 
     def candidates(self, left: np.ndarray, right: np.ndarray, pivot: int) -> np.ndarray:
-        """For two sets of descriptions in the list of ``pivot``, which pairs to verify there.
+        """For two sets of descriptions in one list, which pairs to verify there.
 
-        A pair that meets in several lists belongs to that of the lowest pivot.
+        ``pivot`` is the highest in the list's key. A pair that meets in several lists belongs to
+        that of the lowest pivots it shares.
         """
         enough = _shared_counts(left, right) >= min(self.min_shared, left.shape[1])
-        left, right = left[:, : self.postings], right[:, : self.postings]
-        return enough & (_shared_counts(np.where(left < pivot, left, -1), right) == 0)
+        left, right = left[:, : self.leading], right[:, : self.leading]
+        return enough & (_shared_counts(np.where(left < pivot, left, -1), right) < self.key_pivots)
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:

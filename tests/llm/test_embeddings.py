@@ -30,14 +30,21 @@ def all_links(vectors):
     return (directions @ directions.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-@pytest.mark.parametrize("dimensions, pairs", [(2, 200), (8, 1500), (64, 1500)])
-def test_recall_at_the_threshold_and_no_link_below_it(spark, tmp_path, dimensions, pairs):
+@pytest.mark.parametrize(
+    "dimensions, pairs, index",
+    [(2, 200, None), (8, 1500, None), (64, 1500, None), (64, 1500, PivotIndex.by_pairs())],
+)
+def test_recall_at_the_threshold_and_no_link_below_it(spark, tmp_path, dimensions, pairs, index):
     draw = np.random.default_rng(dimensions)
     seeds = draw.standard_normal((pairs, dimensions))
     vectors = np.vstack([seeds, turned(draw, seeds, 0.9501), turned(draw, seeds, 0.9499)])
     vectors = vectors.astype(np.float32)
-    folder = stored(tmp_path, embeddings=embeddings(spark, enumerate(vectors.tolist())))
-    rows = embedding_groups(spark, folder).orderBy("vec_id").collect()
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    if index:
+        result = near_duplicate_vectors(given, index=index)
+    else:
+        result = embedding_groups(spark, stored(tmp_path, embeddings=given))
+    rows = result.orderBy("vec_id").collect()
     found, true = np.array([row.n_links for row in rows]), all_links(vectors).sum(axis=1)
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
 
