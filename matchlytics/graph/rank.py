@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import player_perspectives
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.skew import lookup, shuffle_partitions
 from matchlytics.schemas import LOSS
 from matchlytics.sources.scratch import materialize
 
@@ -28,7 +28,11 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
     losses = results.groupBy("user_id").agg(F.sum("lost").alias("losses"))
     players = materialize(losses.withColumn("node", F.monotonically_increasing_id()))
     total, unbeaten = players.selectExpr("count(*)", "count_if(losses = 0)").first()
-    flows = materialize(_flows(results, players, 1 / max(total, 1)))
+    # The pool passes to everyone, so its edges are spread over salts and its score goes to each.
+    salts = F.when(F.col("node") == _POOL, shuffle_partitions(matches.sparkSession)).otherwise(1)
+    flows = _flows(results, players, 1 / max(total, 1))
+    flows = materialize(flows.withColumn("salt", F.pmod(F.hash("target"), salts)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     even_share = F.when(F.col("node") == _POOL, unbeaten).otherwise(1) / max(total, 1)
     scores = flows.select(F.col("target").alias("node")).distinct().withColumn("score", even_share)
@@ -37,7 +41,7 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
         scores = (
-            lookup(flows, scores, ["node"])
+            lookup(flows, scores.withColumn("salt", every_salt), ["node", "salt"])
             .groupBy("target")
             .agg(F.expr("sum(score * share) AS received"))
             .withColumnRenamed("target", "node")
