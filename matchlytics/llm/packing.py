@@ -44,11 +44,9 @@ def pack_along_curve(
     shared, id_type = spark.sparkContext.broadcast(encoder), encoder.id_type
 
     def describe(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts, end_id)
-        content, offsets = bytes_of(ids)
-        sizes = np.diff(offsets) // id_type.itemsize
-        keys = curve_keys(content.view(id_type), sizes, dimensions)
-        return pa.StructArray.from_arrays([keys, sizes, ids], ["curve_key", "doc_tokens", "ids"])
+        ids, offsets = shared.value.encode(texts, end_id)
+        fields = [curve_keys(ids, offsets, dimensions), np.diff(offsets), binaries_of(ids, offsets)]
+        return pa.StructArray.from_arrays(fields, ["curve_key", "doc_tokens", "ids"])
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
@@ -57,7 +55,7 @@ def pack_along_curve(
                 yield _pieces(batch[done : done + len(chunk)], id_type, sequence_tokens)
                 done += len(chunk)
 
-    described = per_text(spark, describe, "curve_key long, doc_tokens long, ids binary", 2**20)
+    described = per_text(spark, describe, "curve_key long, doc_tokens long, ids binary", 2**23)
     rows = documents.select("doc_id", described.alias("described")).select("doc_id", "described.*")
     encoded = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), codec="zstd")
 
@@ -93,20 +91,21 @@ def assemble_sequences(
     )
 
 
-def curve_keys(ids: np.ndarray, sizes: np.ndarray, dimensions: int) -> np.ndarray:
-    """The Hilbert key of each document, given all their token ids and how many each has."""
-    features = (ids.astype(np.uint32) * np.uint32(0x9E3779B1) >> 16) % _FEATURES
-    cells = np.repeat(np.arange(len(sizes)) * _FEATURES, sizes) + features
-    counts = np.bincount(cells, minlength=len(sizes) * _FEATURES).reshape(-1, _FEATURES)
-    # Roots of shares make a unit vector in which the commonest tokens do not drown the rest.
-    points = np.sqrt(counts / sizes[:, None]) @ _projection(dimensions)
+def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndarray:
+    """The Hilbert key of each document, given all their token ids and where each one's start."""
+    features = (ids * np.uint32(0x9E3779B1) >> 16) % _FEATURES
+    points = np.empty((len(offsets) - 1, dimensions))
+    for row, own in enumerate(np.split(features, offsets[1:-1])):
+        # Roots of shares make a unit vector in which the commonest tokens do not drown the rest.
+        vector = np.sqrt(np.bincount(own, minlength=_FEATURES) / len(own))
+        points[row] = _projection(dimensions) @ vector
     bits = _KEY_BITS // dimensions
     return hilbert_keys((2**bits - 1) / (1 + np.exp(-points)), bits)
 
 
 @cache
 def _projection(dimensions: int) -> np.ndarray:
-    return np.random.default_rng(0).standard_normal((_FEATURES, dimensions))
+    return np.random.default_rng(0).standard_normal((dimensions, _FEATURES))
 
 
 def _pieces(placed: pa.RecordBatch, id_type: np.dtype, sequence_tokens: int) -> pa.RecordBatch:

@@ -1,20 +1,22 @@
 """Token ids from a ``tokenizers`` file, without encoding the same word again and again."""
 
 import re
-from array import array
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from functools import cached_property, lru_cache
 from pathlib import Path
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 100 MB in each task. The first words met are mostly the common ones, so they stay until
-# enough misses suggest that the texts have moved on.
-_REMEMBERED_WORDS = 600_000
-_MISSES_BEFORE_FORGETTING = 8 * _REMEMBERED_WORDS
+from matchlytics.llm.arrays import binaries_of, bytes_of
+
+# A task remembers words that take this much space with their ids. The first that it meets are
+# mostly the common ones, so they stay until enough others suggest that the texts have moved on.
+_REMEMBERED_BYTES = 24 * 2**20
+_MISSES_BEFORE_FORGETTING = 20_000_000
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
 
@@ -23,68 +25,82 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.id_count = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self.id_type = np.dtype(np.uint16 if self.id_count <= 2**16 else np.uint32)
+        highest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self.id_type = np.dtype(np.uint16 if highest_id < 2**16 else np.uint32)
 
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        """Each text's ids and then ``end_id``, as one binary of ``id_type`` numbers."""
-        end = array(self.id_type.char, [end_id]).tobytes()
-        contents = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([self._encode_text(content) + end for content in contents], pa.binary())
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
+        content, offsets = bytes_of(self._encode_texts(texts.cast(pa.string())))
+        offsets = offsets // self.id_type.itemsize
+        ids = np.insert(content.view(self.id_type), offsets[1:], end_id)
+        return ids, offsets + np.arange(len(offsets))
 
     @cached_property
-    def _encode_text(self) -> Callable[[bytes], bytes]:
+    def _encode_texts(self) -> Callable[[pa.Array], pa.Array]:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        words = _WordIds(tokenizer, self.id_type.char)
+        words = _WordEncoder(tokenizer, self.id_type)
         return words.by_word if words.suits_tokenizer() else words.whole
 
 
-class _WordIds(dict):
-    """The ids of the words met so far, for tokenizers that mark word ends and drop white space."""
+class _WordEncoder:
+    """Encodes word by word, which suits tokenizers that mark word ends and drop white space."""
 
-    def __init__(self, tokenizer: Tokenizer, type_code: str) -> None:
-        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, type_code
-        self._misses = 0
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+        self._words, self._ids, self._misses = pa.array([], pa.string()), self._packed([]), 0
         spellings = {letter: self._pieces(letter) for letter in _LATIN_LETTERS}
         plain = {letter: pieces[0] for letter, pieces in spellings.items() if len(pieces) == 1}
         self._spelling = str.maketrans(plain)
         self._plain_word = re.compile(f"([a-z{''.join(plain)}]+)([{re.escape(punctuation)}]*)")
+        self._punctuation_ids = lru_cache(1024)(self._text_ids)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """For each text a binary of the ids that the tokenizer itself gives."""
+        return self._packed(map(self._text_ids, texts.to_pylist()))
 
-    def whole(self, text: bytes) -> bytes:
-        """The ids that the tokenizer itself gives."""
-        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
-        return array(self._type_code, encoding.ids).tobytes()
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        """The same, if this suits the tokenizer, put together from the ids of the words."""
+        words, known = pc.ascii_split_whitespace(texts), len(self._words)
+        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        new_words = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._ids, self._packed(map(self._word_ids, new_words))])
 
-    def by_word(self, text: bytes) -> bytes:
-        """The same ids, if this suits the tokenizer, put together from those of the words."""
-        return b"".join(map(self.__getitem__, text.split()))
+        self._misses += len(new_words)
+        if self._misses > _MISSES_BEFORE_FORGETTING:
+            self._words, self._ids, self._misses = self._words[:0], self._ids[:0], 0
+        elif self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = numbered.dictionary, ids
+
+        content, word_offsets = bytes_of(ids.take(numbered.indices[known:]))
+        return binaries_of(content, word_offsets[words.offsets.to_numpy()])
 
     def suits_tokenizer(self) -> bool:
         """Whether words are encoded on their own, and so is punctuation at their end."""
         words = [f"a{letter}{letter}" for letter in _LATIN_LETTERS]
         words += [f"The{mark}" for mark in punctuation]
-        probe = "".join(space.join(words) + space * 2 for space in " \t\n\r\f\v").encode()
+        probes = pa.array([space.join(["", *words, "", ""]) for space in " \t\n\r\f\v"])
         marks_ends = getattr(self._model, "end_of_word_suffix", None)
-        return bool(marks_ends) and self.by_word(probe) == self.whole(probe)
+        return bool(marks_ends) and self.by_word(probes) == self.whole(probes)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        self._misses += 1
-        if self._misses % _MISSES_BEFORE_FORGETTING == 0:
-            self.clear()
-        plain = self._plain_word.fullmatch(word.decode())
+    def _word_ids(self, word: str) -> list[int]:
+        """Normalising and splitting take most of the tokenizer's time; a plain word skips them."""
+        plain = self._plain_word.fullmatch(word)
         if not plain:
-            ids = self.whole(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            # Normalising and splitting take most of the tokenizer's time, and are known here.
-            tokens = self._model.tokenize(plain[1].translate(self._spelling))
-            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= 64:
-            self[word] = ids
-        return ids
+            return self._text_ids(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return [token.id for token in tokens] + self._punctuation_ids(plain[2])
+
+    def _packed(self, id_lists: Iterable[list[int]]) -> pa.Array:
+        ids, offsets = [], [0]
+        for some in id_lists:
+            ids += some
+            offsets.append(len(ids))
+        return binaries_of(np.array(ids, self._id_type), np.array(offsets))
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

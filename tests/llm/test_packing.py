@@ -32,7 +32,7 @@ def test_the_encoder_agrees_with_the_tokenizer(name):
     @settings(max_examples=1000, deadline=None)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
     def check(text):
-        ids = np.frombuffer(encoder.encode(pa.array([text]), 1)[0].as_py(), encoder.id_type)
+        ids, _ = encoder.encode(pa.array([text]), 1)
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
 
     check()
