@@ -90,16 +90,21 @@ def _deal(tickets: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add ``slot``. Each shard is scattered at random over runs, which tasks permute separately."""
-    runs = -(-_RUNS_PER_TASK * shuffle_partitions(dealt.sparkSession) // shards)
+    """Add ``slot``. Each shard is scattered at random over runs, which tasks permute separately.
+
+    Runs are ranges of random lots, so their number has no bearing on the order. Every task gets an
+    equal stretch of consecutive runs.
+    """
+    tasks = shuffle_partitions(dealt.sparkSession)
+    run_bits = max(1, (_RUNS_PER_TASK * tasks // shards).bit_length())
     lot = F.xxhash64(F.lit(seed), "shard", "ticket")
-    # Runs are ranges of lots, so their number has no bearing on the order.
-    run = F.shiftright(lot, 64 - max(1, (runs - 1).bit_length()))
-    dealt = dealt.withColumns({"lot": lot, "run": run})
+    run = F.shiftrightunsigned(lot, 64 - run_bits)
+    task = ((F.col("shard") + run / 2**run_bits) * tasks / shards).cast("int")
+    dealt = dealt.withColumns({"lot": lot, "run": run, "task": task})
 
     reached = F.sum("count").over(Window.partitionBy("shard").orderBy("run"))
     sizes = dealt.groupBy("shard", "run").count()
     firsts = sizes.select("shard", "run", (reached - F.col("count")).alias("first_slot"))
-    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("lot", "ticket")) - 1
-    placed = dealt.join(F.broadcast(firsts), ["shard", "run"])
-    return placed.withColumn("slot", F.col("first_slot") + place)
+    placed = dealt.repartitionById(tasks, "task").join(F.broadcast(firsts), ["shard", "run"])
+    same_run = Window.partitionBy("task", "shard", "run").orderBy("lot", "ticket")
+    return placed.withColumn("slot", F.col("first_slot") + F.row_number().over(same_run) - 1)
