@@ -50,9 +50,10 @@ def drop_near_duplicates(
     the text and then of the whole row, so the choice does not depend on the order of the input.
     """
     _, components = _components(documents, shingle_words, max_distance)
-    chosen = components.where("name = component").select("name")
+    # As text, the names have one type on both sides, so the join reuses the window's shuffle.
+    chosen = components.where("name = component").select(F.col("name").cast("string"))
     copies = Window.partitionBy("name").orderBy(F.xxhash64(F.col("row").cast("string")))
-    named = documents.select(_name().alias("name"), F.struct("*").alias("row"))
+    named = documents.select(_name().cast("string").alias("name"), F.struct("*").alias("row"))
     single = named.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     return single.join(chosen, "name", "left_semi").select("row.*")
 

@@ -11,7 +11,7 @@ from matchlytics.llm.components import TASK_LINKS_SETTING, connected_groups
 from matchlytics.llm.pivot_tables import cell_masks, hamming_groups, spanning_links
 from matchlytics.llm.queries import simhash_groups
 from matchlytics.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 from tests.conftest import settings
 from tests.llm.corpus import components, documents, odd_texts, prose, sample_rows, stored, table
 
@@ -106,6 +106,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(9, None), (8, ""), (4, prose(6, 50)), (4, prose(7, 50)), (None, prose(8, 50))] * 2
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
+    assert executed_plan(kept).count("hashpartitioning(name") == 2
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[5:9]])
     assert kept.where(F.col("name") != "mine").isEmpty()
