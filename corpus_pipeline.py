@@ -13,7 +13,7 @@ from matchlytics.llm.decontamination import drop_contaminated
 from matchlytics.llm.languages import fit_language_model, keep_identified
 from matchlytics.llm.queries import packing_manifest
 from matchlytics.llm.simhash import drop_near_duplicates
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.tables import Tables
 
 
@@ -30,7 +30,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, even if nothing is left of its text.
     """
-    cleaned = drop_boilerplate(docs.select("doc_id", "source", "text", F.struct("*").alias("doc")))
+    others = F.struct("*").withField("text", F.lit("")).alias("doc")
+    cleaned = drop_boilerplate(docs.select("doc_id", "source", "text", others))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(F.col("lines_dropped") > 0, length).otherwise(F.col("doc.n_chars"))
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -64,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result for the next to read."""
     docs = Tables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = Tables.scratch(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = results.replace(name, stage(spark, docs, sf_dir))
     return docs
