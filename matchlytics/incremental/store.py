@@ -122,6 +122,9 @@ class Store:
         with scratch_scope(self.spark):
             if reached is None:
                 table.write_snapshot(self.revision(), stored.build(self))
+            elif any(self.table(source).began_after(reached) for source in stored.sources):
+                rebuilt = stored.build(self).select(*stored.schema.names)
+                table.write_changes(self.revision(), difference(table.read(), rebuilt))
             elif any(self.has_changed(source, reached) for source in stored.sources):
                 table.write_changes(self.revision(), stored.update(self, reached))
 

@@ -61,6 +61,10 @@ class ChangeTable:
         """The latest finished revision; None if nothing was written yet."""
         return max(self._revisions("snapshot") + self._revisions("changes"), default=None)
 
+    def began_after(self, revision: int) -> bool:
+        """Whether the table did not exist at a revision, and so cannot tell the changes since."""
+        return all(number > revision for number in self._revisions("snapshot"))
+
     def read(self, only: RowFilter | None = None, within: Column | None = None) -> DataFrame:
         """The current rows.
 

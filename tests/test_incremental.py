@@ -7,8 +7,9 @@ import pytest
 from matchlytics.incremental.model import CLEAN_EVENTS, MATCHES, SESSIONS
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
 from matchlytics.incremental.store import EVENTS, MAPS, Store
-from matchlytics.operators.cleaning import stored_valid_events
-from matchlytics.operators.matches import build_matches
+from matchlytics.operators.cleaning import validate_events
+from matchlytics.operators.sessions import build_sessions
+from matchlytics.plans.model import Model
 from matchlytics.sources.changelog import ChangeTable
 from matchlytics.sources.tables import MissingTableError
 from tests import scenario
@@ -58,6 +59,15 @@ def test_a_table_catches_up_on_the_deliveries_that_it_missed(store):
     assert_same_rows(sessions_in(store), SESSIONS_AFTER)
 
 
+def test_a_table_that_is_older_than_its_source_is_computed_again(store):
+    without_ping_table = replace(
+        SESSIONS, sources=[EVENTS], build=lambda s: build_sessions(validate_events(s.read(EVENTS)))
+    )
+    deliver(store, PINGS, without_ping_table)
+    deliver(store, LATE_PINGS, SESSIONS)
+    assert_same_rows(sessions_in(store), SESSIONS_AFTER)
+
+
 def test_an_unsound_report_comes_and_goes_with_its_mirror(spark, store):
     def clean_ids_after(rows):
         deliver(store, rows, CLEAN_EVENTS)
@@ -113,7 +123,7 @@ def test_waiting_starts_and_orphans_carry_over_to_later_deliveries(spark, store)
     store.merge_maps(map_frame(spark))
     for piece in (log[:500], log[500:700] + log[750:900], log[700:750] + log[900:]):
         deliver(store, piece, MATCHES)
-    rebuilt = build_matches(stored_valid_events(frame(spark, log)), map_frame(spark))
+    rebuilt = Model.from_raw(frame(spark, log), map_frame(spark)).matches
     assert_same_rows(store.read(MATCHES), rebuilt)
 
 
