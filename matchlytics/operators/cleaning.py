@@ -28,7 +28,6 @@ from matchlytics.schemas import (
     TEXT,
     struct_of,
 )
-from matchlytics.sources.scratch import materialize
 
 # Of the copies of one event id, the smallest in this order is kept.
 COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
@@ -137,17 +136,18 @@ def valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
     return validate_events(dedup_events(raw, event_types), event_types)
 
 
-def stored_valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """``valid_events`` in scratch space, laid out so that each type can be read on its own."""
-    return materialize(valid_events(raw, event_types).sortWithinPartitions(F.hash("event_type")))
-
-
 def flag_sound_reports(reports: DataFrame, maps: DataFrame) -> DataFrame:
     """Add ``known_map`` and ``sound``: whether a report is usable without its mirror."""
     sound = f"known_map AND (event_type = '{START}' OR (outcome IN {OUTCOMES}) IS TRUE)"
     return flag_known_maps(reports, maps).withColumn("sound", F.expr(sound))
 
 
+def flag_mirror_needs(events: DataFrame, maps: DataFrame) -> DataFrame:
+    """Add ``needs_mirror``: whether a validated event is clean only if it has a sound mirror."""
+    flagged = flag_sound_reports(events, maps)
+    return flagged.withColumn("needs_mirror", F.expr(_NEEDS_MIRROR)).drop("known_map", "sound")
+
+
 def unrecoverable_reports(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The validated reports that are unsound and have no sound mirror to be repaired from."""
     return _in_need(flag_sound_reports(events, maps), "left_anti").drop("known_map", "sound")

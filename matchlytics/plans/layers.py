@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.operators.cleaning import drop_unrecoverable, stored_valid_events
+from matchlytics.operators.cleaning import drop_unrecoverable, flag_mirror_needs, valid_events
 from matchlytics.operators.matches import player_perspectives
 from matchlytics.operators.sessions import attribute_sessions, number_sessions
 from matchlytics.plans.model import MODEL_LAYER, MODEL_TABLES, RAW_LAYER, Model, model_build
@@ -21,8 +21,8 @@ from matchlytics.reports.maps import map_stats
 from matchlytics.reports.players import user_stats_all, user_stats_os
 from matchlytics.session import run_together
 from matchlytics.sources.jsonl import Load, read_events_jsonl, read_maps_jsonl
-from matchlytics.sources.scratch import scratch_scope
-from matchlytics.sources.tables import MissingTableError, Tables
+from matchlytics.sources.scratch import materialize, scratch_scope
+from matchlytics.sources.tables import MissingTableError, Tables, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +59,20 @@ def log_refused(refused: DataFrame) -> None:
 
 
 def clean(source: Tables, target: Tables) -> DataFrame:
-    """Replace ``clean_events``, stored by type so that each model table reads only its own."""
-    build = source.version(*RAW_LAYER)
-    raw, maps = source.read("raw_events"), source.read("raw_maps")
+    """Replace ``clean_events``, stored by type so that each model table reads only its own.
+
+    Valid events are written straight to the table. The few reports that need a mirror get a
+    partition of their own, which is then cut down to those that have one.
+    """
+    name, build = "clean_events", source.version(*RAW_LAYER)
+    maps = source.read("raw_maps")
+    flagged = flag_mirror_needs(valid_events(source.read("raw_events")), maps)
+    valid = target.replace(name, flagged, ["needs_mirror", "event_type"])
     with scratch_scope(target.spark):
-        events = drop_unrecoverable(stored_valid_events(raw), maps)
-        stored = target.replace("clean_events", events, partition_by=["event_type"])
-    target.mark_built(build, "clean_events")
-    return stored
+        rescued = materialize(drop_unrecoverable(valid, maps).where("needs_mirror"))
+        overwrite(rescued, f"{target.location(name)}/needs_mirror=true", ["event_type"])
+    target.mark_built(build, name)
+    return target.read(name)
 
 
 def build_model(source: Tables, maps: DataFrame, target: Tables) -> DataFrame:

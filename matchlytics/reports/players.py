@@ -9,7 +9,7 @@ from matchlytics.functions.outcomes import match_tally, ratio, win_ratio
 from matchlytics.functions.text import parse_items
 from matchlytics.operators.catalog import attach_map_names
 from matchlytics.operators.sessions import attach_sessions
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.operators.timeline import overall_running_total
 from matchlytics.operators.users import first_registrations
 from matchlytics.plans.model import Model
@@ -142,6 +142,7 @@ def query_user_stats(
     plays = model.user_matches
     if countries:
         residents = model.users.where(F.col("country").isin(countries)).select("user_id")
+        residents = broadcast_if_small(materialize(residents.distinct()))
         plays = lookup(plays, residents, ["user_id"], "left_semi")
         model = model.with_sessions_of(residents)
     if oss:

@@ -83,8 +83,7 @@ class Tables:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of the table's previous version and read them back."""
         location = self.location(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(location)
+        overwrite(rows, location, partition_by)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
     def replace_loads(self, name: str, rows: DataFrame) -> DataFrame:
@@ -111,6 +110,12 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.location(name)).select(*schema.names)
 
 
+def overwrite(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+    """Write Parquet in place of all partitions at a location, whatever the session's default."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(location)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(*(F.lit(None).alias(n) for n in schema.names)).to(schema)
