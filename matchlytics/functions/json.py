@@ -63,13 +63,13 @@ def with_json_object(
     parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
     items = f"{name}.items"
     whole = f"{name}.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
+    first = f"get({items}, 0)"
+    if is_struct:
+        fields = ", ".join(f"{_unwrapped(f'{first}.{key}')} AS {key}" for key in schema.names)
+        whole, first = f"{whole} AND {first} IS NOT NULL", f"struct({fields})"
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
-    first = F.expr(f"explode_outer(if({whole}, slice({items}, 1, 1), NULL))")
-    rows = rows.withColumn(name, parsed).withColumn(name, first)
-    if not is_struct:
-        return rows
-    fields = ", ".join(f"{_unwrapped(f'{name}.{key}')} AS {key}" for key in schema.names)
-    return rows.withColumn(name, F.expr(f"if({name} IS NULL, NULL, struct({fields}))"))
+    only = F.expr(f"explode_outer(if({whole}, array({first}), NULL))")
+    return rows.withColumn(name, parsed).withColumn(name, only)
 
 
 def _wrapped(text: Column) -> Column:
