@@ -61,15 +61,17 @@ def with_json_object(
     wrapper = struct_of(items=ArrayType(element), fault=TEXT)
     marked = F.concat(F.lit('{"items":['), _wrapped(text), F.lit(f',{{"{_END}":""}}]}}'))
     parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
-    items = f"{name}.items"
-    whole = f"{name}.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
-    first = f"get({items}, 0)"
+    whole = f"box.fault IS NULL AND size(box.items) = 2 AND get(box.items, 1)['{_END}'] = ''"
+    first = "get(box.items, 0)"
     if is_struct:
         fields = ", ".join(f"{_unwrapped(f'{first}.{key}')} AS {key}" for key in schema.names)
         whole, first = f"{whole} AND {first} IS NOT NULL", f"struct({fields})"
+    # Inside a lambda this stays out of the stage's generated method, which would get too long for
+    # the JVM to compile.
+    unpacked = F.expr(f"transform(array({name}), box -> if({whole}, {first}, NULL))")
+    rows = rows.withColumn(name, parsed).withColumn(name, unpacked)
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
-    only = F.expr(f"explode_outer(if({whole}, array({first}), NULL))")
-    return rows.withColumn(name, parsed).withColumn(name, only)
+    return rows.withColumn(name, F.explode_outer(name))
 
 
 def _wrapped(text: Column) -> Column:
