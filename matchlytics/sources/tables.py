@@ -84,7 +84,8 @@ class Tables:
         """Store ``rows`` in place of the table's previous version and read them back."""
         location = self.location(name)
         overwrite(rows, location, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+        quoted = (f"`{column.replace('`', '``')}`" for column in rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(location).select(*quoted)
 
     def replace_loads(self, name: str, rows: DataFrame) -> DataFrame:
         """``replace`` for a table to which ``write_part`` can add a further ``load`` later."""
