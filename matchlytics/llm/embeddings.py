@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings, retrieved through a pivot-permutation index and verified exactly."""
+"""Near-duplicate embeddings, retrieved through a pivot-permutation index and verified exactly.
+
+The inverted lists hold only descriptions, whose size does not depend on the number of dimensions.
+A vector itself is sent only to the lists in which it has a candidate.
+"""
 
 from itertools import combinations
 
@@ -15,6 +19,7 @@ from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.sources.scratch import materialize
 
 _LIST = ["dimensions", "key"]
+_TILE = [*_LIST, "first", "second"]
 
 
 def near_duplicate_vectors(
@@ -34,9 +39,12 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", _usable(F.col("embedding")).alias("vector"))
     digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     rows = rows.withColumn("digest", F.when(F.col("vector").isNotNull(), digest))
-    nodes = _described_nodes(rows.where("vector IS NOT NULL"), threshold, index)
+    usable = rows.where("vector IS NOT NULL")
+    nodes = _described_nodes(usable, threshold, index)
 
-    found = materialize(_search_lists(nodes, threshold, index))
+    retrieved = _retrieve(_tiles(nodes, index), index).join(nodes.drop("dimensions"), "node")
+    vectors = usable.groupBy("digest").agg(F.first("vector").alias("vector"))
+    found = materialize(_verify(retrieved.join(vectors, "digest"), threshold, index))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     named = name_components(nodes, connected_groups(found.select("node", "group")))
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
@@ -60,7 +68,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _described_nodes(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """A stored ``node`` for each distinct vector, with its ``copies`` and ordered ``pivots``."""
+    """A stored ``node`` for each ``digest``, with its ``copies`` and ordered ``pivots``."""
     rows = rows.withColumn("dimensions", F.size("vector"))
     pivot_counts = {
         dimensions: index.pivot_count(vectors, dimensions, threshold)
@@ -73,17 +81,19 @@ def _described_nodes(rows: DataFrame, threshold: float, index: PivotIndex) -> Da
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 pivots = index.describe(_vectors(alike["vector"]), pivot_counts[dimensions.as_py()])
                 lists = pa.FixedSizeListArray.from_arrays(pivots.ravel(), pivots.shape[1])
-                yield alike.append_column("pivots", lists.cast(pa.list_(pa.int32())))
+                slim = alike.drop_columns("vector")
+                yield slim.append_column("pivots", lists.cast(pa.list_(pa.int32())))
 
-    distinct = rows.groupBy("digest", "dimensions", "vector").agg(
-        F.min("vec_id").alias("name"), F.count("*").alias("copies")
+    schema = f"{rows.drop('vector').schema.toDDL()}, pivots array<int>"
+    copies = map_batches(rows, describe, schema).groupBy("digest", "dimensions")
+    distinct = copies.agg(
+        F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.min("pivots").alias("pivots")
     )
-    described = map_batches(distinct, describe, f"{distinct.schema.toDDL()}, pivots array<int>")
-    return materialize(described.withColumn("node", F.monotonically_increasing_id()))
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _search_lists(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """For each tile and linked ``node``: how many rows it links with, and its ``group`` there.
+def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """The entries of the inverted lists, in tiles.
 
     A long list is cut into slices, and a tile is one slice with itself or with another.
     """
@@ -95,43 +105,65 @@ def _search_lists(nodes: DataFrame, threshold: float, index: PivotIndex) -> Data
     slices = F.coalesce("slices", F.lit(1))
     sliced = lookup(postings, long_lists, _LIST, "left").select(
         *_LIST,
-        *("node", "copies", "vector", "pivots"),
+        *("node", "pivots"),
         F.pmod(F.col("digest")[0], slices).alias("slice"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
     )
-    tiles = sliced.withColumns(
+    return sliced.withColumns(
         {"first": F.least("slice", "other"), "second": F.greatest("slice", "other")}
     )
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, threshold, index)
 
-    return tiles.groupBy(*_LIST, "first", "second").applyInArrow(
-        search, "node long, partners long, group long"
-    )
+def _retrieve(tiles: DataFrame, index: PivotIndex) -> DataFrame:
+    """The entries that have a candidate in their tile. The pairs themselves are not listed."""
+    entries = tiles.select(*_TILE, "slice", "node", "pivots")
+
+    def retrieve(tile: pa.Table) -> pa.Table:
+        left, right, candidates = _candidates(tile, index)
+        paired = np.union1d(left[candidates.any(axis=1)], right[candidates.any(axis=0)])
+        return tile.drop_columns("pivots").take(paired)
+
+    return entries.groupBy(*_TILE).applyInArrow(retrieve, entries.drop("pivots").schema)
+
 
+def _verify(retrieved: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """For each tile and linked ``node``: how many rows it links with, and its ``group`` there."""
+    entries = retrieved.select(*_TILE, "slice", "node", "pivots", "copies", "vector")
 
-def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, threshold, index)
+
+    return entries.groupBy(*_TILE).applyInArrow(verify, "node long, partners long, group long")
+
+
+def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two slices, and the matrix of which of their pairs are candidates."""
     key, first, second = (tile[name][0].as_py() for name in ("key", "first", "second"))
-    nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
+    slices = tile["slice"].to_numpy()
     left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
+    if not (len(left) and len(right)):
+        return left, right, np.zeros((len(left), len(right)), bool)
+    pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
+    candidates = index.candidates(pivots[left], pivots[right], max(key))
+    return left, right, np.triu(candidates, 1) if first == second else candidates
+
+
+def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    left, right, candidates = _candidates(tile, index)
+    rows, columns = np.nonzero(candidates)
+    vectors = _vectors(tile["vector"])
+    norms = np.linalg.norm(vectors, axis=1)
+    # One product of matrices is faster than gathering the two vectors of each candidate.
+    products = (vectors[left] @ vectors[right].T)[rows, columns]
+    left, right = left[rows], right[columns]
+    close = products / (norms[left] * norms[right]) >= threshold
+    left, right = left[close], right[close]
+
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-
-    if len(left) and len(right):
-        pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(nodes), -1)
-        candidates = index.candidates(pivots[left], pivots[right], max(key))
-        rows, columns = np.nonzero(np.triu(candidates, 1) if first == second else candidates)
-        vectors = _vectors(tile["vector"])
-        norms = np.linalg.norm(vectors, axis=1)
-        # One product of matrices is faster than gathering the two vectors of each candidate.
-        products = (vectors[left] @ vectors[right].T)[rows, columns]
-        left, right = left[rows], right[columns]
-        close = products / (norms[left] * norms[right]) >= threshold
-        left, right = left[close], right[close]
-        np.add.at(partners, left, copies[right])
-        np.add.at(partners, right, copies[left])
-        unite(roots, left, right)
-
+    np.add.at(partners, left, copies[right])
+    np.add.at(partners, right, copies[left])
+    unite(roots, left, right)
     linked = partners > 0
     return pa.table(
         {"node": nodes[linked], "partners": partners[linked], "group": nodes[roots[linked]]}
