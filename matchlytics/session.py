@@ -17,6 +17,12 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default of 100 generated classes is less than one rebuild needs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Generated classes are cached by their text and class loader. Without stage numbers in the
+    # one and a loader per session, equal stages of different jobs share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
