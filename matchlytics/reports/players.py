@@ -13,6 +13,7 @@ from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.operators.timeline import overall_running_total
 from matchlytics.operators.users import first_registrations
 from matchlytics.plans.model import Model
+from matchlytics.session import run_together
 from matchlytics.sources.scratch import materialize
 
 PROFILE_COLUMNS = (
@@ -139,12 +140,7 @@ def query_user_stats(
     Lists may be comma-separated text. An empty list filters nothing.
     """
     countries, oss = parse_items(countries), parse_items(oss)
-    plays = model.user_matches
-    if countries:
-        residents = model.users.where(F.col("country").isin(countries)).select("user_id")
-        residents = broadcast_if_small(materialize(residents.distinct()))
-        plays = lookup(plays, residents, ["user_id"], "left_semi")
-        model = model.with_sessions_of(residents)
+    model, plays = _narrowed(model, countries) if countries else (model, model.user_matches)
     if oss:
         sessions = materialize(model.sessions)
         in_sessions = attach_sessions(plays, sessions, "finish_time")
@@ -155,6 +151,17 @@ def query_user_stats(
     return stats.where(F.col("country").isin(countries)) if countries else stats
 
 
+def _narrowed(model: Model, countries: Sequence[str]) -> tuple[Model, DataFrame]:
+    """The model with only the sessions of these countries' players, and their ``user_matches``."""
+    wanted = model.users.where(F.col("country").isin(countries)).select("user_id").distinct()
+    plays, residents = run_together(
+        wanted.sparkSession,
+        lambda: model.user_matches,
+        lambda: broadcast_if_small(materialize(wanted)),
+    )
+    return model.with_sessions_of(residents), lookup(plays, residents, ["user_id"], "left_semi")
+
+
 def sort_by_playtime(stats: DataFrame) -> DataFrame:
     """The public columns of the profiles, longest playtime first and players without any last."""
     longest_first = stats.orderBy(F.desc_nulls_last("total_playtime"), "username", "user_id")

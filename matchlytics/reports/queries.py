@@ -4,6 +4,8 @@ Reports with a JSON export write it to ``export_to``, in place of an earlier exp
 to scratch space.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from matchlytics.operators.timeline import number_rows
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players, publishing, requests
 from matchlytics.schemas import PING, REGISTRATION, REPORT_TYPES
+from matchlytics.session import run_together
 from matchlytics.sources.scratch import materialize, scratch_path
 from matchlytics.sources.tables import Tables, export_json_records
 
@@ -61,8 +64,8 @@ def user_stats_by_os(
 ) -> DataFrame:
     """What players did on some systems, ranked by playtime and exported in that order."""
     stats = materialize(players.query_user_stats(Model.load(spark, data_dir), countries, oss))
-    _export(players.sort_by_playtime(stats), export_to)
-    return players.rank_by_playtime(stats)
+    records = players.sort_by_playtime(stats)
+    return _while_exporting(records, export_to, lambda: players.rank_by_playtime(stats))
 
 
 def map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +103,9 @@ def map_stats_by_name(
     if map_name is None:
         map_name = first_map_name(model.maps)
     days = materialize(maps.query_map_stats(model, map_name, date_from, date_to))
-    _export(days.orderBy(F.desc("date")), export_to)
-    aged = days.withColumn("age", -F.unix_date("date"))
-    return number_rows(aged, ["age"], "row_no").drop("age")
+    records, aged = days.orderBy(F.desc("date")), days.withColumn("age", -F.unix_date("date"))
+    numbered = _while_exporting(records, export_to, lambda: number_rows(aged, ["age"], "row_no"))
+    return numbered.drop("age")
 
 
 def recent_map_counts(
@@ -111,8 +114,8 @@ def recent_map_counts(
     """Matches per map for the last seven days of data, exported as the chart's feed."""
     model = Model.load(spark, data_dir, *REPORT_TYPES)
     counts = materialize(maps.recent_map_counts(model.matches, model.maps))
-    _export(maps.chart_records(counts), export_to)
-    return number_rows(counts, maps.CHART_ORDER, "row_no")
+    records, order = maps.chart_records(counts), maps.CHART_ORDER
+    return _while_exporting(records, export_to, lambda: number_rows(counts, order, "row_no"))
 
 
 def recent_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +155,10 @@ def publish_reports(spark: SparkSession, data_dir: str, export_to: str | None =
     return publish(1, raw).union(publish(2, delivered))
 
 
-def _export(records: DataFrame, location: str | None) -> None:
-    location = location or scratch_path(records.sparkSession, "export")
-    export_json_records(records, location, replace=True)
+def _while_exporting(
+    records: DataFrame, location: str | None, report: Callable[[], DataFrame]
+) -> DataFrame:
+    """Export the records and build the report side by side, since neither needs the other."""
+    spark = records.sparkSession
+    folder = location or scratch_path(spark, "export")
+    return run_together(spark, report, lambda: export_json_records(records, folder, True))[0]
