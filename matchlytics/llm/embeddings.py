@@ -1,10 +1,12 @@
 """Near-duplicate embeddings, retrieved through a pivot-permutation index and verified exactly.
 
 The inverted lists hold only descriptions, whose size does not depend on the number of dimensions.
-A vector itself is sent only to the lists in which it has a candidate.
+A vector itself is sent only to the lists in which it has a candidate. Pairs in the core of a crowd
+of near copies are counted instead of compared, so that such a crowd takes linear time.
 """
 
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.llm.components import connected_groups, name_components, unite
+from matchlytics.llm.crowds import NO_CORE, core_numbers, crowd_centres
 from matchlytics.llm.pivot_permutations import PivotIndex
 from matchlytics.llm.tasks import Batches, map_batches
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.sources.scratch import materialize
 
+Rows = pa.Table | pa.RecordBatch
+
 _LIST = ["dimensions", "key"]
 _TILE = [*_LIST, "first", "second"]
+_DESCRIPTION = ["core", "pivots"]
+_SAMPLED_PER_TILE = 16
+_SAMPLED_NUMBERS = 2**22
 
 
 def near_duplicate_vectors(
@@ -44,7 +52,9 @@ def near_duplicate_vectors(
 
     retrieved = _retrieve(_tiles(nodes, index), index).join(nodes.drop("dimensions"), "node")
     vectors = usable.groupBy("digest").agg(F.first("vector").alias("vector"))
-    found = materialize(_verify(retrieved.join(vectors, "digest"), threshold, index))
+    verified = _verify(retrieved.join(vectors, "digest"), threshold, index)
+
+    found = materialize(verified.union(_links_in_cores(nodes)))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     named = name_components(nodes, connected_groups(found.select("node", "group")))
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
@@ -68,67 +78,116 @@ def _usable(vector: Column) -> Column:
 
 
 def _described_nodes(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """A stored ``node`` for each ``digest``, with its ``copies`` and ordered ``pivots``."""
+    """A stored ``node`` for each ``digest``, with ``copies``, ``core`` and ordered ``pivots``."""
     rows = rows.withColumn("dimensions", F.size("vector"))
-    pivot_counts = {
-        dimensions: index.pivot_count(vectors, dimensions, threshold)
-        for dimensions, vectors in rows.groupBy("dimensions").count().collect()
+    counts = dict(rows.groupBy("dimensions").count().collect())
+    pivot_counts = {size: index.pivot_count(n, size, threshold) for size, n in counts.items()}
+    centres = {
+        dimensions: crowd_centres(_vectors(alike["vector"]), threshold)
+        for dimensions, alike in _by_dimensions(_sample(rows, counts, index))
     }
 
     def describe(batches: Batches) -> Batches:
-        for batch in batches:
-            for dimensions in batch["dimensions"].unique():
-                alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                pivots = index.describe(_vectors(alike["vector"]), pivot_counts[dimensions.as_py()])
-                lists = pa.FixedSizeListArray.from_arrays(pivots.ravel(), pivots.shape[1])
-                slim = alike.drop_columns("vector")
-                yield slim.append_column("pivots", lists.cast(pa.list_(pa.int32())))
-
-    schema = f"{rows.drop('vector').schema.toDDL()}, pivots array<int>"
+        for dimensions, alike in chain.from_iterable(map(_by_dimensions, batches)):
+            vectors = _vectors(alike["vector"])
+            cores = core_numbers(vectors, centres.get(dimensions, vectors[:0]), threshold)
+            pivots = index.describe(vectors, pivot_counts[dimensions])
+            lists = pa.FixedSizeListArray.from_arrays(pivots.ravel(), pivots.shape[1])
+            slim = alike.drop_columns("vector").append_column("core", pa.array(cores))
+            yield slim.append_column("pivots", lists.cast(pa.list_(pa.int32())))
+
+    schema = f"{rows.drop('vector').schema.toDDL()}, core int, pivots array<int>"
     copies = map_batches(rows, describe, schema).groupBy("digest", "dimensions")
     distinct = copies.agg(
-        F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.min("pivots").alias("pivots")
+        F.min("vec_id").alias("name"),
+        F.count("*").alias("copies"),
+        *(F.min(name).alias(name) for name in _DESCRIPTION),
     )
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _sample(rows: DataFrame, counts: dict[int, int], index: PivotIndex) -> pa.Table:
+    """Few rows, but within the bounds enough to notice a crowd that would fill a tile."""
+    bound = min(index.sample_rows, _SAMPLED_NUMBERS // max(counts, default=1))
+    fraction = min(1.0, _SAMPLED_PER_TILE / index.tile_rows, bound / max(1, sum(counts.values())))
+    return rows.select("dimensions", "vector").sample(fraction, seed=0).limit(bound).toArrow()
+
+
+def _by_dimensions(rows: Rows) -> Iterator[tuple[int, Rows]]:
+    for dimensions in rows["dimensions"].unique():
+        yield dimensions.as_py(), rows.filter(pc.equal(rows["dimensions"], dimensions))
+
+
+def _links_in_cores(nodes: DataFrame) -> DataFrame:
+    """For each ``node`` in a core: the rows of its other members, and one of them as ``group``."""
+    members = nodes.where(F.col("core") != NO_CORE)
+    cores = members.groupBy("dimensions", "core").agg(
+        F.sum("copies").alias("rows"), F.min("node").alias("group")
+    )
+    # There are fewer cores than sampled vectors.
+    return members.join(F.broadcast(cores), ["dimensions", "core"]).select(
+        "node", (F.col("rows") - F.col("copies")).alias("partners"), "group"
+    )
+
+
 def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     """The entries of the inverted lists, in tiles.
 
-    A long list is cut into slices, and a tile is one slice with itself or with another.
+    A long list is cut into slices, and a tile is one slice with itself or with another. The list's
+    largest core has inner slices of its own, which meet only the outer ones.
     """
     choices = combinations([F.col("pivots")[n] for n in range(index.leading)], index.key_pivots)
     keys = F.array(*(F.sort_array(F.array(*chosen)) for chosen in choices))
     postings = nodes.withColumn("key", F.explode(keys))
-    sizes = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.tile_rows).alias("slices"))
-    long_lists = broadcast_if_small(materialize(sizes.where("slices > 1")))
-    slices = F.coalesce("slices", F.lit(1))
+    long_lists = broadcast_if_small(materialize(_long_lists(postings, index.tile_rows)))
+
+    outer, inner = F.coalesce("outer_slices", F.lit(1)), F.coalesce("inner_slices", F.lit(0))
+    is_inner, lot = F.col("core") == F.col("largest_core"), F.col("digest")[0]
+    own_slice = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    slices_to_meet = F.when(is_inner, outer).otherwise(outer + inner)
     sliced = lookup(postings, long_lists, _LIST, "left").select(
-        *_LIST,
-        *("node", "pivots"),
-        F.pmod(F.col("digest")[0], slices).alias("slice"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+        *(*_LIST, "node", *_DESCRIPTION),
+        own_slice.alias("slice"),
+        F.explode(F.sequence(F.lit(0), slices_to_meet - 1)).alias("other"),
     )
     return sliced.withColumns(
         {"first": F.least("slice", "other"), "second": F.greatest("slice", "other")}
     )
 
 
+def _long_lists(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """The lists that exceed a tile, with their ``largest_core`` and numbers of slices."""
+    largest = F.max(F.when(F.col("core") != NO_CORE, F.struct("count", "core")))
+    inner = F.coalesce(largest["count"], F.lit(0))
+    return (
+        postings.groupBy(*_LIST, "core")
+        .count()
+        .groupBy(*_LIST)
+        .agg(
+            (F.sum("count") > tile_rows).alias("is_long"),
+            largest["core"].alias("largest_core"),
+            F.ceil(inner / tile_rows).alias("inner_slices"),
+            (1 + F.floor((F.sum("count") - inner) / tile_rows)).alias("outer_slices"),
+        )
+        .where("is_long")
+    )
+
+
 def _retrieve(tiles: DataFrame, index: PivotIndex) -> DataFrame:
     """The entries that have a candidate in their tile. The pairs themselves are not listed."""
-    entries = tiles.select(*_TILE, "slice", "node", "pivots")
+    entries = tiles.select(*_TILE, "slice", "node", *_DESCRIPTION)
 
     def retrieve(tile: pa.Table) -> pa.Table:
         left, right, candidates = _candidates(tile, index)
         paired = np.union1d(left[candidates.any(axis=1)], right[candidates.any(axis=0)])
-        return tile.drop_columns("pivots").take(paired)
+        return tile.drop_columns(_DESCRIPTION).take(paired)
 
-    return entries.groupBy(*_TILE).applyInArrow(retrieve, entries.drop("pivots").schema)
+    return entries.groupBy(*_TILE).applyInArrow(retrieve, entries.drop(*_DESCRIPTION).schema)
 
 
 def _verify(retrieved: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``node``: how many rows it links with, and its ``group`` there."""
-    entries = retrieved.select(*_TILE, "slice", "node", "pivots", "copies", "vector")
+    entries = retrieved.select(*_TILE, "slice", "node", *_DESCRIPTION, "copies", "vector")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold, index)
@@ -139,12 +198,13 @@ def _verify(retrieved: DataFrame, threshold: float, index: PivotIndex) -> DataFr
 def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two slices, and the matrix of which of their pairs are candidates."""
     key, first, second = (tile[name][0].as_py() for name in ("key", "first", "second"))
-    slices = tile["slice"].to_numpy()
+    slices, cores = tile["slice"].to_numpy(), tile["core"].to_numpy()
     left, right = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
     if not (len(left) and len(right)):
         return left, right, np.zeros((len(left), len(right)), bool)
     pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
     candidates = index.candidates(pivots[left], pivots[right], max(key))
+    candidates &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     return left, right, np.triu(candidates, 1) if first == second else candidates
 
 

@@ -24,6 +24,7 @@ class PivotIndex:
     vectors are candidates if they meet in a list and share ``min_shared`` of their pivots. That
     happens to about ``recall`` or more of the pairs at the threshold, and to more of closer ones.
     A list with more than ``tile_rows`` entries is searched in tiles, by several tasks.
+    The centres of crowds of near copies are looked for in a sample of ``sample_rows`` at most.
     """
 
     depth: int = 16
@@ -33,6 +34,7 @@ class PivotIndex:
     pivot_factor: float = 8.0
     recall: float = 0.97
     tile_rows: int = 1024
+    sample_rows: int = 2048
 
     @classmethod
     def by_pairs(cls) -> "PivotIndex":
@@ -54,8 +56,8 @@ class PivotIndex:
         if dimensions == 1:
             return 1.0
         first, aside = np.random.default_rng(1).standard_normal((2, _TRIAL_PAIRS, dimensions))
-        first = _unit(first)
-        aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+        first = unit(first)
+        aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
         second = threshold * first + (1 - threshold**2) ** 0.5 * aside
         same = self.describe(first, pivots)[:, :, None] == self.describe(second, pivots)[:, None]
         meet = same[:, : self.leading, : self.leading].sum(axis=(1, 2)) >= self.key_pivots
@@ -66,7 +68,7 @@ class PivotIndex:
         directions, depth = _pivots(pivots, vectors.shape[1]), min(self.depth, pivots)
         parts = []
         for block in np.array_split(vectors, 1 + len(vectors) * pivots // _SCORE_CELLS):
-            distances = -_unit(block).astype(np.float32) @ directions.T
+            distances = -unit(block).astype(np.float32) @ directions.T
             nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             parts.append(np.take_along_axis(nearest, order, axis=1))
@@ -95,8 +97,9 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _pivots(count: int, dimensions: int) -> np.ndarray:
-    return _unit(np.random.default_rng(0).standard_normal((count, dimensions), np.float32))
+    return unit(np.random.default_rng(0).standard_normal((count, dimensions), np.float32))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to a length of 1."""
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from matchlytics.llm import embeddings as search
+from matchlytics.llm.crowds import NO_CORE, core_numbers, crowd_centres
 from matchlytics.llm.embeddings import near_duplicate_vectors
 from matchlytics.llm.pivot_permutations import PivotIndex
 from matchlytics.llm.queries import embedding_groups
@@ -66,6 +68,34 @@ def test_crowds_of_copies_are_counted_exactly(spark, data_root, tile_rows):
     )
 
 
+def test_a_crowd_is_not_compared_with_itself_but_with_its_fringe(spark, monkeypatch):
+    entries, retrieve = [], search._retrieve
+
+    def counted(tiles, index):
+        entries.append(tiles.count())
+        return retrieve(tiles, index)
+
+    monkeypatch.setattr(search, "_retrieve", counted)
+    draw, index = np.random.default_rng(0), PivotIndex(tile_rows=64)
+    centre = draw.standard_normal((1, 64))
+    shells = [(2000, 0.998), (30, 0.98), (10, 0.9)]
+    vectors = np.vstack([turned(draw, np.repeat(centre, n, axis=0), c) for n, c in shells])
+    links = all_links(vectors).sum(axis=1)
+    given = embeddings(spark, enumerate(vectors.tolist()), "double")
+    assert_same_rows(
+        near_duplicate_vectors(given, index=index).drop("kept"),
+        [(n, links[n], 0 if links[n] else n) for n in range(len(vectors))],
+    )
+    assert entries[0] < 2 * index.leading * len(vectors)
+
+
+def test_all_members_of_a_core_link():
+    vectors = np.random.default_rng(0).standard_normal((3000, 3))
+    cores = core_numbers(vectors, crowd_centres(vectors[:300], 0.95), 0.95)
+    together = np.triu((cores[:, None] == cores) & (cores != NO_CORE), 1)
+    assert together.sum() > 1000 and all_links(vectors)[together].all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
