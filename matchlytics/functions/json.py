@@ -6,8 +6,8 @@ an end marker that lands in second and last place only if the text is exactly on
 skips over a value that it cannot read, which only the corrupt-record column reveals.
 
 Besides, it respells numbers, loses escapes of lone surrogates, and refuses very long numbers and
-keys. In the rare texts that have any of these, they pass through the parser wrapped in strings.
-Its limits of 1,000 levels of nesting and of 20 million characters in a string remain.
+keys and very deep values. In the rare texts that have any of these, they pass through the parser
+wrapped in strings. Its limit of 20 million characters in a string remains.
 """
 
 import json
@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from matchlytics.functions import nesting
 from matchlytics.schemas import TEXT, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Drawn anew by each process, so that no input can imitate a marker.
 _MARK = secrets.token_hex(8)
-_END, _KEY, _VALUE = (f"{_MARK}_{role}" for role in ("end", "key", "value"))
+_ITEMS, _END, _KEY, _VALUE = (f"{_MARK}_{role}" for role in ("items", "end", "key", "value"))
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_LITERAL = f'"({_STRING_CONTENT})"'
@@ -45,7 +46,9 @@ _WRAPPINGS = (
         f'$1"{_KEY}":$2,"{_VALUE}"',
     ),
 )
-_WRAPPING = rf'"?<{_MARK}|{_MARK}>"?|{_MARK}\\?(?=\\u)|"{_KEY}":|,"{_VALUE}"'
+_WRAPPING = (
+    rf'"?<{_MARK}|{_MARK}>"?|{_MARK}\\?(?=\\u)|"{_KEY}":|,"{_VALUE}"|{nesting.additions(_MARK)}'
+)
 
 
 def with_json_object(
@@ -58,11 +61,12 @@ def with_json_object(
     """
     is_struct = isinstance(schema, StructType)
     element = struct_of(schema, **{_END: TEXT}) if is_struct else schema
-    wrapper = struct_of(items=ArrayType(element), fault=TEXT)
-    marked = F.concat(F.lit('{"items":['), _wrapped(text), F.lit(f',{{"{_END}":""}}]}}'))
+    wrapper = struct_of(**{_ITEMS: ArrayType(element)}, fault=TEXT)
+    marked = F.concat(F.lit(f'{{"{_ITEMS}":['), _wrapped(text), F.lit(f',{{"{_END}":""}}]}}'))
     parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
-    whole = f"box.fault IS NULL AND size(box.items) = 2 AND get(box.items, 1)['{_END}'] = ''"
-    first = "get(box.items, 0)"
+    items = f"box.`{_ITEMS}`"
+    whole = f"box.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
+    first = f"get({items}, 0)"
     if is_struct:
         fields = ", ".join(f"{_unwrapped(f'{first}.{key}')} AS {key}" for key in schema.names)
         whole, first = f"{whole} AND {first} IS NOT NULL", f"struct({fields})"
@@ -75,11 +79,12 @@ def with_json_object(
 
 
 def _wrapped(text: Column) -> Column:
-    wrapped = text
+    deep = nesting.may_be_deep(text)
+    wrapped = F.when(deep, nesting.flattened(text, _MARK)).otherwise(text)
     for pattern, replacement in _WRAPPINGS:
         wrapped = F.regexp_replace(wrapped, pattern, replacement)
     delicate = (F.octet_length(text) > _LONG_TEXT) | text.contains("\\u") | text.rlike(_ODD_NUMBER)
-    return F.when(delicate, wrapped).otherwise(text)
+    return F.when(delicate | deep, wrapped).otherwise(text)
 
 
 def _unwrapped(value: str) -> str:

@@ -1,12 +1,14 @@
 """The JSON expressions against Python's parser, on made-up documents and corruptions of them."""
 
 import json
+from itertools import product
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchlytics.functions.json import json_text, with_json_object, with_key_types
+from matchlytics.functions.nesting import BAND_LEVELS
 from matchlytics.functions.text import list_items, parse_items, whole_number
 from matchlytics.operators.cleaning import validate_events
 from matchlytics.schemas import LONG, TEXT, struct_of
@@ -41,6 +43,7 @@ AWKWARD = [
     '{"a": NaN}',
     '{"a": 01}',
     '{"a": 1},{"_end_of_text":""}]} junk',
+    '{}],"items":[{"a": 1}',
     '{"a": 1e400}',
     '{"a": [-1E+400, "1e400", 1.10], "b": "\\"1.10"}',
     '{"a": 1.10, 2.5: 1}',
@@ -89,7 +92,27 @@ def text_frame(spark, texts):
 )
 @given(st.lists(documents, min_size=40, max_size=40))
 def test_objects_values_and_key_types_agree_with_python(spark, generated):
-    texts = [*AWKWARD, *with_corruptions(generated)]
+    assert_read_as_by_python(spark, [*AWKWARD, *with_corruptions(generated)])
+
+
+def test_deep_values_are_read_and_judged_at_every_level(spark):
+    sound = ['[1.10, "]\\"\\\\", {"é\\ud83d":\t[]}]', "7" * 1200]
+    broken = ["1,", "[1}", "[", "]", '{"k"}', "1[]", "[][]", '"\t"', '"\\x"', '"', "tru"]
+    texts = []
+    for levels, core in product([BAND_LEVELS - 2, BAND_LEVELS - 1, 997, 1001], sound + broken):
+        arrays, objects = "[" * levels + core + "]" * levels, '{"k":' * levels + core + "}" * levels
+        texts += [arrays, f'{{"a": [{objects}, {arrays}]}}', f'{{"b": {objects}, "a": "1"}}']
+    assert_read_as_by_python(spark, texts)
+
+
+def test_a_value_of_a_hundred_thousand_levels_comes_back_as_written(spark):
+    value = '[{"k": ' * 50_000 + "null" + "}]" * 50_000
+    rows = text_frame(spark, [f'{{"a": {value}}}'])
+    (read,) = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT)).collect()
+    assert read.doc.a.replace(" ", "") == value.replace(" ", "")
+
+
+def assert_read_as_by_python(spark, texts):
     parsed = [strictly_parsed(text) for text in texts]
     rows = text_frame(spark, texts)
 
