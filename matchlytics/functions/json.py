@@ -12,6 +12,8 @@ wrapped in strings. Its limit of 20 million characters in a string remains.
 
 import json
 import secrets
+from collections.abc import Collection, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,15 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from matchlytics.functions import nesting
 from matchlytics.schemas import TEXT, struct_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+_STRICT_SQL = f"map{tuple(chain(*_STRICT.items()))}"
 # Drawn anew by each process, so that no input can imitate a marker.
 _MARK = secrets.token_hex(8)
-_ITEMS, _END, _KEY, _VALUE = (f"{_MARK}_{role}" for role in ("items", "end", "key", "value"))
+_ITEMS, _END, _KEY, _VALUE = (f"{role}_{_MARK}" for role in ("items", "end", "key", "value"))
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_LITERAL = f'"({_STRING_CONTENT})"'
@@ -52,61 +59,98 @@ _WRAPPING = (
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text: Column, schema: StructType | MapType
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    schema: StructType | MapType,
+    as_json: Collection[str] = (),
 ) -> DataFrame:
     """Add column ``name``: the object in ``text``, or null unless it is exactly one object.
 
     The schema's values are strings. Key case matters, and a non-string is read as its JSON text.
-    A struct has numbers spelt as they were written; a map is left with any wrappings.
+    So is a string in one of the fields ``as_json``, which tells ``"1"`` from ``1``. A struct has
+    numbers spelt as they were written; a map is left with any wrappings.
     """
     is_struct = isinstance(schema, StructType)
     element = struct_of(schema, **{_END: TEXT}) if is_struct else schema
-    wrapper = struct_of(**{_ITEMS: ArrayType(element)}, fault=TEXT)
-    marked = F.concat(F.lit(f'{{"{_ITEMS}":['), _wrapped(text), F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(marked, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
-    items = f"box.`{_ITEMS}`"
-    whole = f"box.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
+    wrapper = struct_of(**{_ITEMS: ArrayType(element)}, fault=TEXT).simpleString()
+    marked = f"""concat('{{"{_ITEMS}":[', source, ',{{"{_END}":""}}]}}')"""
+    items = f"read.box.{_ITEMS}"
+    whole = f"read.box.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_END}'] = ''"
     first = f"get({items}, 0)"
+
+    def field(key: str) -> str:
+        value = f"{first}.{key}"
+        return _json_text("read.source", key, value) if key in as_json else _unwrapped(value)
+
     if is_struct:
-        fields = ", ".join(f"{_unwrapped(f'{first}.{key}')} AS {key}" for key in schema.names)
+        fields = ", ".join(f"{field(key)} AS {key}" for key in schema.names)
         whole, first = f"{whole} AND {first} IS NOT NULL", f"struct({fields})"
-    # Inside a lambda this stays out of the stage's generated method, which would get too long for
-    # the JVM to compile.
-    unpacked = F.expr(f"transform(array({name}), box -> if({whole}, {first}, NULL))")
-    rows = rows.withColumn(name, parsed).withColumn(name, unpacked)
+    # As lambdas these stay out of the stage's generated method, which would get too long for the
+    # JVM to compile.
+    steps = (
+        f"text -> {_wrapped('text')}",
+        f"source -> struct(source, from_json({marked}, '{wrapper}', {_STRICT_SQL}) AS box)",
+        f"read -> if({whole}, {first}, NULL)",
+    )
+    boxed = F.when(text.isNotNull(), F.array(text))
+    for step in steps:
+        boxed = F.call_function("transform", boxed, F.expr(step))
     # Filters cannot be pushed through a generator, where each of them would parse the text again.
-    return rows.withColumn(name, F.explode_outer(name))
+    return rows.withColumn(name, boxed).withColumn(name, F.explode_outer(name))
+
+
+def flat_object(column: str, keys: Sequence[str], numbers: Collection[str] = ()) -> Column:
+    """What ``with_json_object`` gives for the commonest texts, without a parser; else null.
 
+    These are objects with one blank after each colon and comma, whose values are ASCII strings
+    without escapes, except for a number under each of the keys ``numbers``.
+    """
+    string = r'"[ !#-\[\]-~]*+"'
+    numeric = f'"(?:{"|".join(numbers)})"'
+    entry = f"(?:{numeric}: {_NUMBER}|(?!{numeric}){string}: {string})"
+
+    def field(key: str) -> str:
+        opening, closings = (f'"{key}": ', ",}") if key in numbers else (f'"{key}": "', '"')
+        value = f"substring_index({column}, '{opening}', -1)"
+        for closing in closings:
+            value = f"substring_index({value}, '{closing}', 1)"
+        return f"if(contains({column}, '{opening}'), {value}, NULL) AS {key}"
+
+    is_flat = rf"{column} RLIKE r'\A\{{{entry}(?:, {entry})*+\}}\z'"
+    return F.expr(f"if({is_flat}, struct({', '.join(map(field, keys))}), NULL)")
 
-def _wrapped(text: Column) -> Column:
+
+def _wrapped(text: str) -> str:
     deep = nesting.may_be_deep(text)
-    wrapped = F.when(deep, nesting.flattened(text, _MARK)).otherwise(text)
+    wrapped = f"if({deep}, {nesting.flattened(text, _MARK)}, {text})"
     for pattern, replacement in _WRAPPINGS:
-        wrapped = F.regexp_replace(wrapped, pattern, replacement)
-    delicate = (F.octet_length(text) > _LONG_TEXT) | text.contains("\\u") | text.rlike(_ODD_NUMBER)
-    return F.when(delicate | deep, wrapped).otherwise(text)
+        wrapped = f"regexp_replace({wrapped}, r'{pattern}', r'{replacement}')"
+    large = f"octet_length({text}) > {_LONG_TEXT} OR {deep}"
+    respelt = rf"contains({text}, r'\u') OR {text} RLIKE r'{_ODD_NUMBER}'"
+    return f"if({large} OR {respelt}, {wrapped}, {text})"
 
 
 def _unwrapped(value: str) -> str:
     return f"if(contains({value}, '{_MARK}'), regexp_replace({value}, r'{_WRAPPING}', ''), {value})"
 
 
-def constant(value: object, schema: str) -> Column:
-    """A nested Python value as one literal, which the optimizer decodes once."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def json_text(document: Column, key: str, as_string: Column) -> Column:
-    """The JSON text of a key's value, given that value as a string field read it; null stays null.
+def _json_text(source: str, key: str, value: str) -> str:
+    """The JSON text of a key's value, given that value as a string field read it.
 
     A string field drops quotes, so ``"1"`` looks like ``1`` and a quoted object like an object.
-    Only a document that has escapes, or holds the value in quotes, is parsed again to find out.
+    Only a source that has escapes, or holds the value in quotes, is parsed again to find out.
     """
-    in_quotes = F.concat(F.lit('"'), as_string, F.lit('"'))
-    doubtful = as_string.isNotNull() & (document.contains("\\") | document.contains(in_quotes))
-    typed = F.to_json(F.from_json(_wrapped(document), f"{key} variant", _STRICT)[key])
-    if_string = F.regexp_extract_all(F.regexp_replace(typed, _WRAPPING, ""), F.lit(r'(?s)\A".*'), 0)
-    return F.coalesce(F.when(doubtful, F.get(if_string, 0)), as_string)
+    doubtful = rf"""contains({source}, '\\') OR contains({source}, concat('"', {value}, '"'))"""
+    typed = f"to_json(from_json({source}, '{key} variant', {_STRICT_SQL}).{key})"
+    plain = f"regexp_replace({typed}, r'{_WRAPPING}', '')"
+    string = rf"""get(regexp_extract_all({plain}, r'(?s)\A".*', 0), 0)"""
+    return f"coalesce(if(isnotnull({value}) AND ({doubtful}), {string}, NULL), {_unwrapped(value)})"
+
+
+def constant(value: object, schema: str) -> Column:
+    """A nested Python value as one literal, which the optimizer decodes once."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def unquoted(text: Column) -> Column:

@@ -3,10 +3,9 @@
 A text is cut into bands of levels. The outermost band stays as it is, and each value below it is
 carried in a string. So that the parser still judges those values, the deeper bands are also put
 side by side in a list, each with an empty array wherever the next one was cut out.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL expressions.
+"""
 
 BAND_LEVELS = 400
 
@@ -37,13 +36,13 @@ _STRETCHES = f"""tokens -> aggregate(
 )"""
 
 
-def may_be_deep(text: Column) -> Column:
+def may_be_deep(text: str) -> str:
     """Whether a text has enough brackets to fill two bands."""
     levels = 2 * BAND_LEVELS
-    return (F.octet_length(text) > 2 * levels) & (F.regexp_count(text, F.lit(r"[\[{]")) > levels)
+    return rf"(octet_length({text}) > {2 * levels} AND regexp_count({text}, r'[\[{{]') > {levels})"
 
 
-def flattened(text: Column, mark: str) -> Column:
+def flattened(text: str, mark: str) -> str:
     """A text at most two bands deep, which is valid JSON exactly if ``text`` is.
 
     ``mark`` is a word of letters and digits that occurs in no input.
@@ -61,10 +60,8 @@ def flattened(text: Column, mark: str) -> Column:
         )
         ELSE part.text
     END))"""
-    value = F.array(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-    for step in (_STRETCHES, joined):
-        value = F.call_function("transform", value, F.expr(step))
-    return value[0]
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    return f"transform(transform(array({tokens}), {_STRETCHES}), {joined})[0]"
 
 
 def additions(mark: str) -> str:

@@ -4,14 +4,12 @@ The order of the stages matters. Duplicates are removed before payloads are chec
 copy with a bad payload displaces a later good one.
 """
 
-import json
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.json import constant, json_number, json_text, with_json_object
+from matchlytics.functions.json import flat_object, json_number, with_json_object
 from matchlytics.operators.catalog import flag_known_maps
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import (
@@ -34,11 +32,7 @@ COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
 # A report's mirror is the opponent's report of the same type and second.
 MIRROR_KEY = ("event_type", "ts", "user_id", "opponent_id")
 
-# Most of the log is pings with nothing but a state and a system. Those texts need no parsing.
-_PLAIN_PINGS = [
-    json.dumps({"state": state, "device_os": system}, sort_keys=sort_keys)
-    for sort_keys, state, system in product((False, True), PING_STATES, OPERATING_SYSTEMS)
-]
+_NUMERIC_KEYS = ("outcome",)
 # Reports are dropped by id, so the one event without an id stays even if it is unsound.
 _NEEDS_MIRROR = f"event_type IN {REPORT_TYPES} AND NOT sound AND id IS NOT NULL"
 
@@ -86,27 +80,18 @@ def dedup_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Da
 
 def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Add a typed column per payload key, filled for the event types that carry the key."""
-    text, fields, columns = "event_data", {}, {}
-    if PING in event_types:
-        events = events.withColumn("_plain", _plain_ping_fields())
-        text = "if(_plain IS NULL, event_data, NULL)"
+    fields, columns = {}, {}
     for key in PAYLOAD.names:
         carriers = [kind for kind in event_types if key in PAYLOAD_KEYS[kind]]
         if not carriers:
             columns[key] = F.expr(f"CAST(NULL AS {PAYLOAD[key].dataType.simpleString()})")
             continue
-        value = f"coalesce(_plain.{key}, _parsed.{key})" if PING in carriers else f"_parsed.{key}"
-        fields[key], columns[key] = TEXT, F.expr(f"if({_type_among(carriers)}, {value}, NULL)")
-        if key == "outcome":
-            columns[key] = json_number(json_text(F.col("event_data"), key, columns[key]))
-    parsed = with_json_object(events, "_parsed", F.expr(text), struct_of(**fields))
-    return parsed.withColumns(columns).drop("_parsed", "_plain")
-
-
-def _plain_ping_fields() -> Column:
-    fields = {text: json.loads(text) for text in _PLAIN_PINGS}
-    by_text = constant(fields, "map<string, struct<state string, device_os string>>")
-    return F.try_element_at(by_text, F.col("event_data"))
+        value = F.expr(f"if({_type_among(carriers)}, coalesce(_flat.{key}, _parsed.{key}), NULL)")
+        fields[key], columns[key] = TEXT, json_number(value) if key in _NUMERIC_KEYS else value
+    events = events.withColumn("_flat", flat_object("event_data", list(fields), _NUMERIC_KEYS))
+    others = F.expr("if(_flat IS NULL, event_data, NULL)")
+    parsed = with_json_object(events, "_parsed", others, struct_of(**fields), _NUMERIC_KEYS)
+    return parsed.withColumns(columns).drop("_parsed", "_flat")
 
 
 def has_valid_payload() -> Column:

@@ -4,7 +4,7 @@ Files are read as text and each line is parsed against a declared schema. Spark'
 would turn an array, or two objects on one line, into rows instead of flagging the line.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from posixpath import basename
 
@@ -14,7 +14,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from matchlytics.functions.json import constant, json_text, with_json_object
+from matchlytics.functions.json import constant, with_json_object
 from matchlytics.functions.text import is_blank, whole_number
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import REFUSED_FILES, TEXT, struct_of
@@ -85,24 +85,26 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, schema: StructType, as_json: Collection[str] = ()
+) -> DataFrame:
     """Add the parsed ``record`` and the flags ``blank`` and ``malformed`` to each line."""
     flagged = lines.withColumn("blank", is_blank(F.col("line_text")))
-    parsed = with_json_object(flagged, "record", F.expr("if(blank, NULL, line_text)"), schema)
+    text = F.expr("if(blank, NULL, line_text)")
+    parsed = with_json_object(flagged, "record", text, schema, as_json)
     return parsed.withColumn("malformed", ~F.col("blank") & F.col("record").isNull())
 
 
 def parse_event_lines(lines: DataFrame) -> Load:
     """Raw events with their ``file_name``. Payloads stay JSON text, ``null`` if missing."""
     record = F.col("record")
-    payload = json_text(F.col("line_text"), "event_data", record["event_data"])
     return _load_whole_files(
-        classify_lines(lines, EVENT_LINE),
+        classify_lines(lines, EVENT_LINE, as_json=["event_data"]),
         whole_number(record["id"]).alias("id"),
         whole_number(record["timestamp"]).alias("ts"),
         record["event_type"].alias("event_type"),
         record["user_id"].alias("user_id"),
-        F.coalesce(payload, F.lit("null")).alias("event_data"),
+        F.coalesce(record["event_data"], F.lit("null")).alias("event_data"),
     )
 
 

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchlytics.functions.json import json_text, with_json_object, with_key_types
+from matchlytics.functions.json import flat_object, with_json_object, with_key_types
 from matchlytics.functions.nesting import BAND_LEVELS
 from matchlytics.functions.text import list_items, parse_items, whole_number
 from matchlytics.operators.cleaning import validate_events
@@ -116,8 +116,8 @@ def assert_read_as_by_python(spark, texts):
     parsed = [strictly_parsed(text) for text in texts]
     rows = text_frame(spark, texts)
 
-    objects = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT)).dropna(subset="doc")
-    found = objects.select("n", json_text(F.col("text"), "a", F.col("doc.a"))).collect()
+    objects = with_json_object(rows, "doc", F.col("text"), struct_of(a=TEXT), as_json=["a"])
+    found = objects.dropna(subset="doc").select("n", "doc.a").collect()
     assert {texts[n]: json.loads(value or "null") for n, value in found} == {
         text: doc.get("a")
         for text, doc in zip(texts, parsed)
@@ -134,6 +134,22 @@ def assert_read_as_by_python(spark, texts):
     )
 
 
+def test_flat_objects_are_read_without_the_parser_as_they_are_with_it(spark):
+    usual = [
+        '{"a": "x", "n": 1.50, "b": "a"}',
+        '{"n": -0, "a": "first", "ba": "{n: 1}, a", "a": "", "n": 2e-3}',
+        '{"b": "a", ": ": ", "}',
+    ]
+    unusual = ['{"n": "1"}', '{"a": "x", "a": 1}', '{"a": "\\n"}', '{"a": "x"}\n]', '{"n": 01}']
+    texts = [*AWKWARD, *with_corruptions(usual + unusual)]
+    read = text_frame(spark, texts).select("text", flat_object("text", ["a", "n"], ["n"]))
+    found = dict(read.toDF("text", "doc").dropna().collect())
+    assert found.keys() >= set(usual) and not found.keys() & set(unusual)
+    for text, doc in found.items():
+        expected = json.loads(text, parse_int=str, parse_float=str)
+        assert doc == (expected.get("a"), expected.get("n"))
+
+
 def test_numbers_keep_their_spelling_and_their_range(spark):
     numbers = ["1.10", "1e3", "-0", "1.0", "0.5", "0.50", "12345678901234567890123"]
     rows = text_frame(spark, [f'{{"a": {number}}}' for number in numbers])
