@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.llm.expressions import let
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.sources.scratch import materialize
 
@@ -28,20 +29,20 @@ def drop_boilerplate(
         F.struct("*").alias("row"),
         site.alias("site"),
         F.xxhash64("doc_id", text).alias("page"),
-        F.array_distinct(F.array_compact(F.transform(F.split(text, "\n"), _digest))).alias("lines"),
+        F.transform(F.split(text, "\n"), _digest).alias("lines"),
     )
     drops = _lines_to_drop(materialize(pages.drop("row")), max_ratio, min_pages)
     marked = lookup(pages.drop("lines"), drops, ["site", "page"], "left")
 
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("drop", _digest(line)), F.lit(False))
+    def remaining(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "drop")
+        return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
     text = F.col("row.text").cast("string")
-    lines = F.when(F.col("drop").isNotNull(), F.split(text, "\n"))
-    sifted = marked.withColumns({"had": F.array_size(lines), "kept": F.filter(lines, stays)})
-    dropped = F.coalesce(F.col("had") - F.array_size("kept"), F.lit(0))
-    row = F.col("row").withField("text", F.coalesce(F.array_join("kept", "\n"), text))
-    return sifted.select(row.withField("lines_dropped", dropped).alias("row")).select("row.*")
+    kept = F.when(F.col("drop").isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    dropped = F.coalesce(F.array_size("drop"), F.lit(0))
+    row = F.col("row").withField("text", kept).withField("lines_dropped", dropped)
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def _digest(line: Column) -> Column:
@@ -51,13 +52,14 @@ def _digest(line: Column) -> Column:
 
 
 def _lines_to_drop(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each ``site`` and ``page`` with boilerplate, the digests of those lines as ``drop``."""
-    lines = pages.select("site", "page", F.explode("lines").alias("line"))
+    """For each ``site`` and ``page`` with boilerplate, the places of those lines as ``drop``."""
+    lines = pages.select("site", "page", F.posexplode("lines").alias("place", "line"))
+    once = pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    repeated = lines.groupBy("site", "line").count().where(F.col("count") >= min_pages)
+    repeated = once.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     frequent = lookup(repeated, totals, ["site"]).where(
         F.col("count") / F.col("site_pages") > max_ratio
     )
     boilerplate = broadcast_if_small(materialize(frequent.select("site", "line")))
-    found = lookup(lines, boilerplate, ["site", "line"], "left_semi")
-    return found.groupBy("site", "page").agg(F.collect_set("line").alias("drop"))
+    found = lookup(lines.where("line IS NOT NULL"), boilerplate, ["site", "line"], "left_semi")
+    return found.groupBy("site", "page").agg(F.collect_set("place").alias("drop"))

@@ -33,5 +33,12 @@ def test_a_line_is_judged_by_its_share_of_each_site(spark):
     )
 
 
+def test_pages_may_share_hundreds_of_thousands_of_lines(spark):
+    listing = "\n".join(map(str, range(200_000)))
+    rows = [(n, f"top {n}\n{listing}\n\n7\nend {n}", "en", "site") for n in range(3)]
+    cleaned = drop_boilerplate(documents(spark, rows)).select("doc_id", "text", "lines_dropped")
+    assert_same_rows(cleaned, [(n, f"top {n}\n\nend {n}", 200_001) for n in range(3)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_boilerplate(documents(spark, [])).collect() == []
