@@ -6,6 +6,8 @@ matches that chance would give two players, so a house account does not pull eve
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
@@ -14,48 +16,75 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import ratio
 from matchlytics.graph.links import at_both_ends, both_directions, contract, final_groups
-from matchlytics.operators.skew import lookup
-from matchlytics.sources.scratch import materialize
+from matchlytics.operators.skew import lookup, split_heavy
+from matchlytics.operators.timeline import number_rows
+from matchlytics.sources.scratch import COMPACT, materialize
 
 # Nodes decide at the same time. If all of them moved, they would keep chasing each other.
 _MOVING_PERCENT = 70
 _ROUNDING_ERROR = 1e-9
+_TIES_PER_TASK = 100_000
 
 
-def player_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
+def player_communities(
+    links: DataFrame, resolution: float = 1.0, broadcast_nodes: int = 1_000_000
+) -> DataFrame:
     """Each player's community, named after its smallest id, and their share of matches inside it.
 
     A higher ``resolution`` gives smaller communities: circles of friends rather than regions.
     Nodes move, and the graph is contracted, for as long as that raises modularity.
+
+    Every sweep goes over all links, so players are numbered first and only numbers are shuffled.
+    Once a graph has at most ``broadcast_nodes`` nodes, their groups are broadcast to the links.
     """
-    players = graph = _Graph.of(links, resolution)
+    ids = both_directions(links).selectExpr("node AS user_id").distinct()
+    names = materialize(number_rows(ids, ["user_id"], "node"), codec=COMPACT)
+
+    def contracted(finer: DataFrame, groups: DataFrame) -> _Graph:
+        coarser = materialize(contract(finer, groups), codec=COMPACT)
+        return _Graph.of(coarser, names, resolution, broadcast_nodes)
+
+    players = graph = contracted(links, names.selectExpr("user_id AS node", "node AS group"))
     levels = [graph.singletons()]
     while (groups := graph.improved(graph.singletons())) is not None:
         levels.append(groups)
-        graph = _Graph.of(materialize(contract(graph.links, groups)), resolution)
-    groups = materialize(final_groups(levels).join(players.nodes, "node"))
+        graph = contracted(graph.links, groups)
+    groups = materialize(final_groups(levels).join(players.nodes.drop("user_id"), "node"))
     refined = players.improved(groups)
-    return _describe(links, groups if refined is None else refined)
+    return _describe(players.links, groups if refined is None else refined, names)
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """Links, and each node's ``strength`` in matches, which sum to ``total``.
+    """Links, and each node's ``user_id`` and ``strength`` in matches, which sum to ``total``.
 
     Chance alone gives two nodes ``chance`` times the product of their strengths in matches.
+    ``ties`` are the links as each node sees them, and one without ``match_cnt`` to the node itself.
+    Those of nodes with too many for one task are in ``hub_ties`` instead.
     """
 
     links: DataFrame
     nodes: DataFrame
+    ties: DataFrame
+    hub_ties: DataFrame | None
     total: int
     chance: float
+    has_few_nodes: bool
 
     @classmethod
-    def of(cls, links: DataFrame, resolution: float) -> "_Graph":
+    def of(cls, links: DataFrame, names: DataFrame, resolution: float, few: int) -> "_Graph":
         strengths = both_directions(links).groupBy("node").agg(F.expr("sum(match_cnt) AS strength"))
-        nodes = materialize(strengths)
-        total = nodes.agg(F.sum("strength")).first()[0] or 1
-        return cls(links, nodes, total, resolution / total)
+        nodes = materialize(strengths.join(names, "node"), codec=COMPACT)
+        node_cnt, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+        total, has_few_nodes = total or 1, node_cnt <= few
+        ties = both_directions(links.where("player_a != player_b")).unionByName(
+            nodes.selectExpr("node", "node AS neighbour"), allowMissingColumns=True
+        )
+        if not has_few_nodes:
+            # Each sweep shuffles them by neighbour, and in that order they compress best.
+            ties = ties.orderBy("neighbour", "node")
+        ties, hub_ties = split_heavy(materialize(ties, codec=COMPACT), ["node"])
+        return cls(links, nodes, ties, hub_ties, total, resolution / total, has_few_nodes)
 
     def singletons(self) -> DataFrame:
         return self.nodes.selectExpr("node", "node AS group", "strength")
@@ -63,14 +92,27 @@ class _Graph:
     def improved(self, groups: DataFrame) -> DataFrame | None:
         """The best groups reached before modularity stops rising; None if it never rose."""
         best, highest = None, -math.inf
-        for sweep in count():
-            moved = materialize(self._move(groups, sweep))
-            modularity = (moved.agg(F.sum("merit")).first()[0] or 0) / self.total
-            if modularity <= highest + _ROUNDING_ERROR:
-                return best
-            best, highest, groups = groups if sweep else None, modularity, moved
-
-    def _move(self, groups: DataFrame, seed: int) -> DataFrame:
+        with self._placed_ties() as ties:
+            for sweep in count():
+                moved = materialize(self._move(ties, groups, sweep), codec=COMPACT)
+                modularity = (moved.agg(F.sum("merit")).first()[0] or 0) / self.total
+                if modularity <= highest + _ROUNDING_ERROR:
+                    return best
+                best, highest, groups = groups if sweep else None, modularity, moved
+
+    @contextmanager
+    def _placed_ties(self) -> Iterator[DataFrame]:
+        """The ``ties``. If groups are broadcast, they are shuffled by node once for all sweeps."""
+        if not self.has_few_nodes:
+            yield self.ties
+            return
+        by_node = self.ties.repartition(2 + self.ties.count() // _TIES_PER_TASK, "node").persist()
+        try:
+            yield by_node
+        finally:
+            by_node.unpersist()
+
+    def _move(self, ties: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
         """Move nodes to their best group, and give each one's ``merit`` in the group that it had.
 
         Up to a constant, the merits sum to the modularity before the move, times ``total``.
@@ -78,37 +120,53 @@ class _Graph:
         that two never just swap places. Ties go by a fresh pseudo-random order of the groups.
         """
         gain = f"match_cnt - {self.chance:e} * strength * (volume - if(home, strength, 0))"
-        size = f"struct(volume, xxhash64('{seed}', group))"
-        option = f"struct({gain} AS gain, home, {size} AS size, group)"
-        moving = f"pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}"
-        moves = f"if(own.size.volume = strength, best.size > own.size, {moving})"
-        return (
-            lookup(self._options(groups), self.nodes, ["node"])
-            .groupBy("node", "strength")
-            .agg(F.expr(f"max({option}) AS best"), F.expr(f"max(if(home, {option}, NULL)) AS own"))
-            .selectExpr(
-                "node",
-                "strength",
-                f"if({moves}, best.group, own.group) AS group",
-                "own.gain AS merit",
+        option = f"struct({gain} AS gain, home, struct(volume, lot) AS size, group)"
+        moving = f"pmod(xxhash64(user_id, '{seed}'), 100) < {_MOVING_PERCENT} AS moving"
+        moves = "if(own.size.volume = strength, best.size > own.size, moving)"
+        movers = self.nodes.selectExpr("node", "strength", moving)
+        lots = self.nodes.selectExpr("node AS group", f"xxhash64('{seed}', user_id) AS lot")
+        sizes = groups.groupBy("group").agg(F.expr("sum(strength) AS volume")).join(lots, "group")
+
+        def chosen(options: DataFrame) -> DataFrame:
+            best, own = f"max({option}) AS best", f"max(if(home, {option}, NULL)) AS own"
+            return (
+                options.groupBy(*movers.columns)
+                .agg(F.expr(best), F.expr(own))
+                .selectExpr(
+                    "node",
+                    "strength",
+                    f"if({moves}, best.group, own.group) AS group",
+                    "own.gain AS merit",
+                )
             )
-        )
 
-    def _options(self, groups: DataFrame) -> DataFrame:
-        """Per node, its matches with its ``home`` group and each neighbouring one."""
-        volumes = groups.groupBy("group").agg(F.expr("sum(strength) AS volume"))
-        placed = lookup(groups.selectExpr("node AS neighbour", "group"), volumes, ["group"])
-        ties = both_directions(self.links.where("player_a != player_b")).unionByName(
-            self.nodes.selectExpr("node", "node AS neighbour", "0 AS match_cnt")
-        )
-        return (
-            lookup(ties, placed, ["neighbour"])
-            .groupBy("node", "group", "volume")
-            .agg(F.expr("sum(match_cnt) AS match_cnt"), F.expr("any(node = neighbour) AS home"))
+        moved = chosen(self._options(ties, groups, sizes, by_node=True).join(movers, "node"))
+        if self.hub_ties is None:
+            return moved
+        of_hubs = self._options(self.hub_ties, groups, sizes, by_node=False)
+        return moved.unionByName(chosen(lookup(of_hubs, movers, ["node"])))
+
+    def _options(
+        self, ties: DataFrame, groups: DataFrame, sizes: DataFrame, by_node: bool
+    ) -> DataFrame:
+        """Per node, its matches with its ``home`` group and each neighbouring one, and their sizes.
+
+        ``by_node`` gives each node to one task, so that its choice takes no further shuffle.
+        """
+        placed = groups.selectExpr("node AS neighbour", "group")
+        if self.has_few_nodes:
+            met = ties.join(F.broadcast(placed), "neighbour").drop("neighbour")
+        else:
+            met = lookup(ties, lookup(placed, sizes, ["group"]), ["neighbour"]).drop("neighbour")
+            met = met.repartition("node") if by_node else met
+        options = met.groupBy(*met.drop("match_cnt").columns).agg(
+            F.expr("coalesce(sum(match_cnt), 0) AS match_cnt"),
+            F.expr("any(match_cnt IS NULL) AS home"),
         )
+        return options.join(F.broadcast(sizes), "group") if self.has_few_nodes else options
 
 
-def _describe(links: DataFrame, groups: DataFrame) -> DataFrame:
+def _describe(links: DataFrame, groups: DataFrame, names: DataFrame) -> DataFrame:
     play = (
         both_directions(at_both_ends(links, groups, "group"))
         .groupBy("node")
@@ -117,11 +175,12 @@ def _describe(links: DataFrame, groups: DataFrame) -> DataFrame:
             F.expr("sum(if(group_a = group_b, match_cnt, 0)) AS inside"),
         )
     )
-    communities = groups.groupBy("group").agg(
-        F.min("node").alias("community_id"), F.count("*").alias("player_cnt")
+    members = groups.join(names, "node")
+    communities = members.groupBy("group").agg(
+        F.min("user_id").alias("community_id"), F.count("*").alias("player_cnt")
     )
-    return lookup(groups.join(play, "node"), communities, ["group"]).select(
-        F.col("node").alias("user_id"),
+    return lookup(members.join(play, "node"), communities, ["group"]).select(
+        "user_id",
         "community_id",
         "player_cnt",
         "match_cnt",

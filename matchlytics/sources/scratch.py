@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.sources import files
 
+# For tables of events and players, whose random ids Spark's default codec hardly shrinks.
+COMPACT = "zstd"
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
