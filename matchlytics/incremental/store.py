@@ -19,7 +19,7 @@ from matchlytics.operators.skew import lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
 from matchlytics.session import run_together
 from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having
-from matchlytics.sources.scratch import materialize, scratch_scope
+from matchlytics.sources.scratch import COMPACT, materialize, scratch_scope
 from matchlytics.sources.tables import MissingTableError
 
 
@@ -82,12 +82,13 @@ class Store:
     def merge_events(self, delivery: DataFrame, batch_no: int | None = None) -> None:
         """Insert a delivery's new ids, and replace stored rows for which it has an earlier copy."""
         events, revision = self.table(EVENTS), self.revision() + 1
-        arrived = dedup_events(delivery).withColumn("batch_no", F.lit(batch_no).cast(LONG))
-        if events.revision() is None:
-            events.write_snapshot(revision, arrived)
-            return
         with scratch_scope(self.spark):
-            events.write_changes(revision, _displacements(events, materialize(arrived, self.spark)))
+            arrived = dedup_events(delivery).withColumn("batch_no", F.lit(batch_no).cast(LONG))
+            if events.revision() is None:
+                events.write_snapshot(revision, arrived)
+                return
+            arrived = materialize(arrived, self.spark, COMPACT)
+            events.write_changes(revision, _displacements(events, arrived))
 
     def merge_maps(self, edition: DataFrame) -> None:
         """Upsert a catalogue edition. Maps that it omits stay, and so do names that it lacks."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.json import flat_object, json_number, with_json_object
 from matchlytics.operators.catalog import flag_known_maps
+from matchlytics.operators.sieve import is_small, sieve_of, sift
 from matchlytics.operators.skew import lookup
 from matchlytics.schemas import (
     EVENT_TYPES,
@@ -26,6 +27,7 @@ from matchlytics.schemas import (
     TEXT,
     struct_of,
 )
+from matchlytics.sources.scratch import materialize
 
 # Of the copies of one event id, the smallest in this order is kept.
 COPY_ORDER = ("ts", "event_type", "user_id", "event_data")
@@ -65,17 +67,45 @@ def dedup_earliest(events: DataFrame) -> DataFrame:
     return events.groupBy("id").agg(earliest).selectExpr("id", "copy.*")
 
 
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """Every ``id`` that occurs more than once, and the neighbours of those that occur more often.
+
+    Ids are tallied as bits in blocks of 16. Where no id of a block occurs more than twice, which
+    its count shows, the repeated ones are those that were seen an even number of times.
+    """
+    bit = "shiftleft(1L, int(coalesce(id, 0) & 15))"
+    blocks = events.groupBy(F.shiftright("id", 4).alias("block")).agg(
+        F.expr(f"bit_or({bit}) AS seen"),
+        F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS even"),
+        F.expr("count(*) AS row_cnt"),
+    )
+    return (
+        blocks.where("row_cnt > bit_count(seen)")
+        .selectExpr("*", "explode(sequence(0, 15)) AS place")
+        .where("getbit(if(row_cnt = bit_count(seen) + bit_count(even), even, seen), place) = 1")
+        .selectExpr("shiftleft(block, 4) + place AS id")
+    )
+
+
+def _dedup_repeated(events: DataFrame) -> DataFrame:
+    """``dedup_earliest`` in which the events that cannot have a copy are not shuffled."""
+    contested, single = sift(events, ["id"], materialize(sieve_of(repeated_ids(events))))
+    return single.select("id", *COPY_ORDER).unionByName(dedup_earliest(contested))
+
+
 def dedup_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """The deduplicated, well-formed events of the wanted types.
 
     Events of other types still displace later copies of their id, but they do so by time and
-    type alone and cross the shuffle without sender or payload.
+    type alone and cross the shuffle without sender or payload. A large log is scanned three times
+    rather than shuffled whole, so pass a stored table.
     """
+    dedup = dedup_earliest if is_small(raw) else _dedup_repeated
     if set(event_types) == set(EVENT_TYPES):
-        return dedup_earliest(filter_envelope(raw))
+        return dedup(filter_envelope(raw))
     wanted = _type_among(event_types)
     slimmed = {name: F.expr(f"if({wanted}, {name}, NULL)") for name in ("user_id", "event_data")}
-    return dedup_earliest(filter_envelope(raw).withColumns(slimmed)).where(wanted)
+    return dedup(filter_envelope(raw).withColumns(slimmed)).where(wanted)
 
 
 def parse_payloads(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
@@ -117,7 +147,7 @@ def validate_events(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
 
 
 def valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """Deduplicate and validate the raw log, in one shuffle and one parse per payload."""
+    """Deduplicate and validate the raw log, with one parse per payload."""
     return validate_events(dedup_events(raw, event_types), event_types)
 
 

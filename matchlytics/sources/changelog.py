@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.sieve import is_small, sieve_of, sift, sparse_lookup
 from matchlytics.schemas import LONG, struct_of
 from matchlytics.sources import files
 from matchlytics.sources.ranges import covering_ranges, touching
+from matchlytics.sources.scratch import COMPACT
 from matchlytics.sources.tables import no_rows
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -27,7 +28,7 @@ _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def having(keys: DataFrame) -> RowFilter:
     """A filter for the rows that agree with some row of ``keys`` in all of its columns."""
-    return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
+    return lambda rows: sparse_lookup(rows, keys, keys.columns, "left_semi")
 
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _cancel_out(changes: DataFrame) -> DataFrame:
 class ChangeTable:
     """A table with one row per ``key``, in which null is a value like any other.
 
-    Its files are sorted by the whole-number column ``order``, so that Parquet's statistics spare a
+    Each file is sorted by the whole-number column ``order``, so that Parquet's statistics spare a
     read of some ranges the rest. It is compacted once ``max_changes`` folders of changes pile up.
     """
 
@@ -79,9 +80,11 @@ class ChangeTable:
         rows = rows if only is None else only(rows)
         if later:
             removals = self._scan(later).where(~F.col("added") & within)
-            gone = removals.selectExpr(f"struct({', '.join(self.key)}, revision) AS gone")
-            same_key = " AND ".join(f"{name} <=> gone.{name}" for name in self.key)
-            rows = rows.join(gone, F.expr(f"{same_key} AND gone.revision > revision"), "left_anti")
+            if only is None and not is_small(log):
+                caught, passed = sift(rows, self.key, sieve_of(removals.select(*self.key)))
+                rows = passed.unionByName(self._without(caught, removals))
+            else:
+                rows = self._without(rows, removals)
         return rows.selectExpr(*self.schema.names)
 
     def near(self, rows: DataFrame) -> Column | None:
@@ -113,14 +116,10 @@ class ChangeTable:
         )
         if not unchanged:
             return changed
-        current = self.read().select(*self.key, row.alias("new"))
-        present = lookup(current, changed.drop("new"), self.key, "left").selectExpr(
-            *self.key,
-            "if(change_kind IS NULL, new, old) AS old",
-            "new",
-            "coalesce(change_kind, 'unchanged') AS change_kind",
+        kept = sparse_lookup(self.read(), changed.select(*self.key), self.key, "left_anti").select(
+            *self.key, row.alias("old"), row.alias("new"), F.lit("unchanged").alias("change_kind")
         )
-        return present.unionByName(changed.where("change_kind = 'deleted'"))
+        return kept.unionByName(changed)
 
     def write_snapshot(self, revision: int, rows: DataFrame) -> None:
         """Store the whole table as of a revision. Every table begins with one."""
@@ -138,6 +137,11 @@ class ChangeTable:
         if revision is not None and revision not in self._revisions("snapshot"):
             self.write_snapshot(revision, self.read())
 
+    def _without(self, rows: DataFrame, removals: DataFrame) -> DataFrame:
+        gone = removals.selectExpr(f"struct({', '.join(self.key)}, revision) AS gone")
+        same_key = " AND ".join(f"{name} <=> gone.{name}" for name in self.key)
+        return rows.join(gone, F.expr(f"{same_key} AND gone.revision > revision"), "left_anti")
+
     def _revisions(self, kind: str) -> list[int]:
         finished = files.finished_folders(self.spark, self.location)
         folders = (name.partition("=") for name in finished)
@@ -156,9 +160,7 @@ class ChangeTable:
         if revision in self._revisions(kind):
             raise FileExistsError(f"{self.location} already has revision {revision}")
         logged = rows.selectExpr(*self.schema.names, "added", f"bigint({revision}) AS revision")
-        if self.order and kind == "snapshot":
-            logged = logged.orderBy(self.order, F.xxhash64(*self.key))
-        elif self.order:
+        if self.order:
             logged = logged.sortWithinPartitions(self.order)
         writer = logged.write.mode("overwrite").option(_MARK_FINISHED, True)
-        writer.parquet(f"{self.location}/{kind}={revision}")
+        writer.parquet(f"{self.location}/{kind}={revision}", compression=COMPACT)
