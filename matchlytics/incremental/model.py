@@ -5,11 +5,13 @@ operators and logs the difference to what was stored. The tables are sorted by t
 that a delivery does not reach back to is not read.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics import schemas
-from matchlytics.functions.dates import LATEST, shifted
+from matchlytics.functions.dates import HOUR, LATEST, period_no, periods_touched, shifted
 from matchlytics.functions.outcomes import ordered_pair
 from matchlytics.incremental.store import EVENTS, MAPS, Store, Stored
 from matchlytics.operators.cleaning import drop_unrecoverable, has_type, validate_events
@@ -27,16 +29,16 @@ from matchlytics.operators.sessions import (
     attach_sessions,
     build_sessions,
     merge_spans,
-    ping_spans,
+    ping_runs,
 )
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.sieve import candidates, sparse_lookup
 from matchlytics.operators.timeline import Timeline
 from matchlytics.operators.users import extract_users
 from matchlytics.schemas import FINISH, PING, REGISTRATION, REPORT_TYPES, START
 from matchlytics.session import run_together
 from matchlytics.sources.changelog import difference, having
 from matchlytics.sources.ranges import covering_ranges, touching
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 
 
 def _users_in(events: DataFrame) -> DataFrame:
@@ -49,18 +51,26 @@ def _update_sessions(store: Store, since: int) -> DataFrame:
     Stored pings are read again only where a session has lost one to an earlier copy.
     """
     changed = store.changes(PINGS, since)
-    old = materialize(_sessions_in_reach(store, changed))
+    old = materialize(_sessions_in_reach(store, changed), codec=COMPACT)
     broken = old.where("broken").select(*SESSION_KEY, "session_end")
     left_over = store.read(
         PINGS,
-        lambda pings: attach_sessions(pings, broken, "ts", "left_semi"),
+        lambda pings: _pings_of(broken, pings),
         touching(covering_ranges(broken, "session_start", "session_end"), "ts"),
     )
     pings = changed.where("added").drop("added").unionByName(left_over)
-    spans = old.where("NOT broken").drop("broken", "duration").unionByName(ping_spans(pings))
+    spans = old.where("NOT broken").drop("broken", "duration").unionByName(ping_runs(pings))
     return difference(old.drop("broken"), merge_spans(spans))
 
 
+def _pings_of(sessions: DataFrame, pings: DataFrame) -> DataFrame:
+    """The pings inside a few sessions. Those of other players and hours are not shuffled."""
+    hours = F.explode(periods_touched("session_start", "session_end", HOUR)).alias("hour")
+    hourly = pings.withColumn("hour", period_no("ts", HOUR))
+    nearby = candidates(hourly, sessions.select("user_id", hours)).drop("hour")
+    return attach_sessions(nearby, sessions, "ts", "left_semi")
+
+
 def _sessions_in_reach(store: Store, changed_pings: DataFrame) -> DataFrame:
     """The sessions that a changed ping may join or leave.
 
@@ -73,8 +83,9 @@ def _sessions_in_reach(store: Store, changed_pings: DataFrame) -> DataFrame:
         F.expr("min(if(added, NULL, ts)) AS first_lost"),
         F.expr("max(if(added, NULL, ts)) AS last_lost"),
     )
+    of_players = partial(candidates, keys=changed_pings.select("user_id"))
     return (
-        store.read(SESSIONS, within=touching(times, "session_start", "session_end"))
+        store.read(SESSIONS, of_players, touching(times, "session_start", "session_end"))
         .join(reach, "user_id")
         .where("session_end >= reach")
         .selectExpr(
@@ -132,7 +143,8 @@ def _update_pairings(store: Store, since: int) -> DataFrame:
     earliest = F.lit(horizon.agg(F.min("redo_from")).first()[0])
 
     def from_horizon(rows: DataFrame, time: str) -> DataFrame:
-        return materialize(lookup(rows, horizon, PAIR).where(f"{time} >= redo_from"))
+        redone = sparse_lookup(rows, horizon, PAIR).where(f"{time} >= redo_from")
+        return materialize(redone, codec=COMPACT)
 
     pairings = store.read(PAIRINGS, within=F.col("settled_at") >= earliest)
     reports = store.read(REPORTS, within=F.col("ts") >= earliest).withColumns(ordered_pair())

@@ -18,11 +18,55 @@ from matchlytics.schemas import ANDROID, IOS, PING
 # The longest silence, in seconds, that still continues a session.
 SESSION_GAP = 120
 SESSION_KEY = ("user_id", "session_start")
+# A second within a stretch of 2**14, about four and a half hours, and a flag fit in two bytes.
+_STRETCH_BITS = 14
 
 
 def build_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session. Reported states and changes of system never split one."""
-    return merge_spans(ping_spans(events, gap), gap)
+    return merge_spans(ping_runs(events, gap), gap)
+
+
+def ping_runs(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Reduce pings to one span per session and stretch of a few hours.
+
+    A player's id crosses the shuffle once per stretch and task, rather than with every ping.
+    """
+    continues = f"shiftright(get(marks, n), 1) - shiftright(marks[n - 1], 1) <= {gap}"
+    ends = f"filter(sequence(1, size(marks)), n -> ({continues}) IS NOT TRUE)"
+    begin = "coalesce(get(ends, i - 1), 0)"
+    runs = f"transform(ends, (n, i) -> slice(marks, {begin} + 1, n - {begin}))"
+    return (
+        _stretches(events.where(has_type(PING)), f"device_os = '{ANDROID}'")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("user_id", "stretch", f"explode({runs}) AS run")
+        .selectExpr(
+            "user_id",
+            f"if(exists(run, mark -> mark % 2 = 1), '{ANDROID}', '{IOS}') AS device_os",
+            f"{_second_of('array_min(run)')} AS session_start",
+            f"{_second_of('array_max(run)')} AS session_end",
+        )
+    )
+
+
+def ping_seconds(pings: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` and ``ts`` of pings, those of a player's stretch side by side."""
+    marks = _stretches(pings).selectExpr("user_id", "stretch", "explode(marks) AS mark")
+    return marks.selectExpr("user_id", f"{_second_of('mark')} AS ts")
+
+
+def _stretches(pings: DataFrame, flag: str = "false") -> DataFrame:
+    """Per player and ``stretch``, the sorted ``marks``: twice a ping's second there, plus its flag.
+
+    The sets are combined before the shuffle, and no flood of pings makes one larger than 64 KB.
+    """
+    mark = f"smallint(pmod(ts, {2**_STRETCH_BITS}) * 2 + if({flag}, 1, 0))"
+    stretches = pings.groupBy("user_id", F.shiftright("ts", _STRETCH_BITS).alias("stretch"))
+    return stretches.agg(F.expr(f"sort_array(collect_set({mark})) AS marks"))
+
+
+def _second_of(mark: str) -> str:
+    return f"shiftleft(stretch, {_STRETCH_BITS}) + shiftright({mark}, 1)"
 
 
 def ping_spans(

@@ -16,6 +16,7 @@ PINGS = 40_000
 LARGE_LOG = {SMALL_TABLE_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 JOBS = [
     "merge_event_batches",
+    "upsert_user_stats",
 ]
 
 
