@@ -7,7 +7,7 @@ sessions and matches are therefore never read again.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from matchlytics.operators.matches import player_perspectives
 from matchlytics.reports import maps, players
 from matchlytics.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from matchlytics.sources.changelog import RowFilter, difference, having
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 
 # Matches whose time no date can hold count as played before all others.
 _FIRST_DAY = -(2**31)
@@ -44,7 +44,7 @@ def _running_totals(
 
     def update(store: Store, since: int) -> DataFrame:
         changes = store.changes(source, since)
-        old = materialize(store.read(table, having(totals(changes).select(*key))))
+        old = materialize(store.read(table, having(totals(changes).select(*key))), codec=COMPACT)
         gains, losses = totals(changes.where("added")), totals(changes.where("NOT added"))
         return difference(old, _balance(key, [old, gains], losses))
 
@@ -82,14 +82,25 @@ def _restated_days(store: Store, horizon: DataFrame) -> DataFrame:
     """
     earliest = horizon.agg(F.min(F.unix_date("first_changed")).cast(LONG) * DAY).first()[0]
     recent = store.read(MATCHES, within=F.col("finish_time") >= F.lit(earliest))
-    recent = materialize(recent.join(horizon, "map_id").where("date >= first_changed"))
+    recent = recent.join(horizon, "map_id").where("date >= first_changed")
+    recent = materialize(recent, codec=COMPACT)
     daily = players.map_tallies(player_perspectives(recent), ["user_id", "date"])
-
-    def on_first_date(tallies: DataFrame) -> DataFrame:
-        return tallies.drop("date").join(horizon.toDF("map_id", "date"), "map_id")
-
-    gains = [on_first_date(store.read(MAP_TALLIES)), daily]
-    tallies = _balance(["map_id", "user_id", "date"], gains, on_first_date(daily))
+    totals = store.read(MAP_TALLIES).join(horizon.toDF("map_id", "date"), "map_id")
+
+    def less_recent(name: str) -> Column:
+        since = f"sum(if(is_total, 0, {name})) OVER (PARTITION BY map_id, user_id)"
+        return F.expr(f"{name} - if(is_total, {since}, 0)")
+
+    # A player has a row per day at most. These sums and the running ones share one shuffle.
+    amounts = ("match_cnt", "win_cnt")
+    tallies = (
+        totals.withColumn("is_total", F.lit(True))
+        .unionByName(daily.withColumn("is_total", F.lit(False)))
+        .withColumns({name: less_recent(name) for name in amounts})
+        .groupBy("map_id", "user_id", "date")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .where("match_cnt > 0")
+    )
     return maps.best_player_to_date(maps.daily_map_activity(recent), maps.accumulate(tallies))
 
 

@@ -17,6 +17,7 @@ LARGE_LOG = {SMALL_TABLE_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold
 JOBS = [
     "merge_event_batches",
     "upsert_user_stats",
+    "restate_map_stats",
 ]
 
 
