@@ -165,32 +165,30 @@ def flag_mirror_needs(events: DataFrame, maps: DataFrame) -> DataFrame:
 
 def unrecoverable_reports(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The validated reports that are unsound and have no sound mirror to be repaired from."""
-    return _in_need(flag_sound_reports(events, maps), "left_anti").drop("known_map", "sound")
+    return _in_need(events, maps, "left_anti").drop("known_map", "sound")
 
 
 def drop_unrecoverable(events: DataFrame, maps: DataFrame) -> DataFrame:
     """The validated events without the ``unrecoverable_reports``: the clean events.
 
-    Only unsound reports and the keys of sound ones are shuffled; all else passes straight through.
+    Only unsound reports and the keys of their mirrors need a shuffle; all else passes straight on.
     """
-    flagged = flag_sound_reports(events, maps)
-    kept = flagged.where(f"NOT ({_NEEDS_MIRROR})").unionByName(_in_need(flagged, "left_semi"))
-    return kept.drop("known_map", "sound")
+    kept = flag_sound_reports(events, maps).where(f"NOT ({_NEEDS_MIRROR})")
+    return kept.unionByName(_in_need(events, maps, "left_semi")).drop("known_map", "sound")
 
 
-def _in_need(flagged: DataFrame, how: str) -> DataFrame:
+def _in_need(events: DataFrame, maps: DataFrame, how: str) -> DataFrame:
     """Join the unsound reports to the few keys under which one of them meets a sound mirror."""
-    rescued = (
-        flagged.where(has_type(*REPORT_TYPES))
-        .selectExpr(
-            "event_type",
-            "ts",
-            "if(sound, opponent_id, user_id) AS user_id",
-            "if(sound, user_id, opponent_id) AS opponent_id",
-            "sound",
-        )
-        .groupBy(*MIRROR_KEY)
-        .agg(F.expr("any(sound) AND any(NOT sound) AS meet"))
-        .where("meet")
+    flagged = flag_sound_reports(events, maps)
+    unsound = flagged.where(_NEEDS_MIRROR)
+    keys = flagged.where(has_type(*REPORT_TYPES)).selectExpr(
+        "event_type",
+        "ts",
+        "if(sound, opponent_id, user_id) AS user_id",
+        "if(sound, user_id, opponent_id) AS opponent_id",
+        "sound",
     )
-    return lookup(flagged.where(_NEEDS_MIRROR), rescued, MIRROR_KEY, how)
+    if not is_small(events):
+        keys, _ = sift(keys, MIRROR_KEY, sieve_of(unsound.select(*MIRROR_KEY)))
+    meetings = keys.groupBy(*MIRROR_KEY).agg(F.expr("any(sound) AND any(NOT sound) AS meet"))
+    return lookup(unsound, meetings.where("meet"), MIRROR_KEY, how)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.json import unquoted, with_json_object
+from matchlytics.operators.sieve import is_small, sparse_lookup
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.plans import layers
 from matchlytics.schemas import LOADED_EVENTS, TEXT, struct_of
@@ -34,10 +35,15 @@ def without_accounts(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Payloads of any event type are looked at, also those that were sent as a quoted string.
     """
-    listed = broadcast_if_small(materialize(accounts.select("user_id").dropna().distinct()))
-    others = lookup(raw, listed, ["user_id"], "left_anti")
-    others = others.withColumn("payload", unquoted(F.col("event_data")))
+    listed = materialize(accounts.select("user_id").dropna().distinct())
+
+    def unlisted(rows: DataFrame, column: str) -> DataFrame:
+        if is_small(listed):
+            return lookup(rows, broadcast_if_small(listed).toDF(column), [column], "left_anti")
+        return sparse_lookup(rows, listed.toDF(column), [column], "left_anti")
+
+    others = unlisted(raw, "user_id").withColumn("payload", unquoted(F.col("event_data")))
     parsed = with_json_object(others, "payload", F.col("payload"), struct_of(opponent_id=TEXT))
     # Most events have no opponent. They go by their sender, or they would all share one key.
     named = parsed.withColumn("named", F.coalesce("payload.opponent_id", "user_id"))
-    return lookup(named, listed.toDF("named"), ["named"], "left_anti").select(*raw.columns)
+    return unlisted(named, "named").select(*raw.columns)

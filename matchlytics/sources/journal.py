@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.sources import files
+from matchlytics.sources.scratch import COMPACT
 from matchlytics.sources.tables import no_rows
 
 
@@ -23,7 +24,7 @@ class Journal:
 
     def commit(self, label: str, rows: DataFrame) -> None:
         """Store the rows, publish them, and leave none of them behind."""
-        rows.write.mode("overwrite").parquet(f"{self.location}/rows")
+        rows.write.mode("overwrite").parquet(f"{self.location}/rows", compression=COMPACT)
         files.write_bytes(self.spark, f"{self.location}/pending", label.encode())
         self.recover()
 

@@ -18,6 +18,7 @@ JOBS = [
     "merge_event_batches",
     "upsert_user_stats",
     "restate_map_stats",
+    "erase_players",
 ]
 
 
