@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.operators.cleaning import has_type, valid_events
@@ -13,7 +13,7 @@ from matchlytics.operators.sessions import attach_sessions, build_sessions
 from matchlytics.operators.skew import lookup
 from matchlytics.operators.users import extract_users
 from matchlytics.schemas import EVENT_TYPES, PING, REGISTRATION, REPORT_TYPES
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 from matchlytics.sources.tables import MissingTableError, Tables
 
 RAW_LAYER = ("raw_events", "raw_maps")
@@ -59,7 +59,7 @@ class Model:
             # Reports are read twice, to find heavy pairs and to pair them, so the events are stored
             # by type. Nothing needs the ids of pings any more, and they would take the most space.
             slim = events.withColumn("id", F.when(~has_type(PING), F.col("id")))
-            events = materialize(slim.sortWithinPartitions(F.hash("event_type")))
+            events = materialize(slim.sortWithinPartitions(_by_kind_and_players()), codec=COMPACT)
         return cls(events, maps, event_types)
 
     @classmethod
@@ -93,7 +93,7 @@ class Model:
         model = self
         for name in names:
             if name not in model.stored:
-                table = materialize(getattr(model, name))
+                table = materialize(getattr(model, name), codec=COMPACT)
                 model = replace(model, stored={**model.stored, name: table})
         return model
 
@@ -144,5 +144,15 @@ class Model:
         return self.events.where(has_type(*event_types))
 
 
+def _by_kind_and_players() -> Column:
+    """One number to sort by, which puts a player's pings and a pair's reports side by side.
+
+    Their ids then take next to no room, in the stored table and in the shuffles that follow.
+    """
+    kind = f"CASE event_type WHEN '{REGISTRATION}' THEN 0L WHEN '{PING}' THEN 1L ELSE 2L END"
+    players = "hash(least(user_id, opponent_id), greatest(user_id, opponent_id))"
+    return F.expr(f"shiftleft({kind}, 32) + {players}")
+
+
 def _has_reports(event_types: Sequence[str]) -> bool:
     return any(kind in REPORT_TYPES for kind in event_types)

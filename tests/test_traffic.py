@@ -19,6 +19,7 @@ JOBS = [
     "upsert_user_stats",
     "restate_map_stats",
     "erase_players",
+    "publish_reports",
 ]
 
 
