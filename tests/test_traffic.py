@@ -20,6 +20,7 @@ JOBS = [
     "restate_map_stats",
     "erase_players",
     "publish_reports",
+    "update_matches",
 ]
 
 
