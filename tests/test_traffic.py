@@ -21,6 +21,7 @@ JOBS = [
     "erase_players",
     "publish_reports",
     "update_matches",
+    "update_sessions",
 ]
 
 
