@@ -100,11 +100,17 @@ def compact_raw_events(
     batches = tables.read("event_batches")
     for (batch_no,) in sorted(batches.select("batch_no").distinct().collect()):
         archive.fold_in(batches.where(F.col("batch_no") == batch_no), batch_no)
-    dates = archive.read().groupBy("date")
-    return dates.agg(
+    # Ids are counted as bits in blocks of 64, so that neighbouring ones cross the shuffle as one.
+    blocks = archive.read().groupBy("date", F.shiftright("id", 6))
+    tallies = blocks.agg(
         F.count("*").alias("row_cnt"),
-        F.count_distinct("id").alias("id_cnt"),
+        F.expr("coalesce(bit_count(bit_or(shiftleft(1L, int(id & 63)))), 0) AS id_cnt"),
         F.sum(F.octet_length("event_data")).alias("payload_bytes"),
         *time_range(),
         F.max("batch_no").alias("last_batch_no"),
     )
+    return tallies.groupBy("date").agg(
+        *(F.sum(name).alias(name) for name in ("row_cnt", "id_cnt", "payload_bytes")),
+        F.min("first_ts").alias("first_ts"),
+        *(F.max(name).alias(name) for name in ("last_ts", "last_batch_no")),
+    )

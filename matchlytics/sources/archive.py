@@ -11,11 +11,13 @@ from matchlytics.operators.skew import lookup
 from matchlytics.schemas import DATE, LONG, RAW_EVENTS, struct_of
 from matchlytics.sources import files
 from matchlytics.sources.journal import Journal
-from matchlytics.sources.scratch import materialize, scratch_scope
+from matchlytics.sources.scratch import COMPACT, materialize, scratch_scope
 from matchlytics.sources.tables import no_rows, size_of
 
 _STORED = struct_of(RAW_EVENTS, batch_no=LONG, date=DATE, chunk=LONG)
 _DATED_SECONDS = midnight(dt.date.min), midnight(dt.date.max) + DAY - 1
+# One sender's rows are much alike. Side by side they compress well, however many others are online.
+_ROW_ORDER = ("date", "chunk", "user_id", "ts")
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class EventArchive:
             F.rand(seed=0).alias("lot"),
         )
         with scratch_scope(self.spark):
-            journal.commit(label, self._new_chunks(materialize(dated)))
+            chunks = self._new_chunks(materialize(dated, codec=COMPACT))
+            journal.commit(label, chunks.sortWithinPartitions(*_ROW_ORDER))
 
     def _new_chunks(self, arrived: DataFrame) -> DataFrame:
         """The arrived rows and those of the small files that they join, each with its ``chunk``.
@@ -82,7 +85,7 @@ class EventArchive:
         return touched.where(folder.isin(reopened)).unionByName(placed.select(*_STORED.names))
 
     def _publish(self, label: str, rows: DataFrame) -> None:
-        chunks = rows.repartition("date", "chunk").sortWithinPartitions("date", "chunk", "ts")
+        chunks = rows.repartition("date", "chunk").sortWithinPartitions(*_ROW_ORDER)
         writer = chunks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date", "chunk").parquet(self.location)
+        writer.partitionBy("date", "chunk").parquet(self.location, compression=COMPACT)
         files.write_bytes(self.spark, f"{self.location}/_folded/{label}", b"")

@@ -55,3 +55,9 @@ def rows_shuffled_by(spark, name, data_dir):
 @pytest.mark.parametrize("name", JOBS)
 def test_most_of_the_log_is_never_shuffled(spark, long_log, name):
     assert 0 < rows_shuffled_by(spark, name, long_log) < PINGS / 2
+
+
+def test_archived_rows_are_shuffled_into_their_files_but_not_to_be_counted(spark, tmp_path):
+    log = [ping(n, n, PLAYERS[n % 40]) for n in range(PINGS)]
+    data_dir = write_tables(tmp_path, raw_events=log, event_batches=[(1, *ping(0, -1, "a"))])
+    assert PINGS < rows_shuffled_by(spark, "compact_raw_events", data_dir) < 1.1 * PINGS
