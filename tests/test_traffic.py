@@ -22,6 +22,7 @@ JOBS = [
     "publish_reports",
     "update_matches",
     "update_sessions",
+    "backfill_new_maps",
 ]
 
 
