@@ -23,6 +23,7 @@ JOBS = [
     "update_matches",
     "update_sessions",
     "backfill_new_maps",
+    "query_stored_model",
 ]
 
 
