@@ -24,6 +24,7 @@ JOBS = [
     "update_sessions",
     "backfill_new_maps",
     "query_stored_model",
+    "stream_clean_events",
 ]
 
 
