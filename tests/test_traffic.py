@@ -25,6 +25,7 @@ JOBS = [
     "backfill_new_maps",
     "query_stored_model",
     "stream_clean_events",
+    "build_model",
 ]
 
 
