@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.outcomes import match_tally, ratio
-from matchlytics.operators.sessions import SESSION_GAP
+from matchlytics.operators.sessions import SESSION_GAP, ping_seconds
 from matchlytics.operators.timeline import Timeline
 from matchlytics.plans.model import Model
 from matchlytics.quality.reporters import disputed_results
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 
 SIGNALS = ("steady_pings", "parallel_matches", "disputed_wins", "wins")
 
@@ -64,7 +64,7 @@ def _steady_pings(pings: DataFrame) -> DataFrame:
 
     Real networks jitter by a second or so, and scripts do not.
     """
-    seconds = materialize(pings.select("user_id", "ts").distinct())
+    seconds = materialize(ping_seconds(pings), codec=COMPACT)
     triples = Timeline.of(seconds, ["user_id"], ["ts"]).previous("ts").previous("ts", "previous")
     before = F.try_subtract("previous.ts", "previous.previous.ts")
     after = F.try_subtract("ts", "previous.ts")

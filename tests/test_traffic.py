@@ -65,3 +65,7 @@ def test_archived_rows_are_shuffled_into_their_files_but_not_to_be_counted(spark
     log = [ping(n, n, PLAYERS[n % 40]) for n in range(PINGS)]
     data_dir = write_tables(tmp_path, raw_events=log, event_batches=[(1, *ping(0, -1, "a"))])
     assert PINGS < rows_shuffled_by(spark, "compact_raw_events", data_dir) < 1.1 * PINGS
+
+
+def test_ping_times_are_shuffled_once_to_find_their_rhythm(spark, long_log):
+    assert PINGS < rows_shuffled_by(spark, "detect_anomalous_players", long_log) < 1.5 * PINGS
