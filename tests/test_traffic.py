@@ -26,6 +26,7 @@ JOBS = [
     "query_stored_model",
     "stream_clean_events",
     "build_model",
+    "stream_sessions",
 ]
 
 
