@@ -27,6 +27,7 @@ JOBS = [
     "stream_clean_events",
     "build_model",
     "stream_sessions",
+    "answer_user_requests",
 ]
 
 
