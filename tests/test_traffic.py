@@ -28,6 +28,7 @@ JOBS = [
     "build_model",
     "stream_sessions",
     "answer_user_requests",
+    "match_cube",
 ]
 
 
