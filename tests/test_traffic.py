@@ -29,6 +29,7 @@ JOBS = [
     "stream_sessions",
     "answer_user_requests",
     "match_cube",
+    "stream_matches",
 ]
 
 
