@@ -30,6 +30,7 @@ JOBS = [
     "answer_user_requests",
     "match_cube",
     "stream_matches",
+    "user_stats_os",
 ]
 
 
