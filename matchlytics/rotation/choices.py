@@ -14,7 +14,7 @@ from matchlytics.operators.sessions import SESSION_KEY
 from matchlytics.operators.skew import shuffle_partitions
 from matchlytics.operators.timeline import Timeline
 from matchlytics.schemas import DOUBLE, LONG, LOSS, TEXT, WIN, struct_of
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 from matchlytics.sources.tables import no_rows
 
 
@@ -42,7 +42,7 @@ def quit_after_result(session_matches: DataFrame) -> DataFrame:
 
 def map_transitions(session_matches: DataFrame) -> DataFrame:
     """How often one map is followed by another, or by itself, within a player's session."""
-    plays = materialize(session_matches.select(*SESSION_KEY, *PLAY_ORDER))
+    plays = materialize(session_matches.select(*SESSION_KEY, *PLAY_ORDER), codec=COMPACT)
     leaving = F.sum("transition_cnt").over(Window.partitionBy("from_map_id"))
     return (
         Timeline.of(plays, SESSION_KEY, PLAY_ORDER)

@@ -31,6 +31,7 @@ JOBS = [
     "match_cube",
     "stream_matches",
     "user_stats_os",
+    "map_transitions",
 ]
 
 
