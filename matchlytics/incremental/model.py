@@ -31,7 +31,8 @@ from matchlytics.operators.sessions import (
     merge_spans,
     ping_runs,
 )
-from matchlytics.operators.sieve import candidates, sparse_lookup
+from matchlytics.operators.sieve import candidates, is_small, sparse_lookup
+from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.operators.timeline import Timeline
 from matchlytics.operators.users import extract_users
 from matchlytics.schemas import FINISH, PING, REGISTRATION, REPORT_TYPES, START
@@ -137,14 +138,16 @@ def _update_pairings(store: Store, since: int) -> DataFrame:
     """Each pair of players is paired again from the second of their first changed report.
 
     Of the time before it, only the starts and finishes that were unsettled then are needed.
+    Pairs are picked by a digest. Where two share one, more is paired again, with the same result.
     """
-    first_changes = F.min("ts").alias("redo_from")
-    horizon = materialize(_changed_reports(store, since).groupBy(*PAIR).agg(first_changes))
+    pair, first_changes = F.xxhash64(*PAIR).alias("pair"), F.min("ts").alias("redo_from")
+    horizon = materialize(_changed_reports(store, since).groupBy(pair).agg(first_changes))
     earliest = F.lit(horizon.agg(F.min("redo_from")).first()[0])
 
     def from_horizon(rows: DataFrame, time: str) -> DataFrame:
-        redone = sparse_lookup(rows, horizon, PAIR).where(f"{time} >= redo_from")
-        return materialize(redone, codec=COMPACT)
+        join = lookup if is_small(horizon) else sparse_lookup
+        redone = join(rows.select("*", pair), broadcast_if_small(horizon), ["pair"])
+        return materialize(redone.where(f"{time} >= redo_from").drop("pair"), codec=COMPACT)
 
     pairings = store.read(PAIRINGS, within=F.col("settled_at") >= earliest)
     reports = store.read(REPORTS, within=F.col("ts") >= earliest).withColumns(ordered_pair())
