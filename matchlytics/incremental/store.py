@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from matchlytics.operators.catalog import map_names, merge_catalogs
 from matchlytics.operators.cleaning import COPY_ORDER, dedup_events
-from matchlytics.operators.skew import lookup
+from matchlytics.operators.sieve import is_small, sparse_lookup
+from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
 from matchlytics.session import run_together
 from matchlytics.sources.changelog import ChangeTable, RowFilter, difference, having
@@ -131,13 +132,18 @@ class Store:
 
 
 def _displacements(events: ChangeTable, arrived: DataFrame) -> DataFrame:
-    """The changes that deduplicated arrivals make to the stored events."""
+    """The changes that deduplicated arrivals make to the stored events.
+
+    Few arrivals have a stored rival, and the others are kept out of the shuffle.
+    """
     stored = events.read(having(arrived.select("id")), events.near(arrived))
     row = F.struct(*COPY_ORDER, "batch_no")
+    rivals = materialize(stored.select("id", row.alias("old")), codec=COMPACT)
+    join = lookup if is_small(rivals) else sparse_lookup
     old = F.col("old")
     earlier = F.struct(*COPY_ORDER) < old.dropFields("batch_no")
     return (
-        lookup(arrived, stored.select("id", row.alias("old")), ["id"], "left")
+        join(arrived, broadcast_if_small(rivals), ["id"], "left")
         .where(old.isNull() | earlier)
         .select("id", F.stack(F.lit(2), row, F.lit(True), old, F.lit(False)).alias("row", "added"))
         .where(F.col("row").isNotNull())

@@ -51,7 +51,7 @@ def candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def sparse_lookup(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, ``left_semi`` or ``left_anti`` ``lookup`` in which most facts have no partner.
+    """An inner, left, ``left_semi`` or ``left_anti`` ``lookup`` where most facts have no partner.
 
     Those are not shuffled. Both sides may be scanned twice, so derive them from stored tables.
     """
@@ -60,7 +60,9 @@ def sparse_lookup(
         return lookup(facts, other, keys, how)
     caught, passed = sift(facts, keys, sieve_of(wanted))
     joined = lookup(caught, other, keys, how)
-    return passed.unionByName(joined) if how == "left_anti" else joined
+    if how in ("left", "left_anti"):
+        return passed.unionByName(joined, allowMissingColumns=True)
+    return joined
 
 
 def _place(keys: Sequence[str]) -> tuple[str, str]:

@@ -45,3 +45,11 @@ def test_a_sifted_change_table_drops_replaced_and_removed_rows(spark, tmp_path):
         table.versions_since(0).select("key", "change_kind"),
         [("kept", "unchanged"), ("gone", "deleted"), (None, "updated"), ("new", "inserted")],
     )
+
+
+def test_a_sparse_left_lookup_keeps_the_facts_without_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_NO_BITS", 1)
+    facts = spark.range(4000).selectExpr("id", "nullif(id % 2000, 0) AS key")
+    other = spark.range(250).selectExpr("nullif(id % 200 * 7, 0) AS key", "id AS value")
+    found = sieve.sparse_lookup(facts, other, ["key"], "left")
+    assert_same_rows(found, lookup(facts, other, ["key"], "left"))

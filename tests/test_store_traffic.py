@@ -3,10 +3,10 @@
 import pytest
 
 from matchlytics.incremental import model
-from matchlytics.incremental.store import Store
+from matchlytics.incremental.store import EVENTS, Store
 from tests.comparison import assert_same_rows
 from tests.conftest import settings
-from tests.events import finish, frame, map_frame, match, start
+from tests.events import finish, frame, map_frame, match, ping, start
 from tests.traffic import shuffled
 
 PLAYERS = 1000
@@ -31,3 +31,13 @@ def test_changed_pairs_are_picked_without_shuffling_their_reports(spark, store):
     assert_same_rows(store.read(model.MATCHES), [match(f"a{n}", f"b{n}") for n in range(PLAYERS)])
     # Finding, pairing and comparing take seven rows a match; joining would take four more.
     assert traffic["rows"] < 7.5 * PLAYERS
+
+
+def test_arrivals_are_not_shuffled_to_meet_their_few_rivals(spark, store):
+    kept = ping(1, -5, "a")
+    store.merge_events(frame(spark, [ping(0, 5, "a"), kept, ping(None, 5, "a")]))
+    delivery = [ping(n, 0, f"p{n}") for n in [1, 0, None, *range(2, PLAYERS)]]
+    with shuffled(spark) as traffic:
+        store.merge_events(frame(spark, delivery))
+    assert_same_rows(store.read(EVENTS).drop("batch_no"), [kept, *delivery[1:]])
+    assert traffic["rows"] < 2.5 * PLAYERS
