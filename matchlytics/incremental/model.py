@@ -31,7 +31,7 @@ from matchlytics.operators.sessions import (
     merge_spans,
     ping_runs,
 )
-from matchlytics.operators.sieve import candidates, is_small, sparse_lookup
+from matchlytics.operators.sieve import candidates, is_small, sieve_of, sift, sparse_lookup
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.operators.timeline import Timeline
 from matchlytics.operators.users import extract_users
@@ -112,15 +112,22 @@ def _build_clean_events(store: Store) -> DataFrame:
 
 
 def _update_clean_events(store: Store, since: int) -> DataFrame:
-    """A report stands or falls with its mirrors, so its whole second is judged again."""
-    moments = materialize(_changed_reports(store, since).select(*MOMENT).distinct())
+    """A report stands or falls with its mirrors, so its whole second is judged again.
+
+    One sieve picks the seconds from both tables, without a join. An unchanged second that it
+    catches is caught whole in both, and cancels out.
+    """
+    moment = F.xxhash64(*MOMENT).alias("moment")
+    moments = materialize(_changed_reports(store, since).select("ts", moment), codec=COMPACT)
+    sieve = materialize(sieve_of(moments.select("moment")), codec=COMPACT)
     nearby = store.table(REPORTS).near(moments) & has_type(*REPORT_TYPES)
 
     def touched(reports: DataFrame) -> DataFrame:
-        return having(moments)(reports.withColumns(ordered_pair()))
+        return sift(reports.withColumns(ordered_pair()).select("*", moment), ["moment"], sieve)[0]
 
     old = store.read(CLEAN_EVENTS, touched, nearby)
-    new = drop_unrecoverable(materialize(store.read(REPORTS, touched, nearby)), store.read(MAPS))
+    reports = materialize(store.read(REPORTS, touched, nearby), codec=COMPACT)
+    new = drop_unrecoverable(reports, store.read(MAPS))
     others = validate_events(store.changes(EVENTS, since), [REGISTRATION, PING])
     return difference(old, new).unionByName(others.drop("batch_no"))
 

@@ -4,6 +4,7 @@ import pytest
 
 from matchlytics.incremental import model
 from matchlytics.incremental.store import EVENTS, Store
+from matchlytics.operators import sieve
 from tests.comparison import assert_same_rows
 from tests.conftest import settings
 from tests.events import finish, frame, map_frame, match, ping, start
@@ -41,3 +42,26 @@ def test_arrivals_are_not_shuffled_to_meet_their_few_rivals(spark, store):
         store.merge_events(frame(spark, delivery))
     assert_same_rows(store.read(EVENTS).drop("batch_no"), [kept, *delivery[1:]])
     assert traffic["rows"] < 2.5 * PLAYERS
+
+
+def test_reports_on_a_new_map_are_judged_again_without_joining_their_seconds(spark, store):
+    store.merge_events(frame(spark, [start(n, n, f"a{n}", "b", "m9") for n in range(PLAYERS)]))
+    store.refresh(model.CLEAN_EVENTS)
+    store.merge_maps(map_frame(spark, [("m9", "Delta")]))
+    with shuffled(spark) as traffic:
+        store.refresh(model.CLEAN_EVENTS)
+    assert_same_rows(store.read(model.CLEAN_EVENTS).select("id"), spark.range(PLAYERS))
+    assert traffic["rows"] < 4.5 * PLAYERS
+
+
+def test_unchanged_seconds_caught_by_an_overfull_sieve_stay_as_they_are(spark, store, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_NO_BITS", 1)
+    maps = ("m1", "m9", "unlisted")
+    log = [start(n, n // 3, f"a{n}", "b", maps[n % 3]) for n in range(600)]
+    mirrors = [start(600 + n, n // 3, "b", f"a{n}") for n in range(2, 600, 6)]
+    store.merge_events(frame(spark, log + mirrors))
+    store.refresh(model.CLEAN_EVENTS)
+    store.merge_maps(map_frame(spark, [("m9", "Delta")]))
+    store.refresh(model.CLEAN_EVENTS)
+    clean = [row for row in log if row[0] % 6 != 5] + mirrors
+    assert_same_rows(store.read(model.CLEAN_EVENTS).select("id"), [row[:1] for row in clean])
