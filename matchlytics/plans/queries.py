@@ -19,14 +19,22 @@ WITH catalog AS (
     SELECT map_id, min(map_name) AS map_name FROM maps WHERE map_id IS NOT NULL GROUP BY map_id
 ), played AS (
     SELECT map_id, count(*) AS match_cnt FROM matches GROUP BY map_id
+), maps_of_players AS (
+    SELECT user_id, collect_set(map_id) AS map_ids FROM user_matches GROUP BY user_id
 ), audiences AS (
     SELECT map_id, count(*) AS registered_cnt
-    FROM (SELECT DISTINCT map_id, user_id FROM user_matches) LEFT SEMI JOIN users USING (user_id)
+    FROM (
+        SELECT explode(map_ids) AS map_id FROM maps_of_players LEFT SEMI JOIN users USING (user_id)
+    )
     GROUP BY map_id
+), maps_of_sessions AS (
+    SELECT session_id, collect_set(map_id) AS map_ids FROM user_match_sessions GROUP BY session_id
 ), visits AS (
     SELECT map_id, count(*) AS session_cnt, sum(duration) AS session_playtime
-    FROM (SELECT DISTINCT map_id, session_id FROM user_match_sessions)
-    JOIN sessions USING (session_id)
+    FROM (
+        SELECT explode(map_ids) AS map_id, duration
+        FROM maps_of_sessions JOIN sessions USING (session_id)
+    )
     GROUP BY map_id
 ), fans AS (
     SELECT fav_map AS map_name, count(*) AS favourite_cnt FROM user_stats_all GROUP BY fav_map
