@@ -1,8 +1,9 @@
 """Keeping the rows that a join or a grouping cannot concern out of its shuffle.
 
-A *sieve* is a Bloom filter of keys, held as a table of at most 2**19 words, so it can be broadcast
-however many keys there are. It catches every row with one of the keys, and some others: about one
-in a thousand at a million keys, one in five at ten million. An exact step always follows.
+A *sieve* is a Bloom filter of keys, held as a table of at most 2**19 words of 256 bits, so it can
+be broadcast however many keys there are. It catches every row with one of the keys, and some
+others: under one in a hundred at ten million keys, one in four at forty million. An exact step
+always follows.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from matchlytics.sources.tables import size_of
 SMALL_TABLE_SETTING = "spark.matchlytics.smallTableBytes"
 _SMALL_TABLE_BYTES = 4 * 1024 * 1024
 _WORD_NO_BITS = 19
+# The columns of a word. A key sets one bit in each.
+_LANES = tuple(f"_lane_{n}" for n in range(4))
 
 
 def is_small(table: DataFrame) -> bool:
@@ -27,8 +30,9 @@ def is_small(table: DataFrame) -> bool:
 
 def sieve_of(keys: DataFrame) -> DataFrame:
     """The sieve for the rows of ``keys``, in which null is a value like any other."""
-    word_no, mask = _place(keys.columns)
-    return keys.groupBy(F.expr(f"{word_no} AS _word_no")).agg(F.expr(f"bit_or({mask}) AS _word"))
+    word_no, masks = _place(keys.columns)
+    lanes = (F.expr(f"bit_or({mask}) AS {lane}") for lane, mask in masks.items())
+    return keys.groupBy(F.expr(f"{word_no} AS _word_no")).agg(*lanes)
 
 
 def sift(rows: DataFrame, keys: Sequence[str], sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,10 +40,11 @@ def sift(rows: DataFrame, keys: Sequence[str], sieve: DataFrame) -> tuple[DataFr
 
     The key columns must have the order and the types that the sieve was made with.
     """
-    word_no, mask = _place(keys)
+    word_no, masks = _place(keys)
     probed = rows.join(F.broadcast(sieve), F.expr(f"{word_no} = _word_no"), "left")
     # This keeps the join an outer one. Spark would move a later semi-join ahead of an inner one.
-    caught = F.expr(f"(coalesce(_word, 0) & {mask}) = {mask}")
+    hits = (f"(coalesce({lane}, 0) & {mask}) != 0" for lane, mask in masks.items())
+    caught = F.expr(" AND ".join(hits))
     return probed.where(caught).drop(*sieve.columns), probed.where(~caught).drop(*sieve.columns)
 
 
@@ -65,8 +70,8 @@ def sparse_lookup(
     return joined
 
 
-def _place(keys: Sequence[str]) -> tuple[str, str]:
-    """The number of a key's word, and a mask of its three bits there."""
+def _place(keys: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """The number of a key's word, and the mask of its bit in each lane there."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
-    return f"shiftrightunsigned({digest}, {64 - _WORD_NO_BITS})", f"({' | '.join(bits)})"
+    bits = (f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(len(_LANES)))
+    return f"shiftrightunsigned({digest}, {64 - _WORD_NO_BITS})", dict(zip(_LANES, bits))

@@ -53,3 +53,11 @@ def test_a_sparse_left_lookup_keeps_the_facts_without_a_partner(spark, monkeypat
     other = spark.range(250).selectExpr("nullif(id % 200 * 7, 0) AS key", "id AS value")
     found = sieve.sparse_lookup(facts, other, ["key"], "left")
     assert_same_rows(found, lookup(facts, other, ["key"], "left"))
+
+
+def test_a_sieve_of_ten_million_keys_still_lets_nearly_all_other_rows_pass(spark):
+    keys = sieve.sieve_of(spark.range(0, 10_000_000, numPartitions=2))
+    caught, _ = sieve.sift(spark.range(-100_000, 100_000), ["id"], keys)
+    found, false_alarms = caught.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert found == 100_000
+    assert false_alarms < 1000
