@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlytics.operators.skew import lookup, shuffle_partitions, split_heavy
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 
 _SLICE = "_slice"
 
@@ -44,7 +44,7 @@ class Timeline:
             return cls(ordinary, None, keys, order)
         # Range bounds are sampled, so the slices are stored for all later steps to agree on them.
         ranged = heavy.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), codec=COMPACT)
         return cls(ordinary, sliced, keys, order)
 
     @property

@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from matchlytics.sources import files
 
 # For tables of events and players, whose random ids Spark's default codec hardly shrinks.
 COMPACT = "zstd"
+_DICTIONARY_BYTES = 8 * 1024 * 1024
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
@@ -26,6 +27,18 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_open_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer whose dictionaries have room for the ids of some 200,000 players.
+
+    The default one is full at about 26,000, and every later id is spelt out. Times, event ids and
+    payloads are too varied to gain from a dictionary.
+    """
+    varied = [name for name, kind in rows.dtypes if kind == "bigint" or name == "event_data"]
+    options = {f"parquet.enable.dictionary#{name}": False for name in varied}
+    options["parquet.dictionary.page.size"] = _DICTIONARY_BYTES
+    return rows.write.options(compression=COMPACT, **options)
+
+
 def materialize(
     rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from matchlytics import schemas
 from matchlytics.sources import files
-from matchlytics.sources.scratch import COMPACT, scratch_path
+from matchlytics.sources.scratch import compact_writer, scratch_path
 
 _BUILD_ID = "_build_id"
 # The names of the files that Spark writes for an export.
@@ -113,8 +113,8 @@ class Tables:
 
 def overwrite(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     """Write Parquet in place of all partitions at a location, whatever the session's default."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location, compression=COMPACT)
+    writer = compact_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(location)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
