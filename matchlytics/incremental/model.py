@@ -215,7 +215,7 @@ SESSIONS = Stored(
     key=SESSION_KEY,
     order="session_end",
     sources=[PINGS],
-    build=lambda store: build_sessions(store.read(PINGS)),
+    build=lambda store: build_sessions(store.read(PINGS), by_player=False),
     update=_update_sessions,
 )
 PAIRINGS = Stored(

@@ -22,9 +22,20 @@ SESSION_KEY = ("user_id", "session_start")
 _STRETCH_BITS = 14
 
 
-def build_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """One row per session. Reported states and changes of system never split one."""
-    return merge_spans(ping_runs(events, gap), gap)
+def build_sessions(events: DataFrame, gap: int = SESSION_GAP, by_player: bool = True) -> DataFrame:
+    """One row per session. Reported states and changes of system never split one.
+
+    Unless they are wanted side by side ``by_player``, only the runs within a gap of their
+    stretch's ends are shuffled a second time. The others are whole sessions already.
+    """
+    runs = ping_runs(events, gap)
+    if by_player:
+        return merge_spans(runs, gap)
+    length = 2**_STRETCH_BITS
+    first, last = (f"pmod({end}, {length})" for end in ("session_start", "session_end"))
+    is_whole = F.expr(f"({first} >= {gap} AND {last} < {length - gap}) IS TRUE")
+    whole = runs.where(is_whole).selectExpr("*", "session_end - session_start AS duration")
+    return whole.unionByName(merge_spans(runs.where(~is_whole), gap))
 
 
 def ping_runs(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

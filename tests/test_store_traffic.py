@@ -5,9 +5,10 @@ import pytest
 from matchlytics.incremental import model
 from matchlytics.incremental.store import EVENTS, Store
 from matchlytics.operators import sieve
+from matchlytics.operators.sessions import build_sessions
 from tests.comparison import assert_same_rows
 from tests.conftest import settings
-from tests.events import finish, frame, map_frame, match, ping, start
+from tests.events import T0, finish, frame, map_frame, match, ping, start
 from tests.traffic import shuffled
 
 PLAYERS = 1000
@@ -65,3 +66,17 @@ def test_unchanged_seconds_caught_by_an_overfull_sieve_stay_as_they_are(spark, s
     store.refresh(model.CLEAN_EVENTS)
     clean = [row for row in log if row[0] % 6 != 5] + mirrors
     assert_same_rows(store.read(model.CLEAN_EVENTS).select("id"), [row[:1] for row in clean])
+
+
+def test_only_sessions_near_the_end_of_a_stretch_are_shuffled_twice(spark, store):
+    cut = -T0 % 2**14
+    pings = [(cut + 5000 + second, f"p{n}") for n in range(PLAYERS) for second in (0, 60)]
+    for edge in (cut, -T0):
+        for before, after in [(-120, 0), (-121, 0), (-1, 119), (-1, 120), (-60, 60)]:
+            pings += [(edge + second, f"from {before} to {after}") for second in (before, after)]
+    store.merge_events(frame(spark, [ping(n, *row) for n, row in enumerate(pings)]))
+    with shuffled(spark) as traffic:
+        store.refresh(model.SESSIONS)
+    assert store.read(model.SESSIONS).count() == PLAYERS + 14
+    assert_same_rows(store.read(model.SESSIONS), build_sessions(store.read(model.PINGS)))
+    assert traffic["rows"] < 1.5 * PLAYERS
