@@ -171,7 +171,8 @@ def sort_by_playtime(stats: DataFrame) -> DataFrame:
 def rank_by_playtime(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``playtime_rank`` per ``keys`` to stored profiles; equal playtimes share a rank.
 
-    Only the histogram of playtimes is put in order, so a million ties cost one row.
+    Only the histogram of playtimes is put in order, so a million ties cost one row. While it is
+    small, the profiles are not shuffled to meet it.
     """
     tie = [*keys, "total_playtime"]
     histogram = (
@@ -181,4 +182,5 @@ def rank_by_playtime(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
     ranks = overall_running_total(histogram, ["longest_first"], "so_far", F.col("tied"), keys)
     ranks = ranks.select(*tie, (F.col("so_far") - F.col("tied") + 1).alias("playtime_rank"))
-    return lookup(stats, ranks, tie).select(*keys, "playtime_rank", *stats.drop(*keys).columns)
+    ranked = lookup(stats, broadcast_if_small(materialize(ranks)), tie)
+    return ranked.select(*keys, "playtime_rank", *stats.drop(*keys).columns)

@@ -8,7 +8,7 @@ from matchlytics.operators.catalog import map_ids_by_name
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.reports.maps import MAP_DAY_COLUMNS
 from matchlytics.reports.players import PROFILE_COLUMNS, rank_by_playtime
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import COMPACT, materialize
 
 
 def answer_user_requests(requests: DataFrame, overall: DataFrame, by_os: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def answer_user_requests(requests: DataFrame, overall: DataFrame, by_os: DataFra
         .select("request_id", "wanted_country", "device_os")
     )
     per_system = by_os.where(F.col("device_os").isNotNull())
-    profiles = materialize(per_system.unionByName(overall, allowMissingColumns=True))
+    profiles = materialize(per_system.unionByName(overall, allowMissingColumns=True), codec=COMPACT)
     offered = profiles.withColumn("wanted_country", F.explode(F.array("country", F.lit(None))))
     answers = lookup(offered, broadcast_if_small(wanted), ["wanted_country", "device_os"])
     return rank_by_playtime(

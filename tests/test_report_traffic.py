@@ -3,6 +3,7 @@
 import pytest
 
 from matchlytics.plans.queries import MAP_OVERVIEW
+from matchlytics.reports.players import rank_by_playtime
 from tests.comparison import assert_same_rows
 from tests.traffic import shuffled
 
@@ -43,3 +44,12 @@ def test_the_map_overview_shuffles_players_and_sessions_once_for_all_their_maps(
     measures = (PLAYERS, PLAYERS - 1, PLAYERS, 90 * PLAYERS, 1, "ana")
     assert_same_rows(overview, [(str(n), str(n), *measures) for n in range(MAPS)])
     assert traffic["rows"] < PLAYS
+
+
+def test_profiles_are_not_shuffled_to_be_ranked(spark, plays):
+    profiles = plays.selectExpr("user_id", "nullif(bigint(map_id), 0) AS total_playtime")
+    with shuffled(spark) as traffic:
+        ranked = rank_by_playtime(profiles).select("total_playtime", "playtime_rank").collect()
+    ranks = [(n or None, 1 + (MAPS - 1 - n) * PLAYERS) for n in range(MAPS)]
+    assert_same_rows(ranked, ranks * PLAYERS)
+    assert traffic["rows"] < PLAYS / 2
