@@ -66,21 +66,25 @@ def match_cube(users: DataFrame, sessions: DataFrame, user_matches: DataFrame) -
 
     ``rollup_level`` adds 4, 2 and 1 for a country, system and map that is summed over. The cube
     is first taken within each player, which turns the distinct player count into a plain count.
+    A player's tallies are brought together once, for the country and for all of their subtotals.
     """
     measures = ("match_cnt", "win_cnt", "seconds")
     sums = [F.sum(name).alias(name) for name in measures]
     cell = ["level", "device_os", "map_id"]
-    subsets = [["device_os", "map_id"], ["device_os"], ["map_id"], []]
     per_player = (
         attach_sessions(user_matches, sessions, "finish_time", "left")
         .groupBy("user_id", "device_os", "map_id")
         .agg(*match_tally(), F.sum(match_duration()).alias("seconds"))
-        .groupingSets([["user_id", *subset] for subset in subsets], "user_id", *subsets[0])
-        .agg(F.grouping_id().alias("level"), *sums)
+        .repartition("user_id")
+        .join(first_registrations(users, "country"), "user_id", "left")
+        .withColumn("level", F.expr("explode(sequence(0L, 3L))"))
+        .withColumn("device_os", F.expr("if(level & 2 = 0, device_os, NULL)"))
+        .withColumn("map_id", F.expr("if(level & 1 = 0, map_id, NULL)"))
+        .groupBy("user_id", "country", *cell)
+        .agg(*sums)
     )
     return (
-        per_player.join(first_registrations(users, "country"), "user_id", "left")
-        .groupingSets([["country", *cell], cell], "country", *cell)
+        per_player.groupingSets([["country", *cell], cell], "country", *cell)
         .agg(F.grouping("country").alias("all_countries"), F.count("*").alias("player_cnt"), *sums)
         .select(
             (F.col("all_countries") * 4 + F.col("level")).alias("rollup_level"),

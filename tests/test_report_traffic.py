@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchlytics.competition.records import match_cube
 from matchlytics.plans.queries import MAP_OVERVIEW
 from matchlytics.reports.players import rank_by_playtime
 from tests.comparison import assert_same_rows
@@ -53,3 +54,22 @@ def test_profiles_are_not_shuffled_to_be_ranked(spark, plays):
     ranks = [(n or None, 1 + (MAPS - 1 - n) * PLAYERS) for n in range(MAPS)]
     assert_same_rows(ranked, ranks * PLAYERS)
     assert traffic["rows"] < PLAYS / 2
+
+
+def test_the_subtotals_of_a_player_are_not_shuffled(spark, plays):
+    players = plays.where("map_id = '0'")
+    users = players.selectExpr("user_id", "0L AS ts", "0L AS id", "'USA' AS country")
+    sessions = players.selectExpr(
+        "user_id", "'iOS' AS device_os", "0L AS session_start", "90L AS session_end"
+    )
+    with shuffled(spark) as traffic:
+        cube = match_cube(users, sessions, plays).collect()
+    cells = [(0, str(n), PLAYERS) for n in range(MAPS)] + [(1, None, PLAYS)]
+    scopes = [(0, "USA", "iOS"), (2, "USA", None), (4, None, "iOS"), (6, None, None)]
+    expected = [
+        (level + all_maps, country, system, map_id, play_cnt, PLAYERS, 1.0, 60.0)
+        for level, country, system in scopes
+        for all_maps, map_id, play_cnt in cells
+    ]
+    assert_same_rows(cube, expected)
+    assert traffic["rows"] < 4 * PLAYS
