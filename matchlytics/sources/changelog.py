@@ -24,6 +24,9 @@ from matchlytics.sources.tables import no_rows
 RowFilter = Callable[[DataFrame], DataFrame]
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Each page is compressed alone. In a busy log, one of the default size ends before a match does,
+# so the ids that its start and its finish share would be stored twice.
+_LONG_PAGES = {"parquet.page.size": 8 * 1024 * 1024, "parquet.page.row.count.limit": 100_000}
 
 
 def having(keys: DataFrame) -> RowFilter:
@@ -162,5 +165,5 @@ class ChangeTable:
         logged = rows.selectExpr(*self.schema.names, "added", f"bigint({revision}) AS revision")
         if self.order:
             logged = logged.sortWithinPartitions(self.order)
-        writer = logged.write.mode("overwrite").option(_MARK_FINISHED, True)
+        writer = logged.write.mode("overwrite").option(_MARK_FINISHED, True).options(**_LONG_PAGES)
         writer.parquet(f"{self.location}/{kind}={revision}", compression=COMPACT)

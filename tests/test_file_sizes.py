@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from matchlytics.sources.changelog import ChangeTable
 from matchlytics.sources.tables import Tables
 
 PLAYERS = 60_000
@@ -25,3 +26,14 @@ def test_a_table_of_many_players_holds_each_id_once(spark, visits, tmp_path):
     stored = Tables(spark, str(tmp_path)).replace("visits", visits)
     assert stored.count() == 8 * PLAYERS
     assert bytes_in(stored) < 40 * PLAYERS
+
+
+def test_a_busy_log_stores_what_a_start_and_its_finish_share_only_once(spark, tmp_path):
+    at_once, matches = 20_000, 100_000
+    match_no = f"id div {2 * at_once} * {at_once} + id % {at_once}"
+    payload = f"concat(md5(string({match_no})), id div {at_once}) AS event_data"
+    reports = spark.range(0, 2 * matches, numPartitions=1).selectExpr("id", payload)
+    table = ChangeTable(spark, str(tmp_path), reports.schema, ["id"], order="id")
+    table.write_snapshot(0, reports)
+    assert table.read().count() == 2 * matches
+    assert bytes_in(table.read()) < 32 * matches
