@@ -48,7 +48,8 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     location = scratch_path(spark)
-    rows.write.parquet(location, compression=codec)
+    writer = compact_writer(rows) if codec == COMPACT else rows.write
+    writer.parquet(location, compression=codec)
     return spark.read.schema(rows.schema).parquet(location)
 
 

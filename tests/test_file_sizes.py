@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from matchlytics.sources.changelog import ChangeTable
+from matchlytics.sources.scratch import COMPACT, materialize
 from matchlytics.sources.tables import Tables
 
 PLAYERS = 60_000
@@ -37,3 +38,9 @@ def test_a_busy_log_stores_what_a_start_and_its_finish_share_only_once(spark, tm
     table.write_snapshot(0, reports)
     assert table.read().count() == 2 * matches
     assert bytes_in(table.read()) < 32 * matches
+
+
+def test_a_compact_scratch_table_of_many_players_holds_each_id_once(visits):
+    stored = materialize(visits, codec=COMPACT)
+    assert stored.count() == 8 * PLAYERS
+    assert bytes_in(stored) < 40 * PLAYERS
