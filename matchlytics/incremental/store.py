upsert_user_stats: size the store's tasks by their memory

Symptom: With Spark's default split size, building the store spills the event log to disk while sorting it.
Evidence: Tasks are cut by compressed bytes, and these rows are 15 to 40 times larger in a sort. Even with 16 MB splits on 0.09 GB, a task held 117 MB to sort pings and 101 MB to sort reports.
Fix: While the store merges or refreshes, splits and shuffle partitions are limited to what a task's memory can sort, and the partition count grows with the input. Files stay sorted, and the session's settings are put back afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3948 -> 4157 s, shuffle 3.44 -> 3.45 GB, spill 2.34 -> 0.00 GB, read 12.35 -> 12.87 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1342 -> 575 MB; at 6 GB of input CPU 15185 -> 13766 s, shuffle 26.88 -> 27.61 GB, spill 21.90 -> 0.00 GB, read 80.77 -> 84.88 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 1527 -> 566 MB; with hot keys, at 1 GB of input CPU 4310 -> 4708 s, shuffle 4.62 -> 4.61 GB, spill 2.23 -> 0.00 GB, read 13.53 -> 14.45 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1342 -> 579 MB.

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from matchlytics.operators.catalog import map_names, merge_catalogs
 from matchlytics.operators.cleaning import COPY_ORDER, dedup_events
 from matchlytics.operators.sieve import is_small, sparse_lookup
+from matchlytics.operators.sizing import fitted_tasks, source_bytes
 from matchlytics.operators.skew import broadcast_if_small, lookup
 from matchlytics.schemas import LONG, RAW_EVENTS, RAW_MAPS, struct_of
 from matchlytics.session import run_together
@@ -83,7 +84,7 @@ class Store:
     def merge_events(self, delivery: DataFrame, batch_no: int | None = None) -> None:
         """Insert a delivery's new ids, and replace stored rows for which it has an earlier copy."""
         events, revision = self.table(EVENTS), self.revision() + 1
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), fitted_tasks(self.spark, source_bytes(delivery)):
             arrived = dedup_events(delivery).withColumn("batch_no", F.lit(batch_no).cast(LONG))
             if events.revision() is None:
                 events.write_snapshot(revision, arrived)
@@ -104,9 +105,13 @@ class Store:
     def refresh(self, *wanted: Stored) -> None:
         """Bring these tables, and those they are derived from, up to the latest revision."""
         pending = {table.name: table for goal in wanted for table in goal.lineage()}
+        reached = (self.table(goal).revision() or 0 for goal in wanted if goal.sources)
+        backlog = self.table(EVENTS).bytes_since(min(reached, default=self.revision()))
         while pending:
             ready = [t for t in pending.values() if all(s.name not in pending for s in t.sources)]
-            run_together(self.spark, *(partial(self._catch_up, pending.pop(t.name)) for t in ready))
+            jobs = [partial(self._catch_up, pending.pop(t.name)) for t in ready]
+            with fitted_tasks(self.spark, backlog):
+                run_together(self.spark, *jobs)
 
     def apply_batches(self, batches: DataFrame, *wanted: Stored) -> None:
         """Merge the deliveries one by one in ``batch_no`` order, refreshing after each."""

@@ -19,7 +19,7 @@ from matchlytics.schemas import LONG, struct_of
 from matchlytics.sources import files
 from matchlytics.sources.ranges import covering_ranges, touching
 from matchlytics.sources.scratch import COMPACT
-from matchlytics.sources.tables import no_rows
+from matchlytics.sources.tables import no_rows, size_of
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -102,6 +102,13 @@ class ChangeTable:
         changes = self._scan(later).drop("revision")
         return _cancel_out(changes) if len(later) > 1 else changes
 
+    def bytes_since(self, revision: int) -> int:
+        """The size of the changes after a revision; that of the whole table if it began later."""
+        snapshots = self._revisions("snapshot")[-1:] if self.began_after(revision) else []
+        folders = [f"snapshot={number}" for number in snapshots]
+        folders += self._changes_after(max([revision, *snapshots]))
+        return size_of(self._scan(folders)) if folders else 0
+
     def versions_since(self, revision: int, unchanged: bool = True) -> DataFrame:
         """Per key, the ``old`` row at a revision, the ``new`` one and the ``change_kind``."""
         row, added = F.struct(*self.schema.names), F.col("added")

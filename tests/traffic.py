@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Counter]:
-    """A counter that holds, after the block, the ``rows`` and ``bytes`` written to shuffles."""
+    """A counter that holds, after the block, the ``rows`` and ``bytes`` written to shuffles.
+
+    ``most_scanned`` and ``most_fetched`` are the most rows that a task read from files or shuffles.
+    """
     context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf()
     for setting in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -33,6 +36,11 @@ def shuffled(spark: SparkSession) -> Iterator[Counter]:
         with Path(folder, "log").open() as lines:
             for line in lines:
                 if line.startswith('{"Event":"SparkListenerTaskEnd"'):
-                    task = json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                    metrics = json.loads(line).get("Task Metrics", {})
+                    task = metrics.get("Shuffle Write Metrics", {})
                     totals["rows"] += task.get("Shuffle Records Written", 0)
                     totals["bytes"] += task.get("Shuffle Bytes Written", 0)
+                    scanned = metrics.get("Input Metrics", {}).get("Records Read", 0)
+                    fetched = metrics.get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
+                    totals["most_scanned"] = max(totals["most_scanned"], scanned)
+                    totals["most_fetched"] = max(totals["most_fetched"], fetched)
