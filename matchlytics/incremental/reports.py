@@ -78,27 +78,29 @@ def _with_leader_names(store: Store, map_days: DataFrame) -> DataFrame:
 def _restated_days(store: Store, horizon: DataFrame) -> DataFrame:
     """The days of each map from its ``first_changed`` date on, with their best players.
 
-    What a player did before that date is their total less what they have done since.
+    A player's record on that date is their total less what they did on later days.
     """
     earliest = horizon.agg(F.min(F.unix_date("first_changed")).cast(LONG) * DAY).first()[0]
     recent = store.read(MATCHES, within=F.col("finish_time") >= F.lit(earliest))
     recent = recent.join(horizon, "map_id").where("date >= first_changed")
     recent = materialize(recent, codec=COMPACT)
-    daily = players.map_tallies(player_perspectives(recent), ["user_id", "date"])
+    later = player_perspectives(recent.where("date > first_changed"))
+    daily = players.map_tallies(later, ["user_id", "date"])
     totals = store.read(MAP_TALLIES).join(horizon.toDF("map_id", "date"), "map_id")
+    all_days = (
+        "PARTITION BY map_id, user_id ORDER BY date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    )
 
-    def less_recent(name: str) -> Column:
-        since = f"sum(if(is_total, 0, {name})) OVER (PARTITION BY map_id, user_id)"
+    def less_later(name: str) -> Column:
+        since = f"sum(if(is_total, 0, {name})) OVER ({all_days})"
         return F.expr(f"{name} - if(is_total, {since}, 0)")
 
-    # A player has a row per day at most. These sums and the running ones share one shuffle.
-    amounts = ("match_cnt", "win_cnt")
+    # A player has a row per day at most. These sums and the running ones share a shuffle and sort.
     tallies = (
         totals.withColumn("is_total", F.lit(True))
         .unionByName(daily.withColumn("is_total", F.lit(False)))
-        .withColumns({name: less_recent(name) for name in amounts})
-        .groupBy("map_id", "user_id", "date")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns({name: less_later(name) for name in ("match_cnt", "win_cnt")})
         .where("match_cnt > 0")
     )
     return maps.best_player_to_date(maps.daily_map_activity(recent), maps.accumulate(tallies))
