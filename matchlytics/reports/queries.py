publish_reports: size each edition's tasks by their memory

Symptom: With Spark's default split size, both editions spill the validated events to disk while sorting them.
Evidence: That sort holds a whole split, whose rows are many times their compressed size. Collecting pings and pairing reports nearly fill a task as well.
Fix: Both editions run with splits and shuffle partitions that a task's memory can sort, and with a partition count that grows with the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3124 -> 3089 s, shuffle 6.66 -> 6.72 GB, spill 1.66 -> 0.00 GB, read 8.23 -> 8.74 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 1376 -> 533 MB; at 6 GB of input CPU 13366 -> 11876 s, shuffle 40.71 -> 42.27 GB, spill 14.68 -> 0.00 GB, read 49.52 -> 53.44 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 1409 -> 484 MB; with hot keys, at 1 GB of input CPU 3554 -> 3580 s, shuffle 7.92 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 9.33 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 1577 -> 579 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.operators.catalog import first_map_name
+from matchlytics.operators.sizing import fitted_tasks, source_bytes
 from matchlytics.operators.timeline import number_rows
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players, publishing, requests
@@ -152,7 +153,8 @@ def publish_reports(spark: SparkSession, data_dir: str, export_to: str | None =
         model = Model.from_raw(events, tables.read("raw_maps"))
         return publishing.publish_edition(model, location).selectExpr(f"{edition}L AS edition", "*")
 
-    return publish(1, raw).union(publish(2, delivered))
+    with fitted_tasks(spark, source_bytes(delivered)):
+        return publish(1, raw).union(publish(2, delivered))
 
 
 def _while_exporting(

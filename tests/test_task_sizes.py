@@ -1,5 +1,7 @@
 """No task takes more of a log than it has room for. Players and events are made up."""
 
+import json
+
 import pytest
 
 from matchlytics.incremental.reports import MAP_STATS, USER_STATS
@@ -7,6 +9,8 @@ from matchlytics.incremental.store import EVENTS, Store
 from matchlytics.operators.sizing import TASK_BYTES_SETTING, fitted_tasks, source_bytes, task_memory
 from matchlytics.plans.model import Model
 from matchlytics.reports import maps, players
+from matchlytics.reports.queries import publish_reports
+from matchlytics.schemas import EVENT_BATCHES
 from matchlytics.sources.tables import Tables, size_of
 from tests.comparison import assert_same_rows
 from tests.conftest import settings
@@ -61,6 +65,23 @@ def test_no_task_of_a_store_holds_the_whole_log(spark, tables, cramped, tmp_path
     assert 0 < traffic["most_fetched"] < PLAYERS
 
 
+def test_no_task_of_an_edition_holds_the_whole_log(spark, tables, cramped, tmp_path):
+    repeated, anonymous = ping(-1, 67, "a7"), ping(None, 38, "a8")
+    late = [repeated, repeated, anonymous, ping(-2, 0, None)]
+    tables.replace("event_batches", frame(spark, [(1, *row) for row in late], EVENT_BATCHES))
+    with shuffled(spark) as traffic:
+        receipts = publish_reports(spark, tables.folder, str(tmp_path / "export"))
+    assert_same_rows(
+        receipts.where("report_name = 'user_stats_all'").drop("report_name", "null_cnt"),
+        [(1, PLAYERS, 0), (2, PLAYERS, 90)],
+    )
+    parts = sorted(tmp_path.glob("export/user_stats_all/part-*"))
+    listed = [json.loads(line)["user_id"] for p in parts for line in p.read_text().splitlines()]
+    assert listed == ["a7", "a8", *sorted(listed[2:])]
+    assert 0 < traffic["most_scanned"] < 2 * PLAYERS
+    assert 0 < traffic["most_fetched"] < 2 * PLAYERS
+
+
 def test_small_tasks_change_nothing_for_null_and_repeated_ids(spark, crowded, slicing, tmp_path):
     tables = Tables(spark, crowded)
     with settings(spark, {TASK_BYTES_SETTING: "4000", "spark.sql.shuffle.partitions": "2"}):
